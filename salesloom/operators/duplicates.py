@@ -11,30 +11,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.functions.names import quoted
+from salesloom.operators.joins import union_all
 from salesloom.runtime.scratch import materialize, materialize_counted
 
+COPIES = "_copies"
+
 # A block is two longs, so this limits the broadcast to 64 MB of data.
 MAX_BROADCAST_BLOCKS = 4_000_000
 
 
-def drop_repeats(df: DataFrame, key: str | None = None, *, reused: bool = False) -> DataFrame:
-    """Keep one of each set of identical rows. Nulls equal each other.
+def count_copies(df: DataFrame, key: str | None = None, *, reused: bool = False) -> DataFrame:
+    """The distinct rows, with how often each occurs in the column `COPIES`. Nulls are equal.
 
     `key` names an integer column that few rows share, such as a booking number. It never changes
     the result, but lets the rows whose key is unique bypass the shuffle. Pass `reused` if the
-    result will be read several times: a shuffle of the whole table is then done once and stored.
+    result will be read several times: whatever must be shuffled is then shuffled once and stored.
     """
-    unique, candidates = _separate_candidates(df, key)
+    unique, candidates = _separate_candidates(df, key) if key else (None, df)
+    parts = []
     if unique is not None:
-        return unique.unionByName(candidates.distinct())
-    return materialize(df.distinct()) if reused else df.distinct()
+        parts.append(unique.withColumn(COPIES, F.expr("1L")))
+    if candidates is not None:
+        counted = candidates.groupBy(*map(quoted, df.columns)).agg(F.expr(f"count(*) AS {COPIES}"))
+        parts.append(materialize(counted) if reused else counted)
+    return union_all(parts)
 
 
-def count_repeats(df: DataFrame, key: str | None = None) -> DataFrame:
-    """One row with `n_duplicates`, the number of rows that `drop_repeats` would remove."""
-    _, candidates = _separate_candidates(df, key)
-    copies = candidates.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    return copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("n_duplicates"))
+def drop_repeats(df: DataFrame, key: str | None = None, *, reused: bool = False) -> DataFrame:
+    """Keep one of each set of identical rows. The arguments are those of `count_copies`."""
+    return count_copies(df, key, reused=reused).drop(COPIES)
 
 
 def keep_first_copy(df: DataFrame, order: str) -> DataFrame:
@@ -59,34 +65,31 @@ def _unpacked(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name if name in keys else f"_row.{name}" for name in df.columns]
 
 
-def _separate_candidates(df: DataFrame, key: str | None) -> tuple[DataFrame | None, DataFrame]:
-    """Split `df` into rows that are certainly unique and rows that may have a copy.
+def _separate_candidates(df: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """Split `df` into rows that are certainly unique and rows that may have a copy; None if empty.
 
     Keys are tallied as bits, 64 neighbours to a block, so only the key column is read and a small
     fraction of it shuffled. If the blocks that hold a repeated key are too many to broadcast,
-    or there is no key, there is no first part and every row is a candidate.
+    every row is a candidate.
     """
-    if key is None:
-        return None, df
-    number = F.coalesce(F.col(key).cast("long"), F.lit(0))
-    block = F.shiftright(number, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-
-    seen = F.bit_or(bit)
-    seen_evenly = seen.bitwiseXOR(F.bit_xor(bit))
-    surplus = F.count("*") - F.bit_count(seen)
-    # If the keys seen an even number of times explain the whole surplus, all others are unique.
-    suspects = F.when(surplus == F.bit_count(seen_evenly), seen_evenly).otherwise(seen)
+    number = f"coalesce(bigint({quoted(key)}), 0)"
+    block, bit = f"shiftright({number}, 6)", f"shiftleft(1L, int({number} & 63))"
     blocks, n_blocks = materialize_counted(
-        df.groupBy(block.alias("_block"))
-        .agg(F.when(surplus > 0, suspects).alias("_suspects"))
-        .where(F.isnotnull("_suspects"))
+        df.groupBy(F.expr(f"{block} AS _block"))
+        .agg(
+            F.expr(f"bit_or({bit}) AS seen"),
+            F.expr(f"bit_or({bit}) ^ bit_xor({bit}) AS seen_evenly"),
+            F.expr(f"count(*) - bit_count(bit_or({bit})) AS surplus"),
+        )
+        .where("surplus > 0")
+        # If the keys seen an even number of times explain the surplus, all others are unique.
+        .selectExpr("_block", "if(surplus = bit_count(seen_evenly), seen_evenly, seen) AS _suspects")
     )
     if n_blocks > MAX_BROADCAST_BLOCKS:
         return None, df
     if n_blocks == 0:
-        return df, df.limit(0)
+        return df, None
 
-    marked = df.join(F.broadcast(blocks), block == F.col("_block"), "left")
-    is_suspect = F.coalesce(F.col("_suspects").bitwiseAND(bit), F.lit(0)) != 0
-    return marked.where(~is_suspect).select(df.columns), marked.where(is_suspect).select(df.columns)
+    suspects = F.broadcast(blocks)
+    is_suspect = F.expr(f"{block} = _block AND ({bit} & _suspects) != 0")
+    return df.join(suspects, is_suspect, "left_anti"), df.join(suspects, is_suspect, "left_semi")

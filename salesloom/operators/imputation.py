@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from numbers import Number
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType, NumericType
 
+from salesloom.functions.names import quoted
 from salesloom.operators.joins import join_groups, union_all
 from salesloom.operators.medians import Bucket, grouped_median, magnitude_bucket, middle_values
 from salesloom.runtime.scratch import materialize
@@ -50,56 +53,51 @@ def summarize_columns(
             fill = found.mode
         elif found.histogram and (n_nulls or all_medians):
             buckets = [Bucket(*bucket) for bucket in found.histogram]
-            lower, upper = middle_values(df, name, buckets)
-            fill = lower if lower == upper else (lower + upper) / 2
+            fill = _midpoint(*middle_values(df, name, buckets))
         else:
             fill = None
         summaries[name] = ColumnSummary(n_rows, n_nulls, found.smallest, found.largest, fill)
     return summaries
 
 
+def _midpoint(lower: Number, upper: Number) -> Number:
+    if lower == upper:
+        return lower
+    # A float cannot hold every 64-bit integer.
+    return Fraction(lower + upper, 2) if isinstance(lower, int) else (lower + upper) / 2
+
+
 def _is_numeric(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, NumericType)
 
 
 def _distributions(df: DataFrame, columns: Sequence[str]) -> Row:
-    """The row count, then one struct per column with its extent and its histogram or mode."""
-    numeric = [name for name in columns if _is_numeric(df, name)]
-    keys = {
-        f"_key_{name}": magnitude_bucket(F.col(name)) if name in numeric else F.col(name)
-        for name in columns
-    }
+    """The row count, then one struct per column with its extent and its histogram or mode.
+
+    Each column is one grouping set, counted by value or, if it is numeric, by bucket. Its key is
+    null in the sets of all other columns.
+    """
+    keys, bounds, descriptions = {}, [], []
+    for place, name in enumerate(columns):
+        key = low = high = f"_key_{place}"
+        only_own = f"FILTER (WHERE {key} IS NOT NULL)"
+        if _is_numeric(df, name):
+            low, high = f"_low_{place}", f"_high_{place}"
+            keys[key] = magnitude_bucket(name)
+            bounds += [f"min({quoted(name)}) AS {low}", f"max({quoted(name)}) AS {high}"]
+            shape = f"sort_array(collect_list(struct({low}, {high}, n)) {only_own}) AS histogram"
+        else:
+            keys[key] = F.col(quoted(name))
+            shape = f"min_by({key}, struct(-n, {key})) {only_own} AS mode"
+        extent = f"min({low}) AS smallest, max({high}) AS largest"
+        descriptions.append(f"struct(sum(n) {only_own} AS n_known, {extent}, {shape})")
+
     counts = (
         df.withColumns(keys)
         .groupingSets([[key] for key in keys], *keys)
-        .agg(
-            F.count("*").alias("_n"),
-            *[F.min(name).alias(f"_low_{name}") for name in numeric],
-            *[F.max(name).alias(f"_high_{name}") for name in numeric],
-        )
+        .agg(*map(F.expr, ["count(*) AS n", *bounds]))
     )
-
-    def describe(name: str) -> Column:
-        # A key is null in the grouping sets of all other columns.
-        key = F.col(f"_key_{name}")
-        n_values = F.when(key.isNotNull(), F.col("_n"))
-        if name in numeric:
-            low, high = F.col(f"_low_{name}"), F.col(f"_high_{name}")
-            buckets = F.collect_list(F.when(key.isNotNull(), F.struct(low, high, "_n")))
-            shape = F.sort_array(buckets).alias("histogram")
-        else:
-            low = high = key
-            commonest_first = F.when(key.isNotNull(), F.struct(-n_values, key))
-            shape = F.min_by(key, commonest_first).alias("mode")
-        return F.struct(
-            F.sum(n_values).alias("n_known"),
-            F.min(low).alias("smallest"),
-            F.max(high).alias("largest"),
-            shape,
-        ).alias(name)
-
-    n_rows = (F.coalesce(F.sum("_n"), F.lit(0)) / len(keys)).cast("long")
-    return counts.agg(n_rows, *map(describe, columns)).first()
+    return counts.selectExpr(f"coalesce(sum(n), 0) DIV {len(keys)}", *descriptions).first()
 
 
 def fill_gaps(
@@ -118,11 +116,13 @@ def fill_gaps(
                 data_type = "double"
             elif fill is not None:
                 fill = (2 * fill + 1) // 2
-        filled[name] = F.coalesce(F.col(name).cast(data_type), _literal(fill).cast(data_type))
+        filled[name] = F.coalesce(quoted(name), _literal(fill).cast(data_type))
     return df.withColumns(filled)
 
 
 def _literal(value: Any) -> Column:
+    if isinstance(value, Fraction):
+        return F.lit(float(value))
     # As text, a date reaches Spark without passing through Java's hybrid calendar.
     return F.lit(value.isoformat() if type(value) is datetime.date else value)
 

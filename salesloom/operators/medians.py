@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesloom.functions.names import quoted
 from salesloom.operators.joins import join_groups
 from salesloom.runtime.scratch import materialize
 
@@ -31,10 +32,9 @@ class Bucket(NamedTuple):
     n_values: int
 
 
-def magnitude_bucket(value: Column) -> Column:
+def magnitude_bucket(column: str) -> Column:
     """An ordered bucket about 0.1% wide. All doubles together fall into under 1.5 million."""
-    number = value.cast("double")
-    return F.rint(F.signum(number) * F.log1p(F.abs(number)) * 1024)
+    return F.expr(f"rint(signum({quoted(column)}) * log1p(abs(double({quoted(column)}))) * 1024)")
 
 
 def middle_values(df: DataFrame, column: str, buckets: Sequence[Bucket]) -> tuple[Number, Number]:
@@ -50,7 +50,7 @@ def middle_values(df: DataFrame, column: str, buckets: Sequence[Bucket]) -> tupl
         if not bucket.low < bucket.high:
             return bucket.low, bucket.low
         rank -= ends[position] - bucket.n_values
-        buckets = _split(df, F.col(column), bucket)
+        buckets = _split(df, F.col(quoted(column)), bucket)
 
 
 def _split(df: DataFrame, value: Column, bucket: Bucket) -> list[Bucket]:

@@ -13,29 +13,49 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.amounts import percent
+from salesloom.functions.names import as_text, quoted
 from salesloom.operators.column_types import parse_dates, type_names
-from salesloom.operators.duplicates import count_repeats
+from salesloom.operators.duplicates import COPIES, count_copies
 from salesloom.operators.ranking import largest_first
 
 # 2^16 registers estimate a distinct count with a standard error of 0.4%.
 _SKETCH_BITS = 16
 
 
-def _per_column(df: DataFrame, **measures: Callable[[str], Column]) -> DataFrame:
-    """`column_name, data_type, n_rows, n_nulls` and further aggregates, one row per column."""
-    n_rows = F.count("*")
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(type_name).alias("data_type"),
-            n_rows.alias("n_rows"),
-            (n_rows - F.count(name)).alias("n_nulls"),
-            *[measure(name).alias(label) for label, measure in measures.items()],
-        )
-        for name, type_name in type_names(df).items()
-    ]
-    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+def _rows(where: str = "true") -> str:
+    """SQL that counts the original rows of a table in which each has its number of copies."""
+    return f"coalesce(sum(if({where}, {COPIES}, 0)), 0)"
+
+
+def _nulls(name: str) -> str:
+    return _rows(where=f"{quoted(name)} IS NULL")
+
+
+def _pct(count: str) -> str:
+    return f"round(try_divide(100D * {count}, n_rows), 2)"
+
+
+_N_ROWS = f"{_rows()} AS n_rows"
+_N_DUPLICATES = f"{_rows()} - count(*) AS n_duplicates"
+_DUPLICATE_PCT = f"{_pct('n_duplicates')} AS duplicate_pct"
+
+
+def _per_column(df: DataFrame, *measures: Callable[[str], str]) -> DataFrame:
+    """`column_name, data_type, n_rows, n_nulls` and further SQL aggregates, one row per column."""
+    counted = df if COPIES in df.columns else df.withColumn(COPIES, F.lit(1))
+
+    def describe(name: str, type_name: str) -> str:
+        fields = [
+            f"{as_text(name)} AS column_name",
+            f"{as_text(type_name)} AS data_type",
+            _N_ROWS,
+            f"{_nulls(name)} AS n_nulls",
+            *[measure(name) for measure in measures],
+        ]
+        return f"struct({', '.join(fields)})"
+
+    columns = ", ".join(describe(*column) for column in type_names(df.drop(COPIES)).items())
+    return counted.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
 
 
 def _date_range(df: DataFrame, date: str) -> list[Column]:
@@ -48,40 +68,28 @@ def null_profile(df: DataFrame) -> DataFrame:
     return (
         _per_column(df)
         .where(F.col("n_nulls") > 0)
-        .select("column_name", "n_nulls", percent("n_nulls", "n_rows").alias("pct"))
+        .selectExpr("column_name", "n_nulls", f"{_pct('n_nulls')} AS pct")
         .orderBy(largest_first("pct", "column_name"))
     )
 
 
 def duplicate_profile(df: DataFrame, key: str | None = None) -> DataFrame:
-    """One row: `n_rows, n_distinct, n_duplicates, duplicate_pct`. `key` is as in `drop_repeats`."""
-    return (
-        df.agg(F.count("*").alias("n_rows"))
-        .withColumn("n_duplicates", count_repeats(df, key).scalar())
-        .select(
-            "n_rows",
-            (F.col("n_rows") - F.col("n_duplicates")).alias("n_distinct"),
-            "n_duplicates",
-            percent("n_duplicates", "n_rows").alias("duplicate_pct"),
-        )
-    )
+    """One row: `n_rows, n_distinct, n_duplicates, duplicate_pct`. `key` is as in `count_copies`."""
+    counts = count_copies(df, key).selectExpr(_N_ROWS, "count(*) AS n_distinct", _N_DUPLICATES)
+    return counts.selectExpr("*", _DUPLICATE_PCT)
 
 
 def quality_profile(df: DataFrame, key: str | None = None) -> DataFrame:
     """One row per column with its type and nulls, and the table's shape and repeats."""
-    return (
-        _per_column(df)
-        .withColumn("n_duplicates", count_repeats(df, key).scalar())
-        .select(
-            "column_name",
-            "data_type",
-            "n_rows",
-            F.lit(len(df.columns)).cast("long").alias("n_columns"),
-            "n_nulls",
-            percent("n_nulls", "n_rows").alias("null_pct"),
-            "n_duplicates",
-            percent("n_duplicates", "n_rows").alias("duplicate_pct"),
-        )
+    return _per_column(count_copies(df, key), lambda _: _N_DUPLICATES).selectExpr(
+        "column_name",
+        "data_type",
+        "n_rows",
+        f"{len(df.columns)}L AS n_columns",
+        "n_nulls",
+        f"{_pct('n_nulls')} AS null_pct",
+        "n_duplicates",
+        _DUPLICATE_PCT,
     )
 
 
@@ -90,25 +98,19 @@ def validate(df: DataFrame, key: str | None = None, date: str = "date") -> DataF
 
     The range is null unless the table has a `date` column of type date.
     """
-    n_rows = F.count("*")
-    nulls = [n_rows - F.count(name) for name in df.columns]
+    nulls = f"array({', '.join(map(_nulls, df.columns))}) AS nulls"
     types = ",".join(f"{name}:{type_name}" for name, type_name in type_names(df).items())
     return (
-        df.agg(
-            n_rows.alias("n_rows"),
-            sum(nulls).alias("n_null_cells"),
-            sum((count > 0).cast("long") for count in nulls).alias("n_columns_with_nulls"),
-            *_date_range(df, date),
-        )
-        .withColumn("n_duplicates", count_repeats(df, key).scalar())
-        .select(
+        count_copies(df, key)
+        .agg(*map(F.expr, [_N_ROWS, _N_DUPLICATES, nulls]), *_date_range(df, date))
+        .selectExpr(
             "n_rows",
-            F.lit(len(df.columns)).cast("long").alias("n_columns"),
-            F.lit(types).alias("column_types"),
-            "n_null_cells",
-            "n_columns_with_nulls",
+            f"{len(df.columns)}L AS n_columns",
+            f"{as_text(types)} AS column_types",
+            "aggregate(nulls, 0L, (total, n) -> total + n) AS n_null_cells",
+            "bigint(size(array_remove(nulls, 0))) AS n_columns_with_nulls",
             "n_duplicates",
-            percent("n_duplicates", "n_rows").alias("duplicate_pct"),
+            _DUPLICATE_PCT,
             "first_date",
             "last_date",
         )
@@ -131,23 +133,23 @@ def date_profile(df: DataFrame, date: str = "date") -> DataFrame:
 def approx_profile(df: DataFrame) -> DataFrame:
     """`column_name, n_rows, n_nulls, approx_distinct`; only fixed-size sketches are shuffled."""
 
-    def estimate(name: str) -> Column:
+    def estimate(name: str) -> str:
         # Sketching a hash covers every type, and empty text, which a sketch would skip.
-        fingerprint = F.when(F.isnotnull(name), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_BITS))
+        hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
+        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS})) AS approx_distinct"
 
-    return _per_column(df, approx_distinct=estimate).drop("data_type")
+    return _per_column(df, estimate).drop("data_type")
 
 
 def content_profile(df: DataFrame) -> DataFrame:
     """Exact figures per column that reveal any loss in a copy: distinct values and characters."""
     texts = {name for name, data_type in df.dtypes if data_type == "string"}
 
-    def n_chars(name: str) -> Column:
-        total = F.coalesce(F.sum(F.length(name)), F.lit(0)) if name in texts else F.lit(0)
-        return total.cast("long")
+    def n_chars(name: str) -> str:
+        total = f"coalesce(sum(length({quoted(name)})), 0)" if name in texts else "0L"
+        return f"{total} AS n_chars"
 
-    return _per_column(df, n_distinct=F.count_distinct, n_chars=n_chars)
+    return _per_column(df, lambda name: f"count(DISTINCT {quoted(name)}) AS n_distinct", n_chars)
 
 
 @dataclass(frozen=True)
@@ -164,8 +166,9 @@ class TableState:
     @staticmethod
     def measures(df: DataFrame, date: str = "date") -> list[Column]:
         """The aggregates behind a state. Given to `DataFrame.observe`, they need no extra pass."""
-        known = F.array(*map(F.count, df.columns)).alias("n_known")
-        return [F.count("*").alias("n_rows"), known, *_date_range(df, date)]
+        known = ", ".join(f"count({quoted(name)})" for name in df.columns)
+        counts = ["count(*) AS n_rows", f"array({known}) AS n_known"]
+        return [*map(F.expr, counts), *_date_range(df, date)]
 
     @classmethod
     def from_measures(cls, df: DataFrame, found: Mapping[str, Any]) -> TableState:

@@ -17,6 +17,11 @@ _SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The main job alone generates more classes than the default cache of 100 holds, and a
+    # class loader per session would make every stream compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -15,10 +15,14 @@ from salesloom.runtime import files
 from salesloom.runtime.concurrency import for_each
 from salesloom.runtime.scratch import materialize
 from salesloom.sources.csv_files import read_csv
-from salesloom.sources.schemas import EXTRACTS, FILE_ORDER, HOLIDAYS, SCHEMAS
+from salesloom.sources.schemas import EXTRACTS, FILE_ORDER, HOLIDAYS, OIL, SCHEMAS
 
 FILE_NAMES = "file_names.json"
 
+# The two calendar tables do not grow with sales. While one is this small, a single task reads it
+# anyway, and telling Spark so spares a shuffle for each grouping and window on it.
+_SMALL_CALENDAR_BYTES = 256 * 1024
+
 
 def locate_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, str]:
     """The path of each table. Raises `FileNotFoundError` naming every table that is missing."""
@@ -27,9 +31,10 @@ def locate_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dic
     paths, missing = {}, []
     for name in names:
         candidates = [listed[name]] if name in listed else [f"{name}.parquet", f"{name}.csv"]
-        found = [file for file in candidates if files.exists(spark, files.join(folder, file))]
-        if found:
-            paths[name] = files.join(folder, found[0])
+        for candidate in candidates:
+            if files.exists(spark, path := files.join(folder, candidate)):
+                paths[name] = path
+                break
         else:
             missing.append(f"{name} (expected {' or '.join(candidates)})")
     if missing:
@@ -59,8 +64,12 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
     schema = SCHEMAS[name]
     if path.endswith(".parquet"):
-        return spark.read.schema(schema).parquet(path)
-    order = FILE_ORDER if name == HOLIDAYS else None
-    in_file = StructType([field for field in schema if field.name != order])
-    # Jobs pass over their input several times, so CSV text is parsed only once.
-    return materialize(read_csv(spark, path, in_file, order))
+        table = spark.read.schema(schema).parquet(path)
+    else:
+        order = FILE_ORDER if name == HOLIDAYS else None
+        in_file = StructType([field for field in schema if field.name != order])
+        # Jobs pass over their input several times, so CSV text is parsed only once.
+        table = materialize(read_csv(spark, path, in_file, order))
+    if name in (OIL, HOLIDAYS) and files.size(spark, path) <= _SMALL_CALENDAR_BYTES:
+        return table.coalesce(1)
+    return table
