@@ -17,9 +17,12 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def split_fields(line: Column, n_fields: int) -> Column:
     """The fields of a line, quotes included; null unless there are `n_fields` well-formed ones."""
+    plain = F.split(line, ",")
     well_formed = line.rlike(rf"\A{','.join([_FIELD] * n_fields)}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1)
-    return F.when(well_formed, fields)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1)
+    return F.when(line.contains('"'), F.when(well_formed, matched)).when(
+        F.size(plain) == n_fields, plain
+    )
 
 
 def unquote(field: Column) -> Column:

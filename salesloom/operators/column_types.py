@@ -31,7 +31,12 @@ def with_inferred_dates(df: DataFrame, column: str = "date") -> DataFrame:
 
 def keep_dated(df: DataFrame, column: str = "date") -> DataFrame:
     """The rows with a valid date, with that date parsed."""
-    return parse_dates(df, column).where(F.isnotnull(column))
+    parsed = parse_dates(df, column)
+    if parsed is not df:
+        # Spark would push each filter on the date below the parsing and parse again for it.
+        # Filters stop at a generator, so one that yields just the date keeps it to one parse.
+        parsed = parsed.withColumn(column, F.explode(F.array(column)))
+    return parsed.where(F.isnotnull(column))
 
 
 def mark_categorical(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -176,8 +176,7 @@ def impute_by_group(df: DataFrame, column: str, levels: Mapping[str, Sequence[st
     parts = [labelled(df.where(F.isnotnull(column)), F.col(column), "none")]
     gaps = materialize(df.where(F.isnull(column)))
     for level, keys in levels.items():
-        groups_with_gaps = join_groups(df, gaps.select(*keys).distinct(), keys, "left_semi")
-        medians = grouped_median(groups_with_gaps, keys, column)
+        medians = grouped_median(df, keys, column, groups=gaps)
         matched = materialize(join_groups(gaps, medians, keys, "left"))
         parts.append(labelled(matched.where(F.isnotnull("median")), F.col("median"), level))
         gaps = matched.where(F.isnull("median")).drop("median")

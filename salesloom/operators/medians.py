@@ -69,22 +69,25 @@ def _slice(value: Column, low: Column, high: Column) -> Column:
     return F.floor((value - low) / (high - low) * SLICES_PER_PASS)
 
 
-def grouped_median(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """`keys, median` for every group with a known value. Null keys form groups too.
+def grouped_median(
+    df: DataFrame, keys: Sequence[str], column: str, groups: DataFrame | None = None
+) -> DataFrame:
+    """`keys, median` for every group with a known value, or only for those listed in `groups`.
 
-    Each group starts as one range of values. Ranges too large for one task are narrowed to the
-    slice that holds the middle until they are small enough to sort.
+    Null keys form groups too. Each group starts as one range of values. Ranges too large for one
+    task are narrowed to the slice that holds the middle until they are small enough to sort.
     """
     value = F.col("_value")
     values = df.select(*keys, F.col(column).cast("double").alias("_value")).where(value.isNotNull())
     n_values = F.count("*")
-    ranges = materialize(
-        values.groupBy(*keys).agg(
-            *_extent(value),
-            F.shiftright(n_values + 1, 1).alias("_lower_rank"),
-            (F.shiftright(n_values, 1) + 1).alias("_upper_rank"),
-        )
+    ranges = values.groupBy(*keys).agg(
+        *_extent(value),
+        F.shiftright(n_values + 1, 1).alias("_lower_rank"),
+        (F.shiftright(n_values, 1) + 1).alias("_upper_rank"),
     )
+    if groups is not None:
+        ranges = join_groups(ranges, groups.select(*keys).distinct(), keys, "inner")
+    ranges = materialize(ranges)
     is_open = F.col("_low") < F.col("_high")
     is_large = is_open & (F.col("_n_values") > MAX_SORTED_ROWS)
     while not ranges.where(is_large).isEmpty():
@@ -99,7 +102,8 @@ def grouped_median(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame
         .groupBy(*keys)
         .agg(F.avg(value).alias("median"))
     )
-    return by_sorting.unionByName(ranges.where(~is_open).select(*keys, F.col("_low").alias("median")))
+    settled = ranges.where(~is_open).select(*keys, F.col("_low").alias("median"))
+    return by_sorting.unionByName(settled)
 
 
 def _extent(value: Column) -> list[Column]:

@@ -152,6 +152,10 @@ def content_profile(df: DataFrame) -> DataFrame:
     return _per_column(df, lambda name: f"count(DISTINCT {quoted(name)}) AS n_distinct", n_chars)
 
 
+def _nullable(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if field.nullable]
+
+
 @dataclass(frozen=True)
 class TableState:
     """A table's shape, types, date range, and null counts for the columns that have nulls."""
@@ -166,17 +170,16 @@ class TableState:
     @staticmethod
     def measures(df: DataFrame, date: str = "date") -> list[Column]:
         """The aggregates behind a state. Given to `DataFrame.observe`, they need no extra pass."""
-        known = ", ".join(f"count({quoted(name)})" for name in df.columns)
-        counts = ["count(*) AS n_rows", f"array({known}) AS n_known"]
+        nulls = ", ".join(f"count_if({quoted(name)} IS NULL)" for name in _nullable(df))
+        counts = ["count(*) AS n_rows", f"array({nulls}) AS nulls"]
         return [*map(F.expr, counts), *_date_range(df, date)]
 
     @classmethod
     def from_measures(cls, df: DataFrame, found: Mapping[str, Any]) -> TableState:
-        n_rows = found["n_rows"]
-        known = sorted(zip(found["n_known"], df.columns))
-        nulls = {name: n_rows - n_known for n_known, name in known if n_known < n_rows}
+        counts = sorted(zip(_nullable(df), found["nulls"]), key=lambda pair: -pair[1])
+        nulls = {name: count for name, count in counts if count}
         dates = found["first_date"], found["last_date"]
-        return cls(n_rows, len(df.columns), type_names(df), nulls, *dates)
+        return cls(found["n_rows"], len(df.columns), type_names(df), nulls, *dates)
 
     @classmethod
     def of(cls, df: DataFrame) -> TableState:

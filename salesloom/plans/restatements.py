@@ -50,16 +50,12 @@ def restate(current: DataFrame, updates: DataFrame, month: str | None = None) ->
     """
     if month is None:
         current, month = current.withColumn("_month", month_number()), "_month"
-    previous = current.join(updates, "id", "left_semi").select(
+    latest = parse_dates(latest_versions(updates)).withColumn(month, month_number())
+    previous = current.join(latest, "id", "left_semi").select(
         "id", F.struct(*VERSION).alias("_version"), F.col(month).alias("_month_left")
     )
     is_newer = F.isnull("_version.update_id") | (F.struct(*VERSION) > F.col("_version"))
-    newer = materialize(
-        parse_dates(latest_versions(updates))
-        .withColumn(month, month_number())
-        .join(previous, "id", "left")
-        .where(is_newer)
-    )
+    newer = materialize(latest.join(previous, "id", "left").where(is_newer))
     entered, left = newer.agg(F.collect_set(month), F.collect_set("_month_left")).first()
     months = sorted({*entered, *left})
     rows = replace_rows(current.where(F.col(month).isin(months)), newer)

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesloom.operators.column_types import keep_dated
-from salesloom.plans.cleaning import clean_extract, daily_prices, distinct_rows
+from salesloom.operators.column_types import keep_dated, parse_dates
+from salesloom.operators.duplicates import drop_repeats
+from salesloom.plans.cleaning import clean_extract, daily_prices
 from salesloom.plans.lookups import Circumstances
 from salesloom.runtime.concurrency import together
 from salesloom.sources.catalog import read_table
@@ -52,5 +53,6 @@ class Inputs:
         self, *required: str, optional: Sequence[str] = (), reused: bool = False
     ) -> DataFrame:
         """The distinct sales rows that have all `required` values. Nothing is filled."""
-        rows = distinct_rows(self.raw(SALES).select("id", *required, *optional), reused=reused)
+        rows = drop_repeats(self.raw(SALES).select("id", *required, *optional), "id", reused=reused)
+        rows = keep_dated(rows) if "date" in required else parse_dates(rows)
         return rows.dropna(subset=required) if required else rows

@@ -39,7 +39,8 @@ def _has_line_break_in_quotes(spark: SparkSession, path: str) -> bool:
     """Such files cannot be split between tasks, so it pays to find out first."""
     line = F.col("value")
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return not spark.read.text(path).where(n_quotes.bitwiseAND(1) == 1).isEmpty()
+    leaves_a_quote_open = line.contains('"') & (n_quotes.bitwiseAND(1) == 1)
+    return not spark.read.text(path).where(leaves_a_quote_open).isEmpty()
 
 
 def _number_rows(rows: DataFrame, name: str) -> DataFrame:
@@ -52,9 +53,10 @@ def _number_rows(rows: DataFrame, name: str) -> DataFrame:
     offsets = sizes.select(
         *split, (F.sum("count").over(Window.orderBy(*split)) - F.col("count")).alias("_offset")
     )
+    as_read = Window.partitionBy(*split).orderBy("_read_order")
     return (
         placed.withColumn("_read_order", F.monotonically_increasing_id())
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*split).orderBy("_read_order")))
+        .withColumn("_place", F.row_number().over(as_read))
         .join(offsets, split)
         .select((F.col("_offset") + F.col("_place")).alias(name), *rows.columns)
     )

@@ -1,5 +1,7 @@
+import contextlib
 import datetime
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +41,22 @@ def test_only_whole_hyphenated_real_days_are_parsed(evaluate):
     assert evaluate(parse_date, expected) == expected
 
 
+def test_parsing_equals_a_pattern_on_damaged_dates(evaluate):
+    def by_pattern(text):
+        match = re.fullmatch("([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", text)
+        with contextlib.suppress(ValueError):
+            return datetime.date(*map(int, match.groups())) if match else None
+
+    def damaged(text):
+        for place in range(len(text) + 1):
+            for piece in ["", *"0139-+ T:Z\t\n\0\x7f\xa0"]:
+                yield text[:place] + piece + text[place:]
+                yield text[:place] + piece + text[place + 1 :]
+
+    texts = {twice for once in damaged("2015-3-07") for twice in damaged(once)}
+    assert evaluate(parse_date, texts) == {text: by_pattern(text) for text in texts}
+
+
 def test_inferred_dates_are_year_first_or_day_first(evaluate):
     expected = {
         **dict.fromkeys(["2015-3-7", "2015/03/07", "2015.3.07", "07/03/2015", "7-3-2015"], MARCH_7),
