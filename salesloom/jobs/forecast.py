@@ -46,5 +46,5 @@ def publish_forecast(
     """Predict every request, replace `forecast.csv` (`id,sales`) and return the predictions."""
     predicted = SalesModel.fit(history, known).predict(requests)
     predictions = materialize(predicted.select("id", "predicted_sales"))
-    Folder(output).replace_csv("forecast", predictions.withColumnRenamed("predicted_sales", "sales"))
+    Folder(output).replace_csv("forecast", predictions.toDF("id", "sales"))
     return predictions

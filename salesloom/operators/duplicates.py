@@ -74,6 +74,8 @@ def _separate_candidates(df: DataFrame, key: str) -> tuple[DataFrame | None, Dat
     """
     number = f"coalesce(bigint({quoted(key)}), 0)"
     block, bit = f"shiftright({number}, 6)", f"shiftleft(1L, int({number} & 63))"
+    # If the keys seen an even number of times explain a block's surplus, all others are unique.
+    suspects = "if(surplus = bit_count(seen_evenly), seen_evenly, seen)"
     blocks, n_blocks = materialize_counted(
         df.groupBy(F.expr(f"{block} AS _block"))
         .agg(
@@ -82,14 +84,13 @@ def _separate_candidates(df: DataFrame, key: str) -> tuple[DataFrame | None, Dat
             F.expr(f"count(*) - bit_count(bit_or({bit})) AS surplus"),
         )
         .where("surplus > 0")
-        # If the keys seen an even number of times explain the surplus, all others are unique.
-        .selectExpr("_block", "if(surplus = bit_count(seen_evenly), seen_evenly, seen) AS _suspects")
+        .selectExpr("_block", f"{suspects} AS _suspects")
     )
     if n_blocks > MAX_BROADCAST_BLOCKS:
         return None, df
     if n_blocks == 0:
         return df, None
 
-    suspects = F.broadcast(blocks)
+    blocks = F.broadcast(blocks)
     is_suspect = F.expr(f"{block} = _block AND ({bit} & _suspects) != 0")
-    return df.join(suspects, is_suspect, "left_anti"), df.join(suspects, is_suspect, "left_semi")
+    return df.join(blocks, is_suspect, "left_anti"), df.join(blocks, is_suspect, "left_semi")

@@ -135,7 +135,7 @@ def impute(
 
 
 def fill_value_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """`column_name, n_nulls, median_value, mode_value`: what `impute` would fill in, and how often."""
+    """`column_name, n_nulls, median_value, mode_value`: the gaps and what would fill them."""
 
     def describe(name: str, summary: ColumnSummary) -> Column:
         median, mode = (summary.fill, None) if _is_numeric(df, name) else (None, summary.fill)

@@ -8,16 +8,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 
 def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the columns of `table`, which has at most one row per key; null without a match.
 
     Spark broadcasts the table if it is under the session's threshold. Beyond that, adaptive
-    execution splits the hot keys of `df`, but only if both sides come straight from a shuffle.
-    Rebalancing ensures that for a table that was itself just grouped by the keys.
+    execution splits the hot keys of `df`.
     """
+    # Hot keys are split only if both sides come straight from a shuffle, so the join must not
+    # reuse the partitioning of a table that was just grouped by its keys. This coalesce merges
+    # nothing; it only hides that partitioning, and costs no stage when the table is broadcast.
+    unpartitioned = table.coalesce(_ANY_NUMBER_OF_PARTITIONS)
     added = [name for name in table.columns if name not in keys]
-    return df.join(table.hint("rebalance"), list(keys), "left").select(*df.columns, *added)
+    return df.join(unpartitioned, list(keys), "left").select(*df.columns, *added)
 
 
 def lookup_by_date(df: DataFrame, days: DataFrame, date: str = "date") -> DataFrame:

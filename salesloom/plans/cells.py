@@ -58,4 +58,5 @@ def compare_means(sales: DataFrame, keys: Sequence[str], **sides: Column) -> Dat
         *[F.sum(F.when(on, weight).otherwise(0)).alias(f"n_{side}") for side, on in sides.items()],
         *[amount_sum(F.when(on, F.col("sales"))).alias(side) for side, on in sides.items()],
     )
-    return sums.withColumns({f"{side}_avg": ratio(side, f"n_{side}") for side in sides}).drop(*sides)
+    means = {f"{side}_avg": ratio(side, f"n_{side}") for side in sides}
+    return sums.withColumns(means).drop(*sides)

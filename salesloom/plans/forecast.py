@@ -80,6 +80,37 @@ def _with_tier(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tier", F.when(is_promoted(), doublings).otherwise(0.0))
 
 
+def _fit_responses(rows: DataFrame, known: Circumstances) -> DataFrame:
+    """Regress each family's deviations from the `usual` of their series on the predictors."""
+    # At most 64 cells per family and day, however many stores there are.
+    cells = (
+        _with_tier(rows)
+        .groupBy("family", "date", "tier")
+        .agg(
+            F.avg(F.col("log_sales") - F.col("usual")).alias("deviation"),
+            F.count("*").alias("n_rows"),
+        )
+    )
+    features = _features()
+    design = known.of_days(cells).withColumns(features).drop("date")
+    return grouped_ridge(design, ["family"], "deviation", list(features), "n_rows", _RIDGE_PENALTY)
+
+
+def _fit_levels(rows: DataFrame, today: Column) -> DataFrame:
+    """Each series' level without the `response`, as sums that can be pooled over series."""
+    decay = F.exp(F.datediff(today, "date") * (math.log(0.5) / LEVEL_HALF_LIFE_DAYS))
+    return (
+        rows.withColumn("weight", F.greatest(decay, F.lit(_MIN_WEIGHT)))
+        .groupBy(*SERIES)
+        .agg(
+            F.sum(F.col("weight") * (F.col("log_sales") - F.col("response"))).alias("level_sum"),
+            F.sum("weight").alias("weight"),
+            F.sum("log_sales").alias("log_sales_sum"),
+            F.count("*").alias("n_rows"),
+        )
+    )
+
+
 def _with_response(rows: DataFrame, responses: DataFrame, known: Circumstances) -> DataFrame:
     """Add `response`, the family's log deviation for the row. Unknown predictors add nothing."""
     terms = [
@@ -101,38 +132,10 @@ class SalesModel:
     @classmethod
     def fit(cls, history: DataFrame, known: Circumstances) -> SalesModel:
         rows = history.select(*SERIES, "date", "onpromotion", F.log1p(demand()).alias("log_sales"))
-        series = materialize(
-            rows.groupBy(*SERIES).agg(F.avg("log_sales").alias("usual"), F.max("date").alias("date"))
-        )
-
-        # At most 64 cells per family and day, however many stores there are.
-        cells = (
-            lookup(_with_tier(rows), series.drop("date"), SERIES)
-            .groupBy("family", "date", "tier")
-            .agg(
-                F.avg(F.col("log_sales") - F.col("usual")).alias("deviation"),
-                F.count("*").alias("n_rows"),
-            )
-        )
-        features = _features()
-        design = known.of_days(cells).withColumns(features).drop("date")
-        responses = materialize(
-            grouped_ridge(design, ["family"], "deviation", list(features), "n_rows", _RIDGE_PENALTY)
-        )
-
-        age = F.datediff(latest_date(series), "date")
-        decay = F.exp(age * (math.log(0.5) / LEVEL_HALF_LIFE_DAYS))
-        levels = (
-            _with_response(rows, responses, known)
-            .withColumn("weight", F.greatest(decay, F.lit(_MIN_WEIGHT)))
-            .groupBy(*SERIES)
-            .agg(
-                F.sum(F.col("weight") * (F.col("log_sales") - F.col("response"))).alias("level_sum"),
-                F.sum("weight").alias("weight"),
-                F.sum("log_sales").alias("log_sales_sum"),
-                F.count("*").alias("n_rows"),
-            )
-        )
+        usual, last_date = F.avg("log_sales").alias("usual"), F.max("date").alias("date")
+        series = materialize(rows.groupBy(*SERIES).agg(usual, last_date))
+        responses = materialize(_fit_responses(lookup(rows, series.drop("date"), SERIES), known))
+        levels = _fit_levels(_with_response(rows, responses, known), latest_date(series))
         return cls(known, responses, materialize(_with_store_type(levels, known)))
 
     def predict(self, rows: DataFrame) -> DataFrame:

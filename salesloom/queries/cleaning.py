@@ -70,7 +70,8 @@ def approx_median_impute(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_by_series(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per id, with gaps filled by the median of the same store and family."""
-    sales = Inputs(spark, folder).known_sales(optional=["store_nbr", "family", "sales"], reused=True)
+    inputs = Inputs(spark, folder)
+    sales = inputs.known_sales(optional=["store_nbr", "family", "sales"], reused=True)
     return store_series.fill_from_series_median(sales)
 
 

@@ -13,7 +13,8 @@ from salesloom.sources.schemas import FORECAST_REQUESTS, HOLIDAYS
 
 
 def _history(inputs: Inputs, *optional: str) -> DataFrame:
-    return inputs.known_sales("date", "store_nbr", "family", "sales", optional=optional, reused=True)
+    required = ("date", "store_nbr", "family", "sales")
+    return inputs.known_sales(*required, optional=optional, reused=True)
 
 
 def family_sales_effects(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesloom.jobs.cleaning import before_and_after, clean_inputs
 from salesloom.jobs.quality_report import CLEAN_REPORT, RAW_REPORT, read_report, write_report
 from salesloom.operators import profiling
 from salesloom.operators.column_types import keep_dated, parse_dates
@@ -13,7 +14,7 @@ from salesloom.operators.joins import stack_named
 from salesloom.operators.medians import approx_quantiles
 from salesloom.plans import audit
 from salesloom.plans.cleaning import clean_extracts, distinct_rows, row_key
-from salesloom.plans.sales_table import unify
+from salesloom.plans.sales_table import sales_table, unify
 from salesloom.queries.inputs import Inputs
 from salesloom.runtime import files
 from salesloom.runtime.concurrency import for_each
@@ -26,7 +27,8 @@ def _profile_extracts(
     spark: SparkSession, folder: str, profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     raw = load_catalog(spark, folder)
-    return stack_named(for_each(raw, lambda name: profile(raw[name].drop(FILE_ORDER))), "table_name")
+    profiles = for_each(raw, lambda name: profile(raw[name].drop(FILE_ORDER)))
+    return stack_named(profiles, "table_name")
 
 
 def _report(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> DataFrame:
@@ -74,6 +76,16 @@ def validate_table(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.validate(parse_dates(read_table(spark, folder, SALES)), key="id")
 
 
+def validate_sales_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The same one-row summary for the finished 17-column sales table, without storing it."""
+    return profiling.validate(sales_table(clean_extracts(load_catalog(spark, folder))), key="id")
+
+
+def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each extract's rows and nulls before and after cleaning, and the repeats dropped between."""
+    return before_and_after(*clean_inputs(load_catalog(spark, folder)))
+
+
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of the joined sales table that still have nulls before the final fills."""
     return profiling.null_profile(unify(clean_extracts(load_catalog(spark, folder))))

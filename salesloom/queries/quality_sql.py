@@ -17,6 +17,7 @@ EXTRACT_COLUMNS = {
     for table in EXTRACTS
 }
 _PARSED = ("sales_parsed", "stores", "counts_parsed", "oil_parsed", "events_parsed")
+_DISTINCT = tuple(f"{name}_distinct" for name in ("sales", "stores", "counts", "oil", "events"))
 _CLEANED = ("sales_filled", "stores_filled", "counts_filled", "oil_filled", "events_filled")
 _CLEANED_TYPES = {
     "date": "date",
@@ -48,6 +49,24 @@ def _report(sources: Iterable[str], types: Mapping[str, str]) -> str:
     )
 
 
+def _nulls(source: str) -> str:
+    return f"(UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {source}) ON COLUMNS(*))"
+
+
+def _validation(source: str, column_types: str) -> str:
+    return f"""{PREPARED},
+    gaps AS {_nulls(source)},
+    repeats AS (FROM {source} EXCEPT ALL SELECT DISTINCT * FROM {source})
+    SELECT count(*) AS n_rows, (SELECT count(*) FROM gaps) AS n_columns,
+           '{column_types}' AS column_types,
+           (SELECT CAST(sum(value) AS BIGINT) FROM gaps) AS n_null_cells,
+           (SELECT count(*) FROM gaps WHERE value > 0) AS n_columns_with_nulls,
+           (SELECT count(*) FROM repeats) AS n_duplicates,
+           {pct("SELECT count(*) FROM repeats", "count(*)")} AS duplicate_pct,
+           min(date) AS first_date, max(date) AS last_date
+    FROM {source}"""
+
+
 def _check(name: str, keys: str, offends: str) -> str:
     return f"""
         SELECT '{name}' AS check_name, count(*) AS n_keys,
@@ -80,22 +99,33 @@ DUPLICATE_PROFILE = _union(
     for table, source in zip(EXTRACTS, _PARSED)
 )
 
-VALIDATE_TABLE = f"""{PREPARED},
-    gaps AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM sales_parsed) ON COLUMNS(*))
-    SELECT count(*) AS n_rows, (SELECT count(*) FROM gaps) AS n_columns,
-           'id:bigint,date:date,store_nbr:bigint,family:string,sales:double,onpromotion:bigint'
-               AS column_types,
-           (SELECT CAST(sum(value) AS BIGINT) FROM gaps) AS n_null_cells,
-           (SELECT count(*) FROM gaps WHERE value > 0) AS n_columns_with_nulls,
-           count(*) - (SELECT count(*) FROM sales_distinct) AS n_duplicates,
-           {pct("count(*) - (SELECT count(*) FROM sales_distinct)", "count(*)")} AS duplicate_pct,
-           min(date) AS first_date, max(date) AS last_date
-    FROM sales_parsed"""
+_SALES_TYPES = "id:bigint,date:date,store_nbr:bigint,family:{},sales:double,onpromotion:bigint"
+
+VALIDATE_TABLE = _validation("sales_parsed", _SALES_TYPES.format("string"))
+
+VALIDATE_SALES_TABLE = _validation(
+    "sales_clean",
+    f"{_SALES_TYPES.format('categorical')},city:categorical,state:categorical,"
+    "store_type:categorical,cluster:bigint,transactions:bigint,dcoilwtico:double,"
+    "holiday_type:categorical,locale:categorical,locale_name:categorical,description:string,"
+    "transferred:boolean",
+)
+
+CLEANING_SUMMARY = _union(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS n_rows_before,
+           count(*) - (SELECT count(*) FROM {distinct}) AS n_repeats,
+           (SELECT CAST(sum(value) AS BIGINT) FROM {_nulls(distinct)}) AS n_nulls_before,
+           (SELECT count(*) FROM {cleaned}) AS n_rows_after,
+           (SELECT CAST(sum(value) AS BIGINT) FROM {_nulls(cleaned)}) AS n_nulls_after
+    FROM {table}"""
+    for table, distinct, cleaned in zip(EXTRACTS, _DISTINCT, _CLEANED)
+)
 
 NULL_PROFILE = f"""{PREPARED}
     SELECT name AS column_name, value AS n_nulls,
            {pct("value", "(SELECT count(*) FROM unified)")} AS pct
-    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM unified) ON COLUMNS(*))
+    FROM {_nulls("unified")}
     WHERE value > 0 ORDER BY pct DESC, column_name"""
 
 _N_COUNTS = """(SELECT count(*) FROM counts_distinct c

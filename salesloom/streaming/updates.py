@@ -37,8 +37,8 @@ class FeedQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         def table(name: str, columns: str) -> PartitionedTable:
-            schema = f"received_date date, {columns}"
-            return PartitionedTable.by_date(spark, files.join(output, name), schema, "received_date")
+            path, schema = files.join(output, name), f"received_date date, {columns}"
+            return PartitionedTable.by_date(spark, path, schema, "received_date")
 
         counts = "n_rows long, n_duplicates long, n_bad_dates long, n_incomplete long, n_late long"
         super().__init__(output, table("feed_quality", counts))

@@ -104,7 +104,9 @@ def test_the_years_are_chosen_before_changes_and_lags_are_taken(table):
 
 def test_a_days_count_is_added_per_row_or_once(table):
     rows = table("store_nbr long, date date, sales double", [(1, day(1), 30.0), (1, day(1), 20.0)])
-    counts = table("store_nbr long, date date, transactions long", [(1, day(1), 10), (1, day(1), 4)])
+    counts = table(
+        "store_nbr long, date date, transactions long", [(1, day(1), 10), (1, day(1), 4)]
+    )
     per_row = [(1, 50.0, 20, 2.5)]
     assert_rows(traffic.store_average_ticket(with_transactions(rows, counts)), per_row)
     assert_rows(traffic.store_average_ticket(traffic.store_day_cells(rows, counts)), per_row)

@@ -53,7 +53,8 @@ def test_medians_are_exact_for_any_distribution(table, coarse_passes):
 def test_grouped_medians_are_exact_for_groups_of_any_size(table, coarse_passes):
     groups = {**DISTRIBUTIONS, None: [1.0, 2.0, 9.0] * 10}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    result = grouped_median(table("name string, x double", [*rows, ("unknown", None)]), ["name"], "x")
+    rows.append(("unknown", None))
+    result = grouped_median(table("name string, x double", rows), ["name"], "x")
     assert dict(result.collect()) == {name: statistics.median(xs) for name, xs in groups.items()}
 
 

@@ -19,6 +19,7 @@ def first_run(spark, tmp_path_factory) -> Path:
     refresh(spark, home, version=1, changed=[])
     return home
 
+
 @pytest.fixture
 def home(first_run, tmp_path) -> Path:
     """A completed first run, after which the stores and the oil prices were changed."""
@@ -27,11 +28,13 @@ def home(first_run, tmp_path) -> Path:
     write_file(home / "in" / "oil_prices.parquet", OIL, [("2015-01-01", 70.0)])
     return home
 
+
 def refresh(spark, home: Path, **content):
     path = home / "changes.json"
     path.write_text(json.dumps(content))
     return manifest.refresh_from_manifest(spark, str(home / "in"), str(home / "out"), str(path))
 
+
 def test_only_the_named_inputs_are_read_again(spark, home):
     refreshed = refresh(spark, home, version=2, changed=[STORES])
     assert_rows(
@@ -40,6 +43,7 @@ def test_only_the_named_inputs_are_read_again(spark, home):
     )
     assert type_names(refreshed)["family"] == "categorical"
 
+
 def test_a_completed_version_changes_nothing(spark, home):
     def snapshot():
         return {path: path.stat().st_mtime_ns for path in (home / "out").rglob("*")}
@@ -48,6 +52,7 @@ def test_a_completed_version_changes_nothing(spark, home):
     assert_rows(refresh(spark, home, version=1, changed=[STORES]), TINY_SALES_CLEAN)
     assert snapshot() == before
 
+
 def test_a_stopped_version_is_made_up_for_by_the_next(spark, home, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(manifest, "clean_inputs", lambda raw: 1 / 0)
@@ -55,6 +60,7 @@ def test_a_stopped_version_is_made_up_for_by_the_next(spark, home, monkeypatch):
     refreshed = refresh(spark, home, version=3, changed=[OIL])
     assert_matches_sql(refreshed, str(home / "in"), SALES_ETL)
 
+
 @pytest.mark.parametrize("content", [{"changed": []}, {"version": 2, "changed": ["typo"]}])
 def test_a_faulty_manifest_is_refused(spark, tmp_path, content):
     with pytest.raises(ValueError, match="no version|unknown inputs"):

@@ -69,8 +69,9 @@ def test_the_trend_equals_proportional_fitting(spark, request, data):
     folder = request.getfixturevalue(data)
     rows = history_of(folder).query("sales > 0")
     cells = rows.groupby([*SERIES, rows.date.dt.to_period("M")]).sales
-    counts, totals = (part.unstack(fill_value=0).sort_index(axis=1) for part in (cells.size(), cells.sum()))
-    counts, totals, index = counts.to_numpy(), totals.to_numpy(), np.ones(counts.shape[1])
+    counts = cells.size().unstack(fill_value=0).sort_index(axis=1).to_numpy()
+    totals = cells.sum().unstack(fill_value=0).sort_index(axis=1).to_numpy()
+    index = np.ones(counts.shape[1])
     for _ in range(5_000):
         index = totals.sum(axis=0) / ((totals.sum(axis=1) / (counts @ index)) @ counts)
 
@@ -121,7 +122,8 @@ def test_segments_do_not_depend_on_the_partitioning(table):
 
 
 def test_stores_with_proportional_sales_share_one_profile(table):
-    rows = [(7, "a", 0.1), (7, "b", 0.2), (9, "a", 3.0), (9, "b", 6.0), (8, "b", 1.0), (1, "a", 0.0)]
+    rows = [(7, "a", 0.1), (7, "b", 0.2), (9, "a", 3.0), (9, "b", 6.0)]
+    rows += [(8, "b", 1.0), (1, "a", 0.0)]
     segments = models.store_segments(table("store_nbr long, family string, sales double", rows))
     assert_rows(segments, [(7, 0.3, 1, 0.0), (8, 1.0, 2, 0.0), (9, 9.0, 1, 0.0)])
 

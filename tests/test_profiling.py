@@ -96,6 +96,7 @@ def test_estimated_distinct_counts_are_close(spark, request, data):
     assert len(profile) == 22
     for table_name, name, n_rows, n_nulls, estimate in profile:
         counts = f"count(*), count(*) - count({name}), count(DISTINCT {name})"
-        *exact, n_distinct = run_sql(folder, f"SELECT {counts} FROM {table_name}").to_pandas().iloc[0]
+        counted = run_sql(folder, f"SELECT {counts} FROM {table_name}")
+        *exact, n_distinct = counted.to_pandas().iloc[0]
         assert [n_rows, n_nulls] == exact
         assert abs(estimate - n_distinct) <= 0.02 * n_distinct

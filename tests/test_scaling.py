@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesloom.plans import oil
-from salesloom.plans.lookups import with_store, with_transactions
+from salesloom.plans.lookups import STORE_DAY, with_store, with_transactions
 from salesloom.queries import cleaning, sales
 from salesloom.runtime.scratch import materialize
 from tests.made_up import day
@@ -26,7 +26,7 @@ def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, looku
     number, today = F.col("id"), F.lit(day(1)).alias("date")
     store = F.when(number % 3 == 0, 1).otherwise(number % 1_000).alias("store_nbr")
     rows = spark.range(60_000, numPartitions=8).select(store, today, F.xxhash64("id").alias("id"))
-    listed = spark.range(1_000).select(number.alias("store_nbr"), today, number.alias("transactions"))
+    listed = spark.range(1_000).select(number, today, number).toDF(*STORE_DAY, "transactions")
     if lookup is with_store:
         listed = listed.drop("date")
     with settings(spark, NOTHING_FITS_A_BROADCAST):
