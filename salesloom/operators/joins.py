@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.functions.names import quoted
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -20,9 +22,7 @@ def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Hot keys are split only if both sides come straight from a shuffle, so the join must not
     # reuse the partitioning of a table that was just grouped by its keys. This coalesce merges
     # nothing; it only hides that partitioning, and costs no stage when the table is broadcast.
-    unpartitioned = table.coalesce(_ANY_NUMBER_OF_PARTITIONS)
-    added = [name for name in table.columns if name not in keys]
-    return df.join(unpartitioned, list(keys), "left").select(*df.columns, *added)
+    return _append_columns(df, table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys)
 
 
 def lookup_by_date(df: DataFrame, days: DataFrame, date: str = "date") -> DataFrame:
@@ -30,8 +30,12 @@ def lookup_by_date(df: DataFrame, days: DataFrame, date: str = "date") -> DataFr
 
     Four-digit years allow under 3.7 million dates, so the table is always safe to broadcast.
     """
-    added = [name for name in days.columns if name != date]
-    return df.join(F.broadcast(days), date, "left").select(*df.columns, *added)
+    return _append_columns(df, F.broadcast(days), [date])
+
+
+def _append_columns(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    columns = [*df.columns, *(name for name in table.columns if name not in keys)]
+    return df.join(table, list(keys), "left").selectExpr(*map(quoted, columns))
 
 
 def join_groups(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

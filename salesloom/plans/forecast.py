@@ -22,11 +22,12 @@ from salesloom.operators.regression import grouped_ridge
 from salesloom.plans.cells import is_promoted, roll_up
 from salesloom.plans.lookups import Circumstances, with_store
 from salesloom.plans.store_series import SERIES
-from salesloom.runtime.scratch import materialize
+from salesloom.runtime.scratch import materialize, materialize_counted
 
 LEVEL_HALF_LIFE_DAYS = 180
 _MIN_WEIGHT = 1e-6
 _RIDGE_PENALTY = 10.0
+_MAX_BROADCAST_FAMILIES = 50_000
 _YEARLY_HARMONICS = (1, 2)
 # The largest logarithm whose exponential is still a finite double.
 _MAX_LOG_SALES = 709.0
@@ -93,7 +94,10 @@ def _fit_responses(rows: DataFrame, known: Circumstances) -> DataFrame:
     )
     features = _features()
     design = known.of_days(cells).withColumns(features).drop("date")
-    return grouped_ridge(design, ["family"], "deviation", list(features), "n_rows", _RIDGE_PENALTY)
+    responses, n_families = materialize_counted(
+        grouped_ridge(design, ["family"], "deviation", list(features), "n_rows", _RIDGE_PENALTY)
+    )
+    return F.broadcast(responses) if n_families <= _MAX_BROADCAST_FAMILIES else responses
 
 
 def _fit_levels(rows: DataFrame, today: Column) -> DataFrame:
@@ -134,7 +138,7 @@ class SalesModel:
         rows = history.select(*SERIES, "date", "onpromotion", F.log1p(demand()).alias("log_sales"))
         usual, last_date = F.avg("log_sales").alias("usual"), F.max("date").alias("date")
         series = materialize(rows.groupBy(*SERIES).agg(usual, last_date))
-        responses = materialize(_fit_responses(lookup(rows, series.drop("date"), SERIES), known))
+        responses = _fit_responses(lookup(rows, series.drop("date"), SERIES), known)
         levels = _fit_levels(_with_response(rows, responses, known), latest_date(series))
         return cls(known, responses, materialize(_with_store_type(levels, known)))
 

@@ -47,8 +47,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, target, options)
+    hadoop.FileUtil.rename(file_system, draft, target, options)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

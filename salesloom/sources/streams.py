@@ -10,13 +10,14 @@ from salesloom.sources.schemas import SCHEMAS
 
 
 def read_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The rows of table `name`, with its declared schema, as its files appear."""
+    """The rows of table `name`, with its declared schema, as its files appear.
+
+    A backlog is worked off `files_per_batch` at a time, so that a stop loses little work.
+    """
     path = locate_tables(spark, folder, [name])[name]
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream's path must be a folder or a pattern; as a pattern it may also be a single file.
     parent, _, leaf = path.rpartition("/")
     pattern = f"{parent}/{{{leaf}}}"

@@ -14,11 +14,10 @@ _CANDIDATE_TYPES = {"bigint": to_integer, "double": to_number, "boolean": to_boo
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the sales columns as text, and `well_formed`. A header counts as not well-formed."""
-    fields = F.when(F.col("line_no") > 1, split_fields(F.col("line"), len(SALES_COLUMNS)))
+    """Add the sales columns as text, and `well_formed`; without it they are all null."""
     texts = {name: unquote(F.col("_fields")[place]) for place, name in enumerate(SALES_COLUMNS)}
     return (
-        lines.withColumn("_fields", fields)
+        lines.withColumn("_fields", split_fields(F.col("line"), len(SALES_COLUMNS)))
         .withColumns({**texts, "well_formed": F.isnotnull("_fields")})
         .drop("_fields")
     )
@@ -67,8 +66,9 @@ def infer_types(lines: DataFrame) -> DataFrame:
             n_values.alias("n_values"),
         )
 
+    # Headers are blanked instead of dropped, so that a file without data lines is still listed.
     return (
-        _with_fields(lines)
+        _with_fields(lines.withColumn("line", F.when(F.col("line_no") > 1, F.col("line"))))
         .groupBy("file_name")
         .agg(F.array(*map(describe, SALES_COLUMNS)).alias("columns"))
         .select("file_name", F.inline("columns"))
