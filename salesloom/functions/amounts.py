@@ -1,9 +1,9 @@
 """Arithmetic on money that is stored as doubles.
 
 Adding doubles gives results that vary with row order, so equal totals would not tie and a refund
-would not cancel its sale. Amounts are therefore counted in whole units of 0.00001, which doubles
-add without error up to about 90 billion in currency. Larger totals and finer amounts keep
-ordinary floating-point accuracy, where a decimal type would overflow or cut digits off.
+would not cancel its sale. Amounts are therefore counted in small whole units, which doubles add
+without error up to about 45 billion in currency. Larger totals and finer amounts keep ordinary
+floating-point accuracy, where a decimal type would overflow or cut digits off.
 
 A zero divisor always gives null.
 """
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_UNITS_PER_ONE = 100_000.0
+# Amounts have up to five decimals, and a median may lie halfway between two of them.
+_UNITS_PER_ONE = 200_000.0
 
 
 def _in_units(amount: Column | str) -> Column:

@@ -66,7 +66,7 @@ _CELLS = f"""WITH
         FROM texts)"""
 
 CSV_SCAN = f"""{_CELLS},
-    judged AS (
+    checked AS (
         SELECT *, bool_and(well_formed AND CASE
                       WHEN name IN ('id', 'store_nbr') THEN whole IS NOT NULL
                       WHEN name = 'onpromotion' THEN text IS NULL OR whole IS NOT NULL
@@ -80,7 +80,7 @@ CSV_SCAN = f"""{_CELLS},
            max(text) FILTER (WHERE accepted AND name = 'family') AS family,
            max(number) FILTER (WHERE accepted AND name = 'sales') AS sales,
            max(whole) FILTER (WHERE accepted AND name = 'onpromotion') AS onpromotion
-    FROM judged GROUP BY line_id, file_name, accepted"""
+    FROM checked GROUP BY line_id, file_name, accepted"""
 
 CSV_INFER_SCHEMA = f"""{_CELLS}
     SELECT file_name, name AS column_name,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -71,7 +72,11 @@ class PartitionedTable:
         return rows.join(known, list(keys), "left_anti").select(rows.columns)
 
     def append(self, rows: DataFrame) -> None:
-        self._arranged(rows).write.mode("append").partitionBy(PART).parquet(self.path)
+        # Hadoop commits every finished task it finds under its attempt number, which is always 0
+        # by default, so it would also publish what a killed append left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = self._arranged(rows).write.mode("append").options(**attempt)
+        writer.partitionBy(PART).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""

@@ -53,7 +53,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
-    """`file_name, column_name, inferred_type, n_values`, judged on all well-formed lines."""
+    """`file_name, column_name, inferred_type, n_values`, from all well-formed lines."""
 
     def describe(name: str) -> Column:
         n_values = F.count(name)

@@ -6,6 +6,7 @@ import inspect
 import pytest
 
 from salesloom.cli import commands
+from salesloom.runtime.concurrency import together
 from tests.comparison import assert_matches_sql
 
 SORTED_RESULTS = {
@@ -39,9 +40,13 @@ def _queries_with_sql():
                 yield pytest.param(query, statement, id=name)
 
 
-@pytest.mark.parametrize("data", ["awkward_folder", "sample_folder"])
 @pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, request, data, query, statement):
-    folder = request.getfixturevalue(data)
-    ordered = query.__name__ in SORTED_RESULTS
-    assert_matches_sql(query(spark, folder), folder, statement, ordered)
+def test_query_matches_its_sql(spark, awkward_folder, sample_folder, query, statement):
+    def check(folder: str) -> None:
+        ordered = query.__name__ in SORTED_RESULTS
+        assert_matches_sql(query(spark, folder), folder, statement, ordered)
+
+    together(
+        lambda: check(awkward_folder),
+        lambda: check(sample_folder),
+    )

@@ -67,3 +67,12 @@ def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, table, tm
     assert_rows(stored.read(), [(3, day(70)), (4, None), (5, day(2))])
     assert_rows(stored.read([0, 201502]), [(4, None)])
     assert stored.read([]).collect() == []
+
+
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, table, tmp_path):
+    schema, path = "id long, date date", tmp_path / "rows"
+    rows = table(schema, [(1, day(1))])
+    rows.write.parquet(str(path / "_temporary" / "0" / "task_1_m_000000" / "part=201501"))
+    stored = PartitionedTable.by_date(spark, str(path), schema)
+    stored.append(rows)
+    assert_rows(stored.read(), [(1, day(1))])
