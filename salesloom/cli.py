@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from salesloom.jobs.analyses import ANALYSES, analyse_stored
 from salesloom.jobs.manifest import refresh_from_manifest
 from salesloom.queries import (
     cleaning,
@@ -45,14 +46,14 @@ _TOPICS = (
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the query modules, and the manifest refresh."""
+    """Every public function of the query modules, and the jobs that build on earlier runs."""
     found = {
         name: function
         for topic in _TOPICS
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__ and not name.startswith("_")
     }
-    return {**found, refresh_from_manifest.__name__: refresh_from_manifest}
+    return found | {job.__name__: job for job in (analyse_stored, refresh_from_manifest)}
 
 
 def _database_from_file(path: str) -> Database:
@@ -67,12 +68,14 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in commands().items():
         summary = inspect.getdoc(function).splitlines()[0]
         command = subparsers.add_parser(name, help=summary, description=summary)
-        command.add_argument("folder", help="folder with the raw tables, as Parquet or CSV")
+        command.add_argument("folder", help="folder with the input tables, as Parquet or CSV")
         command.add_argument("--save", metavar="FOLDER", help="store the result as Parquet here")
         parameters = inspect.signature(function).parameters
         if "output" in parameters:
             required = parameters["output"].default is inspect.Parameter.empty
             command.add_argument("--output", required=required, help="folder for the job's tables")
+        if "analysis" in parameters:
+            command.add_argument("analysis", choices=sorted(ANALYSES))
         if "manifest" in parameters:
             command.add_argument("--manifest", required=True, help="JSON list of changed inputs")
         if "database" in parameters:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.jobs.cleaning import clean_inputs
-from salesloom.jobs.etl import store_sales_table
+from salesloom.jobs.etl import HOLIDAYS_CLEAN, SALES_CLEAN, store_sales_table
 from salesloom.jobs.quality_report import RAW_REPORT, write_report
 from salesloom.plans import holidays, oil, promotions, sales, traffic
 from salesloom.plans.cells import is_promoted, roll_up
@@ -96,6 +95,25 @@ _OVER_STORE_MONTHS = (
     traffic.store_average_ticket,
     traffic.store_ticket_extremes,
 )
+ANALYSES: dict[str, Callable[..., DataFrame]] = {
+    analysis.__name__: analysis
+    for analysis in (*_OVER_FAMILY_DAYS, *_OVER_FAMILY_DAYS_AND_HOLIDAYS, *_OVER_STORE_MONTHS)
+}
+
+
+def _analyse(name: str, rows: DataFrame, holiday_list: DataFrame) -> DataFrame:
+    analysis = ANALYSES[name]
+    needs_holidays = analysis in _OVER_FAMILY_DAYS_AND_HOLIDAYS
+    return analysis(rows, holiday_list) if needs_holidays else analysis(rows)
+
+
+def analyse_stored(spark: SparkSession, folder: str, analysis: str) -> DataFrame:
+    """Run one analysis on what the main job stored in a folder, without cleaning again.
+
+    This takes a single pass over the few columns that the analysis needs.
+    """
+    stored = Folder(folder)
+    return _analyse(analysis, stored.read(spark, SALES_CLEAN), stored.read(spark, HOLIDAYS_CLEAN))
 
 
 def run_analyses(
@@ -114,17 +132,12 @@ def run_analyses(
         lambda: materialize(roll_up(sales_clean.drop("transactions"), "family", "date", promotion)),
         lambda: materialize(roll_up(sales_clean, "store_nbr", "state", "city", month)),
     )
-    inputs = {
-        _OVER_FAMILY_DAYS: [family_days],
-        _OVER_FAMILY_DAYS_AND_HOLIDAYS: [family_days, cleaned_inputs[HOLIDAYS]],
-        _OVER_STORE_MONTHS: [store_months],
-    }
-    analyses: dict[str, Callable[[], DataFrame]] = {
-        analysis.__name__: partial(analysis, *tables)
-        for group, tables in inputs.items()
-        for analysis in group
-    }
-    return for_each(names, lambda name: analyses[name]())
+
+    def result(name: str) -> DataFrame:
+        cells = store_months if ANALYSES[name] in _OVER_STORE_MONTHS else family_days
+        return _analyse(name, cells, cleaned_inputs[HOLIDAYS])
+
+    return for_each(names, result)
 
 
 def export_results(
@@ -142,8 +155,8 @@ def export_results(
     raw = load_catalog(spark, base_folder)
 
     def analyse() -> dict[str, DataFrame]:
-        cleaned, _ = clean_inputs(raw)
-        sales_clean, _ = store_sales_table(cleaned, folder)
+        cleaned, summaries = clean_inputs(raw)
+        sales_clean, _ = store_sales_table(cleaned, summaries, folder)
         return run_analyses(sales_clean, cleaned, PUBLISHED)
 
     results, _ = together(

@@ -6,14 +6,14 @@ A manifest is a JSON document such as `{"version": 5, "changed": ["daily_sales"]
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.jobs.cleaning import clean_inputs
-from salesloom.jobs.etl import SALES_CLEAN, store_sales_table
-from salesloom.jobs.quality_report import CLEAN_REPORT, write_report
+from salesloom.jobs.etl import SALES_CLEAN, store_table_and_report
 from salesloom.runtime import files
-from salesloom.runtime.concurrency import for_each, together
+from salesloom.runtime.concurrency import for_each
 from salesloom.runtime.scratch import temporary_tables
 from salesloom.sinks.folder import Folder
 from salesloom.sources.catalog import load_catalog
@@ -41,16 +41,14 @@ def refresh_from_manifest(
         progress = files.read_json(spark, progress_path)
     if version in progress["completed"]:
         log.info("Manifest version %s was completed before", version)
-        return spark.read.parquet(files.join(output, SALES_CLEAN))
+        return Folder(output).read(spark, SALES_CLEAN)
 
     stale = sorted({*progress["stale"], *changed})
     files.write_json(spark, progress_path, {**progress, "stale": stale})
     with temporary_tables():
-        cleaned = _update_cleaned_inputs(spark, base_folder, output, stale)
-        (sales_clean, _), _ = together(
-            lambda: store_sales_table(cleaned, Folder(output)),
-            lambda: write_report(spark, files.join(output, CLEAN_REPORT), cleaned),
-        )
+        fresh, summaries = clean_inputs(load_catalog(spark, base_folder, stale))
+        cleaned = _update_cleaned_inputs(spark, fresh, Folder(files.join(output, CLEANED_INPUTS)))
+        sales_clean, _, _ = store_table_and_report(cleaned, summaries, Folder(output))
     completed = [*progress["completed"], version]
     files.write_json(spark, progress_path, {"completed": completed, "stale": []})
     log.info("Manifest version %s completed; cleaned again: %s", version, stale)
@@ -70,14 +68,11 @@ def _read_manifest(spark: SparkSession, path: str) -> tuple[int | str, list[str]
 
 
 def _update_cleaned_inputs(
-    spark: SparkSession, base_folder: str, output: str, stale: list[str]
+    spark: SparkSession, fresh: Mapping[str, DataFrame], folder: Folder
 ) -> dict[str, DataFrame]:
-    folder = Folder(files.join(output, CLEANED_INPUTS))
-    fresh, _ = clean_inputs(load_catalog(spark, base_folder, stale))
+    """Store the freshly cleaned extracts, and return all five as stored."""
 
     def stored(name: str) -> DataFrame:
-        if name in fresh:
-            return folder.replace(name, fresh[name])
-        return spark.read.parquet(files.join(folder.path, name))
+        return folder.replace(name, fresh[name]) if name in fresh else folder.read(spark, name)
 
     return for_each(EXTRACTS, stored)

@@ -7,13 +7,15 @@ are shuffled, so a row that is repeated billions of times costs no more than any
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.names import quoted
 from salesloom.operators.joins import union_all
-from salesloom.runtime.scratch import materialize, materialize_counted
+from salesloom.operators.key_sets import is_member, repeated_keys
+from salesloom.runtime.scratch import materialize_measured
 
 COPIES = "_copies"
 
@@ -21,26 +23,58 @@ COPIES = "_copies"
 MAX_BROADCAST_BLOCKS = 4_000_000
 
 
-def count_copies(df: DataFrame, key: str | None = None, *, reused: bool = False) -> DataFrame:
+class Distinct(NamedTuple):
+    """A table without repeats, and the number of rows that went.
+
+    `n_conflicts` is how many more rows than keys are left: rows that share a key but differ.
+    """
+
+    rows: DataFrame
+    n_repeats: int
+    n_conflicts: int
+
+
+class _Screened(NamedTuple):
+    """The rows that are certainly unique and those that may have a copy; None if there are none."""
+
+    unique: DataFrame | None
+    candidates: DataFrame | None
+    n_surplus_rows: int
+
+
+def count_copies(df: DataFrame, key: str | None = None) -> DataFrame:
     """The distinct rows, with how often each occurs in the column `COPIES`. Nulls are equal.
 
     `key` names an integer column that few rows share, such as a booking number. It never changes
-    the result, but lets the rows whose key is unique bypass the shuffle. Pass `reused` if the
-    result will be read several times: whatever must be shuffled is then shuffled once and stored.
+    the result, but lets the rows whose key is unique bypass the shuffle.
     """
-    unique, candidates = _separate_candidates(df, key) if key else (None, df)
+    unique, candidates, _ = _screen(df, key)
     parts = []
     if unique is not None:
         parts.append(unique.withColumn(COPIES, F.expr("1L")))
     if candidates is not None:
-        counted = candidates.groupBy(*map(quoted, df.columns)).agg(F.expr(f"count(*) AS {COPIES}"))
-        parts.append(materialize(counted) if reused else counted)
+        parts.append(_group_copies(candidates))
     return union_all(parts)
 
 
+def store_distinct(df: DataFrame, key: str | None = None) -> Distinct:
+    """Drop repeats for a result that is read several times. `key` is as in `count_copies`.
+
+    Whatever must be shuffled is shuffled once and stored, and counted while it is written.
+    """
+    unique, candidates, n_surplus_rows = _screen(df, key)
+    if candidates is None:
+        return Distinct(df, 0, 0)
+    stored, (n_repeats,) = materialize_measured(
+        _group_copies(candidates), f"coalesce(sum({COPIES} - 1), 0)", without=[COPIES]
+    )
+    rows = stored if unique is None else unique.unionByName(stored)
+    return Distinct(rows, n_repeats, n_surplus_rows - n_repeats if key else 0)
+
+
 def drop_repeats(df: DataFrame, key: str | None = None, *, reused: bool = False) -> DataFrame:
-    """Keep one of each set of identical rows. The arguments are those of `count_copies`."""
-    return count_copies(df, key, reused=reused).drop(COPIES)
+    """Keep one of each set of identical rows. Pass `reused` if the result is read several times."""
+    return store_distinct(df, key).rows if reused else count_copies(df, key).drop(COPIES)
 
 
 def keep_first_copy(df: DataFrame, order: str) -> DataFrame:
@@ -65,32 +99,24 @@ def _unpacked(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name if name in keys else f"_row.{name}" for name in df.columns]
 
 
-def _separate_candidates(df: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame | None]:
-    """Split `df` into rows that are certainly unique and rows that may have a copy; None if empty.
+def _group_copies(df: DataFrame) -> DataFrame:
+    return df.groupBy(*map(quoted, df.columns)).agg(F.expr(f"count(*) AS {COPIES}"))
+
 
-    Keys are tallied as bits, 64 neighbours to a block, so only the key column is read and a small
-    fraction of it shuffled. If the blocks that hold a repeated key are too many to broadcast,
-    every row is a candidate.
+def _screen(df: DataFrame, key: str | None) -> _Screened:
+    """Tell the rows that may have a copy from the rest, reading only the key column.
+
+    If the repeated keys are too many to broadcast, every row is a candidate.
     """
-    number = f"coalesce(bigint({quoted(key)}), 0)"
-    block, bit = f"shiftright({number}, 6)", f"shiftleft(1L, int({number} & 63))"
-    # If the keys seen an even number of times explain a block's surplus, all others are unique.
-    suspects = "if(surplus = bit_count(seen_evenly), seen_evenly, seen)"
-    blocks, n_blocks = materialize_counted(
-        df.groupBy(F.expr(f"{block} AS _block"))
-        .agg(
-            F.expr(f"bit_or({bit}) AS seen"),
-            F.expr(f"bit_or({bit}) ^ bit_xor({bit}) AS seen_evenly"),
-            F.expr(f"count(*) - bit_count(bit_or({bit})) AS surplus"),
-        )
-        .where("surplus > 0")
-        .selectExpr("_block", f"{suspects} AS _suspects")
+    if key is None:
+        return _Screened(None, df, 0)
+    suspects, (n_blocks, n_surplus_rows) = materialize_measured(
+        repeated_keys(df, key), "count(*)", "coalesce(sum(surplus), 0)", without=["surplus"]
     )
-    if n_blocks > MAX_BROADCAST_BLOCKS:
-        return None, df
     if n_blocks == 0:
-        return df, None
-
-    blocks = F.broadcast(blocks)
-    is_suspect = F.expr(f"{block} = _block AND ({bit} & _suspects) != 0")
-    return df.join(blocks, is_suspect, "left_anti"), df.join(blocks, is_suspect, "left_semi")
+        return _Screened(df, None, 0)
+    if n_blocks > MAX_BROADCAST_BLOCKS:
+        return _Screened(None, df, n_surplus_rows)
+    suspects, is_suspect = F.broadcast(suspects), is_member(key)
+    unique = df.join(suspects, is_suspect, "left_anti")
+    return _Screened(unique, df.join(suspects, is_suspect, "left_semi"), n_surplus_rows)

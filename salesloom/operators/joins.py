@@ -51,17 +51,18 @@ def flag_dates(df: DataFrame, events: DataFrame, flag: str, date: str = "date")
     return lookup_by_date(df, days, date).withColumn(flag, F.isnotnull(flag))
 
 
-def around_events(df: DataFrame, events: DataFrame, days: int, date: str = "date") -> DataFrame:
-    """The rows within `days` of an event date, with `day_offset`, which is negative before it.
+def around_events(
+    df: DataFrame, events: DataFrame, offsets: Iterable[int], date: str = "date"
+) -> DataFrame:
+    """The rows that lie one of the `offsets` days after an event date, with that `day_offset`.
 
     A row that is close to several event dates appears once for each. The few events are expanded
     into their windows, which turns the range condition into an equi-join.
     """
-    offsets = F.sequence(F.lit(-days), F.lit(days))
     windows = (
         events.select(date)
         .distinct()
-        .withColumn("day_offset", F.explode(offsets))
+        .withColumn("day_offset", F.explode(F.lit(list(offsets))))
         .select(F.date_add(date, "day_offset").alias(date), F.col("day_offset").cast("long"))
     )
     return df.join(windows, date)

@@ -50,16 +50,19 @@ def middle_values(df: DataFrame, column: str, buckets: Sequence[Bucket]) -> tupl
         if not bucket.low < bucket.high:
             return bucket.low, bucket.low
         rank -= ends[position] - bucket.n_values
-        buckets = _split(df, F.col(quoted(column)), bucket)
+        values = df.select(F.col(quoted(column)).alias("_value"))
+        values = values.where(F.col("_value").between(bucket.low, bucket.high))
+        if bucket.n_values <= MAX_SORTED_ROWS:
+            (lower,), (upper,) = values.orderBy("_value").offset(rank - 1).limit(2).collect()
+            return lower, upper if is_even else lower
+        buckets = _split(values, bucket)
 
 
-def _split(df: DataFrame, value: Column, bucket: Bucket) -> list[Bucket]:
-    low, high = F.lit(bucket.low), F.lit(bucket.high)
-    part = value if bucket.n_values <= SLICES_PER_PASS else _slice(value, low, high)
+def _split(values: DataFrame, bucket: Bucket) -> list[Bucket]:
+    value = F.col("_value")
     parts = (
-        df.where(value.between(low, high))
-        .groupBy(part.alias("_slice"))
-        .agg(F.min(value), F.max(value), F.count("*"))
+        values.groupBy(_slice(value, F.lit(bucket.low), F.lit(bucket.high)).alias("_slice"))
+        .agg(*_extent(value))
         .drop("_slice")
     )
     return sorted(Bucket(*row) for row in parts.collect())

@@ -1,19 +1,21 @@
-"""Linear regression for every group of a table."""
+"""Linear regression for every group of a table.
+
+Aggregations reduce each group to its covariances, so no task ever holds a group's rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from salesloom.functions.equations import solve
 from salesloom.functions.statistics import varies
+from salesloom.operators.joins import union_all
 
-# Predictors whose correlation matrix has a smaller determinant count as linearly dependent.
-_MIN_DETERMINANT = 1e-10
+# A variance below this share of the mean square is rounding error.
+_NEGLIGIBLE_VARIANCE = 1e-9
 
 
 def grouped_least_squares(
@@ -21,88 +23,86 @@ def grouped_least_squares(
 ) -> DataFrame:
     """`keys, n_rows, intercept` and one coefficient per predictor, under the predictor's name.
 
-    One aggregation gathers each group's covariances and Cramer's rule solves them, which suits a
-    handful of predictors. A predictor that is constant or null throughout a group is left out and
-    gets a null. If the remaining ones are linearly dependent, all coefficients are null.
+    A predictor that is constant or null throughout a group is left out and gets a null. If the
+    remaining ones are linearly dependent, all coefficients are null.
     """
-    places = range(len(predictors))
+    covariances = [
+        F.array(*[F.covar_pop(*sorted([x, y])) for y in [*predictors, target]]) for x in predictors
+    ]
     moments = df.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
-        F.avg(target).alias("_target_mean"),
-        F.array(*map(F.avg, predictors)).alias("_mean"),
-        F.array(*[F.when(varies(F.col(x)), F.stddev_pop(x)) for x in predictors]).alias("_spread"),
-        F.array(*[F.covar_pop(x, target) for x in predictors]).alias("_with_target"),
-        *[
-            F.covar_pop(predictors[i], predictors[j]).alias(f"_pair_{i}_{j}")
-            for i in places
-            for j in range(i)
-        ],
+        F.avg(target).alias("target_mean"),
+        F.array(*map(F.avg, predictors)).alias("means"),
+        F.array(*[F.when(varies(F.col(x)), F.stddev_pop(x)) for x in predictors]).alias("spreads"),
+        F.array(*covariances).alias("covariances"),
     )
+    slopes = [F.col("slopes")[place].alias(name) for place, name in enumerate(predictors)]
+    explained = sum(F.zeroifnull(slope * F.col("means")[i]) for i, slope in enumerate(slopes))
+    intercept = F.when(F.col("is_unique"), F.col("target_mean") - explained).alias("intercept")
+    return _with_slopes(moments, shrinkage=F.lit(0.0)).select(*keys, "n_rows", intercept, *slopes)
 
-    # In standardized form, a predictor that is left out is uncorrelated with everything else.
-    spread = F.col("_spread")
-    pairs = {
-        f"_pair_{i}_{j}": F.zeroifnull(F.try_divide(f"_pair_{i}_{j}", spread[i] * spread[j]))
-        for i in places
-        for j in range(i)
-    }
-    right_side = [F.zeroifnull(F.try_divide(F.col("_with_target")[i], spread[i])) for i in places]
-    matrix = [
-        [F.lit(1.0) if i == j else F.col(f"_pair_{max(i, j)}_{min(i, j)}") for j in places]
-        for i in places
-    ]
 
-    def coefficient(j: int) -> Column:
-        replaced = [[*row[:j], value, *row[j + 1 :]] for row, value in zip(matrix, right_side)]
-        return F.try_divide(_determinant(replaced), F.col("_determinant") * spread[j])
+def ridge_within_series(
+    cells: DataFrame, series: DataFrame, keys: Sequence[str], n_predictors: int, penalty: float
+) -> DataFrame:
+    """Ridge regression per group, with a free level for each series: `keys, means, slopes`.
 
-    determinant = _determinant(matrix)
-    explained = sum(F.zeroifnull(F.col(x) * F.col("_mean")[i]) for i, x in enumerate(predictors))
-    intercept = F.when(F.isnotnull("_determinant"), F.col("_target_mean") - explained)
-    return (
-        moments.withColumns(pairs)
-        .withColumn("_determinant", F.when(determinant > _MIN_DETERMINANT, determinant))
-        .withColumns({name: coefficient(j) for j, name in enumerate(predictors)})
-        .select(*keys, "n_rows", intercept.alias("intercept"), *predictors)
+    `cells` and `series` summarize the same rows in two ways, as `keys, n_rows, means`, where the
+    array `means` holds the predictors and then the target. All rows of a cell have the same
+    predictors. The scatter within series is that of the cells less that of the series, so the
+    rows never have to be joined to their series. The penalty is in rows' worth of evidence that
+    a slope is zero, and a predictor that varies within no series gets a null slope.
+    """
+    signed = union_all(
+        side.select(*keys, "n_rows", "means", F.lit(sign).alias("sign"))
+        for side, sign in ((cells, 1), (series, -1))
     )
-
-
-def _determinant(matrix: Sequence[Sequence[Column]]) -> Column:
-    first, *rest = matrix
-    if not rest:
-        return first[0]
-    return sum(
-        (-1) ** j * entry * _determinant([[*row[:j], *row[j + 1 :]] for row in rest])
-        for j, entry in enumerate(first)
+    x, n_rows, means = F.col("x"), F.col("n_rows"), F.col("means")
+    scatter = [F.sum(F.col("sign") * n_rows * x * means[j]) for j in range(n_predictors + 1)]
+    per_predictor = (
+        signed.select("*", F.posexplode(F.slice(means, 1, n_predictors)).alias("place", "x"))
+        .groupBy(*keys, "place")
+        .agg(
+            (F.sum(n_rows) / 2).alias("n_rows"),
+            (F.sum(n_rows * x) / F.sum(n_rows)).alias("mean"),
+            (F.sum(n_rows * x * x) / F.sum(n_rows)).alias("mean_square"),
+            F.array(*scatter).alias("scatter"),
+        )
+        .withColumn("covariances", F.transform("scatter", lambda total: total / n_rows))
+    )
+    variance = F.col("covariances")[F.col("place")]
+    spread = F.when(variance > _NEGLIGIBLE_VARIANCE * F.col("mean_square"), F.sqrt(variance))
+    described = F.struct("place", "mean", spread.alias("spread"), "covariances")
+    moments = (
+        per_predictor.groupBy(*keys)
+        .agg(F.max(n_rows).alias("n_rows"), F.sort_array(F.collect_list(described)).alias("x"))
+        .withColumns({"means": x["mean"], "spreads": x["spread"], "covariances": x["covariances"]})
     )
+    return _with_slopes(moments, shrinkage=penalty / n_rows).select(*keys, "means", "slopes")
 
 
-def grouped_ridge(
-    cells: DataFrame,
-    keys: Sequence[str],
-    target: str,
-    predictors: Sequence[str],
-    weight: str,
-    penalty: float,
-) -> DataFrame:
-    """Weighted ridge regression per group: `keys`, the predictors' `means` and their `slopes`.
+def _with_slopes(moments: DataFrame, shrinkage: Column) -> DataFrame:
+    """Add `slopes` and `is_unique`, from the predictors' `spreads` and `covariances`.
 
-    A group is solved inside one task, so `cells` must be aggregated to one row per combination
-    of predictor values. The penalty is in rows' worth of evidence that a slope is zero.
+    Each predictor's covariances end with that with the target. A predictor with a null spread is
+    left out, by treating it as uncorrelated with everything else.
     """
+    scale = F.array_append("spreads", 1.0)
+
+    def equation(covariances: Column, i: Column) -> Column:
+        def entry(covariance: Column, j: Column) -> Column:
+            correlation = F.zeroifnull(F.try_divide(covariance, scale[i] * scale[j]))
+            return F.when(i == j, 1 + shrinkage).otherwise(correlation)
 
-    def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        weights = group[weight].to_numpy(float)
-        values = np.nan_to_num(group[list(predictors)].to_numpy(float))
-        means = np.average(values, axis=0, weights=weights)
-        spread = np.sqrt(np.average((values - means) ** 2, axis=0, weights=weights))
-        spread[np.ptp(values, axis=0) == 0] = np.inf
-        scaled = (values - means) / spread
-        weighted = scaled.T * weights
-        normal_matrix = weighted @ scaled + penalty * np.eye(len(predictors))
-        slopes = np.linalg.solve(normal_matrix, weighted @ group[target].to_numpy(float)) / spread
-        return pd.DataFrame([(*key, means, slopes)], columns=[*keys, "means", "slopes"])
-
-    vectors = [StructField(name, ArrayType(DoubleType())) for name in ("means", "slopes")]
-    schema = StructType([*(cells.schema[key] for key in keys), *vectors])
-    return cells.groupBy(*keys).applyInPandas(fit, schema)
+        return F.transform(covariances, entry)
+
+    return (
+        moments.withColumn("system", F.transform("covariances", equation))
+        .withColumn("solution", solve(F.col("system")))
+        .withColumns(
+            {
+                "slopes": F.zip_with("solution", "spreads", lambda a, b: F.try_divide(a, b)),
+                "is_unique": F.col("solution")[0].isNotNull(),
+            }
+        )
+    )

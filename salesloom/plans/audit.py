@@ -1,4 +1,4 @@
-"""Find the keys that would leave sales rows unmatched, or multiply them, in a plain join."""
+"""Checks on the sales: risky join keys, suspicious amounts, and what cleaning does to totals."""
 
 from __future__ import annotations
 
@@ -7,9 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.operators.joins import lookup_by_date, union_all
+from salesloom.functions.amounts import amount_sum, ratio
+from salesloom.functions.dates import year_and_month
+from salesloom.operators.column_types import parse_dates
+from salesloom.operators.imputation import fill_gaps, summarize_columns
+from salesloom.operators.joins import lookup, lookup_by_date, union_all
+from salesloom.operators.medians import grouped_median
 from salesloom.plans.cells import roll_up
+from salesloom.plans.cleaning import distinct_rows
 from salesloom.plans.lookups import STORE_DAY
+from salesloom.plans.store_series import SERIES
 from salesloom.runtime.scratch import materialize
 from salesloom.sources.schemas import HOLIDAYS, OIL, SALES, STORES, TRANSACTIONS
 
@@ -81,3 +88,62 @@ def _offending(name: str, offends: Column) -> Column:
 
 def _report(keys: DataFrame, *findings: Column) -> DataFrame:
     return keys.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def sales_outliers(sales: DataFrame, times: float = 10.0) -> DataFrame:
+    """The rows whose amount or refund is over `times` their series' median positive amount.
+
+    They come with that `usual_sales` and their `multiple` of it. A mean or a standard deviation
+    would itself be carried away by the mistyped amounts that this looks for.
+    """
+    positive = sales.where(F.col("sales") > 0)
+    usual = materialize(grouped_median(positive, SERIES, "sales").toDF(*SERIES, "usual_sales"))
+    return (
+        lookup(sales, usual, SERIES)
+        .withColumn("multiple", ratio("sales", "usual_sales"))
+        .where(F.abs("multiple") > times)
+    )
+
+
+def sales_reconciliation(raw: DataFrame) -> DataFrame:
+    """Per `year` and `month`, the steps that lead from the sales as delivered to the cleaned ones.
+
+    Delivered, less repeats, plus redated, plus imputed gives clean, both in rows (`n_`) and in
+    money (`sales_`), except that imputing adds no rows. Rows without a valid date are delivered
+    under a null month and redated out of it.
+    """
+    delivered = parse_dates(raw)
+    distinct = distinct_rows(delivered, reused=True)
+    filled = fill_gaps(
+        distinct.withColumns({"given_date": F.col("date"), "given_sales": F.col("sales")}),
+        summarize_columns(distinct, ["date", "sales"]),
+    )
+    is_gap = F.isnull("given_sales")
+    moves = filled.groupBy("given_date", "date").agg(
+        F.count("*").alias("n_rows"),
+        amount_sum("given_sales").alias("given"),
+        F.count_if(is_gap).alias("n_gaps"),
+        amount_sum(F.when(is_gap, F.col("sales"))).alias("imputed"),
+    )
+    # Every delivered row is first posted as a repeat; the rows that stay take that back.
+    postings = roll_up(delivered, "date").selectExpr(
+        "date", "explode(array('delivered', 'repeats')) AS step", "n_rows", "sales"
+    )
+    postings = postings.unionByName(
+        moves.selectExpr(
+            """stack(6,
+                given_date, 'repeats', -n_rows, -given,
+                given_date, 'redated', -n_rows, -given,
+                date,       'redated',  n_rows,  given,
+                date,       'imputed',  n_gaps,  imputed,
+                date,       'clean',    n_rows,  given,
+                date,       'clean',    0L,      imputed) AS (date, step, n_rows, sales)"""
+        )
+    )
+    totals = []
+    for step in ("delivered", "repeats", "redated", "imputed", "clean"):
+        n_rows, sales = (F.when(F.col("step") == step, F.col(name)) for name in ("n_rows", "sales"))
+        totals.append(F.zeroifnull(F.sum(n_rows)).alias(f"n_{step}"))
+        totals.append(F.zeroifnull(amount_sum(sales)).alias(f"sales_{step}"))
+    months = postings.groupBy(*year_and_month()).agg(*totals)
+    return months.orderBy(F.asc_nulls_last("year"), "month")

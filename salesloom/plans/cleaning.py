@@ -12,7 +12,7 @@ from salesloom.operators.duplicates import drop_repeats, keep_first_copy
 from salesloom.operators.imputation import ColumnSummary, fill_gaps, summarize_columns
 from salesloom.operators.series import interpolate_daily
 from salesloom.runtime.concurrency import for_each
-from salesloom.sources.schemas import FILE_ORDER, HOLIDAYS, OIL, SALES, STORES
+from salesloom.sources.schemas import FACTS, FILE_ORDER, HOLIDAYS, OIL, SALES, STORES
 
 # The columns that are marked as categorical.
 LABELS = {
@@ -26,7 +26,7 @@ IDENTIFIERS = ("id", "store_nbr", FILE_ORDER)
 
 
 class Cleaned(NamedTuple):
-    """A cleaned table, and what its columns held after repeats were dropped but before filling."""
+    """A cleaned table, and what its columns held before they were filled."""
 
     rows: DataFrame
     before_filling: dict[str, ColumnSummary]
@@ -59,17 +59,18 @@ def daily_prices(oil: DataFrame) -> DataFrame:
     return interpolate_daily(parse_dates(oil), "dcoilwtico").drop("was_filled")
 
 
-def impute_extract(name: str, raw: DataFrame) -> Cleaned:
-    """Clean an extract by filling each column's nulls with its median or most frequent value."""
-    table = distinct_rows(raw, reused=name != STORES)
-    summaries = summarize_columns(table, fillable_columns(table))
-    filled = fill_gaps(table, summaries, keep_integers=True)
+def fill_extract(name: str, distinct: DataFrame) -> Cleaned:
+    """Fill an extract's distinct rows with each column's median or mode, and mark its labels."""
+    summaries = summarize_columns(distinct, fillable_columns(distinct))
+    filled = fill_gaps(distinct, summaries, keep_integers=True)
     return Cleaned(mark_categorical(filled, LABELS.get(name, ())), summaries)
 
 
 def clean_extract(name: str, raw: DataFrame) -> DataFrame:
     """Clean one extract. The oil price is a series, so it is interpolated instead of imputed."""
-    return daily_prices(raw) if name == OIL else impute_extract(name, raw).rows
+    if name == OIL:
+        return daily_prices(raw)
+    return fill_extract(name, distinct_rows(raw, reused=name in FACTS)).rows
 
 
 def clean_extracts(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

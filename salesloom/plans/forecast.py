@@ -5,24 +5,25 @@ not demand, so negative amounts count as 0.
 
 The learned model is additive in ln(1 + sales): a level for each series, in which recent rows
 weigh most, plus the family's response to promotion, weekday, season, holiday and oil price. It is
-fitted by three aggregations of the history, with no iteration.
+fitted from two aggregations of the history, with no iteration and no join that shuffles it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.operators.fallback_means import with_fallback_mean
-from salesloom.operators.joins import lookup
-from salesloom.operators.regression import grouped_ridge
+from salesloom.operators.joins import lookup, lookup_by_date
+from salesloom.operators.regression import ridge_within_series
 from salesloom.plans.cells import is_promoted, roll_up
 from salesloom.plans.lookups import Circumstances, with_store
 from salesloom.plans.store_series import SERIES
-from salesloom.runtime.scratch import materialize, materialize_counted
+from salesloom.runtime.scratch import materialize, materialize_counted, materialize_measured
 
 LEVEL_HALF_LIFE_DAYS = 180
 _MIN_WEIGHT = 1e-6
@@ -32,6 +33,18 @@ _YEARLY_HARMONICS = (1, 2)
 # The largest logarithm whose exponential is still a finite double.
 _MAX_LOG_SALES = 709.0
 
+# The predictors, as SQL. They depend only on the date and on the promotion tier.
+_SEASON = "dayofyear(date) * 2 * pi() / 365.25"
+_DAY_FEATURES = {
+    "holiday": "is_holiday",
+    "oil_price": "dcoilwtico",
+    **{f"weekday_{day}": f"weekday(date) = {day}" for day in range(1, 7)},
+    **{f"season_sin_{k}": f"sin({k} * {_SEASON})" for k in _YEARLY_HARMONICS},
+    **{f"season_cos_{k}": f"cos({k} * {_SEASON})" for k in _YEARLY_HARMONICS},
+}
+_PREDICTORS = ("double(tier > 0)", "tier", *_DAY_FEATURES)
+_VARIABLES = (*_PREDICTORS, "log_sales")
+
 
 def demand() -> Column:
     return F.greatest("sales", F.lit(0.0))
@@ -60,19 +73,9 @@ def baseline_forecast(history: DataFrame, requests: DataFrame, days: int = 28) -
     )
 
 
-def _features() -> dict[str, Column]:
-    """The predictors. Each depends only on the date and the promotion tier."""
-    season = F.dayofyear("date") * (2 * math.pi / 365.25)
-    features = {
-        "promoted": F.col("tier") > 0,
-        "promotion_depth": F.col("tier"),
-        "holiday": F.col("is_holiday"),
-        "oil_price": F.col("dcoilwtico"),
-        **{f"weekday_{day}": F.weekday("date") == day for day in range(1, 7)},
-        **{f"season_sin_{k}": F.sin(k * season) for k in _YEARLY_HARMONICS},
-        **{f"season_cos_{k}": F.cos(k * season) for k in _YEARLY_HARMONICS},
-    }
-    return {name: feature.cast("double") for name, feature in features.items()}
+def _with_day_features(rows: DataFrame, known: Circumstances) -> DataFrame:
+    features = [f"double({sql}) AS {name}" for name, sql in _DAY_FEATURES.items()]
+    return known.of_days(rows).selectExpr(*rows.columns, *features)
 
 
 def _with_tier(rows: DataFrame) -> DataFrame:
@@ -81,48 +84,44 @@ def _with_tier(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tier", F.when(is_promoted(), doublings).otherwise(0.0))
 
 
-def _fit_responses(rows: DataFrame, known: Circumstances) -> DataFrame:
-    """Regress each family's deviations from the `usual` of their series on the predictors."""
-    # At most 64 cells per family and day, however many stores there are.
-    cells = (
-        _with_tier(rows)
-        .groupBy("family", "date", "tier")
-        .agg(
-            F.avg(F.col("log_sales") - F.col("usual")).alias("deviation"),
-            F.count("*").alias("n_rows"),
-        )
-    )
-    features = _features()
-    design = known.of_days(cells).withColumns(features).drop("date")
-    responses, n_families = materialize_counted(
-        grouped_ridge(design, ["family"], "deviation", list(features), "n_rows", _RIDGE_PENALTY)
-    )
-    return F.broadcast(responses) if n_families <= _MAX_BROADCAST_FAMILIES else responses
+def _for_variables(template: str) -> Column:
+    """An array with the SQL `template` applied to each predictor and then to the target."""
+    return F.expr(f"array({', '.join(map(template.format, _VARIABLES))})")
 
 
-def _fit_levels(rows: DataFrame, today: Column) -> DataFrame:
-    """Each series' level without the `response`, as sums that can be pooled over series."""
-    decay = F.exp(F.datediff(today, "date") * (math.log(0.5) / LEVEL_HALF_LIFE_DAYS))
+def _summarize_series(rows: DataFrame, today: int | None) -> DataFrame:
+    """Each series' plain `means` of all variables, and `recent` means in which old rows fade."""
+    age = F.lit(today) - F.unix_date("date")
+    decay = F.exp(age * (math.log(0.5) / LEVEL_HALF_LIFE_DAYS))
     return (
-        rows.withColumn("weight", F.greatest(decay, F.lit(_MIN_WEIGHT)))
+        rows.withColumn("row_weight", F.greatest(decay, F.lit(_MIN_WEIGHT)))
         .groupBy(*SERIES)
         .agg(
-            F.sum(F.col("weight") * (F.col("log_sales") - F.col("response"))).alias("level_sum"),
-            F.sum("weight").alias("weight"),
-            F.sum("log_sales").alias("log_sales_sum"),
             F.count("*").alias("n_rows"),
+            _for_variables("sum({}) / count(*)").alias("means"),
+            F.sum("row_weight").alias("weight"),
+            _for_variables("sum(row_weight * {}) / sum(row_weight)").alias("recent"),
+            F.sum("log_sales").alias("log_sales_sum"),
         )
     )
 
 
-def _with_response(rows: DataFrame, responses: DataFrame, known: Circumstances) -> DataFrame:
-    """Add `response`, the family's log deviation for the row. Unknown predictors add nothing."""
+def _with_response(rows: DataFrame, responses: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Add `response`, the family's log deviation at the SQL `predictors`. Nulls add nothing."""
     terms = [
-        F.zeroifnull((feature - F.col("means")[place]) * F.col("slopes")[place])
-        for place, feature in enumerate(_features().values())
+        f"zeroifnull(({value} - means[{place}]) * slopes[{place}])"
+        for place, value in enumerate(predictors)
     ]
-    joined = lookup(known.of_days(_with_tier(rows)), responses, ["family"])
-    return joined.select(*rows.columns, sum(terms).alias("response"))
+    joined = lookup(rows, responses, ["family"])
+    return joined.selectExpr(*rows.columns, f"{' + '.join(terms)} AS response")
+
+
+def _levels(series: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each series' recent level without the response, as sums that can be pooled over series."""
+    *predictors, log_sales = [f"recent[{place}]" for place in range(len(_VARIABLES))]
+    level_sum = f"weight * ({log_sales} - response) AS level_sum"
+    explained = _with_response(series.drop("means"), responses, predictors)
+    return explained.selectExpr(*SERIES, level_sum, "weight", "log_sales_sum", "n_rows")
 
 
 @dataclass(frozen=True)
@@ -135,12 +134,24 @@ class SalesModel:
 
     @classmethod
     def fit(cls, history: DataFrame, known: Circumstances) -> SalesModel:
-        rows = history.select(*SERIES, "date", "onpromotion", F.log1p(demand()).alias("log_sales"))
-        usual, last_date = F.avg("log_sales").alias("usual"), F.max("date").alias("date")
-        series = materialize(rows.groupBy(*SERIES).agg(usual, last_date))
-        responses = _fit_responses(lookup(rows, series.drop("date"), SERIES), known)
-        levels = _fit_levels(_with_response(rows, responses, known), latest_date(series))
-        return cls(known, responses, materialize(_with_store_type(levels, known)))
+        rows = _with_tier(history).withColumn("log_sales", F.log1p(demand()))
+        # At most 64 cells per family and day, however many stores there are.
+        cells, (today,) = materialize_measured(
+            rows.groupBy("family", "date", "tier").agg(
+                F.count("*").alias("n_rows"), F.avg("log_sales").alias("log_sales")
+            ),
+            "unix_date(max(date))",
+        )
+        days = materialize(_with_day_features(cells.select("date").distinct(), known).fillna(0.0))
+        series = materialize(_summarize_series(lookup_by_date(rows, days), today))
+        design = lookup_by_date(cells, days).withColumn("means", _for_variables("{}"))
+        responses, n_families = materialize_counted(
+            ridge_within_series(design, series, ["family"], len(_PREDICTORS), _RIDGE_PENALTY)
+        )
+        if n_families <= _MAX_BROADCAST_FAMILIES:
+            responses = F.broadcast(responses)
+        levels = materialize(_with_store_type(_levels(series, responses), known))
+        return cls(known, responses, levels)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_sales`, which is finite and not negative for any row.
@@ -154,7 +165,9 @@ class SalesModel:
             "family": ("family",),
             "all": (),
         }
-        described = _with_store_type(_with_response(rows, self.responses, self.known), self.known)
+        featured = _with_day_features(_with_tier(rows), self.known)
+        explained = _with_response(featured, self.responses, _PREDICTORS)
+        described = _with_store_type(explained.select(*rows.columns, "response"), self.known)
         matched = with_fallback_mean(described, self.levels, "level_sum", "weight", fallbacks)
         log_sales = F.zeroifnull("mean") + F.nanvl("response", F.lit(0.0))
         bounded = F.least(F.greatest(log_sales, F.lit(0.0)), F.lit(_MAX_LOG_SALES))

@@ -27,7 +27,7 @@ def holiday_vs_normal(sales: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def holiday_window_sales(sales: DataFrame, holidays: DataFrame, days: int = 3) -> DataFrame:
     """`family, day_offset, avg_sales` from `days` before to `days` after national holidays."""
-    nearby = around_events(sales, national_holidays(holidays), days)
+    nearby = around_events(sales, national_holidays(holidays), range(-days, days + 1))
     return (
         roll_up(nearby, "family", "day_offset")
         .select("family", "day_offset", avg_sales(2))
@@ -35,6 +35,24 @@ def holiday_window_sales(sales: DataFrame, holidays: DataFrame, days: int = 3) -
     )
 
 
+def holiday_date_uplift(sales: DataFrame, holidays: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each national holiday with sales, against the same weekday of the `weeks` on either side.
+
+    Those days share its season, trend and weekday, so the change is the holiday's own. Any of
+    them that is itself a national holiday is left out.
+    """
+    days = with_holiday_flag(roll_up(sales, "date"), holidays)
+    nearby = around_events(days, national_holidays(holidays), range(-7 * weeks, 7 * weeks + 1, 7))
+    offset = F.col("day_offset").cast("int")
+    by_holiday = nearby.withColumn("date", F.date_sub("date", offset))
+    means = compare_means(by_holiday, ["date"], holiday=offset == 0, normal=~F.col("is_holiday"))
+    return (
+        means.where(F.col("n_holiday") > 0)
+        .withColumn("change_pct", relative_change("holiday_avg", "normal_avg", per=100))
+        .orderBy("date")
+    )
+
+
 def _family_means(sales: DataFrame, holidays: DataFrame) -> DataFrame:
     on_holiday = F.col("is_holiday")
     flagged = with_holiday_flag(sales, holidays)

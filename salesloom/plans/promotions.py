@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import relative_change
+from salesloom.functions.dates import month_number
 from salesloom.plans.cells import avg_sales, compare_means, is_promoted, roll_up
 from salesloom.plans.uplift import rank_by_uplift
 
@@ -51,3 +52,24 @@ def store_promotion_uplift(sales: DataFrame) -> DataFrame:
     """The unrounded uplift of each family within each store, with the rows behind it."""
     means = _means_of_both_states(sales, ["store_nbr", "family"])
     return means.withColumn("change_pct", relative_change("promo_avg", "base_avg", per=100))
+
+
+def promotion_matched_uplift(sales: DataFrame) -> DataFrame:
+    """`family, n_promo, base_avg, promo_avg, change_pct`, comparing like with like; unrounded.
+
+    The plain uplift also credits promotions with running in large stores or good months. Here
+    each promoted row is set against the unpromoted rows of its own store, family and month, and
+    is left out if there are none.
+    """
+    months = sales.withColumn("month", month_number())
+    matched = _means_of_both_states(months, ["store_nbr", "family", "month"])
+    n_promo = F.col("n_promo")
+    means = [
+        F.try_divide(F.sum(n_promo * F.col(name)), F.sum(n_promo)).alias(name)
+        for name in ("base_avg", "promo_avg")
+    ]
+    return (
+        matched.groupBy("family")
+        .agg(F.sum(n_promo).alias("n_promo"), *means)
+        .withColumn("change_pct", relative_change("promo_avg", "base_avg", per=100))
+    )

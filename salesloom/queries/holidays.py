@@ -54,3 +54,9 @@ def local_holiday_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     rows = inputs.known_sales("date", "store_nbr", "sales")
     return holidays.local_holiday_sensitivity(rows, inputs.raw(STORES), inputs.dated(HOLIDAYS))
+
+
+def holiday_date_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each single national holiday's sales against the same weekday of the weeks around it."""
+    inputs = Inputs(spark, folder)
+    return holidays.holiday_date_uplift(inputs.known_sales("date", "sales"), inputs.dated(HOLIDAYS))

@@ -62,3 +62,14 @@ LOCAL_HOLIDAY_SENSITIVITY = f"""{PREPARED},
     FROM (SELECT store_nbr, count(*) FILTER (WHERE day_off) AS n_holiday_rows,
                  {mean("day_off")} AS holiday_avg, {mean("NOT day_off")} AS normal_avg
           FROM flagged GROUP BY store_nbr)"""
+
+HOLIDAY_DATE_UPLIFT = f"""{PREPARED},
+    flagged AS (SELECT *, {is_national_holiday("events_parsed")} AS is_holiday FROM sales_known)
+    SELECT *, 100 * (holiday_avg - normal_avg) / nullif(normal_avg, 0) AS change_pct
+    FROM (SELECT h.date, count(*) FILTER (WHERE s.date = h.date) AS n_holiday,
+                 count(*) FILTER (WHERE NOT is_holiday) AS n_normal,
+                 {mean("s.date = h.date")} AS holiday_avg, {mean("NOT is_holiday")} AS normal_avg
+          FROM (SELECT DISTINCT date FROM flagged WHERE is_holiday) h
+          JOIN flagged s ON isodow(s.date) = isodow(h.date) AND abs(s.date - h.date) <= 28
+          GROUP BY h.date)
+    ORDER BY date"""

@@ -35,3 +35,11 @@ def promotion_top_families(spark: SparkSession, folder: str) -> DataFrame:
 def store_promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """The uplift of each family within each store."""
     return promotions.store_promotion_uplift(_sales(spark, folder, "store_nbr"))
+
+
+def promotion_matched_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each family's uplift against unpromoted sales of the same store and month."""
+    rows = Inputs(spark, folder).known_sales(
+        "date", "store_nbr", "family", "sales", optional=["onpromotion"]
+    )
+    return promotions.promotion_matched_uplift(rows)

@@ -29,3 +29,15 @@ STORE_PROMOTION_UPLIFT = f"""{_UPLIFT}
                  {mean("NOT promoted")} AS base_avg, {mean("promoted")} AS promo_avg
           FROM flagged GROUP BY store_nbr, family)
     WHERE n_base > 0 AND n_promo > 0"""
+
+PROMOTION_MATCHED_UPLIFT = f"""{PREPARED},
+    flagged AS (
+        SELECT *, date_trunc('month', date) AS month, coalesce(onpromotion > 0, false) AS promoted
+        FROM sales_known WHERE family IS NOT NULL),
+    usual AS (
+        SELECT store_nbr, family, month, {mean()} AS base
+        FROM flagged WHERE NOT promoted GROUP BY store_nbr, family, month)
+    SELECT *, 100 * (promo_avg - base_avg) / nullif(base_avg, 0) AS change_pct
+    FROM (SELECT family, count(*) AS n_promo, avg(base) AS base_avg, avg(sales) AS promo_avg
+          FROM flagged JOIN usual USING (store_nbr, family, month)
+          WHERE promoted GROUP BY family)"""

@@ -99,3 +99,17 @@ def join_key_audit(spark: SparkSession, folder: str) -> DataFrame:
         return raw[name] if name == STORES else keep_dated(distinct_rows(raw[name]))
 
     return audit.join_key_audit(for_each(raw, usable))
+
+
+def sales_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales rows with over ten times the usual amount of their store and family."""
+    rows = Inputs(spark, folder).known_sales(
+        "store_nbr", "family", "sales", optional=["date"], reused=True
+    )
+    return audit.sales_outliers(rows.select("id", "date", "store_nbr", "family", "sales"))
+
+
+def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, how repeats, redated rows and imputed amounts change the delivered sales."""
+    raw = read_table(spark, folder, SALES)
+    return audit.sales_reconciliation(raw.select("id", "date", "sales"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from salesloom.queries.inputs_sql import PREPARED, day, pct
+from salesloom.queries.inputs_sql import PREPARED, day, pct, total
 from salesloom.sources.schemas import EXTRACTS, FILE_ORDER, SCHEMAS
 
 # Each extract's columns with their types as delivered.
@@ -150,3 +150,34 @@ JOIN_KEY_AUDIT = _union(
         _check("repeated_sales", "date, store_nbr, family", "n > 1"),
     ]
 )
+
+SALES_OUTLIERS = f"""{PREPARED}
+    SELECT id, date, store_nbr, family, sales, usual_sales, sales / usual_sales AS multiple
+    FROM sales_distinct
+    JOIN (SELECT store_nbr, family, median(sales) AS usual_sales
+          FROM sales_distinct WHERE sales > 0 GROUP BY ALL) USING (store_nbr, family)
+    WHERE abs(sales / usual_sales) > 10"""
+
+
+def _step(name: str, added: str, taken: str = "(FROM kept LIMIT 0)") -> str:
+    """A month's rows and sales in the table `added`, less those in the table `taken`."""
+
+    def net(aggregate: str) -> str:
+        in_month = "date_trunc('month', date) IS NOT DISTINCT FROM m.start"
+        return " - ".join(f"(SELECT {aggregate} FROM {t} WHERE {in_month})" for t in (added, taken))
+
+    return f"{net('count(*)')} AS n_{name}, round({net(total())}, 7) AS sales_{name}"
+
+
+SALES_RECONCILIATION = f"""{PREPARED},
+    kept AS (FROM sales_distinct),
+    dated AS (SELECT f.date, k.sales FROM kept k JOIN sales_filled f USING (id)),
+    gaps AS (SELECT f.* FROM kept k JOIN sales_filled f USING (id) WHERE k.sales IS NULL)
+    SELECT year(start) AS year, month(start) AS month,
+           {_step("delivered", "sales_parsed")},
+           {_step("repeats", "sales_parsed", "kept")},
+           {_step("redated", "dated", "kept")},
+           {_step("imputed", "gaps")},
+           {_step("clean", "sales_filled")}
+    FROM (SELECT DISTINCT date_trunc('month', date) AS start FROM sales_parsed) m
+    ORDER BY start"""

@@ -8,9 +8,10 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +65,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_measured(
+    df: DataFrame, *aggregates: str, without: Sequence[str] = ()
+) -> tuple[DataFrame, list[Any]]:
+    """As `materialize`, with the values of SQL `aggregates` taken during the write.
+
+    The columns named in `without` can be measured but are not stored.
+    """
+    written = Observation()
+    named = {f"measure_{place}": sql for place, sql in enumerate(aggregates)}
+    observed = df.observe(written, *[F.expr(f"{sql} AS {name}") for name, sql in named.items()])
+    table = materialize(observed.drop(*without))
+    found = written.get
+    return table, [found[name] for name in named]
+
+
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """As `materialize`, with the number of rows counted during the write."""
-    written = Observation()
-    table = materialize(df.observe(written, F.count("*").alias("n_rows")))
-    return table, written.get["n_rows"]
+    table, (n_rows,) = materialize_measured(df, "count(*)")
+    return table, n_rows
 
 
 @contextmanager

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,11 +28,9 @@ class PartitionedTable:
     part_of: Column
 
     @classmethod
-    def by_date(
-        cls, spark: SparkSession, path: str, schema: str, date: str = "date"
-    ) -> PartitionedTable:
+    def by_date(cls, spark: SparkSession, path: str, schema: str) -> PartitionedTable:
         """A table with one partition per month of `date`, and one for rows without a date."""
-        return cls(spark, path, schema, month_number(date))
+        return cls(spark, path, schema, month_number())
 
     @classmethod
     def by_month(cls, spark: SparkSession, path: str, schema: str) -> PartitionedTable:
@@ -58,32 +55,17 @@ class PartitionedTable:
         rows = self.read_with_part()
         return (rows if parts is None else rows.where(F.col(PART).isin(*parts))).drop(PART)
 
-    def parts_for(self, rows: DataFrame) -> list[int]:
-        """The partitions that `rows` belong in."""
-        return sorted(rows.agg(F.collect_set(self.part_of)).first()[0])
-
-    def not_stored(self, rows: DataFrame, keys: Sequence[str], parts: Sequence[int]) -> DataFrame:
-        """Those of `rows` whose keys are not yet in the given partitions.
-
-        The stored keys are first cut down to those of `rows`, so that a small batch makes Spark
-        scan the key columns of a large table rather than shuffle them.
-        """
-        known = self.read(parts).select(*keys).join(rows, list(keys), "left_semi")
-        return rows.join(known, list(keys), "left_anti").select(rows.columns)
-
-    def append(self, rows: DataFrame) -> None:
-        # Hadoop commits every finished task it finds under its attempt number, which is always 0
-        # by default, so it would also publish what a killed append left behind.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        writer = self._arranged(rows).write.mode("append").options(**attempt)
-        writer.partitionBy(PART).parquet(self.path)
+    def in_parts_of(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        """Those of `rows` that belong in the same partition as any of the `changed` rows."""
+        (parts,) = changed.agg(F.collect_set(self.part_of)).first()
+        return rows.where(self.part_of.isin(parts))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._overwrite(self._arranged(rows), "static")
 
-    def replace_parts(self, rows: DataFrame, parts: Sequence[int]) -> None:
-        """Make `rows` the content of the given partitions, leaving all others untouched."""
+    def replace_parts(self, rows: DataFrame, parts: Sequence[int] = ()) -> None:
+        """Make `rows` the content of their partitions and of `parts`, and touch no others."""
         written = Observation()
         observed = self._arranged(rows).observe(written, F.collect_set(PART).alias("parts"))
         self._overwrite(observed, "dynamic")

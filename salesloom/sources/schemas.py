@@ -25,6 +25,9 @@ FORECAST_REQUESTS = "forecast_requests"
 # The five inputs of the main job.
 EXTRACTS = (SALES, STORES, TRANSACTIONS, OIL, HOLIDAYS)
 
+# The extracts that grow with both stores and days.
+FACTS = (SALES, TRANSACTIONS)
+
 # A row's position in its source file. It orders rows but is not part of their content.
 FILE_ORDER = "line_no"
 

@@ -1,28 +1,28 @@
 """What the streaming jobs have in common.
 
 Sales arrive months late and must still count exactly once, so no watermark could ever release
-state. The jobs therefore keep no state on executors. They record what they have seen in a ledger,
-a partitioned table, and recompute their results for the partitions that a batch touches. Both
-steps may be repeated, so a batch that is replayed after a stop changes nothing twice.
+state. The jobs therefore keep none on executors. Each batch adds its partial results to a ledger,
+and the published table is made from those, never from earlier rows. Every write replaces what an
+earlier attempt wrote, so a batch that is replayed after a stop changes nothing twice.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from salesloom.runtime import files
 from salesloom.runtime.scratch import temporary_tables
+from salesloom.sinks.batches import BatchTable
 from salesloom.sinks.partitioned import PartitionedTable
 
 
 class StreamJob(ABC):
     """Keeps `table` current. All its tables and its checkpoint lie in the folder `output`."""
 
-    def __init__(self, output: str, table: PartitionedTable) -> None:
+    def __init__(self, output: str, table: BatchTable | PartitionedTable) -> None:
         self.output = output
         self.table = table
 
@@ -48,15 +48,3 @@ class StreamJob(ABC):
     def _absorb_and_tidy_up(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables():
             self.absorb(batch, batch_id)
-
-
-def record(ledger: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Append the rows whose keys are new to the ledger; return the partitions of all the rows.
-
-    Known rows count towards the partitions too: they may have been recorded by an attempt that
-    stopped before it updated the results.
-    """
-    parts = ledger.parts_for(rows)
-    if parts:
-        ledger.append(ledger.not_stored(rows, keys, parts))
-    return parts

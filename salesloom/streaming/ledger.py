@@ -1,0 +1,83 @@
+"""What a streaming job remembers between batches, kept as small tables in its output folder."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from salesloom.operators.duplicates import drop_repeats
+from salesloom.operators.key_sets import (
+    KEY_SET_SCHEMA,
+    common_keys,
+    is_member,
+    key_set,
+    merge_sets,
+)
+from salesloom.runtime.concurrency import together
+from salesloom.runtime.scratch import materialize
+from salesloom.sinks.batches import BatchTable
+
+BATCHES_PER_BALANCE = 32
+
+
+class Ledger:
+    """One entry of partial results per batch, which `merge` can combine in any grouping.
+
+    Every `BATCHES_PER_BALANCE` batches, an entry carries the balance of all earlier ones forward.
+    Only the entries since then are read, and the folders of older ones are used again, so neither
+    the files to list nor the space taken grow with the number of batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._entries = BatchTable(spark, path, schema)
+        self._merge = merge
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the entry of a batch, in place of any earlier attempt's, and return it."""
+        if batch_id > 0 and batch_id % BATCHES_PER_BALANCE == 0:
+            rows = self._merge(self.through(batch_id - 1).unionByName(rows))
+        return self._entries.put(_slot(batch_id), rows)
+
+    def through(self, batch_id: int) -> DataFrame:
+        """The unmerged entries that cover all batches up to and including `batch_id`."""
+        last_balance = batch_id - batch_id % BATCHES_PER_BALANCE
+        return self._entries.read_batches(map(_slot, range(last_balance, batch_id + 1)))
+
+
+def _slot(batch_id: int) -> int:
+    # Two sets of folders alternate, so that a replayed balance still finds the entries it merges.
+    return batch_id % (2 * BATCHES_PER_BALANCE)
+
+
+class FirstArrivals:
+    """Lets a row through the first time that its `key` arrives, however late the copies come.
+
+    Rows with the same key must be copies. The keys that were seen are kept as one bit each.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+        self._seen = Ledger(spark, path, KEY_SET_SCHEMA, merge_sets)
+        self._key = key
+
+    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's distinct rows that no earlier batch had; the same again on a replay."""
+        rows, seen_before = together(
+            lambda: drop_repeats(batch, self._key, reused=True),
+            lambda: self._record(key_set(batch, self._key), batch_id),
+        )
+        if seen_before is None:
+            return rows
+        return rows.join(seen_before, is_member(self._key), "left_anti")
+
+    def _record(self, keys: DataFrame, batch_id: int) -> DataFrame | None:
+        """Add the keys to the ledger, and return those that earlier batches had, if any ran."""
+        if batch_id == 0:
+            self._seen.add(batch_id, keys)
+            return None
+        # A stored set has a known size, so Spark broadcasts it if it is small enough.
+        keys = materialize(keys)
+        self._seen.add(batch_id, keys)
+        return materialize(common_keys(self._seen.through(batch_id - 1), keys))

@@ -1,8 +1,4 @@
-"""Jobs on the stream of sales rows.
-
-Rows with the same id are copies, so they share a month, and a new row has to be checked only
-against that month's stored ids.
-"""
+"""Jobs on the stream of sales rows, in which rows with the same id are copies."""
 
 from __future__ import annotations
 
@@ -12,17 +8,14 @@ from pyspark.sql import functions as F
 from salesloom.functions.amounts import amount_sum, ratio
 from salesloom.functions.dates import parse_date, year_and_month
 from salesloom.operators.column_types import keep_dated
-from salesloom.operators.duplicates import drop_repeats
-from salesloom.plans.cells import is_promoted, roll_up, total_sales
-from salesloom.plans.lookups import STORE_DAY, Circumstances, store_day_counts, with_store
+from salesloom.plans.cells import is_promoted, total_sales
+from salesloom.plans.lookups import STORE_DAY, Circumstances, with_store
 from salesloom.runtime import files
 from salesloom.runtime.concurrency import together
+from salesloom.sinks.batches import BatchTable
 from salesloom.sinks.partitioned import PartitionedTable
-from salesloom.streaming.base import StreamJob, record
-
-
-def _dated_once(batch: DataFrame, *columns: str) -> DataFrame:
-    return keep_dated(drop_repeats(batch.select("id", "date", *columns), "id", reused=True))
+from salesloom.streaming.base import StreamJob
+from salesloom.streaming.ledger import FirstArrivals, Ledger
 
 
 class EnrichedSales(StreamJob):
@@ -35,26 +28,22 @@ class EnrichedSales(StreamJob):
         measures = "store_nbr long, family string, sales double, onpromotion long"
         schema = f"""id long, date date, {measures}, city string, state string,
             store_type string, cluster long, dcoilwtico double, is_holiday boolean"""
-        path = files.join(output, "enriched_sales")
-        super().__init__(output, PartitionedTable.by_date(spark, path, schema))
+        super().__init__(output, BatchTable(spark, files.join(output, "enriched_sales"), schema))
         self.known = known
-        self.quarantine = PartitionedTable.by_id(
+        self.arrivals = FirstArrivals(spark, files.join(output, "seen_ids"), "id")
+        self.quarantine = BatchTable(
             spark, files.join(output, "quarantine"), f"id long, date string, {measures}"
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        rows = drop_repeats(batch, "id", reused=True)
-        undated = rows.where(parse_date(F.col("date")).isNull())
+        rows = self.arrivals.of(batch, batch_id)
+        dated = keep_dated(rows).withColumn("onpromotion", F.zeroifnull("onpromotion"))
+        enriched = self.known.of_days(with_store(dated, self.known.stores))
         together(
-            lambda: self._append_new(keep_dated(rows)),
-            lambda: record(self.quarantine, undated, ["id"]),
+            lambda: self.table.put(batch_id, enriched),
+            lambda: self.quarantine.put(batch_id, rows.where(parse_date(F.col("date")).isNull())),
         )
 
-    def _append_new(self, rows: DataFrame) -> None:
-        new = self.table.not_stored(rows, ["id"], self.table.parts_for(rows))
-        enriched = self.known.of_days(with_store(new, self.known.stores))
-        self.table.append(enriched.withColumn("onpromotion", F.zeroifnull("onpromotion")))
-
 
 class MonthlyFamilySales(StreamJob):
     """Keeps each family's rows, sales and promoted sales per month."""
@@ -63,40 +52,41 @@ class MonthlyFamilySales(StreamJob):
         schema = """year long, month long, family string,
             n_rows long, total_sales double, promo_sales double"""
         path = files.join(output, "monthly_family_sales")
-        super().__init__(output, PartitionedTable.by_month(spark, path, schema))
-        self.ledger = PartitionedTable.by_date(
-            spark,
-            files.join(output, "sales_ledger"),
-            "id long, date date, family string, sales double, onpromotion long",
-        )
+        super().__init__(output, PartitionedTable(spark, path, schema, part_of=F.col("year")))
+        self.arrivals = FirstArrivals(spark, files.join(output, "seen_ids"), "id")
+        self.ledger = Ledger(spark, files.join(output, "ledger"), schema, self._totals)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        months = record(self.ledger, _dated_once(batch, "family", "sales", "onpromotion"), ["id"])
-        promoted_sales = F.when(is_promoted(), F.col("sales"))
-        totals = (
-            self.ledger.read(months)
-            .groupBy(*year_and_month(), "family")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.zeroifnull(amount_sum("sales")).alias("total_sales"),
-                F.zeroifnull(amount_sum(promoted_sales)).alias("promo_sales"),
-            )
+        rows = keep_dated(self.arrivals.of(batch.drop("store_nbr"), batch_id)).select(
+            *year_and_month(),
+            "family",
+            F.lit(1).alias("n_rows"),
+            F.col("sales").alias("total_sales"),
+            F.when(is_promoted(), F.col("sales")).alias("promo_sales"),
+        )
+        self.ledger.add(batch_id, self._totals(rows))
+        self.table.replace_parts(self._totals(self.ledger.through(batch_id)))
+
+    @staticmethod
+    def _totals(partial: DataFrame) -> DataFrame:
+        return partial.groupBy("year", "month", "family").agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.zeroifnull(amount_sum("total_sales")).alias("total_sales"),
+            F.zeroifnull(amount_sum("promo_sales")).alias("promo_sales"),
         )
-        self.table.replace_parts(totals, months)
 
 
 class DailyTickets(StreamJob):
     """Keeps each store-day's sales, till count and average ticket, whichever arrives first."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        def table(name: str, columns: str) -> PartitionedTable:
-            schema = f"store_nbr long, date date, {columns}"
-            return PartitionedTable.by_date(spark, files.join(output, name), schema)
-
-        measures = "n_rows long, total_sales double, transactions long, avg_ticket double"
-        super().__init__(output, table("daily_tickets", measures))
-        self.sales = table("sales_ledger", "id long, sales double")
-        self.counts = table("count_ledger", "transactions long")
+        store_day = "store_nbr long, date date, n_rows long"
+        published = f"{store_day}, total_sales double, transactions long, avg_ticket double"
+        partial = f"{store_day}, sales double, transactions long"
+        path = files.join(output, "daily_tickets")
+        super().__init__(output, PartitionedTable.by_date(spark, path, published))
+        self.arrivals = FirstArrivals(spark, files.join(output, "seen_ids"), "id")
+        self.ledger = Ledger(spark, files.join(output, "ledger"), partial, self._store_days)
 
     @staticmethod
     def interleave(sales: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -106,18 +96,25 @@ class DailyTickets(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        sales = _dated_once(batch.where("is_sale"), "store_nbr", "sales")
-        counts = store_day_counts(keep_dated(batch.where(F.isnotnull("transactions"))))
-        sales_months, count_months = together(
-            lambda: record(self.sales, sales, ["id"]),
-            lambda: record(self.counts, counts, counts.columns),
-        )
-        months = sorted({*sales_months, *count_months})
-        tickets = (
-            roll_up(self.sales.read(months), *STORE_DAY)
-            .join(store_day_counts(self.counts.read(months)), list(STORE_DAY), "left")
+        sales = self.arrivals.of(batch.where("is_sale").select("id", *STORE_DAY, "sales"), batch_id)
+        counts = batch.where(F.isnotnull("transactions")).select(*STORE_DAY, "transactions")
+        both = sales.withColumn("n_rows", F.lit(1)).unionByName(counts, allowMissingColumns=True)
+        entry = self.ledger.add(batch_id, self._store_days(keep_dated(both)))
+
+        touched = self.table.in_parts_of(self.ledger.through(batch_id), entry)
+        self.table.replace_parts(
+            self._store_days(touched)
+            .where(F.isnotnull("n_rows"))
             .withColumn("transactions", F.zeroifnull("transactions"))
             .select(*STORE_DAY, "n_rows", total_sales(), "transactions")
             .withColumn("avg_ticket", ratio("total_sales", "transactions"))
         )
-        self.table.replace_parts(tickets, months)
+
+    @staticmethod
+    def _store_days(partial: DataFrame) -> DataFrame:
+        """Grouping sales and counts together matches them; `n_rows` is null without sales."""
+        return partial.groupBy(*STORE_DAY).agg(
+            F.sum("n_rows").alias("n_rows"),
+            amount_sum("sales").alias("sales"),
+            F.max("transactions").alias("transactions"),
+        )

@@ -9,7 +9,9 @@ from salesloom.operators.column_types import parse_dates
 from salesloom.plans.restatements import VERSION
 from salesloom.runtime import files
 from salesloom.sinks.partitioned import PartitionedTable
-from salesloom.streaming.base import StreamJob, record
+from salesloom.sources.schemas import SALES_COLUMNS
+from salesloom.streaming.base import StreamJob
+from salesloom.streaming.ledger import FirstArrivals, Ledger
 
 LATE_AFTER_DAYS = 7
 
@@ -18,63 +20,61 @@ class LatestSales(StreamJob):
     """Keeps the newest version of every id, and how many versions it has had."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        message = """id long, date date, store_nbr long, family string, sales double,
-            onpromotion long, update_id long, received_at timestamp_ntz"""
+        schema = """id long, date date, store_nbr long, family string, sales double,
+            onpromotion long, update_id long, received_at timestamp_ntz, n_versions long"""
         path = files.join(output, "latest_sales")
-        super().__init__(output, PartitionedTable.by_id(spark, path, f"{message}, n_versions long"))
-        self.ledger = PartitionedTable.by_id(spark, files.join(output, "message_ledger"), message)
+        super().__init__(output, PartitionedTable.by_id(spark, path, schema))
+        self.arrivals = FirstArrivals(spark, files.join(output, "seen_ids"), "update_id")
+        self.ledger = Ledger(spark, files.join(output, "ledger"), schema, self._newest)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        parts = record(self.ledger, parse_dates(batch).distinct(), ["update_id"])
-        messages = self.ledger.read(parts)
-        newest = F.max_by(F.struct(*messages.columns), F.struct(*VERSION))
-        current = messages.groupBy("id").agg(newest.alias("row"), F.count("*").alias("n_versions"))
-        self.table.replace_parts(current.select("row.*", "n_versions"), parts)
+        messages = parse_dates(self.arrivals.of(batch, batch_id)).withColumn("n_versions", F.lit(1))
+        entry = self.ledger.add(batch_id, self._newest(messages))
+        touched = self.table.in_parts_of(self.ledger.through(batch_id), entry)
+        self.table.replace_parts(self._newest(touched))
+
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*SALES_COLUMNS, "update_id", "received_at"), F.struct(*VERSION))
+        return (
+            versions.groupBy("id")
+            .agg(newest.alias("row"), F.sum("n_versions").alias("n_versions"))
+            .select("row.*", "n_versions")
+        )
 
 
 class FeedQuality(StreamJob):
     """Counts the feed's rows, repeats, bad dates, gaps and late messages by day of receipt."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        def table(name: str, columns: str) -> PartitionedTable:
-            path, schema = files.join(output, name), f"received_date date, {columns}"
-            return PartitionedTable.by_date(spark, path, schema, "received_date")
+    _COUNTS = ("n_rows", "n_duplicates", "n_bad_dates", "n_incomplete", "n_late")
 
-        counts = "n_rows long, n_duplicates long, n_bad_dates long, n_incomplete long, n_late long"
-        super().__init__(output, table("feed_quality", counts))
-        self.ledger = table(
-            "delivery_ledger",
-            """update_id long, bad_date boolean, incomplete boolean, late boolean,
-            copies long, batch_id long""",
-        )
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        schema = ", ".join(["received_date date", *(f"{name} long" for name in self._COUNTS)])
+        path = files.join(output, "feed_quality")
+        super().__init__(output, PartitionedTable(spark, path, schema, F.year("received_date")))
+        self.arrivals = FirstArrivals(spark, files.join(output, "seen_ids"), "update_id")
+        self.ledger = Ledger(spark, files.join(output, "ledger"), schema, self._days)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        received_date = F.to_date("received_at")
-        findings = {
-            "received_date": received_date,
-            "bad_date": F.isnull("date"),
-            "incomplete": F.isnull("family") | F.isnull("sales") | F.isnull("onpromotion"),
-            "late": F.datediff(received_date, "date") > LATE_AFTER_DAYS,
-        }
-        # Repeats count here, so a message is recorded once for every batch that delivers it.
-        deliveries = (
-            parse_dates(batch)
-            .withColumns(findings)
-            .groupBy("update_id", *findings)
-            .agg(F.count("*").alias("copies"), F.lit(batch_id).cast("long").alias("batch_id"))
+        received_date = F.to_date("received_at").alias("received_date")
+        incomplete = F.isnull("family") | F.isnull("sales") | F.isnull("onpromotion")
+        late = F.datediff(F.to_date("received_at"), "date") > LATE_AFTER_DAYS
+        # Every delivery is booked as a duplicate, and a message's first arrival takes one back.
+        deliveries = batch.select(
+            received_date, F.lit(1).alias("n_rows"), F.lit(1).alias("n_duplicates")
         )
-        months = record(self.ledger, deliveries, ["update_id", "batch_id"])
-        days = (
-            self.ledger.read(months)
-            .groupBy("update_id", *findings)
-            .agg(F.sum("copies").alias("copies"))
-            .groupBy("received_date")
-            .agg(
-                F.sum("copies").alias("n_rows"),
-                F.sum(F.col("copies") - 1).alias("n_duplicates"),
-                F.count_if("bad_date").alias("n_bad_dates"),
-                F.count_if("incomplete").alias("n_incomplete"),
-                F.count_if("late").alias("n_late"),
-            )
+        findings = parse_dates(self.arrivals.of(batch, batch_id)).select(
+            received_date,
+            F.lit(-1).alias("n_duplicates"),
+            F.isnull("date").cast("int").alias("n_bad_dates"),
+            incomplete.cast("int").alias("n_incomplete"),
+            late.cast("int").alias("n_late"),
         )
-        self.table.replace_parts(days, months)
+        counts = deliveries.unionByName(findings, allowMissingColumns=True)
+        self.ledger.add(batch_id, self._days(counts))
+        self.table.replace_parts(self._days(self.ledger.through(batch_id)))
+
+    @classmethod
+    def _days(cls, counts: DataFrame) -> DataFrame:
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in cls._COUNTS]
+        return counts.groupBy("received_date").agg(*sums)

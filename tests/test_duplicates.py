@@ -10,6 +10,7 @@ from salesloom.operators.duplicates import (
     first_per_key,
     keep_first_copy,
     last_per_key,
+    store_distinct,
 )
 from tests.comparison import assert_rows
 
@@ -46,6 +47,17 @@ def test_too_many_repeats_to_broadcast_are_shuffled_instead(table, monkeypatch,
     assert_rows(distinct, set(CASES["mixed"]))
 
 
+@pytest.mark.parametrize("max_blocks", [0, 100])
+def test_repeats_and_conflicts_are_counted_with_or_without_a_broadcast(
+    table, monkeypatch, max_blocks
+):
+    monkeypatch.setattr(duplicates, "MAX_BROADCAST_BLOCKS", max_blocks)
+    rows = [(1, "a")] * 3 + [(2, "a"), (2, None), (2, None), (3, "a"), (900, "a")]
+    distinct = store_distinct(table("id long, label string", rows), "id")
+    assert (distinct.n_repeats, distinct.n_conflicts) == (3, 1)
+    assert_rows(distinct.rows, set(rows))
+
+
 def test_the_first_copy_in_file_order_stays(table):
     rows = table("line long, label string", [(3, "a"), (1, "a"), (4, None), (2, None), (5, "b")])
     assert_rows(keep_first_copy(rows, "line"), [(1, "a"), (2, None), (5, "b")])

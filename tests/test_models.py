@@ -5,9 +5,10 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from salesloom.jobs.forecast import backtest
-from salesloom.operators.regression import grouped_least_squares
+from salesloom.operators.regression import grouped_least_squares, ridge_within_series
 from salesloom.plans import models
 from salesloom.queries import models as queries
 from salesloom.queries.inputs import Inputs
@@ -64,6 +65,34 @@ def test_constant_predictors_are_left_out_and_dependent_ones_give_no_fit(table):
     )
 
 
+def test_ridge_within_series_equals_numpy_on_rows_less_their_series_mean(table):
+    pick = random.Random(8)
+    # Large stores promote more, and `size` never varies within a store.
+    rows = [
+        ("a", store, promoted, store, weather, 10 * store + 2 * promoted - weather + pick.random())
+        for store in range(1, 5)
+        for promoted, weather in [(int(pick.random() < store / 5), n % 3) for n in range(50)]
+    ]
+    df = table(
+        "key string, store long, promoted double, size double, weather double, y double", rows
+    )
+    variables = df.columns[2:]
+
+    def summarized(*by: str):
+        means = F.array(*map(F.avg, variables)).alias("means")
+        return df.groupBy("key", *by).agg(F.count("*").alias("n_rows"), means)
+
+    cells, series = summarized(*variables[:3]), summarized("store")
+    (fit,) = ridge_within_series(cells, series, ["key"], n_predictors=3, penalty=5.0).collect()
+
+    frame = to_pandas(df)
+    within = frame[variables] - frame.groupby("store")[variables].transform("mean")
+    x = within[["promoted", "weather"]].to_numpy()
+    promoted, weather = np.linalg.solve(x.T @ x + 5.0 * np.diag(x.var(axis=0)), x.T @ within.y)
+    assert fit.means == pytest.approx(list(frame[variables[:3]].mean()))
+    assert fit.slopes == [pytest.approx(promoted), None, pytest.approx(weather)]
+
+
 @BOTH_DATA_SETS
 def test_the_trend_equals_proportional_fitting(spark, request, data):
     folder = request.getfixturevalue(data)

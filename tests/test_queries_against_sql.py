@@ -14,6 +14,7 @@ SORTED_RESULTS = {
     "city_monthly_sales_and_oil",
     "city_oil_sensitivity",
     "family_sales_share",
+    "holiday_date_uplift",
     "holiday_sensitivity",
     "holiday_sensitivity_unrounded",
     "holiday_window_sales",
@@ -25,6 +26,7 @@ SORTED_RESULTS = {
     "promotion_comparison",
     "promotion_top_families",
     "promotion_uplift",
+    "sales_reconciliation",
     "store_average_ticket",
     "store_sales_ranking",
     "yearly_sales",

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.sinks.batches import BatchTable
 from salesloom.sinks.database import Database
 from salesloom.sinks.partitioned import PartitionedTable
 from tests.comparison import assert_rows
@@ -69,10 +70,14 @@ def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, table, tm
     assert stored.read([]).collect() == []
 
 
-def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, table, tmp_path):
+def test_a_batch_replaces_its_earlier_attempts_and_no_other_batch(spark, table, tmp_path):
     schema, path = "id long, date date", tmp_path / "rows"
+    stored = BatchTable(spark, str(path), schema)
+    assert stored.read().collect() == []
+    stored.put(0, table(schema, [(0, day(1))]))
+    stored.put(1, table(schema, [(9, None)]))
     rows = table(schema, [(1, day(1))])
-    rows.write.parquet(str(path / "_temporary" / "0" / "task_1_m_000000" / "part=201501"))
-    stored = PartitionedTable.by_date(spark, str(path), schema)
-    stored.append(rows)
-    assert_rows(stored.read(), [(1, day(1))])
+    # What a finished task of a killed write leaves behind.
+    rows.write.parquet(str(path / "batch=1" / "_temporary" / "0" / "task_1_m_000000"))
+    assert_rows(stored.put(1, rows), [(1, day(1))])
+    assert_rows(stored.read(), [(0, day(1)), (1, day(1))])
