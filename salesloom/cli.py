@@ -62,6 +62,11 @@ def _database_from_file(path: str) -> Database:
     return Database(options.pop("url"), options)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesloom", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -70,6 +75,14 @@ def _parser() -> argparse.ArgumentParser:
         command = subparsers.add_parser(name, help=summary, description=summary)
         command.add_argument("folder", help="folder with the input tables, as Parquet or CSV")
         command.add_argument("--save", metavar="FOLDER", help="store the result as Parquet here")
+        command.add_argument(
+            "--conf",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="a Spark setting; overrides the recommended one",
+        )
         parameters = inspect.signature(function).parameters
         if "output" in parameters:
             required = parameters["output"].default is inspect.Parameter.empty
@@ -95,7 +108,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesloom").setLevel(logging.INFO)
 
-    result = commands()[name](build_session(), folder, **options)
+    spark = build_session(dict(options.pop("conf")))
+    result = commands()[name](spark, folder, **options)
     if save:
         result = Folder(save).replace(name, result)
     result.show(truncate=40)

@@ -29,13 +29,20 @@ def with_inferred_dates(df: DataFrame, column: str = "date") -> DataFrame:
     return parse_dates(df, column)
 
 
+def computed_once(df: DataFrame, column: str) -> DataFrame:
+    """The same rows, with a costly column computed once per row however it is filtered later.
+
+    Spark would push each filter below the computation and repeat it there. Filters stop at a
+    generator, so one that yields just the column's value prevents that.
+    """
+    return df.withColumn(column, F.explode(F.array(column)))
+
+
 def keep_dated(df: DataFrame, column: str = "date") -> DataFrame:
     """The rows with a valid date, with that date parsed."""
     parsed = parse_dates(df, column)
     if parsed is not df:
-        # Spark would push each filter on the date below the parsing and parse again for it.
-        # Filters stop at a generator, so one that yields just the date keeps it to one parse.
-        parsed = parsed.withColumn(column, F.explode(F.array(column)))
+        parsed = computed_once(parsed, column)
     return parsed.where(F.isnotnull(column))
 
 

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType, NumericType
 
 from salesloom.functions.names import quoted
+from salesloom.operators.estimates import approx_median
 from salesloom.operators.joins import join_groups, union_all
 from salesloom.operators.medians import Bucket, grouped_median, magnitude_bucket, middle_values
 from salesloom.runtime.scratch import materialize
 
-APPROX_MEDIAN_ACCURACY = 10_000
-
 
 @dataclass(frozen=True)
 class ColumnSummary:
@@ -152,11 +151,8 @@ def fill_value_report(df: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 
 def impute_approx_median(df: DataFrame, column: str) -> DataFrame:
-    """Fill nulls with a one-pass estimate of the median, and flag them in `was_filled`.
-
-    The estimate's rank is off by at most one part in `APPROX_MEDIAN_ACCURACY`.
-    """
-    median = df.agg(F.percentile_approx(column, 0.5, APPROX_MEDIAN_ACCURACY)).first()[0]
+    """Fill nulls with a one-pass estimate of the median, and flag them in `was_filled`."""
+    median = approx_median(df, column)
     return df.withColumns(
         {column: F.coalesce(column, F.lit(median)), "was_filled": F.isnull(column)}
     )

@@ -141,32 +141,3 @@ def _narrow(values: DataFrame, keys: Sequence[str]) -> DataFrame:
             *[F.max(name).alias(name) for name in ("_n_values", "_lower_rank", "_upper_rank")],
         )
     )
-
-
-def approx_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    percents: Sequence[int],
-    accuracy: int = 2_000,
-) -> DataFrame:
-    """Per group: `n_rows`, the exact minimum, an estimate `pNN` per percentage, the exact maximum.
-
-    One pass with a bounded sketch per group; an estimate's rank is off by at most one part in
-    `accuracy`.
-    """
-    sketched = (
-        df.where(F.isnotnull(column))
-        .groupBy(*keys)
-        .agg(
-            *_extent(F.col(column)),
-            F.percentile_approx(column, [p / 100 for p in percents], accuracy).alias("_estimates"),
-        )
-    )
-    return sketched.select(
-        *keys,
-        F.col("_n_values").alias("n_rows"),
-        F.col("_low").alias(f"min_{column}"),
-        *[F.col("_estimates")[place].alias(f"p{p}") for place, p in enumerate(percents)],
-        F.col("_high").alias(f"max_{column}"),
-    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.names import as_text, quoted
 from salesloom.operators.column_types import parse_dates, type_names
 from salesloom.operators.duplicates import COPIES, count_copies
+from salesloom.operators.estimates import for_sketching
 from salesloom.operators.ranking import largest_first
 
 # 2^16 registers estimate a distinct count with a standard error of 0.4%.
@@ -138,7 +139,7 @@ def approx_profile(df: DataFrame) -> DataFrame:
         hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
         return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS})) AS approx_distinct"
 
-    return _per_column(df, estimate).drop("data_type")
+    return _per_column(for_sketching(df), estimate).drop("data_type")
 
 
 def content_profile(df: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import within_years
+from salesloom.operators.column_types import computed_once
 from salesloom.plans import oil
 from salesloom.plans.cells import roll_up
 from salesloom.plans.lookups import with_oil_price, with_store
@@ -21,7 +22,8 @@ def _priced_days(spark: SparkSession, folder: str) -> DataFrame:
 def _priced_store_months(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     rows, stores = inputs.clean_sales_and(STORES, "date", "store_nbr", "sales")
-    priced = with_oil_price(rows.where(within_years(*oil.PRICE_FALL)), inputs.prices())
+    studied = computed_once(rows, "date").where(within_years(*oil.PRICE_FALL))
+    priced = with_oil_price(studied, inputs.prices())
     return with_store(roll_up(priced, "store_nbr", F.trunc("date", "month").alias("date")), stores)
 
 

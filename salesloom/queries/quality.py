@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from salesloom.jobs.cleaning import before_and_after, clean_inputs
 from salesloom.jobs.quality_report import CLEAN_REPORT, RAW_REPORT, read_report, write_report
 from salesloom.operators import profiling
-from salesloom.operators.column_types import keep_dated, parse_dates
+from salesloom.operators.column_types import parse_dates
+from salesloom.operators.estimates import approx_quantiles
 from salesloom.operators.joins import stack_named
-from salesloom.operators.medians import approx_quantiles
 from salesloom.plans import audit
-from salesloom.plans.cleaning import clean_extracts, distinct_rows, row_key
+from salesloom.plans.cleaning import clean_extracts, row_key
 from salesloom.plans.sales_table import sales_table, unify
 from salesloom.queries.inputs import Inputs
 from salesloom.runtime import files
 from salesloom.runtime.concurrency import for_each
 from salesloom.runtime.scratch import output_folder
 from salesloom.sources.catalog import load_catalog, read_table
-from salesloom.sources.schemas import FILE_ORDER, SALES, STORES
+from salesloom.sources.schemas import FILE_ORDER, HOLIDAYS, OIL, SALES, STORES, TRANSACTIONS
 
 
 def _profile_extracts(
@@ -93,12 +93,15 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that would leave sales rows unmatched, or multiply them, in a plain join."""
-    raw = load_catalog(spark, folder)
-
-    def usable(name: str) -> DataFrame:
-        return raw[name] if name == STORES else keep_dated(distinct_rows(raw[name]))
-
-    return audit.join_key_audit(for_each(raw, usable))
+    inputs = Inputs(spark, folder)
+    tables = {name: inputs.dated(name).drop(FILE_ORDER) for name in (TRANSACTIONS, OIL, HOLIDAYS)}
+    return audit.join_key_audit(
+        {
+            SALES: inputs.known_sales("date", "store_nbr", optional=["family"]),
+            STORES: inputs.raw(STORES),
+            **{name: table.distinct() for name, table in tables.items()},
+        }
+    )
 
 
 def sales_outliers(spark: SparkSession, folder: str) -> DataFrame:

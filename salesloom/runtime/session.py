@@ -6,7 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These apply only if the session starts the JVM itself. They spare a short run the pauses and page
+# faults of a growing heap, which take a third of its time.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:NewSize=1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
+
 _SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Lookups that outgrow a broadcast rely on adaptive execution to split hot keys.

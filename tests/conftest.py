@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from salesloom.runtime.session import build_session
+from salesloom.runtime.session import JVM_OPTIONS, build_session
 from tests import made_up
 
-_JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_JVM_FOR_SHORT_JOBS = f"{JVM_OPTIONS} -XX:TieredStopAtLevel=1"
 
 
 @pytest.fixture(scope="session")
