@@ -87,6 +87,14 @@ def _parser() -> argparse.ArgumentParser:
         if "output" in parameters:
             required = parameters["output"].default is inspect.Parameter.empty
             command.add_argument("--output", required=required, help="folder for the job's tables")
+        if "partition_by" in parameters:
+            command.add_argument(
+                "--partition-by",
+                nargs="+",
+                default=(),
+                metavar="COLUMN",
+                help="store the sales table with one folder per value, for example of date",
+            )
         if "analysis" in parameters:
             command.add_argument("analysis", choices=sorted(ANALYSES))
         if "manifest" in parameters:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.plans.restatements import Restatement, as_original, restate, store_month_totals
 from salesloom.runtime import files
 from salesloom.runtime.scratch import temporary_tables
-from salesloom.sinks.folder import Folder
 from salesloom.sinks.partitioned import PART, PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -47,17 +47,16 @@ class SalesStore:
 
     _SCHEMA = """id long, date date, store_nbr long, family string, sales double,
         onpromotion long, update_id long, received_at timestamp_ntz"""
-    _STAGED = "sales_staged"
 
     def __init__(
         self, spark: SparkSession, output: str, summary: MonthlySummary | None = None
     ) -> None:
         """If a `summary` is given, it is kept in step with the rows."""
         self.spark = spark
-        self.folder = Folder(output)
+        self.output = output
         self.summary = summary
         self.table = PartitionedTable.by_date(spark, files.join(output, "sales"), self._SCHEMA)
-        self._pending_path = files.join(output, "sales_pending_months.json")
+        self._pending_path = files.join(output, "sales_pending_merge.json")
 
     def is_loaded(self) -> bool:
         return files.exists(self.spark, self._pending_path)
@@ -69,17 +68,21 @@ class SalesStore:
         self.table.replace(as_original(sales))
         if self.summary:
             self.summary.load(self.table.read())
-        files.write_json(self.spark, self._pending_path, [])
+        files.write_json(self.spark, self._pending_path, None)
 
     def merge(self, updates: DataFrame) -> list[int]:
         """Merge a batch of update messages by id and return the months that it changed."""
         self._publish_pending()
+        name = f"sales_staged_{uuid.uuid4().hex}"
+        staged = files.join(self.output, name)
         with temporary_tables():
-            months, rows = restate(self.table.read_with_part(), updates, month=PART)
-            if months:
-                self.folder.replace(self._STAGED, rows)
-                files.write_json(self.spark, self._pending_path, months)
+            months, rows, shuffled = restate(self.table.read_with_part(), updates, month=PART)
+            if not months:
+                return months
+            (self.table.grouped(rows) if shuffled else rows).write.parquet(staged)
+        files.write_json(self.spark, self._pending_path, {"months": months, "staged": name})
         self._publish_pending()
+        files.remove_own(self.spark, staged)
         log.info("Merged updates into %d months", len(months))
         return months
 
@@ -87,12 +90,12 @@ class SalesStore:
         return self.table.read()
 
     def _publish_pending(self) -> None:
-        months = files.read_json(self.spark, self._pending_path)
-        if not months:
+        pending = files.read_json(self.spark, self._pending_path)
+        if pending is None:
             return
-        staged = files.join(self.folder.path, self._STAGED)
+        months, staged = pending["months"], files.join(self.output, pending["staged"])
         rows = self.spark.read.schema(self._SCHEMA).parquet(staged)
-        self.table.replace_parts(rows, months)
+        self.table.replace_parts(rows, months, is_grouped=True)
         if self.summary:
             self.summary.refresh(Restatement(months, rows))
-        files.write_json(self.spark, self._pending_path, [])
+        files.write_json(self.spark, self._pending_path, None)

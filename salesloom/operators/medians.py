@@ -2,7 +2,8 @@
 
 Spark's `median` keeps every distinct value of a group in a single buffer. Here the values are
 counted in ordered buckets instead, and only the bucket that holds the middle is looked at again.
-Each pass is a plain aggregation and shrinks the range by four orders of magnitude.
+Each further pass shrinks the range by four orders of magnitude, until few enough values are left
+to sort.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ class Bucket(NamedTuple):
 
 
 def magnitude_bucket(column: str) -> Column:
-    """An ordered bucket about 0.1% wide. All doubles together fall into under 1.5 million."""
-    return F.expr(f"rint(signum({quoted(column)}) * log1p(abs(double({quoted(column)}))) * 1024)")
+    """An ordered bucket under 1% wide. All doubles together fall into fewer than 200,000."""
+    return F.expr(f"rint(signum({quoted(column)}) * log1p(abs(double({quoted(column)}))) * 128)")
 
 
 def middle_values(df: DataFrame, column: str, buckets: Sequence[Bucket]) -> tuple[Number, Number]:

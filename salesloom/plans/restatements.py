@@ -11,17 +11,24 @@ from salesloom.functions.dates import month_number, year_and_month
 from salesloom.operators.column_types import parse_dates
 from salesloom.operators.duplicates import last_per_key
 from salesloom.plans.cells import roll_up, total_sales
-from salesloom.runtime.scratch import materialize
+from salesloom.runtime.scratch import materialize_counted, materialize_measured
 
 # Of two versions of a row, the one that is larger in these columns is the newer.
 VERSION = ("received_at", "update_id")
 
+# An id is one long, so this limits the broadcast to 64 MB of data.
+MAX_BROADCAST_IDS = 8_000_000
+
 
 class Restatement(NamedTuple):
-    """The months, such as 201503, that a batch of updates changes, and all their new rows."""
+    """The months, such as 201503, that a batch of updates changes, and all their new rows.
+
+    Unless the batch is so large that `rows` are `shuffled`, they keep the layout they had.
+    """
 
     months: list[int]
     rows: DataFrame
+    shuffled: bool = False
 
 
 def latest_versions(updates: DataFrame) -> DataFrame:
@@ -36,9 +43,17 @@ def as_original(sales: DataFrame) -> DataFrame:
     )
 
 
-def replace_rows(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    """`sales` with each of `versions` replacing all rows of its id, or added if the id is new."""
-    return sales.join(versions, "id", "left_anti").unionByName(versions.select(sales.columns))
+def replace_rows(sales: DataFrame, versions: DataFrame, *, broadcast: bool = False) -> DataFrame:
+    """`sales` with each of `versions` replacing all rows of its id, or added if the id is new.
+
+    Pass `broadcast` only after checking that the versions are few.
+    """
+    kept = sales.join(_ids(versions, broadcast), "id", "left_anti")
+    return kept.unionByName(versions.select(sales.columns))
+
+
+def _ids(versions: DataFrame, broadcast: bool) -> DataFrame:
+    return F.broadcast(versions.select("id")) if broadcast else versions.select("id")
 
 
 def restate(current: DataFrame, updates: DataFrame, month: str | None = None) -> Restatement:
@@ -50,16 +65,22 @@ def restate(current: DataFrame, updates: DataFrame, month: str | None = None) ->
     """
     if month is None:
         current, month = current.withColumn("_month", month_number()), "_month"
-    latest = parse_dates(latest_versions(updates)).withColumn(month, month_number())
-    previous = current.join(latest, "id", "left_semi").select(
+    latest, n_ids = materialize_counted(
+        parse_dates(latest_versions(updates)).withColumn(month, month_number())
+    )
+    are_few = n_ids <= MAX_BROADCAST_IDS
+    previous = current.join(_ids(latest, are_few), "id", "left_semi").select(
         "id", F.struct(*VERSION).alias("_version"), F.col(month).alias("_month_left")
     )
     is_newer = F.isnull("_version.update_id") | (F.struct(*VERSION) > F.col("_version"))
-    newer = materialize(latest.join(previous, "id", "left").where(is_newer))
-    entered, left = newer.agg(F.collect_set(month), F.collect_set("_month_left")).first()
+    newer, (entered, left) = materialize_measured(
+        latest.join(previous, "id", "left").where(is_newer),
+        f"collect_set({month})",
+        "collect_set(_month_left)",
+    )
     months = sorted({*entered, *left})
-    rows = replace_rows(current.where(F.col(month).isin(months)), newer)
-    return Restatement(months, rows.drop(month))
+    rows = replace_rows(current.where(F.col(month).isin(months)), newer, broadcast=are_few)
+    return Restatement(months, rows.drop(month), shuffled=not are_few)
 
 
 def store_month_totals(sales: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself created, under a unique name, in this run."""
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)

@@ -9,7 +9,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -21,7 +21,7 @@ from salesloom.runtime.session import is_single_process
 
 log = logging.getLogger(__name__)
 
-_tables_of_block: ContextVar[list | None] = ContextVar("tables_of_block", default=None)
+_current_block: ContextVar[ExitStack | None] = ContextVar("current_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,12 +56,12 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "step")
     df.write.parquet(path)
-    file_system, location = files.locate(spark, path)
-    made = _tables_of_block.get()
-    if made is None:
+    block = _current_block.get()
+    if block is None:
+        file_system, location = files.locate(spark, path)
         file_system.deleteOnExit(location)
     else:
-        made.append((file_system, location))
+        block.callback(files.remove_own, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -89,11 +89,6 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """On leaving the block, remove the tables that `materialize` made inside it."""
-    made: list = []
-    token = _tables_of_block.set(made)
-    try:
+    with ExitStack() as block:
+        block.callback(_current_block.reset, _current_block.set(block))
         yield
-    finally:
-        _tables_of_block.reset(token)
-        for file_system, location in made:
-            file_system.delete(location, True)

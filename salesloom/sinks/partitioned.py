@@ -60,22 +60,30 @@ class PartitionedTable:
         (parts,) = changed.agg(F.collect_set(self.part_of)).first()
         return rows.where(self.part_of.isin(parts))
 
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled so that a small partition gets one file and a large one many tasks."""
+        return self._with_part(rows).hint("rebalance", PART).drop(PART)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._overwrite(self._arranged(rows), "static")
+        self._overwrite(self._with_part(self.grouped(rows)), "static")
+
+    def replace_parts(
+        self, rows: DataFrame, parts: Sequence[int] = (), *, is_grouped: bool = False
+    ) -> None:
+        """Make `rows` the content of their partitions and of `parts`, and touch no others.
 
-    def replace_parts(self, rows: DataFrame, parts: Sequence[int] = ()) -> None:
-        """Make `rows` the content of their partitions and of `parts`, and touch no others."""
+        Pass `is_grouped` to save the shuffle if the rows of a partition lie together already.
+        """
         written = Observation()
-        observed = self._arranged(rows).observe(written, F.collect_set(PART).alias("parts"))
-        self._overwrite(observed, "dynamic")
+        placed = self._with_part(rows if is_grouped else self.grouped(rows))
+        self._overwrite(placed.observe(written, F.collect_set(PART).alias("parts")), "dynamic")
         for part in set(parts) - set(written.get["parts"]):
             # A dynamic overwrite does not touch a partition that receives no rows.
             rows.limit(0).write.mode("overwrite").parquet(files.join(self.path, f"{PART}={part}"))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return rows.withColumn(PART, self.part_of.cast("int")).hint("rebalance", PART)
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, self.part_of.cast("int"))
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)

@@ -18,15 +18,14 @@ from salesloom.runtime.concurrency import together
 from salesloom.runtime.scratch import materialize
 from salesloom.sinks.batches import BatchTable
 
-BATCHES_PER_BALANCE = 32
+BATCHES_PER_BALANCE = 100
 
 
 class Ledger:
     """One entry of partial results per batch, which `merge` can combine in any grouping.
 
     Every `BATCHES_PER_BALANCE` batches, an entry carries the balance of all earlier ones forward.
-    Only the entries since then are read, and the folders of older ones are used again, so neither
-    the files to list nor the space taken grow with the number of batches.
+    Only the entries since then are read, so the files to list do not grow with the batches.
     """
 
     def __init__(
@@ -39,17 +38,12 @@ class Ledger:
         """Store the entry of a batch, in place of any earlier attempt's, and return it."""
         if batch_id > 0 and batch_id % BATCHES_PER_BALANCE == 0:
             rows = self._merge(self.through(batch_id - 1).unionByName(rows))
-        return self._entries.put(_slot(batch_id), rows)
+        return self._entries.put(batch_id, rows)
 
     def through(self, batch_id: int) -> DataFrame:
         """The unmerged entries that cover all batches up to and including `batch_id`."""
         last_balance = batch_id - batch_id % BATCHES_PER_BALANCE
-        return self._entries.read_batches(map(_slot, range(last_balance, batch_id + 1)))
-
-
-def _slot(batch_id: int) -> int:
-    # Two sets of folders alternate, so that a replayed balance still finds the entries it merges.
-    return batch_id % (2 * BATCHES_PER_BALANCE)
+        return self._entries.read_batches(range(last_balance, batch_id + 1))
 
 
 class FirstArrivals:

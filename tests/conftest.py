@@ -38,6 +38,15 @@ def awkward_folder(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def hollow_folders(tmp_path_factory) -> list[str]:
+    """Tables without rows, and tables without values."""
+    return [
+        made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
+        made_up.write_tables(tmp_path_factory.mktemp("valueless"), made_up.valueless_tables()),
+    ]
+
+
 @pytest.fixture
 def table(spark):
     """Build a DataFrame from a DDL schema and tuples."""

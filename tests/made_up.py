@@ -185,3 +185,14 @@ def awkward_tables() -> dict[str, list[tuple]]:
         schemas.UPLOADED_LINES: [(number, *line) for number, line in enumerate(lines)],
         schemas.FORECAST_REQUESTS: requests + requests[:5],
     }
+
+
+def valueless_tables() -> dict[str, list[tuple]]:
+    """The awkward tables with null in every column that may hold one."""
+    required = {"id", "store_nbr", "line_no", "update_id", "received_at", "line_id", "file_name"}
+
+    def blanked(name: str, row: tuple) -> tuple:
+        columns = schemas.SCHEMAS[name].names
+        return tuple(value if column in required else None for column, value in zip(columns, row))
+
+    return {name: [blanked(name, row) for row in rows] for name, rows in awkward_tables().items()}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from salesloom.plans import holidays, oil, promotions, sales, traffic
+from salesloom.plans import audit, holidays, oil, promotions, sales, traffic
 from salesloom.plans.cells import roll_up
 from salesloom.plans.lookups import with_first_holiday, with_holiday_flag, with_transactions
 from tests.comparison import assert_rows
@@ -121,3 +121,37 @@ def test_equal_totals_tie_and_go_to_the_smaller_store(table):
 def test_a_group_without_known_amounts_totals_zero_and_has_no_share(table):
     rows = table("family string, sales double", [("a", None)])
     assert_rows(sales.family_sales_share(rows), [("a", 0.0, None)])
+
+
+def test_a_holiday_is_compared_with_its_weekday_but_not_with_other_holidays(table, events):
+    amounts = {1: 4.0, 7: 99.0, 8: 9.0, 15: 30.0, 36: 8.0, 43: 2.0}
+    rows = table("date date, sales double", [(day(n), amount) for n, amount in amounts.items()])
+    uplift = holidays.holiday_date_uplift(rows, events(national(8), national(15), national(22)))
+    assert_rows(uplift, [(day(8), 1, 2, 9.0, 6.0, 50.0), (day(15), 1, 3, 30.0, 14 / 3, 3800 / 7)])
+
+
+def test_promoting_mostly_in_the_large_store_is_not_mistaken_for_uplift(table):
+    small, large = [(1, 1.0, 0)] * 9 + [(1, 1.0, 5)], [(2, 100.0, 0)] + [(2, 100.0, 5)] * 9
+    rows = table(
+        "family string, date date, store_nbr long, sales double, onpromotion long",
+        [("a", day(1), *row) for row in [*small, *large, (3, 7.0, 1)]],
+    )
+    assert promotions.promotion_uplift(rows).first().change_pct > 600
+    assert_rows(promotions.promotion_matched_uplift(rows), [("a", 10, 90.1, 90.1, 0.0)])
+
+
+def test_huge_amounts_and_refunds_stand_out_from_their_own_series_only(table):
+    amounts = {1: [0.0, 0.0, 0.0, 1.0, 2.0, 2.0, 20.0, 1e9, -21.0], 2: [1e9], 3: [0.0, -5.0]}
+    rows = table(
+        "store_nbr long, family string, sales double",
+        [(store, "a", amount) for store, series in amounts.items() for amount in series],
+    )
+    assert_rows(audit.sales_outliers(rows), [(1, "a", 1e9, 2.0, 5e8), (1, "a", -21.0, 2.0, -10.5)])
+
+
+def test_the_reconciliation_leads_from_delivered_to_clean_sales(table):
+    rows = [*[(1, "2015-01-01", 2.0)] * 2, (2, "2015-1-1", None), (3, "junk", 6.0)]
+    found = audit.sales_reconciliation(table("id long, date string, sales double", rows))
+    january = (2015, 1, *(3, 4.0), *(1, 2.0), *(1, 6.0), *(1, 4.0), *(3, 12.0))
+    undated = (None, None, *(1, 6.0), *(0, 0.0), *(-1, -6.0), *(0, 0.0), *(0, 0.0))
+    assert_rows(found, [january, undated], ordered=True)

@@ -6,7 +6,7 @@ import inspect
 import pytest
 
 from salesloom.cli import commands
-from salesloom.runtime.concurrency import together
+from salesloom.runtime.concurrency import for_each
 from tests.comparison import assert_matches_sql
 
 SORTED_RESULTS = {
@@ -43,12 +43,11 @@ def _queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, awkward_folder, sample_folder, query, statement):
+def test_query_matches_its_sql(
+    spark, awkward_folder, sample_folder, hollow_folders, query, statement
+):
     def check(folder: str) -> None:
         ordered = query.__name__ in SORTED_RESULTS
         assert_matches_sql(query(spark, folder), folder, statement, ordered)
 
-    together(
-        lambda: check(awkward_folder),
-        lambda: check(sample_folder),
-    )
+    for_each([awkward_folder, sample_folder, *hollow_folders], check)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from salesloom.jobs.restatements import MonthlySummary, SalesStore
+from salesloom.plans import restatements
 from salesloom.sinks.partitioned import PartitionedTable
 from salesloom.sources.schemas import SCHEMAS, UPDATES
 from tests.comparison import assert_rows
@@ -65,6 +66,13 @@ def test_the_split_and_order_of_batches_do_not_matter(store, merge, batches):
     assert_up_to_date(store)
 
 
+def test_a_batch_too_large_to_broadcast_gives_the_same_table(store, merge, monkeypatch, tmp_path):
+    monkeypatch.setattr(restatements, "MAX_BROADCAST_IDS", 1)
+    merge(OLDER + NEWER)
+    assert_up_to_date(store)
+    assert not list(tmp_path.glob("sales_staged*"))
+
+
 def test_only_touched_months_are_rewritten_and_a_repeat_touches_none(merge, tmp_path):
     def files(pattern: str) -> set[Path]:
         return set(tmp_path.glob(f"*/part={pattern}/*.parquet"))
@@ -80,8 +88,8 @@ def test_only_touched_months_are_rewritten_and_a_repeat_touches_none(merge, tmp_
 def test_a_merge_that_stops_while_overwriting_is_finished_by_the_next(store, merge, monkeypatch):
     replace_parts = PartitionedTable.replace_parts
 
-    def lose_the_months_and_stop(self, rows, parts):
-        replace_parts(self, rows.limit(0), parts)
+    def lose_the_months_and_stop(self, rows, parts, **options):
+        replace_parts(self, rows.limit(0), parts, **options)
         raise InterruptedError
 
     with monkeypatch.context() as broken, pytest.raises(InterruptedError):
