@@ -30,6 +30,11 @@ def amount_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
     return (units if over is None else units.over(over)) / _UNITS_PER_ONE
 
 
+def amount_times(amount: Column | str, count: str) -> Column:
+    """What adding an amount `count` times would give."""
+    return _in_units(amount) * F.col(count) / _UNITS_PER_ONE
+
+
 def ratio(amount: Column | str, divisor: Column | str) -> Column:
     return F.try_divide(_in_units(amount), _in_units(divisor))
 

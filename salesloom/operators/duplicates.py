@@ -34,13 +34,42 @@ class Distinct(NamedTuple):
     n_conflicts: int
 
 
-class _Screened(NamedTuple):
-    """The rows that are certainly unique and those that may have a copy; None if there are none."""
+class Screened(NamedTuple):
+    """The rows that are certainly unique and those that may have a copy; None if there are none.
+
+    `n_surplus_rows` is how many more rows than keys there are, so no more can be repeats.
+    """
 
     unique: DataFrame | None
     candidates: DataFrame | None
     n_surplus_rows: int
 
+    def with_copies(self) -> DataFrame:
+        """The distinct rows, with how often each occurs in the column `COPIES`."""
+        parts = []
+        if self.unique is not None:
+            parts.append(self.unique.withColumn(COPIES, F.expr("1L")))
+        if self.candidates is not None:
+            parts.append(_group_copies(self.candidates))
+        return union_all(parts)
+
+
+def screen(df: DataFrame, key: str) -> Screened:
+    """Tell the rows that may have a copy from the rest, reading only the key column.
+
+    If the repeated keys are too many to broadcast, every row is a candidate.
+    """
+    suspects, (n_blocks, n_surplus_rows) = materialize_measured(
+        repeated_keys(df, key), "count(*)", "coalesce(sum(surplus), 0)", without=["surplus"]
+    )
+    if n_blocks == 0:
+        return Screened(df, None, 0)
+    if n_blocks > MAX_BROADCAST_BLOCKS:
+        return Screened(None, df, n_surplus_rows)
+    suspects, is_suspect = F.broadcast(suspects), is_member(key)
+    unique = df.join(suspects, is_suspect, "left_anti")
+    return Screened(unique, df.join(suspects, is_suspect, "left_semi"), n_surplus_rows)
+
 
 def count_copies(df: DataFrame, key: str | None = None) -> DataFrame:
     """The distinct rows, with how often each occurs in the column `COPIES`. Nulls are equal.
@@ -48,13 +77,7 @@ def count_copies(df: DataFrame, key: str | None = None) -> DataFrame:
     `key` names an integer column that few rows share, such as a booking number. It never changes
     the result, but lets the rows whose key is unique bypass the shuffle.
     """
-    unique, candidates, _ = _screen(df, key)
-    parts = []
-    if unique is not None:
-        parts.append(unique.withColumn(COPIES, F.expr("1L")))
-    if candidates is not None:
-        parts.append(_group_copies(candidates))
-    return union_all(parts)
+    return screen(df, key).with_copies() if key else _group_copies(df)
 
 
 def store_distinct(df: DataFrame, key: str | None = None) -> Distinct:
@@ -62,7 +85,7 @@ def store_distinct(df: DataFrame, key: str | None = None) -> Distinct:
 
     Whatever must be shuffled is shuffled once and stored, and counted while it is written.
     """
-    unique, candidates, n_surplus_rows = _screen(df, key)
+    unique, candidates, n_surplus_rows = screen(df, key) if key else (None, df, 0)
     if candidates is None:
         return Distinct(df, 0, 0)
     stored, (n_repeats,) = materialize_measured(
@@ -101,22 +124,3 @@ def _unpacked(df: DataFrame, keys: Sequence[str]) -> list[str]:
 
 def _group_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(quoted, df.columns)).agg(F.expr(f"count(*) AS {COPIES}"))
-
-
-def _screen(df: DataFrame, key: str | None) -> _Screened:
-    """Tell the rows that may have a copy from the rest, reading only the key column.
-
-    If the repeated keys are too many to broadcast, every row is a candidate.
-    """
-    if key is None:
-        return _Screened(None, df, 0)
-    suspects, (n_blocks, n_surplus_rows) = materialize_measured(
-        repeated_keys(df, key), "count(*)", "coalesce(sum(surplus), 0)", without=["surplus"]
-    )
-    if n_blocks == 0:
-        return _Screened(df, None, 0)
-    if n_blocks > MAX_BROADCAST_BLOCKS:
-        return _Screened(None, df, n_surplus_rows)
-    suspects, is_suspect = F.broadcast(suspects), is_member(key)
-    unique = df.join(suspects, is_suspect, "left_anti")
-    return _Screened(unique, df.join(suspects, is_suspect, "left_semi"), n_surplus_rows)

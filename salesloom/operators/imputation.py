@@ -32,19 +32,24 @@ class ColumnSummary:
 
 
 def summarize_columns(
-    df: DataFrame, columns: Sequence[str] | None = None, *, all_medians: bool = False
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    *,
+    all_medians: bool = False,
+    weight: str = "1",
 ) -> dict[str, ColumnSummary]:
     """Work out the fill value of each column; by default, of all that are not nested.
 
     One pass serves all columns. A median may take a further, filtered pass, so it is left out
     for a column without nulls unless `all_medians` is set. Of equally frequent values the
-    smallest is the mode. A column without any value has no fill.
+    smallest is the mode. A column without any value has no fill. `weight` is SQL for the number
+    of rows that each row stands for.
     """
     if columns is None:
         columns = [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
     if not columns:
         return {}
-    n_rows, *distributions = _distributions(df, columns)
+    n_rows, *distributions = _distributions(df, columns, weight)
     summaries = {}
     for name, found in zip(columns, distributions):
         n_nulls = n_rows - (found.n_known or 0)
@@ -52,7 +57,7 @@ def summarize_columns(
             fill = found.mode
         elif found.histogram and (n_nulls or all_medians):
             buckets = [Bucket(*bucket) for bucket in found.histogram]
-            fill = _midpoint(*middle_values(df, name, buckets))
+            fill = _midpoint(*middle_values(df, name, buckets, weight))
         else:
             fill = None
         summaries[name] = ColumnSummary(n_rows, n_nulls, found.smallest, found.largest, fill)
@@ -70,7 +75,7 @@ def _is_numeric(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, NumericType)
 
 
-def _distributions(df: DataFrame, columns: Sequence[str]) -> Row:
+def _distributions(df: DataFrame, columns: Sequence[str], weight: str) -> Row:
     """The row count, then one struct per column with its extent and its histogram or mode.
 
     Each column is one grouping set, counted by value or, if it is numeric, by bucket. Its key is
@@ -94,7 +99,7 @@ def _distributions(df: DataFrame, columns: Sequence[str]) -> Row:
     counts = (
         df.withColumns(keys)
         .groupingSets([[key] for key in keys], *keys)
-        .agg(*map(F.expr, ["count(*) AS n", *bounds]))
+        .agg(*map(F.expr, [f"sum({weight}) AS n", *bounds]))
     )
     return counts.selectExpr(f"coalesce(sum(n), 0) DIV {len(keys)}", *descriptions).first()
 

@@ -2,8 +2,7 @@
 
 Spark's `median` keeps every distinct value of a group in a single buffer. Here the values are
 counted in ordered buckets instead, and only the bucket that holds the middle is looked at again.
-Each further pass shrinks the range by four orders of magnitude, until few enough values are left
-to sort.
+Each pass is a plain aggregation and shrinks the range by four orders of magnitude.
 """
 
 from __future__ import annotations
@@ -38,8 +37,29 @@ def magnitude_bucket(column: str) -> Column:
     return F.expr(f"rint(signum({quoted(column)}) * log1p(abs(double({quoted(column)}))) * 128)")
 
 
-def middle_values(df: DataFrame, column: str, buckets: Sequence[Bucket]) -> tuple[Number, Number]:
-    """The two middle values of a column, equal if its count is odd, given its sorted histogram."""
+def histogram(df: DataFrame, column: str) -> list[Bucket]:
+    """The known values of a column, counted by `magnitude_bucket` and sorted."""
+    known = df.where(F.isnotnull(quoted(column)))
+    return _count_by(known, magnitude_bucket(column), column, weight="1")
+
+
+def middle_range(buckets: Sequence[Bucket], n_dropped: int) -> tuple[Number, Number]:
+    """Bounds that still hold the middle values after any `n_dropped` values are taken away."""
+    ends = list(accumulate(bucket.n_values for bucket in buckets))
+    n_values = ends[-1]
+    first = bisect_left(ends, (n_values - n_dropped) // 2)
+    last = bisect_left(ends, min((n_values + n_dropped) // 2 + 1, n_values))
+    return buckets[first].low, buckets[last].high
+
+
+def middle_values(
+    df: DataFrame, column: str, buckets: Sequence[Bucket], weight: str = "1"
+) -> tuple[Number, Number]:
+    """The two middle values of a column, equal if its count is odd, given its sorted histogram.
+
+    `weight` is SQL for the number of values that each row stands for.
+    """
+    value = F.col(quoted(column))
     n_values = sum(bucket.n_values for bucket in buckets)
     rank, is_even = (n_values + 1) // 2, n_values % 2 == 0
     while True:
@@ -51,21 +71,15 @@ def middle_values(df: DataFrame, column: str, buckets: Sequence[Bucket]) -> tupl
         if not bucket.low < bucket.high:
             return bucket.low, bucket.low
         rank -= ends[position] - bucket.n_values
-        values = df.select(F.col(quoted(column)).alias("_value"))
-        values = values.where(F.col("_value").between(bucket.low, bucket.high))
-        if bucket.n_values <= MAX_SORTED_ROWS:
-            (lower,), (upper,) = values.orderBy("_value").offset(rank - 1).limit(2).collect()
-            return lower, upper if is_even else lower
-        buckets = _split(values, bucket)
+        low, high = F.lit(bucket.low), F.lit(bucket.high)
+        part = value if bucket.n_values <= SLICES_PER_PASS else _slice(value, low, high)
+        buckets = _count_by(df.where(value.between(low, high)), part, column, weight)
 
 
-def _split(values: DataFrame, bucket: Bucket) -> list[Bucket]:
-    value = F.col("_value")
-    parts = (
-        values.groupBy(_slice(value, F.lit(bucket.low), F.lit(bucket.high)).alias("_slice"))
-        .agg(*_extent(value))
-        .drop("_slice")
-    )
+def _count_by(df: DataFrame, part: Column, column: str, weight: str) -> list[Bucket]:
+    """One bucket for each of the bounded number of values of `part`, in order."""
+    extent = [f"min({quoted(column)})", f"max({quoted(column)})", f"sum({weight})"]
+    parts = df.groupBy(part.alias("_part")).agg(*map(F.expr, extent)).drop("_part")
     return sorted(Bucket(*row) for row in parts.collect())
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from salesloom.functions.amounts import amount_times
 from salesloom.operators.column_types import mark_categorical, parse_dates
-from salesloom.operators.duplicates import drop_repeats, keep_first_copy
+from salesloom.operators.duplicates import drop_repeats, keep_first_copy, screen
 from salesloom.operators.imputation import ColumnSummary, fill_gaps, summarize_columns
+from salesloom.operators.medians import histogram, middle_range
 from salesloom.operators.series import interpolate_daily
-from salesloom.runtime.concurrency import for_each
+from salesloom.plans.cells import roll_up
+from salesloom.runtime.concurrency import for_each, together
+from salesloom.runtime.scratch import materialize
 from salesloom.sources.schemas import FACTS, FILE_ORDER, HOLIDAYS, OIL, SALES, STORES
 
 # The columns that are marked as categorical.
@@ -76,3 +81,26 @@ def clean_extract(name: str, raw: DataFrame) -> DataFrame:
 def clean_extracts(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Clean several extracts side by side."""
     return for_each(raw, lambda name: clean_extract(name, raw[name]))
+
+
+def clean_cells(raw_sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cells of the cleaned sales, several for each combination of `keys`.
+
+    They add up to what cleaning the rows would give, but the rows are aggregated in the pass that
+    drops their repeats and the gaps are filled afterwards. The exact median survives this because
+    a count of the raw amounts shows a narrow range that it must lie in, and amounts in that range
+    get cells of their own. Rows with the same id must be copies.
+    """
+    rows = raw_sales.select("id", *keys, "sales")
+    screened, buckets = together(lambda: screen(rows, "id"), lambda: histogram(rows, "sales"))
+    low, high = middle_range(buckets, screened.n_surplus_rows) if buckets else (0.0, 0.0)
+    amount = F.col("sales")
+    clamped = F.when(amount < low, low).when(amount > high, high).otherwise(amount)
+    cells = materialize(parse_dates(roll_up(screened.with_copies(), *keys, clamped.alias("each"))))
+
+    summaries = summarize_columns(
+        cells, fillable_columns(cells.select(*keys, "each")), weight="n_rows"
+    )
+    filled = fill_gaps(cells, summaries, keep_integers=True)
+    sales = F.coalesce("sales", amount_times("each", "n_rows")).alias("sales")
+    return filled.select(*keys, "n_rows", sales)

@@ -60,9 +60,10 @@ def baseline_forecast(history: DataFrame, requests: DataFrame, days: int = 28) -
     """`id, predicted_sales, basis`: the mean of like rows in the last `days` of the history.
 
     Like rows are those of the same series and weekday, else of the series, else of the family.
+    Here the history may still hold its repeats: only those of the last days have to be dropped.
     """
     weekday = F.weekday("date").alias("weekday")
-    recent = history.where(F.col("date") > F.date_sub(latest_date(history), days))
+    recent = history.where(F.col("date") > F.date_sub(latest_date(history), days)).distinct()
     cells = materialize(roll_up(recent.withColumn("sales", demand()), *SERIES, weekday))
     levels = {"weekday": (*SERIES, "weekday"), "series": SERIES, "family": ("family",)}
     matched = with_fallback_mean(requests.select("*", weekday), cells, "sales", "n_rows", levels)

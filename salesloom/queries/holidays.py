@@ -9,8 +9,8 @@ from salesloom.queries.inputs import Inputs
 from salesloom.sources.schemas import HOLIDAYS, STORES
 
 
-def _sales_and_holidays(spark: SparkSession, folder: str, *columns: str) -> list[DataFrame]:
-    return Inputs(spark, folder).clean_sales_and(HOLIDAYS, "date", "sales", *columns)
+def _sales_and_holidays(spark: SparkSession, folder: str, *keys: str) -> list[DataFrame]:
+    return Inputs(spark, folder).clean_cells_and(HOLIDAYS, "date", *keys)
 
 
 def holiday_vs_normal(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.operators.column_types import keep_dated, parse_dates
 from salesloom.operators.duplicates import drop_repeats
-from salesloom.plans.cleaning import clean_extract, daily_prices
+from salesloom.plans.cleaning import clean_cells, clean_extract, daily_prices
 from salesloom.plans.lookups import Circumstances
 from salesloom.runtime.concurrency import together
 from salesloom.sources.catalog import read_table
@@ -39,15 +39,24 @@ class Inputs:
     def circumstances(self) -> Circumstances:
         return Circumstances(self.raw(STORES), self.prices(), self.dated(HOLIDAYS))
 
+    def clean(self, name: str) -> DataFrame:
+        return clean_extract(name, self.raw(name))
+
+    def clean_cells(self, *keys: str) -> DataFrame:
+        """Cells of the cleaned sales, for `keys` that have far fewer combinations than rows."""
+        return clean_cells(self.raw(SALES), keys)
+
+    def clean_cells_and(self, name: str, *keys: str) -> list[DataFrame]:
+        """`clean_cells(*keys)` and the cleaned extract `name`."""
+        return together(lambda: self.clean_cells(*keys), lambda: self.clean(name))
+
     def clean_sales(self, *columns: str) -> DataFrame:
         """`id` and the given columns of the sales, without repeats and with gaps filled."""
         return clean_extract(SALES, self.raw(SALES).select("id", *columns))
 
     def clean_sales_and(self, name: str, *columns: str) -> list[DataFrame]:
         """`clean_sales(*columns)` and the cleaned extract `name`."""
-        return together(
-            lambda: self.clean_sales(*columns), lambda: clean_extract(name, self.raw(name))
-        )
+        return together(lambda: self.clean_sales(*columns), lambda: self.clean(name))
 
     def known_sales(
         self, *required: str, optional: Sequence[str] = (), reused: bool = False

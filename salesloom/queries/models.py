@@ -9,7 +9,7 @@ from salesloom.plans import forecast, models
 from salesloom.plans.cleaning import distinct_rows
 from salesloom.queries.inputs import Inputs
 from salesloom.runtime.scratch import output_folder
-from salesloom.sources.schemas import FORECAST_REQUESTS, HOLIDAYS
+from salesloom.sources.schemas import FORECAST_REQUESTS, HOLIDAYS, SALES
 
 
 def _history(inputs: Inputs, *optional: str) -> DataFrame:
@@ -38,8 +38,8 @@ def store_segments(spark: SparkSession, folder: str) -> DataFrame:
 def baseline_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """A simple forecast for each request, from the same weekday of the last four weeks."""
     inputs = Inputs(spark, folder)
-    requests = distinct_rows(inputs.raw(FORECAST_REQUESTS))
-    return forecast.baseline_forecast(_history(inputs), requests)
+    history = inputs.dated(SALES).drop("onpromotion").dropna(subset=["family", "sales"])
+    return forecast.baseline_forecast(history, distinct_rows(inputs.raw(FORECAST_REQUESTS)))
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from salesloom.sources.schemas import STORES
 
 def _priced_days(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return with_oil_price(roll_up(inputs.clean_sales("date", "sales"), "date"), inputs.prices())
+    return with_oil_price(roll_up(inputs.clean_cells("date"), "date"), inputs.prices())
 
 
 def _priced_store_months(spark: SparkSession, folder: str) -> DataFrame:

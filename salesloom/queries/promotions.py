@@ -8,8 +8,8 @@ from salesloom.plans import promotions
 from salesloom.queries.inputs import Inputs
 
 
-def _sales(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return Inputs(spark, folder).clean_sales("family", "sales", "onpromotion", *columns)
+def _sales(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
+    return Inputs(spark, folder).clean_cells("family", "onpromotion", *keys)
 
 
 def promotion_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,39 +15,38 @@ from salesloom.sources.schemas import STORES
 
 def family_sales_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each product family's total sales and share of all sales, largest first."""
-    return sales.family_sales_share(Inputs(spark, folder).clean_sales("family", "sales"))
+    return sales.family_sales_share(Inputs(spark, folder).clean_cells("family"))
 
 
 def store_sales_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All stores by total sales, largest first."""
-    return sales.store_sales_ranking(Inputs(spark, folder).clean_sales("store_nbr", "sales"))
+    return sales.store_sales_ranking(Inputs(spark, folder).clean_cells("store_nbr"))
 
 
 def store_sales_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten stores that sell most and the ten that sell least."""
-    return sales.store_sales_extremes(Inputs(spark, folder).clean_sales("store_nbr", "sales"))
+    return sales.store_sales_extremes(Inputs(spark, folder).clean_cells("store_nbr"))
 
 
 def city_average_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Mean sales per row in each state and city; unlisted stores form one group."""
-    rows, stores = Inputs(spark, folder).clean_sales_and(STORES, "store_nbr", "sales")
-    return sales.city_average_sales(with_store(roll_up(rows, "store_nbr"), stores))
+    cells, stores = Inputs(spark, folder).clean_cells_and(STORES, "store_nbr")
+    return sales.city_average_sales(with_store(roll_up(cells, "store_nbr"), stores))
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales month by month."""
-    return sales.monthly_sales(Inputs(spark, folder).clean_sales("date", "sales"))
+    return sales.monthly_sales(Inputs(spark, folder).clean_cells("date"))
 
 
 def yearly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales year by year."""
-    return sales.yearly_sales(Inputs(spark, folder).clean_sales("date", "sales"))
+    return sales.yearly_sales(Inputs(spark, folder).clean_cells("date"))
 
 
 def store_top_families(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's three best-selling families and their share of its sales."""
-    rows = Inputs(spark, folder).clean_sales("store_nbr", "family", "sales")
-    return sales.store_top_families(rows)
+    return sales.store_top_families(Inputs(spark, folder).clean_cells("store_nbr", "family"))
 
 
 def family_seasonality(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 # faults of a growing heap, which take a third of its time.
 JVM_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
-    "-XX:NewSize=1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    "-XX:InitialRAMPercentage=12 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 )
 
 _SETTINGS = {
