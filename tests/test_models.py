@@ -13,6 +13,7 @@ from salesloom.plans import models
 from salesloom.queries import models as queries
 from salesloom.queries.inputs import Inputs
 from salesloom.queries.inputs_sql import PREPARED, is_national_holiday
+from salesloom.runtime.concurrency import for_each
 from tests.comparison import assert_rows, run_sql
 from tests.made_up import day
 
@@ -216,3 +217,23 @@ def test_the_forecast_stays_near_recent_sales_and_responds_to_promotion(spark, s
     difference, promoted = np.log1p(scored.predicted_sales) - scored["mean"], scored.onpromotion > 0
     assert np.sqrt((difference**2).mean()) < 0.6
     assert difference[promoted].mean() > difference[~promoted].mean() + 0.2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.family_sales_effects,
+        queries.like_for_like_trend,
+        queries.store_segments,
+        queries.forecast_backtest,
+    ],
+)
+def test_without_usable_sales_there_is_nothing_to_model(spark, hollow_folders, query):
+    assert not any(for_each(hollow_folders, lambda folder: query(spark, folder).collect()).values())
+
+
+def test_without_usable_sales_every_request_is_forecast_as_zero(spark, hollow_folders):
+    _, valueless = hollow_folders
+    found = to_pandas(queries.sales_forecast(spark, valueless))
+    assert len(found) == run_sql(valueless, "SELECT DISTINCT id FROM forecast_requests").num_rows
+    assert (found.predicted_sales == 0).all()

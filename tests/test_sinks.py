@@ -48,6 +48,11 @@ def test_rows_that_a_repeated_task_doubled_are_never_published(spark, database,
     assert_rows(database.replace("doubled", spark.range(5)), [(n,) for n in range(5)])
 
 
+def test_many_tasks_can_load_an_embedded_database_whose_settings_do_not_leak(spark, database):
+    assert database.replace("shared", spark.range(20_000, numPartitions=8)).count() == 20_000
+    assert spark._jvm.System.getProperty("derby.storage.rowLocking") is None
+
+
 def test_table_names_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="plain table name"):
         database.replace("a; DROP TABLE b", spark.range(1))
