@@ -94,13 +94,11 @@ def clean_cells(raw_sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows = raw_sales.select("id", *keys, "sales")
     screened, buckets = together(lambda: screen(rows, "id"), lambda: histogram(rows, "sales"))
     low, high = middle_range(buckets, screened.n_surplus_rows) if buckets else (0.0, 0.0)
-    amount = F.col("sales")
-    clamped = F.when(amount < low, low).when(amount > high, high).otherwise(amount)
-    cells = materialize(parse_dates(roll_up(screened.with_copies(), *keys, clamped.alias("each"))))
-
-    summaries = summarize_columns(
-        cells, fillable_columns(cells.select(*keys, "each")), weight="n_rows"
-    )
-    filled = fill_gaps(cells, summaries, keep_integers=True)
-    sales = F.coalesce("sales", amount_times("each", "n_rows")).alias("sales")
-    return filled.select(*keys, "n_rows", sales)
+    sales = F.col("sales")
+    amount = F.when(sales < low, low).when(sales > high, high).otherwise(sales).alias("amount")
+    cells = materialize(parse_dates(roll_up(screened.with_copies(), *keys, amount)))
+
+    fillable = fillable_columns(cells.select(*keys, "amount"))
+    summaries = summarize_columns(cells, fillable, weight="n_rows")
+    total = F.coalesce(sales, amount_times("amount", "n_rows")).alias("sales")
+    return fill_gaps(cells, summaries, keep_integers=True).select(*keys, "n_rows", total)
