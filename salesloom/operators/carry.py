@@ -86,4 +86,6 @@ def _fill_in_stretches(
     filled = {
         name: F.coalesce(_last_known(name, stretch), f"_inherited_{name}") for name in columns
     }
-    return join_groups(rows, inherited, stretch_keys, "left").withColumns(filled).select(df.columns)
+    # Once stored, the few inherited values have a known size and can be joined without a shuffle.
+    joined = join_groups(rows, materialize(inherited), stretch_keys, "left")
+    return joined.withColumns(filled).select(df.columns)

@@ -102,24 +102,26 @@ def drop_repeats(df: DataFrame, key: str | None = None, *, reused: bool = False)
 
 def keep_first_copy(df: DataFrame, order: str) -> DataFrame:
     """Of the rows that are equal in every column but `order`, keep the earliest."""
-    content = [name for name in df.columns if name != order]
-    return df.groupBy(*content).agg(F.min(order).alias(order)).select(df.columns)
+    content = [quoted(name) for name in df.columns if name != order]
+    earliest = df.groupBy(*content).agg(F.min(quoted(order)).alias(order))
+    return earliest.select(*map(quoted, df.columns))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row that comes first by the `order` columns."""
-    first = F.min_by(F.struct(*df.columns), F.struct(*order))
-    return df.groupBy(*keys).agg(first.alias("_row")).select(_unpacked(df, keys))
+    return _row_per_key(df, keys, order, "min_by")
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row that comes last by the `order` columns."""
-    last = F.max_by(F.struct(*df.columns), F.struct(*order))
-    return df.groupBy(*keys).agg(last.alias("_row")).select(_unpacked(df, keys))
+    return _row_per_key(df, keys, order, "max_by")
 
 
-def _unpacked(df: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [name if name in keys else f"_row.{name}" for name in df.columns]
+def _row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    row, rank = (f"struct({', '.join(map(quoted, names))})" for names in (df.columns, order))
+    columns = [quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns]
+    picked = df.groupBy(*map(quoted, keys)).agg(F.expr(f"{pick}({row}, {rank}) AS _row"))
+    return picked.selectExpr(*columns)
 
 
 def _group_copies(df: DataFrame) -> DataFrame:

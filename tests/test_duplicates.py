@@ -70,3 +70,11 @@ def test_first_and_last_rows_are_taken_whole(table):
     )
     assert_rows(first_per_key(rows, ["key"], ["at", "tie"]), [("a", 1, 1, None), (None, 5, 5, "y")])
     assert_rows(last_per_key(rows, ["key"], ["at", "tie"]), [("a", 2, 0, None), (None, 5, 5, "y")])
+
+
+def test_column_names_may_hold_any_characters(table):
+    rows = table("`line no.` long, `unit.price` double", [(2, 1.5), (1, 1.5)])
+    assert_rows(keep_first_copy(rows, "line no."), [(1, 1.5)])
+    last = last_per_key(rows, ["unit.price"], ["line no."])
+    assert last.columns == rows.columns
+    assert_rows(last, [(2, 1.5)])

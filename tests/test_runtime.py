@@ -1,4 +1,5 @@
 import json
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -57,6 +58,15 @@ def test_the_command_line_takes_a_database_from_a_file(spark, tmp_path):
     assert database.read(spark, "sales_clean").count() == 1
 
 
+def test_the_command_line_analyses_a_stored_table_with_the_given_settings(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path / "in", {"daily_sales": [(1, "2015-1-1", 1, "TEA", 2.5, 0)]})
+    cli.main(["sales_etl", folder, "--output", str(tmp_path), "--partition-by", "date"])
+    capsys.readouterr()
+    cli.main(["analyse_stored", str(tmp_path), "yearly_sales", "--conf", "salesloom.note=a=b"])
+    assert re.search(r"\|2015\| +2\.5\|", capsys.readouterr().out)
+    assert spark.conf.get("salesloom.note") == "a=b"
+
+
 def test_the_command_line_fails_visibly(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         cli.main(["sales_etl", str(tmp_path)])
