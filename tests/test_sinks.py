@@ -48,6 +48,18 @@ def test_rows_that_a_repeated_task_doubled_are_never_published(spark, database,
     assert_rows(database.replace("doubled", spark.range(5)), [(n,) for n in range(5)])
 
 
+def test_a_load_is_exact_even_if_every_task_always_runs_twice(table, database, monkeypatch):
+    write = Database._write
+
+    def write_twice(self, name, df, mode):
+        write(self, name, df, mode)
+        write(self, name, df, "append")
+
+    monkeypatch.setattr(Database, "_write", write_twice)
+    rows = [*ROWS, ROWS[0]]
+    assert sorted(database.replace("always_doubled", table(SCHEMA, rows)).collect()) == sorted(rows)
+
+
 def test_many_tasks_can_load_an_embedded_database_whose_settings_do_not_leak(spark, database):
     assert database.replace("shared", spark.range(20_000, numPartitions=8)).count() == 20_000
     assert spark._jvm.System.getProperty("derby.storage.rowLocking") is None
