@@ -8,8 +8,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -21,7 +21,9 @@ from salesloom.runtime.session import is_single_process
 
 log = logging.getLogger(__name__)
 
-_current_block: ContextVar[ExitStack | None] = ContextVar("current_block", default=None)
+# The tables that the innermost `temporary_tables` block will remove, by path.
+_Block = dict[str, SparkSession]
+_current_block: ContextVar[_Block | None] = ContextVar("current_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +43,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), "salesloom", f"{label}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts as long as a table of `materialize` would."""
+    path = new_folder(spark, label)
+    file_system, location = files.locate(spark, path)
+    file_system.mkdirs(location)
+    _remove_after(_current_block.get(), spark, path)
+    return path
+
+
 def output_folder(spark: SparkSession, named: str | None, job: str) -> str:
     """Where a job stores its results: the folder named by the caller, else a new shared one."""
     folder = named or new_folder(spark, job)
@@ -56,12 +67,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "step")
     df.write.parquet(path)
-    block = _current_block.get()
-    if block is None:
-        file_system, location = files.locate(spark, path)
-        file_system.deleteOnExit(location)
-    else:
-        block.callback(files.remove_own, spark, path)
+    _remove_after(_current_block.get(), spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -87,8 +93,32 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """On leaving the block, remove the tables that `materialize` made inside it."""
-    with ExitStack() as block:
-        block.callback(_current_block.reset, _current_block.set(block))
-        yield
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving the block, remove the tables that `materialize` made inside it.
+
+    The block gets a function `keep`. The tables that a DataFrame passed to it scans, outside of
+    subqueries, are spared: they last as if they had been made outside the block.
+    """
+    outer, block = _current_block.get(), {}
+
+    def keep(result: DataFrame) -> DataFrame:
+        scanned = {file.rsplit("/", 2)[1] for file in result.inputFiles()}
+        for path in [path for path in block if path.rsplit("/", 1)[1] in scanned]:
+            _remove_after(outer, block.pop(path), path)
+        return result
+
+    entered = _current_block.set(block)
+    try:
+        yield keep
+    finally:
+        _current_block.reset(entered)
+        for path, spark in block.items():
+            files.remove_own(spark, path)
+
+
+def _remove_after(block: _Block | None, spark: SparkSession, path: str) -> None:
+    if block is None:
+        file_system, location = files.locate(spark, path)
+        file_system.deleteOnExit(location)
+    else:
+        block[path] = spark
