@@ -177,7 +177,7 @@ def tokens_in_prefix(steps: Column, n_characters: Column) -> Column:
         ]
         return pa.array(found, pa.int64())
 
-    return F.arrow_udf(answer, LongType(), F.ArrowUDFType.SCALAR)(steps, n_characters)
+    return F.arrow_udf(answer, LongType())(steps, n_characters)
 
 
 def longest_prefix(steps: Column, budget: Column) -> Column:
@@ -193,7 +193,7 @@ def longest_prefix(steps: Column, budget: Column) -> Column:
         ]
         return pa.array(found, pa.int64())
 
-    return F.arrow_udf(answer, LongType(), F.ArrowUDFType.SCALAR)(steps, budget)
+    return F.arrow_udf(answer, LongType())(steps, budget)
 
 
 def _questions(steps: pa.Array, limits: pa.Array) -> Iterator[Sequence]:
