@@ -1,68 +1,110 @@
-"""Repeatable k-means segmentation of rows by a numeric profile."""
+"""Repeatable k-means segmentation of sparse profiles.
+
+Profiles and centres are both tables with one row per coordinate, so neither the number of members
+nor that of features has to fit in a task. Sums are taken as decimals and draws come from hashes of
+the data, so the segments do not depend on how the rows are laid out.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.runtime.scratch import materialize, materialize_counted
+from salesloom.operators.joins import lookup
+from salesloom.runtime.scratch import materialize, materialize_measured, temporary_tables
+
+MAX_PASSES = 300
+# A fit has settled when at most this share of the members is nearer to another centre.
+MAX_MISPLACED = 0.005
 
-_PROFILES_PER_TASK = 200_000
-_MAX_ITERATIONS = 300
-_TOLERANCE = 1e-7
-_MAX_SEEDS = 20
+# Squared distances up to this are rounding noise between equal profiles.
+_SAME_POINT = 1e-24
 
 
-def segment(df: DataFrame, key: str, profile: str, n_segments: int) -> DataFrame:
-    """Add `segment` and `distance`, from the row's `profile` array to its segment's mean.
+def segment(entries: DataFrame, key: str, feature: str, value: str, n_segments: int) -> DataFrame:
+    """`key, segment, distance`: each member's segment, and how far it is from the segment's mean.
 
-    There are `n_segments` non-empty segments, or one per distinct profile if those are fewer,
-    numbered from 1 in order of their smallest key. The same rows always give the same segments.
+    `entries` has one row per member and feature, with a `value` between -1 and 1; absent features
+    are 0. There are `n_segments` non-empty segments, or one per distinct profile if those are
+    fewer, numbered from 1 in order of their smallest key. A fit that does not settle is an error.
     """
-    rows = materialize(df).withColumn("features", array_to_vector(F.col(profile)))
-    points, n_points = materialize_counted(rows.groupBy(profile).agg(F.count("*").alias("weight")))
-    if n_points <= n_segments:
-        clustered = rows.withColumn("_cluster", F.col(profile))
-    else:
-        clustered = _fit(points, n_points, profile, n_segments).transform(rows)
-
-    # At most `n_segments` rows.
-    centres = (
-        clustered.groupBy("_cluster")
-        .agg(
-            vector_to_array(Summarizer.mean(F.col("features"))).alias("_centre"),
-            F.min(key).alias("_first_key"),
-        )
-        .withColumn("segment", F.row_number().over(Window.orderBy("_first_key")).cast("long"))
-    )
-    squares = F.zip_with(profile, "_centre", lambda a, b: (a - b) * (a - b))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return clustered.join(F.broadcast(centres), "_cluster").select(
-        *df.columns, "segment", distance.alias("distance")
-    )
+    with temporary_tables() as keep:
+        points = materialize(entries.select(key, feature, value).toDF("member", "feature", "x"))
+        members = points.select("member").distinct().withColumn("own", F.lit(0))
+        sizes = {0: members.count()}
+        if not sizes[0]:
+            return keep(members.selectExpr("member", "0L", "0D").toDF(key, "segment", "distance"))
+
+        for number in range(MAX_PASSES):
+            measured, (n_misplaced, founder, *counts) = materialize_measured(
+                _nearest_centres(points, members, sizes),
+                "count_if(nearest != own)",
+                _draw_founder(number),
+                *(f"count_if(nearest = {cluster})" for cluster in sizes),
+            )
+            is_complete = len(sizes) == n_segments or founder is None
+            if is_complete and all(counts) and n_misplaced <= MAX_MISPLACED * sum(counts):
+                return keep(_numbered(measured).withColumnRenamed("member", key))
+
+            sizes, own = dict(zip(sizes, counts)), F.col("nearest")
+            vacant = [cluster for cluster in range(n_segments) if not sizes.get(cluster)]
+            if vacant and founder:
+                own = F.when(F.col("member") == founder.member, vacant[0]).otherwise(own)
+                sizes |= {vacant[0]: 1, founder.nearest: sizes[founder.nearest] - 1}
+            members = measured.select("member", own.alias("own"))
+            sizes = {cluster: size for cluster, size in sizes.items() if size}
+    raise RuntimeError(f"The segments did not settle in {MAX_PASSES} passes")
+
 
+def _exact(number: str) -> str:
+    return f"CAST({number} AS DECIMAL(28, 26))"
 
-def _fit(points: DataFrame, n_points: int, profile: str, n_clusters: int) -> KMeansModel:
-    # Seeding samples partition by partition, so the layout is made a function of the data alone.
-    arranged = (
-        points.repartition(math.ceil(n_points / _PROFILES_PER_TASK), profile)
-        .sortWithinPartitions(profile)
-        .select(array_to_vector(F.col(profile)).alias("features"), "weight")
+
+def _draw_founder(number: int) -> str:
+    """SQL for a member drawn in proportion to its squared distance, as k-means++ does."""
+    uniform = f"(pmod(xxhash64(member, {number}), {2**40}) + 0.5D) / {2**40}"
+    priority = f"struct(least / -ln({uniform}), member)"
+    return f"max_by(struct(member, nearest), if(least > {_SAME_POINT}, {priority}, NULL))"
+
+
+def _nearest_centres(points: DataFrame, members: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Each member's `own` and `nearest` cluster, and the squared distances `to_own` and `least`."""
+    placed = points.join(members, "member")
+    means = [
+        F.expr(f"double(sum({_exact(f'if(own = {cluster}, x, 0)')})) / {size} AS c{cluster}")
+        for cluster, size in sizes.items()
+    ]
+    centres, norms = materialize_measured(
+        placed.groupBy("feature").agg(*means),
+        *(f"sum({_exact(f'c{cluster} * c{cluster}')})" for cluster in sizes),
     )
-    k_means = KMeans(
-        k=n_clusters,
-        weightCol="weight",
-        predictionCol="_cluster",
-        maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
+
+    def squared_distance(cluster: int, norm: object) -> str:
+        """Starts from the origin's, and corrects it for the features that the member has."""
+        centre = f"c{cluster}"
+        apart, alone = _exact(f"(x - {centre}) * (x - {centre})"), _exact(f"{centre} * {centre}")
+        return f"greatest(double(sum({apart} - {alone}) + {norm:f}BD), 0)"
+
+    squares = ", ".join(map(squared_distance, sizes, norms))
+    clusters = f"array({', '.join(map(str, sizes))})"
+    return (
+        lookup(placed, centres, ["feature"])
+        .groupBy("member", "own")
+        .agg(F.expr(f"array({squares}) AS squares"))
+        .selectExpr(
+            "member",
+            "own",
+            f"{clusters}[array_position(squares, array_min(squares)) - 1] AS nearest",
+            f"squares[array_position({clusters}, own) - 1] AS to_own",
+            "array_min(squares) AS least",
+        )
     )
-    for seed in range(_MAX_SEEDS):
-        model = k_means.setSeed(seed).fit(arranged)
-        if sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:
-            return model
-    raise RuntimeError(f"k-means left a cluster empty with each of {_MAX_SEEDS} seeds")
+
+
+def _numbered(members: DataFrame) -> DataFrame:
+    firsts = members.groupBy("own").agg(F.min("member").alias("first")).collect()
+    in_order = [row.own for row in sorted(firsts, key=lambda row: row["first"])]
+    number = F.array_position(F.lit(in_order), F.col("own"))
+    return members.select("member", number.alias("segment"), F.sqrt("to_own").alias("distance"))

@@ -2,13 +2,19 @@
 
 Each value is modelled as its series' level times its period's index, such that modelled and
 actual totals agree in every series and every period. For given indices the levels follow
-directly, which leaves a concave problem with one unknown per period. Newton's method solves it in
-a few passes, even where a thin link between periods would stall proportional fitting.
+directly, which leaves a concave problem with one unknown per period.
+
+Each pass takes a Newton step within a few directions, and so returns a few numbers per period.
+Two new directions come from every pass: the correction that proportional fitting would make,
+which suits periods that share many series, and the one along the strongest chain of links between
+periods, which suits those that share few.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +23,19 @@ from pyspark.sql import functions as F
 
 from salesloom.runtime.scratch import materialize
 
-_TOLERANCE = 1e-3
-_MAX_PASSES = 200
+_TOLERANCE = 2e-4
+_MAX_PASSES = 500
+_MAX_DIRECTIONS = 30
+
+_LINK_SCHEMA = "a long, b long, strength double"
+
+
+class _Branch(NamedTuple):
+    """A link of the spanning tree, from a period towards the first one."""
+
+    period: int
+    parent: int
+    strength: float
 
 
 def period_index(
@@ -28,75 +45,130 @@ def period_index(
 
     The first period's index is 1. A period that no chain of shared series links to the first has
     a null index. Periods are integers that stand for calendar units such as months: the work
-    outside the tasks grows with the square of their number, and not with the data.
+    outside the tasks grows in proportion to their number, and not with the data.
     """
     series = materialize(
         cells.groupBy(*keys)
-        .agg(F.collect_list(F.struct(period, n_rows, total)).alias("cells"))
+        .agg(F.sort_array(F.collect_list(F.struct(period, n_rows, total))).alias("cells"))
         .select("cells")
     )
     periods = series.select(F.inline("cells")).groupBy(period).agg(F.sum(n_rows).alias(n_rows))
-    calendar = np.sort([row[period] for row in periods.collect()])
-    if len(calendar) == 0:
+    (first,) = periods.agg(F.min(period)).first()
+    if first is None:
         return periods.withColumn("index", F.lit(None).cast("double"))
 
-    linked, log_index = _solve(series, calendar)
-    by_period = F.map_from_arrays(F.lit(calendar[linked]), F.lit(np.exp(log_index[linked])))
+    linked, tree = _spanning_tree(series, period, total, first)
+    anchored = series.where(F.array_contains(F.lit(linked), F.col("cells")[0][period]))
+    by_period = F.map_from_arrays(F.lit(linked), F.lit(np.exp(_solve(anchored, linked, tree))))
     return periods.withColumn("index", F.try_element_at(by_period, F.col(period).cast("long")))
 
 
-def _solve(series: DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which periods are linked to the first, and the logarithm of each period's index."""
+def _spanning_tree(
+    series: DataFrame, period: str, total: str, first: int
+) -> tuple[np.ndarray, list[_Branch]]:
+    """The sorted periods that are linked to the first, and the strongest tree over their places."""
+    steps = series.selectExpr("inline(arrays_zip(cells, slice(cells, 2, size(cells))))").toDF("a", "b")
+    a, b = F.col("a"), F.col("b")
+    links = (
+        steps.where(b.isNotNull())
+        .groupBy(a[period].cast("long").alias("a"), b[period].cast("long").alias("b"))
+        .agg(F.sum(1 / (1 / a[total] + 1 / b[total])).alias("strength"))
+    )
+    forests = links.mapInArrow(_strongest_forest, _LINK_SCHEMA).repartition(1)
+    neighbours = defaultdict(list)
+    for one, other, strength in forests.mapInArrow(_strongest_forest, _LINK_SCHEMA).collect():
+        neighbours[one].append((other, strength))
+        neighbours[other].append((one, strength))
+
+    found = [_Branch(first, first, 0.0)]
+    for reached, parent, _ in found:
+        found += [_Branch(on, reached, tie) for on, tie in neighbours[reached] if on != parent]
+    places = {period: place for place, period in enumerate(sorted(at.period for at in found))}
+    tree = [_Branch(places[period], places[parent], tie) for period, parent, tie in found[1:]]
+    return np.array(list(places)), tree
+
+
+def _strongest_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kruskal's algorithm, batch by batch. Fewer links than periods remain."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        links = pa.concat_batches([*kept, batch]).sort_by([("strength", "descending")])
+        leaders: dict[int, int] = {}
+        joins = []
+        for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+            a, b = _leader(leaders, a), _leader(leaders, b)
+            joins.append(a != b)
+            leaders[a] = b
+        kept = [links.filter(pa.array(joins, pa.bool_()))]
+    yield from kept
+
+
+def _leader(leaders: dict[int, int], period: int) -> int:
+    while (above := leaders.get(period, period)) != period:
+        leaders[period], period = leaders.get(above, above), above
+    return period
+
+
+def _solve(series: DataFrame, calendar: np.ndarray, tree: Sequence[_Branch]) -> np.ndarray:
+    """The logarithm of each period's index."""
     log_index = np.zeros(len(calendar))
-    shortfall, overlap = _derivatives(series, calendar, log_index)
-    linked = _linked_to_first(overlap > 0)
-    free = np.flatnonzero(linked)[1:]
+    if not tree:
+        return log_index
+    # Indices mostly move slowly, so the search starts among slow waves.
+    waves = np.outer(np.linspace(0, np.pi, len(calendar)), np.arange(1, _MAX_DIRECTIONS + 1))
+    directions = np.cos(waves)
     for _ in range(_MAX_PASSES):
-        curvature = np.diag(overlap.sum(axis=1)) - overlap
-        step = np.zeros(len(calendar))
-        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], shortfall[free])
+        basis = np.linalg.qr((directions - directions[0])[1:, :_MAX_DIRECTIONS])[0]
+        basis = np.pad(basis, ((1, 0), (0, 0)))
+        shortfall, stiffness, responses = _derivatives(series, calendar, log_index, basis)
+        mix = np.linalg.solve(basis.T @ responses, basis.T @ shortfall)
+        step, left_over = basis @ mix, shortfall - responses @ mix
+        corrections = [left_over / stiffness, _along_tree(tree, left_over)]
         size = np.ptp(step)
-        if size < _TOLERANCE:
-            return linked, log_index + step
+        if max(size, *map(np.ptp, corrections)) < _TOLERANCE:
+            return log_index + step
         # This damping makes every step an improvement, so no line search is needed.
-        log_index = log_index + step * np.log1p(size) / size
-        shortfall, overlap = _derivatives(series, calendar, log_index)
+        log_index = log_index + step * (np.log1p(size) / size if size else 0)
+        directions = np.column_stack([*corrections, step, basis])
     raise RuntimeError(f"The period index did not settle in {_MAX_PASSES} passes")
 
 
+def _along_tree(tree: Sequence[_Branch], shortfall: np.ndarray) -> np.ndarray:
+    """The change that would remove the shortfall if the tree's links were the only ones."""
+    carried, change = shortfall.copy(), np.zeros(len(shortfall))
+    for period, parent, _ in reversed(tree):
+        carried[parent] += carried[period]
+    for period, parent, strength in tree:
+        change[period] = change[parent] + carried[period] / strength
+    return change
+
+
 def _derivatives(
-    series: DataFrame, calendar: np.ndarray, log_index: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Actual minus modelled totals per period, and how strongly series tie two periods together."""
+    series: DataFrame, calendar: np.ndarray, log_index: np.ndarray, basis: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per period: actual minus modelled total, and how fast the modelled total grows with the
+    period's own index and along each direction of the basis."""
     index, n_periods = np.exp(log_index), len(calendar)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((1 + n_periods, n_periods))
+        sums = np.zeros((n_periods, 2 + basis.shape[1]))
         for batch in batches:
             cells = batch.column("cells")
             period, n_rows, total = (field.to_numpy() for field in cells.flatten().flatten())
-            row = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
-            column = np.searchsorted(calendar, period)
-            share = np.zeros((len(cells), n_periods))
-            share[row, column] = n_rows * index[column]
-            share /= share.sum(axis=1, keepdims=True)
-            modelled = share * np.bincount(row, total)[:, None]
-            sums[0] += np.bincount(column, total - modelled[row, column], n_periods)
-            sums[1:] += modelled.T @ share
-        place = np.flatnonzero(sums)
-        yield pa.record_batch({"place": place, "value": sums.flat[place]})
-
-    partial_sums = series.mapInArrow(accumulate, "place long, value double")
-    sums = np.zeros((1 + n_periods, n_periods))
-    for place, value in partial_sums.groupBy("place").sum("value").collect():
-        sums.flat[place] = value
-    np.fill_diagonal(sums[1:], 0)
-    return sums[0], sums[1:]
-
-
-def _linked_to_first(adjacent: np.ndarray) -> np.ndarray:
-    linked = frontier = np.arange(len(adjacent)) == 0
-    while frontier.any():
-        frontier = adjacent[frontier].any(axis=0) & ~linked
-        linked = linked | frontier
-    return linked
+            owner = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
+            place = np.searchsorted(calendar, period)
+            share = n_rows * index[place]
+            share /= np.bincount(owner, share)[owner]
+            modelled = share * np.bincount(owner, total)[owner]
+            sums[:, 0] += np.bincount(place, total - modelled, n_periods)
+            sums[:, 1] += np.bincount(place, modelled * np.maximum(1 - share, 1e-16), n_periods)
+            for column, direction in enumerate(basis.T, start=2):
+                relative = direction[place] - np.bincount(owner, share * direction[place])[owner]
+                sums[:, column] += np.bincount(place, modelled * relative, n_periods)
+        yield pa.record_batch({"place": np.arange(n_periods), "sums": list(sums)})
+
+    totals = ", ".join(f"sum(sums[{column}])" for column in range(2 + basis.shape[1]))
+    partial_sums = series.mapInArrow(accumulate, "place long, sums array<double>")
+    by_period = sorted(partial_sums.groupBy("place").agg(F.expr(f"array({totals})")).collect())
+    sums = np.array([values for _, values in by_period])
+    return sums[:, 0], sums[:, 1], sums[:, 2:]

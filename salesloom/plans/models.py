@@ -56,20 +56,7 @@ def store_segments(sales: DataFrame, n_segments: int = 5) -> DataFrame:
 
     A store's profile has one coordinate per product family: its fraction of the store's sales.
     """
-    mixes = materialize(
-        roll_up(sales.where(F.col("sales") > 0), *SERIES)
-        .groupBy("store_nbr")
-        .agg(
-            amount_sum("sales").alias("total_sales"),
-            F.map_from_entries(F.collect_list(F.struct("family", "sales"))).alias("mix"),
-        )
-    )
-    families = mixes.select(F.explode("mix")).agg(F.sort_array(F.collect_set("key")))
-    profile = F.transform(
-        "families",
-        lambda family: F.zeroifnull(ratio(F.try_element_at("mix", family), "total_sales")),
-    )
-    profiles = mixes.withColumn("families", families.scalar()).select(
-        "store_nbr", "total_sales", profile.alias("profile")
-    )
-    return segment(profiles, "store_nbr", "profile", n_segments).drop("profile")
+    cells = materialize(roll_up(sales.where(F.col("sales") > 0), *SERIES))
+    totals = cells.groupBy("store_nbr").agg(amount_sum("sales").alias("total_sales"))
+    shares = cells.join(totals, "store_nbr").withColumn("share", ratio("sales", "total_sales"))
+    return totals.join(segment(shares, "store_nbr", "family", "share", n_segments), "store_nbr")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesloom.jobs.forecast import backtest
+from salesloom.operators import clustering
 from salesloom.operators.regression import grouped_least_squares, ridge_within_series
 from salesloom.plans import models
 from salesloom.queries import models as queries
@@ -16,6 +17,7 @@ from salesloom.queries.inputs_sql import PREPARED, is_national_holiday
 from salesloom.runtime.concurrency import for_each
 from tests.comparison import assert_rows, run_sql
 from tests.made_up import day
+from tests.sessions import settings
 
 SERIES = ["store_nbr", "family"]
 HISTORY = "id long, date date, store_nbr long, family string, sales double, onpromotion long"
@@ -124,6 +126,27 @@ def test_the_trend_follows_a_thin_chain_and_leaves_unlinked_months_null(table):
     np.testing.assert_allclose(found.sales_index, [*index, np.nan, np.nan], rtol=1e-4)
 
 
+@pytest.mark.parametrize("span", [2, 12, 1200], ids=["chain", "band", "all months"])
+def test_the_trend_over_a_century_collects_one_row_per_month(table, monkeypatch, span):
+    index = np.exp(np.random.default_rng(span).normal(0, 0.4, 1200))
+    rows = [
+        (store, "a", datetime.date(1950 + month // 12, month % 12 + 1, 1), (1 + store % 7) * index[month])
+        for store in range(1201 - span)
+        for month in range(store, store + span)
+    ]
+    df = table("store_nbr long, family string, date date, sales double", rows)
+    collect, sizes = type(df).collect, []
+
+    def counting_collect(self):
+        sizes.append(len(found := collect(self)))
+        return found
+
+    monkeypatch.setattr(type(df), "collect", counting_collect)
+    found = to_pandas(models.like_for_like_trend(df))
+    np.testing.assert_allclose(found.sales_index, index / index[0], rtol=1e-3)
+    assert max(sizes) <= 1200 and len(sizes) < 60
+
+
 @BOTH_DATA_SETS
 def test_every_store_is_nearest_to_its_own_segment(spark, request, data):
     folder = request.getfixturevalue(data)
@@ -144,11 +167,17 @@ def test_segments_do_not_depend_on_the_partitioning(table):
     pick = random.Random(6)
     rows = [(store, family, pick.randint(1, 99)) for store in range(80) for family in "abcd"]
     df = table("store_nbr long, family string, sales double", rows)
-    first, second = (
-        sorted(models.store_segments(df.repartition(n)).select("store_nbr", "segment").collect())
-        for n in (1, 5)
-    )
-    assert first == second
+    in_one_task = sorted(models.store_segments(df.repartition(1)).collect())
+    with settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert sorted(models.store_segments(df.repartition(5)).collect()) == in_one_task
+
+
+def test_segments_that_have_not_settled_are_never_returned(table, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 5)
+    pick = random.Random(6)
+    rows = [(store, family, pick.randint(1, 99)) for store in range(80) for family in "abcd"]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        models.store_segments(table("store_nbr long, family string, sales double", rows))
 
 
 def test_stores_with_proportional_sales_share_one_profile(table):
