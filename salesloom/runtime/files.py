@@ -6,7 +6,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -25,6 +25,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of the tables behind a DataFrame, as Spark knows it without running anything."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself created, under a unique name, in this run."""
     file_system, location = locate(spark, folder)
@@ -42,18 +48,23 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one UTF-8 document. It is renamed into place, so nobody reads half of it."""
-    file_system, target = locate(spark, path)
-    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location)
     try:
         stream.write(json.dumps(document, indent=4, ensure_ascii=False, default=str).encode())
     finally:
         stream.close()
+    move_into_place(spark, draft, path)
+
 
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename a finished file over its former version, or a finished folder over an empty one."""
+    (file_system, source), (_, target) = locate(spark, draft), locate(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(file_system, draft, target, options)
+    hadoop.FileUtil.rename(file_system, source, target, options)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

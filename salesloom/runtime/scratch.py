@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,14 +28,19 @@ _current_block: ContextVar[_Block | None] = ContextVar("current_block", default=
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset, and then gets a temporary one until it ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesloom-"))
+    own = Path(tempfile.mkdtemp(prefix="salesloom-")).as_uri()
+    _remove_after(None, spark, own)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -66,8 +72,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, "step")
-    df.write.parquet(path)
-    _remove_after(_current_block.get(), spark, path)
+    try:
+        df.write.parquet(path)
+    finally:
+        _remove_after(_current_block.get(), spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -78,12 +86,24 @@ def materialize_measured(
 
     The columns named in `without` can be measured but are not stored.
     """
-    written = Observation()
+    observed, values = measured(df, *aggregates)
+    return materialize(observed.drop(*without) if without else observed), values()
+
+
+def measured(df: DataFrame, *aggregates: str) -> tuple[DataFrame, Callable[[], list[Any]]]:
+    """The same rows, and a function that gives the SQL `aggregates` once an action has run on them.
+
+    They are exact under task retries only if no shuffle lies between the rows and the action.
+    """
+    observation = Observation()
     named = {f"measure_{place}": sql for place, sql in enumerate(aggregates)}
-    observed = df.observe(written, *[F.expr(f"{sql} AS {name}") for name, sql in named.items()])
-    table = materialize(observed.drop(*without))
-    found = written.get
-    return table, [found[name] for name in named]
+    observed = df.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in named.items()])
+
+    def values() -> list[Any]:
+        found = observation.get
+        return [found[name] for name in named]
+
+    return observed, values
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.runtime import files
 from salesloom.sinks.batches import BatchTable
 from salesloom.sinks.database import Database
+from salesloom.sinks.folder import Folder
 from salesloom.sinks.partitioned import PartitionedTable
 from tests.comparison import assert_rows
 from tests.made_up import day
@@ -27,12 +29,10 @@ def test_a_database_table_is_replaced_with_types_nulls_and_long_text(spark, tabl
 
 def test_a_load_that_stops_leaves_the_old_table_and_can_be_repeated(spark, database):
     database.replace("interrupted", spark.range(3))
-    numbers = spark.range(100, numPartitions=4)
-    failing = numbers.select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stop")))
     with pytest.raises(Exception, match="stop"):
-        database.replace("interrupted", failing.toDF("id"))
+        database.replace("interrupted", failing_numbers(spark))
     assert database.read(spark, "interrupted").count() == 3
-    assert_rows(database.replace("interrupted", numbers), [(n,) for n in range(100)])
+    assert_rows(database.replace("interrupted", spark.range(100)), [(n,) for n in range(100)])
 
 
 def test_rows_that_a_repeated_task_doubled_are_never_published(spark, database, monkeypatch):
@@ -98,3 +98,30 @@ def test_a_batch_replaces_its_earlier_attempts_and_no_other_batch(spark, table,
     rows.write.parquet(str(path / "batch=1" / "_temporary" / "0" / "task_1_m_000000"))
     assert_rows(stored.put(1, rows), [(1, day(1))])
     assert_rows(stored.read(), [(0, day(1)), (1, day(1))])
+
+
+def failing_numbers(spark):
+    number = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stop"))
+    return spark.range(100, numPartitions=4).select(number.alias("id"))
+
+
+def test_a_write_that_fails_midway_leaves_the_last_good_table(spark, tmp_path):
+    folder = Folder(str(tmp_path))
+    old = folder.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="stop"):
+        folder.replace("numbers", failing_numbers(spark))
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
+    assert_rows(folder.replace("numbers", old.where("id > 0")), [(1,), (2,)])
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+
+
+def test_a_stop_in_the_moment_of_switching_over_loses_nothing(spark, tmp_path, monkeypatch):
+    folder = Folder(str(tmp_path))
+    folder.replace("numbers", spark.range(3))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(files, "move_into_place", lambda *_: 1 / 0)
+        folder.replace("numbers", spark.range(5))
+    assert folder.read(spark, "numbers").count() == 5
+    with pytest.raises(Exception, match="stop"):
+        folder.replace("numbers", failing_numbers(spark))
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 5
