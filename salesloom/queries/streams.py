@@ -1,6 +1,7 @@
 """Run a streaming job over all that has arrived and return its table.
 
 Called again with the same `output`, a job resumes and reads only the files that are new.
+`multi_line` is for CSV files whose quoted fields hold line breaks.
 """
 
 from __future__ import annotations
@@ -9,41 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.queries.inputs import Inputs
 from salesloom.runtime.scratch import output_folder
+from salesloom.sinks.partitioned import IDS_PER_PART
 from salesloom.sources.schemas import SALES, TRANSACTIONS, UPDATES
 from salesloom.sources.streams import read_stream
 from salesloom.streaming.sales import DailyTickets, EnrichedSales, MonthlyFamilySales
 from salesloom.streaming.updates import FeedQuality, LatestSales
 
 
-def stream_sales_enrich(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_sales_enrich(
+    spark: SparkSession, folder: str, output: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Append arriving sales rows once each, with store attributes, oil price and holiday flag."""
     known = Inputs(spark, folder).circumstances()
     job = EnrichedSales(spark, output_folder(spark, output, "enriched"), known)
-    return job.catch_up(read_stream(spark, folder, SALES))
+    return job.catch_up(read_stream(spark, folder, SALES, multi_line=multi_line))
 
 
-def stream_monthly_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_monthly_sales(
+    spark: SparkSession, folder: str, output: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Keep monthly sales per family up to date as rows arrive."""
     job = MonthlyFamilySales(spark, output_folder(spark, output, "monthly"))
-    return job.catch_up(read_stream(spark, folder, SALES))
+    return job.catch_up(read_stream(spark, folder, SALES, multi_line=multi_line))
 
 
-def stream_daily_ticket(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_daily_ticket(
+    spark: SparkSession, folder: str, output: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Keep each store-day's average ticket current from the sales and till-count streams."""
     job = DailyTickets(spark, output_folder(spark, output, "tickets"))
-    sales, counts = read_stream(spark, folder, SALES), read_stream(spark, folder, TRANSACTIONS)
+    sales = read_stream(spark, folder, SALES, multi_line=multi_line)
+    counts = read_stream(spark, folder, TRANSACTIONS)
     return job.catch_up(job.interleave(sales, counts))
 
 
-def stream_latest_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_latest_sales(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    multi_line: bool = False,
+    ids_per_part: int = IDS_PER_PART,
+) -> DataFrame:
     """Keep the current version of every restated sales row."""
-    job = LatestSales(spark, output_folder(spark, output, "latest"))
-    return job.catch_up(read_stream(spark, folder, UPDATES))
+    job = LatestSales(spark, output_folder(spark, output, "latest"), ids_per_part)
+    return job.catch_up(read_stream(spark, folder, UPDATES, multi_line=multi_line))
 
 
 def stream_quality_monitor(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Watch the update feed day by day for repeats, bad dates, missing values and late rows."""
     job = FeedQuality(spark, output_folder(spark, output, "feed"))
-    return job.catch_up(read_stream(spark, folder, UPDATES))
+    return job.catch_up(read_stream(spark, folder, UPDATES, multi_line=multi_line))

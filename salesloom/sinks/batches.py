@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +24,12 @@ class BatchTable:
 
         They replace whatever an earlier attempt at the batch left, so no row is added twice.
         """
-        rows.write.mode("overwrite").parquet(self._folder(batch))
-        return self.read_batches([batch])
-
-    def read_batches(self, batches: Iterable[int]) -> DataFrame:
-        """The rows of one or more stored batches."""
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        folder = files.join(self.path, f"{BATCH}={batch}")
+        rows.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """The rows of all batches; none before the first."""
         if not files.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(self.path).drop(BATCH)
-
-    def _folder(self, batch: int) -> str:
-        return files.join(self.path, f"{BATCH}={batch}")

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_number
+from salesloom.functions.names import quoted
 from salesloom.runtime import files
+from salesloom.runtime.scratch import materialize_measured
 
 PART = "part"
 
-# A range holds 67 million ids. Ranges wrap around, so scattered ids cannot multiply partitions.
-_ID_RANGE_BITS = 26
-_MAX_ID_PARTITIONS = 1024
+IDS_PER_PART = 1 << 16
+# Ranges wrap around, so scattered ids cannot multiply partitions.
+_MAX_RANGE_PARTITIONS = 4096
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,10 +40,18 @@ class PartitionedTable:
         return cls(spark, path, schema, F.col("year") * 100 + F.col("month"))
 
     @classmethod
-    def by_id(cls, spark: SparkSession, path: str, schema: str) -> PartitionedTable:
-        """A table partitioned by ranges of `id`, so that recent bookings share few partitions."""
-        id_range = F.shiftright("id", _ID_RANGE_BITS)
-        return cls(spark, path, schema, F.pmod(id_range, _MAX_ID_PARTITIONS).cast("int"))
+    def by_range(
+        cls, spark: SparkSession, path: str, schema: str, column: str, width: int
+    ) -> PartitionedTable:
+        """A table partitioned by ranges of a number, so that recent rows share few partitions.
+
+        A table keeps the `width` that it was started with.
+        """
+        layout = f"{path}_layout.json"
+        if not files.exists(spark, layout):
+            files.write_json(spark, layout, {"width": width})
+        number = F.expr(f"{quoted(column)} DIV {files.read_json(spark, layout)['width']}")
+        return cls(spark, path, schema, F.pmod(number, _MAX_RANGE_PARTITIONS))
 
     def read_with_part(self) -> DataFrame:
         """All rows, with their partition as the column `part`; none before the first write."""
@@ -52,13 +62,19 @@ class PartitionedTable:
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
-        rows = self.read_with_part()
-        return (rows if parts is None else rows.where(F.col(PART).isin(*parts))).drop(PART)
-
-    def in_parts_of(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        """Those of `rows` that belong in the same partition as any of the `changed` rows."""
-        (parts,) = changed.agg(F.collect_set(self.part_of)).first()
-        return rows.where(self.part_of.isin(parts))
+        if parts is None:
+            return self.read_with_part().drop(PART)
+        # Naming the folders spares Spark a listing of all the others.
+        folders = [files.join(self.path, f"{PART}={part}") for part in parts]
+        stored = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self.spark.read.schema(self.schema).parquet(*stored)
+
+    def with_neighbours(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`rows`, computed once, and the table's rows in the partitions where those belong."""
+        stored, (parts,) = materialize_measured(
+            self._with_part(rows), f"collect_set({PART})", without=[PART]
+        )
+        return stored, self.read(parts)
 
     def grouped(self, rows: DataFrame) -> DataFrame:
         """The rows shuffled so that a small partition gets one file and a large one many tasks."""

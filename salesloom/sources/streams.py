@@ -10,11 +10,17 @@ from salesloom.sources.schemas import SCHEMAS
 
 
 def read_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    files_per_batch: int = 10_000,
+    *,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The rows of table `name`, with its declared schema, as its files appear.
 
     A backlog is worked off `files_per_batch` at a time, so that a stop loses little work.
+    CSV files need `multi_line` if quoted fields hold line breaks; each is then read by one task.
     """
     path = locate_tables(spark, folder, [name])[name]
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -23,4 +29,4 @@ def read_stream(
     pattern = f"{parent}/{{{leaf}}}"
     if path.endswith(".parquet"):
         return reader.parquet(pattern)
-    return reader.options(**CSV_FORMAT, mode="FAILFAST", multiLine=True).csv(pattern)
+    return reader.options(**CSV_FORMAT, mode="FAILFAST", multiLine=multi_line).csv(pattern)

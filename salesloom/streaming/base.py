@@ -1,9 +1,9 @@
 """What the streaming jobs have in common.
 
 Sales arrive months late and must still count exactly once, so no watermark could ever release
-state. The jobs therefore keep none on executors. Each batch adds its partial results to a ledger,
-and the published table is made from those, never from earlier rows. Every write replaces what an
-earlier attempt wrote, so a batch that is replayed after a stop changes nothing twice.
+state. The jobs therefore keep none on executors. Each batch is merged into the partitions of a
+stored table that it touches, never into earlier rows. Every write replaces what an earlier attempt
+wrote, so a batch that is replayed after a stop changes nothing twice.
 """
 
 from __future__ import annotations

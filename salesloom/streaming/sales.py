@@ -12,10 +12,11 @@ from salesloom.plans.cells import is_promoted, total_sales
 from salesloom.plans.lookups import STORE_DAY, Circumstances, with_store
 from salesloom.runtime import files
 from salesloom.runtime.concurrency import together
+from salesloom.runtime.scratch import materialize
 from salesloom.sinks.batches import BatchTable
 from salesloom.sinks.partitioned import PartitionedTable
 from salesloom.streaming.base import StreamJob
-from salesloom.streaming.ledger import FirstArrivals, Ledger
+from salesloom.streaming.running import FirstArrivals, RunningTable
 
 
 class EnrichedSales(StreamJob):
@@ -54,7 +55,7 @@ class MonthlyFamilySales(StreamJob):
         path = files.join(output, "monthly_family_sales")
         super().__init__(output, PartitionedTable(spark, path, schema, part_of=F.col("year")))
         self.arrivals = FirstArrivals(spark, files.join(output, "seen_ids"), "id")
-        self.ledger = Ledger(spark, files.join(output, "ledger"), schema, self._totals)
+        self.totals = RunningTable(self.table, self._totals)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         rows = keep_dated(self.arrivals.of(batch.drop("store_nbr"), batch_id)).select(
@@ -64,8 +65,7 @@ class MonthlyFamilySales(StreamJob):
             F.col("sales").alias("total_sales"),
             F.when(is_promoted(), F.col("sales")).alias("promo_sales"),
         )
-        self.ledger.add(batch_id, self._totals(rows))
-        self.table.replace_parts(self._totals(self.ledger.through(batch_id)))
+        self.totals.merge(batch_id, rows)
 
     @staticmethod
     def _totals(partial: DataFrame) -> DataFrame:
@@ -86,7 +86,9 @@ class DailyTickets(StreamJob):
         path = files.join(output, "daily_tickets")
         super().__init__(output, PartitionedTable.by_date(spark, path, published))
         self.arrivals = FirstArrivals(spark, files.join(output, "seen_ids"), "id")
-        self.ledger = Ledger(spark, files.join(output, "ledger"), partial, self._store_days)
+        # Unlike the published table, this one also has the counts that still wait for sales.
+        known = PartitionedTable.by_date(spark, files.join(output, "store_days"), partial)
+        self.store_days = RunningTable(known, self._store_days)
 
     @staticmethod
     def interleave(sales: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -96,18 +98,17 @@ class DailyTickets(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        sales = self.arrivals.of(batch.where("is_sale").select("id", *STORE_DAY, "sales"), batch_id)
-        counts = batch.where(F.isnotnull("transactions")).select(*STORE_DAY, "transactions")
+        rows = materialize(batch.drop("family", "onpromotion").distinct())
+        sales = self.arrivals.among(rows.where("is_sale").select("id", *STORE_DAY, "sales"), batch_id)
+        counts = rows.where(F.isnotnull("transactions")).select(*STORE_DAY, "transactions")
         both = sales.withColumn("n_rows", F.lit(1)).unionByName(counts, allowMissingColumns=True)
-        entry = self.ledger.add(batch_id, self._store_days(keep_dated(both)))
-
-        touched = self.table.in_parts_of(self.ledger.through(batch_id), entry)
         self.table.replace_parts(
-            self._store_days(touched)
+            self.store_days.merge(batch_id, keep_dated(both))
             .where(F.isnotnull("n_rows"))
             .withColumn("transactions", F.zeroifnull("transactions"))
             .select(*STORE_DAY, "n_rows", total_sales(), "transactions")
-            .withColumn("avg_ticket", ratio("total_sales", "transactions"))
+            .withColumn("avg_ticket", ratio("total_sales", "transactions")),
+            is_grouped=True,
         )
 
     @staticmethod

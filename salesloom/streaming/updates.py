@@ -6,32 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.operators.column_types import parse_dates
+from salesloom.operators.duplicates import COPIES, count_copies
 from salesloom.plans.restatements import VERSION
 from salesloom.runtime import files
-from salesloom.sinks.partitioned import PartitionedTable
+from salesloom.runtime.scratch import materialize
+from salesloom.sinks.partitioned import IDS_PER_PART, PartitionedTable
 from salesloom.sources.schemas import SALES_COLUMNS
 from salesloom.streaming.base import StreamJob
-from salesloom.streaming.ledger import FirstArrivals, Ledger
+from salesloom.streaming.running import FirstArrivals, RunningTable
 
 LATE_AFTER_DAYS = 7
 
 
 class LatestSales(StreamJob):
-    """Keeps the newest version of every id, and how many versions it has had."""
+    """Keeps the newest version of every id, and how many versions it has had.
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    A batch rewrites the ranges of `ids_per_part` ids that it touches. About a day's bookings is a
+    good size; it is fixed by the first run.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, ids_per_part: int = IDS_PER_PART) -> None:
         schema = """id long, date date, store_nbr long, family string, sales double,
             onpromotion long, update_id long, received_at timestamp_ntz, n_versions long"""
         path = files.join(output, "latest_sales")
-        super().__init__(output, PartitionedTable.by_id(spark, path, schema))
+        super().__init__(output, PartitionedTable.by_range(spark, path, schema, "id", ids_per_part))
         self.arrivals = FirstArrivals(spark, files.join(output, "seen_ids"), "update_id")
-        self.ledger = Ledger(spark, files.join(output, "ledger"), schema, self._newest)
+        self.versions = RunningTable(self.table, self._newest)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         messages = parse_dates(self.arrivals.of(batch, batch_id)).withColumn("n_versions", F.lit(1))
-        entry = self.ledger.add(batch_id, self._newest(messages))
-        touched = self.table.in_parts_of(self.ledger.through(batch_id), entry)
-        self.table.replace_parts(self._newest(touched))
+        self.versions.merge(batch_id, messages)
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
@@ -53,17 +57,18 @@ class FeedQuality(StreamJob):
         path = files.join(output, "feed_quality")
         super().__init__(output, PartitionedTable(spark, path, schema, F.year("received_date")))
         self.arrivals = FirstArrivals(spark, files.join(output, "seen_ids"), "update_id")
-        self.ledger = Ledger(spark, files.join(output, "ledger"), schema, self._days)
+        self.days = RunningTable(self.table, self._days)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         received_date = F.to_date("received_at").alias("received_date")
         incomplete = F.isnull("family") | F.isnull("sales") | F.isnull("onpromotion")
         late = F.datediff(F.to_date("received_at"), "date") > LATE_AFTER_DAYS
         # Every delivery is booked as a duplicate, and a message's first arrival takes one back.
-        deliveries = batch.select(
-            received_date, F.lit(1).alias("n_rows"), F.lit(1).alias("n_duplicates")
+        messages = materialize(count_copies(batch))
+        deliveries = messages.select(
+            received_date, F.col(COPIES).alias("n_rows"), F.col(COPIES).alias("n_duplicates")
         )
-        findings = parse_dates(self.arrivals.of(batch, batch_id)).select(
+        findings = parse_dates(self.arrivals.among(messages, batch_id)).select(
             received_date,
             F.lit(-1).alias("n_duplicates"),
             F.isnull("date").cast("int").alias("n_bad_dates"),
@@ -71,8 +76,7 @@ class FeedQuality(StreamJob):
             late.cast("int").alias("n_late"),
         )
         counts = deliveries.unionByName(findings, allowMissingColumns=True)
-        self.ledger.add(batch_id, self._days(counts))
-        self.table.replace_parts(self._days(self.ledger.through(batch_id)))
+        self.days.merge(batch_id, counts)
 
     @classmethod
     def _days(cls, counts: DataFrame) -> DataFrame:
