@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,30 +27,32 @@ def read_csv(
     Without a schema the types are inferred, which takes another pass. If `order` is given, a
     leading column of that name numbers the rows from 1 in file order.
     """
-    reader = spark.read.options(
-        **CSV_FORMAT,
-        mode="FAILFAST",
-        enforceSchema=False,
-        multiLine=_has_line_break_in_quotes(spark, path),
-    )
-    rows = reader.csv(path, schema=schema, inferSchema=schema is None)
+    reader = partial(spark.read.options(**CSV_FORMAT).csv, path, mode="FAILFAST", enforceSchema=False)
+    unsplittable = _files_with_line_breaks_in_quotes(spark, path)
+    schema = schema or reader(inferSchema=True, multiLine=bool(unsplittable)).schema
+
+    def read(multi_line: bool) -> DataFrame:
+        file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        rows = reader(schema=schema, multiLine=multi_line)
+        chosen = rows.where(file.isin(unsplittable) == multi_line) if unsplittable else rows
+        return chosen.withColumns({"_file": file, "_start": start}) if order else chosen
+
+    rows = read(False).union(read(True)) if unsplittable else read(False)
     return _number_rows(rows, order) if order else rows
 
 
-def _has_line_break_in_quotes(spark: SparkSession, path: str) -> bool:
-    """Such files cannot be split between tasks, so it pays to find out first."""
+def _files_with_line_breaks_in_quotes(spark: SparkSession, path: str) -> list[str]:
+    """Such a file cannot be split between tasks, so it pays to find out which they are."""
     line = F.col("value")
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     leaves_a_quote_open = line.contains('"') & (n_quotes.bitwiseAND(1) == 1)
-    return not spark.read.text(path).where(leaves_a_quote_open).isEmpty()
+    found = spark.read.text(path).where(leaves_a_quote_open).select("_metadata.file_path")
+    return [row.file_path for row in found.distinct().collect()]
 
 
-def _number_rows(rows: DataFrame, name: str) -> DataFrame:
+def _number_rows(placed: DataFrame, name: str) -> DataFrame:
     """Number rows within each file split, and add the sizes of all splits before it."""
     split = ["_file", "_start"]
-    placed = rows.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
-    )
     sizes = placed.groupBy(*split).count()
     offsets = sizes.select(
         *split, (F.sum("count").over(Window.orderBy(*split)) - F.col("count")).alias("_offset")
@@ -58,5 +62,5 @@ def _number_rows(rows: DataFrame, name: str) -> DataFrame:
         placed.withColumn("_read_order", F.monotonically_increasing_id())
         .withColumn("_place", F.row_number().over(as_read))
         .join(offsets, split)
-        .select((F.col("_offset") + F.col("_place")).alias(name), *rows.columns)
+        .select((F.col("_offset") + F.col("_place")).alias(name), *placed.drop(*split).columns)
     )

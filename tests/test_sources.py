@@ -33,6 +33,15 @@ def test_a_large_file_is_split_between_tasks_and_keeps_its_order(spark, tmp_path
         assert_rows(numbered.select("line_no", "n"), [(n, n) for n in range(1, 3_001)])
 
 
+def test_one_file_with_line_breaks_leaves_the_others_splittable(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text('n,label\n1,"two\nlines"\n')
+    (tmp_path / "c.csv").write_text("n,label\n" + "".join(f"{n},x\n" for n in range(2, 5_001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert read_csv(spark, str(tmp_path)).rdd.getNumPartitions() > 6
+        numbered = read_csv(spark, str(tmp_path), order="line_no")
+        assert_rows(numbered, [(1, 1, "two\nlines"), *((n, n, "x") for n in range(2, 5_001))])
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     path = tmp_path / "mixed.csv"
     path.write_text("n,x,flag,label\r\n1,1.5,True,a\r\n2,,False,\r\n")
