@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from salesloom.jobs.analyses import ANALYSES, analyse_stored
+from salesloom.jobs.changes import compare_runs
 from salesloom.jobs.manifest import refresh_from_manifest
 from salesloom.queries import (
     cleaning,
@@ -29,6 +30,7 @@ from salesloom.queries import (
 from salesloom.runtime.session import build_session
 from salesloom.sinks.database import Database
 from salesloom.sinks.folder import Folder
+from salesloom.sources.catalog import Delivery
 
 _TOPICS = (
     loads,
@@ -43,6 +45,7 @@ _TOPICS = (
     models,
     streams,
 )
+_FOLLOW_UPS = (analyse_stored, compare_runs, refresh_from_manifest)
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -53,7 +56,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__ and not name.startswith("_")
     }
-    return found | {job.__name__: job for job in (analyse_stored, refresh_from_manifest)}
+    return found | {job.__name__: job for job in _FOLLOW_UPS}
 
 
 def _database_from_file(path: str) -> Database:
@@ -83,9 +86,18 @@ def _parser() -> argparse.ArgumentParser:
             metavar="KEY=VALUE",
             help="a Spark setting; overrides the recommended one",
         )
+        command.add_argument(
+            "--file",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="TABLE=NAME",
+            help="the file of an input table that is delivered under another name",
+        )
         parameters = inspect.signature(function).parameters
         if "output" in parameters:
-            required = parameters["output"].default is inspect.Parameter.empty
+            # Without a fixed place, a job would have nothing to replace or to resume.
+            required = function is not loads.run_analyses
             command.add_argument("--output", required=required, help="folder for the job's tables")
         if "partition_by" in parameters:
             command.add_argument(
@@ -99,6 +111,19 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("analysis", choices=sorted(ANALYSES))
         if "manifest" in parameters:
             command.add_argument("--manifest", required=True, help="JSON list of changed inputs")
+        if "previous" in parameters:
+            command.add_argument("--previous", required=True, help="output of the earlier run")
+        if "multi_line" in parameters:
+            command.add_argument(
+                "--multi-line", action="store_true", help="quoted CSV fields hold line breaks"
+            )
+        if "ids_per_part" in parameters:
+            command.add_argument(
+                "--ids-per-part",
+                type=int,
+                default=parameters["ids_per_part"].default,
+                help="ids in a partition of a new table; about a day's bookings",
+            )
         if "database" in parameters:
             command.add_argument(
                 "--database",
@@ -113,6 +138,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command and show the start of its result. Any failure ends with a non-zero status."""
     options = vars(_parser().parse_args(arguments))
     name, folder, save = options.pop("command"), options.pop("folder"), options.pop("save")
+    folder = Delivery(folder, dict(options.pop("file")))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesloom").setLevel(logging.INFO)
 

@@ -30,9 +30,9 @@ def amount_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
     return (units if over is None else units.over(over)) / _UNITS_PER_ONE
 
 
-def amount_times(amount: Column | str, count: str) -> Column:
-    """What adding an amount `count` times would give."""
-    return _in_units(amount) * F.col(count) / _UNITS_PER_ONE
+def amount_plus(total: Column | str, amount: Column | str, times: str) -> Column:
+    """What adding an amount so many `times` to a total would give. A null total counts as 0."""
+    return (F.zeroifnull(_in_units(total)) + _in_units(amount) * F.col(times)) / _UNITS_PER_ONE
 
 
 def ratio(amount: Column | str, divisor: Column | str) -> Column:

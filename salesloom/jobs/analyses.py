@@ -7,40 +7,43 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.jobs.cleaning import clean_inputs
-from salesloom.jobs.etl import HOLIDAYS_CLEAN, SALES_CLEAN, store_sales_table
+from salesloom.jobs.etl import HOLIDAYS_CLEAN, SALES_CLEAN, prepare_inputs, store_sales_table
 from salesloom.jobs.quality_report import RAW_REPORT, write_report
+from salesloom.operators.joins import stack_named
 from salesloom.plans import holidays, oil, promotions, sales, traffic
 from salesloom.plans.cells import is_promoted, roll_up
+from salesloom.plans.cleaning import clean_extracts
+from salesloom.plans.sales_table import sales_table
 from salesloom.runtime import files
 from salesloom.runtime.concurrency import for_each, together
-from salesloom.runtime.scratch import materialize, output_folder
+from salesloom.runtime.scratch import materialize, output_folder, temporary_tables
 from salesloom.sinks.database import Database
 from salesloom.sinks.folder import Folder
 from salesloom.sources.catalog import load_catalog
 from salesloom.sources.schemas import HOLIDAYS
 
-# The answers of the exploratory analysis.
-EXPLORATION = (
-    "family_sales_share",
-    "store_sales_ranking",
-    "city_average_sales",
-    "monthly_sales",
-    "yearly_sales",
-    "holiday_vs_normal",
-    "holiday_window_sales",
-    "holiday_sensitivity",
-    "promotion_comparison",
-    "promotion_uplift",
-    "promotion_mean_uplift",
-    "monthly_sales_and_oil",
-    "oil_sales_correlation",
-    "oil_lag_correlation",
-    "city_oil_sensitivity",
-    "store_sales_and_transactions",
-    "transactions_sales_correlation",
-    "store_average_ticket",
-)
+# The answers of the exploratory analysis, and the columns that tell their rows apart.
+RESULT_KEYS = {
+    "family_sales_share": ("family",),
+    "store_sales_ranking": ("store_nbr",),
+    "city_average_sales": ("state", "city"),
+    "monthly_sales": ("year", "month"),
+    "yearly_sales": ("year",),
+    "holiday_vs_normal": ("is_holiday",),
+    "holiday_window_sales": ("family", "day_offset"),
+    "holiday_sensitivity": ("family",),
+    "promotion_comparison": ("family", "promo_status"),
+    "promotion_uplift": ("family",),
+    "promotion_mean_uplift": (),
+    "monthly_sales_and_oil": ("year", "month"),
+    "oil_sales_correlation": (),
+    "oil_lag_correlation": ("lag",),
+    "city_oil_sensitivity": ("city",),
+    "store_sales_and_transactions": ("store_nbr",),
+    "transactions_sales_correlation": (),
+    "store_average_ticket": ("store_nbr",),
+}
+EXPLORATION = tuple(RESULT_KEYS)
 
 # The tables that dashboards read.
 PUBLISHED = (
@@ -140,6 +143,36 @@ def run_analyses(
     return for_each(names, result)
 
 
+def explore(
+    spark: SparkSession, base_folder: str, output: str | None = None
+) -> dict[str, DataFrame]:
+    """The exploratory analysis of raw extracts. With an `output`, its tables are replaced there."""
+    with temporary_tables() as keep:
+        cleaned = clean_extracts(load_catalog(spark, base_folder))
+        results = run_analyses(sales_table(cleaned), cleaned)
+        if output is None:
+            return {name: keep(result) for name, result in results.items()}
+        return for_each(results, lambda name: Folder(output).replace(name, results[name]))
+
+
+def list_figures(results: Mapping[str, DataFrame]) -> DataFrame:
+    """`result_name, key_1, key_2, column_name, value`: every figure of the exploratory results."""
+
+    def figures(name: str) -> DataFrame:
+        result, keys = results[name], RESULT_KEYS[name]
+        first, second, *_ = *keys, "NULL", "NULL"
+        values = [column for column in result.columns if column not in keys]
+        uniform = result.selectExpr(
+            f"string({first}) AS key_1",
+            f"string({second}) AS key_2",
+            *(f"double({column}) AS {column}" for column in values),
+        )
+        return uniform.unpivot(["key_1", "key_2"], values, "column_name", "value")
+
+    return stack_named({name: figures(name) for name in results}, "result_name")
+
+
+@temporary_tables()
 def export_results(
     spark: SparkSession,
     base_folder: str,
@@ -155,9 +188,9 @@ def export_results(
     raw = load_catalog(spark, base_folder)
 
     def analyse() -> dict[str, DataFrame]:
-        cleaned, summaries = clean_inputs(raw)
-        sales_clean, _ = store_sales_table(cleaned, summaries, folder)
-        return run_analyses(sales_clean, cleaned, PUBLISHED)
+        inputs = prepare_inputs(raw)
+        sales_clean, _ = store_sales_table(inputs, folder)
+        return run_analyses(sales_clean, inputs.cleaned, PUBLISHED)
 
     results, _ = together(
         analyse, lambda: write_report(spark, files.join(folder.path, RAW_REPORT), raw)

@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.jobs.cleaning import clean_inputs
-from salesloom.jobs.etl import SALES_CLEAN, store_table_and_report
+from salesloom.jobs.etl import SALES_CLEAN, PreparedInputs, store_table_and_report
+from salesloom.jobs.lookups import prepare_lookups
 from salesloom.runtime import files
 from salesloom.runtime.concurrency import for_each
 from salesloom.runtime.scratch import temporary_tables
@@ -48,7 +49,8 @@ def refresh_from_manifest(
     with temporary_tables():
         fresh, summaries = clean_inputs(load_catalog(spark, base_folder, stale))
         cleaned = _update_cleaned_inputs(spark, fresh, Folder(files.join(output, CLEANED_INPUTS)))
-        sales_clean, _, _ = store_table_and_report(cleaned, summaries, Folder(output))
+        inputs = PreparedInputs(cleaned, summaries, prepare_lookups(cleaned))
+        sales_clean, _, _ = store_table_and_report(inputs, Folder(output))
     completed = [*progress["completed"], version]
     files.write_json(spark, progress_path, {"completed": completed, "stale": []})
     log.info("Manifest version %s completed; cleaned again: %s", version, stale)

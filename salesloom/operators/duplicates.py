@@ -7,104 +7,36 @@ are shuffled, so a row that is repeated billions of times costs no more than any
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.names import quoted
-from salesloom.operators.joins import union_all
-from salesloom.operators.key_sets import is_member, repeated_keys
-from salesloom.runtime.scratch import materialize_measured
+from salesloom.runtime.scratch import materialize
 
 COPIES = "_copies"
 
-# A block is two longs, so this limits the broadcast to 64 MB of data.
-MAX_BROADCAST_BLOCKS = 4_000_000
 
-
-class Distinct(NamedTuple):
-    """A table without repeats, and the number of rows that went.
-
-    `n_conflicts` is how many more rows than keys are left: rows that share a key but differ.
-    """
-
-    rows: DataFrame
-    n_repeats: int
-    n_conflicts: int
-
-
-class Screened(NamedTuple):
-    """The rows that are certainly unique and those that may have a copy; None if there are none.
-
-    `n_surplus_rows` is how many more rows than keys there are, so no more can be repeats.
-    """
-
-    unique: DataFrame | None
-    candidates: DataFrame | None
-    n_surplus_rows: int
-
-    def with_copies(self) -> DataFrame:
-        """The distinct rows, with how often each occurs in the column `COPIES`."""
-        parts = []
-        if self.unique is not None:
-            parts.append(self.unique.withColumn(COPIES, F.expr("1L")))
-        if self.candidates is not None:
-            parts.append(_group_copies(self.candidates))
-        return union_all(parts)
-
-
-def screen(df: DataFrame, key: str) -> Screened:
-    """Tell the rows that may have a copy from the rest, reading only the key column.
-
-    If the repeated keys are too many to broadcast, every row is a candidate.
-    """
-    suspects, (n_blocks, n_surplus_rows) = materialize_measured(
-        repeated_keys(df, key), "count(*)", "coalesce(sum(surplus), 0)", without=["surplus"]
-    )
-    if n_blocks == 0:
-        return Screened(df, None, 0)
-    if n_blocks > MAX_BROADCAST_BLOCKS:
-        return Screened(None, df, n_surplus_rows)
-    suspects, is_suspect = F.broadcast(suspects), is_member(key)
-    unique = df.join(suspects, is_suspect, "left_anti")
-    return Screened(unique, df.join(suspects, is_suspect, "left_semi"), n_surplus_rows)
-
-
-def count_copies(df: DataFrame, key: str | None = None) -> DataFrame:
+def count_copies(df: DataFrame, order: str | None = None) -> DataFrame:
     """The distinct rows, with how often each occurs in the column `COPIES`. Nulls are equal.
 
-    `key` names an integer column that few rows share, such as a booking number. It never changes
-    the result, but lets the rows whose key is unique bypass the shuffle.
+    If the table has the column `order`, rows are compared without it, and the earliest stays.
     """
-    return screen(df, key).with_copies() if key else _group_copies(df)
+    content = [quoted(name) for name in df.columns if name != order]
+    copies = F.expr(f"count(*) AS {COPIES}")
+    if order not in df.columns:
+        return df.groupBy(*content).agg(copies)
+    earliest = df.groupBy(*content).agg(F.min(quoted(order)).alias(order), copies)
+    return earliest.select(*map(quoted, df.columns), COPIES)
 
 
-def store_distinct(df: DataFrame, key: str | None = None) -> Distinct:
-    """Drop repeats for a result that is read several times. `key` is as in `count_copies`.
+def drop_repeats(df: DataFrame, order: str | None = None, *, reused: bool = False) -> DataFrame:
+    """Keep one of each set of identical rows; `order` is as in `count_copies`.
 
-    Whatever must be shuffled is shuffled once and stored, and counted while it is written.
+    Pass `reused` if the result is read several times, so that it is shuffled only once.
     """
-    unique, candidates, n_surplus_rows = screen(df, key) if key else (None, df, 0)
-    if candidates is None:
-        return Distinct(df, 0, 0)
-    stored, (n_repeats,) = materialize_measured(
-        _group_copies(candidates), f"coalesce(sum({COPIES} - 1), 0)", without=[COPIES]
-    )
-    rows = stored if unique is None else unique.unionByName(stored)
-    return Distinct(rows, n_repeats, n_surplus_rows - n_repeats if key else 0)
-
-
-def drop_repeats(df: DataFrame, key: str | None = None, *, reused: bool = False) -> DataFrame:
-    """Keep one of each set of identical rows. Pass `reused` if the result is read several times."""
-    return store_distinct(df, key).rows if reused else count_copies(df, key).drop(COPIES)
-
-
-def keep_first_copy(df: DataFrame, order: str) -> DataFrame:
-    """Of the rows that are equal in every column but `order`, keep the earliest."""
-    content = [quoted(name) for name in df.columns if name != order]
-    earliest = df.groupBy(*content).agg(F.min(quoted(order)).alias(order))
-    return earliest.select(*map(quoted, df.columns))
+    distinct = count_copies(df, order).drop(COPIES)
+    return materialize(distinct) if reused else distinct
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -122,7 +54,3 @@ def _row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick:
     columns = [quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns]
     picked = df.groupBy(*map(quoted, keys)).agg(F.expr(f"{pick}({row}, {rank}) AS _row"))
     return picked.selectExpr(*columns)
-
-
-def _group_copies(df: DataFrame) -> DataFrame:
-    return df.groupBy(*map(quoted, df.columns)).agg(F.expr(f"count(*) AS {COPIES}"))

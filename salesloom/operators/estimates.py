@@ -1,46 +1,56 @@
-"""One-pass estimates from small sketches, for when the exact answer costs too much."""
+"""One-pass estimates from small sketches, for when the exact answer costs too much.
+
+Every task emits a sketch per group. With a million file splits, one task could not merge them all,
+so they are merged in two levels: first within `merge_shard`, then across the shards.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An estimated quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
-
-_MAX_SKETCHES = 8_000
-
+# A KLL sketch of this size misses a quantile's rank by about 0.1%.
+_SKETCH_SIZE = 2_000
+_TASKS_PER_SHARD = 1_000
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """The same rows, read by a bounded number of tasks.
 
-    Every task emits a sketch per group and one task merges them, so a sketch for each of a
-    million file splits would make that merge the whole job.
-    """
-    return df.coalesce(_MAX_SKETCHES)
+def merge_shard() -> Column:
+    """A grouping key that the rows of many neighbouring tasks share."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_SHARD).alias("_shard")
 
 
 def approx_median(df: DataFrame, column: str) -> float | None:
     """A value of the column that is close to its middle; None if it has no value."""
-    return for_sketching(df).agg(F.percentile_approx(column, 0.5, QUANTILE_ACCURACY)).first()[0]
+    return approx_quantiles(df, [], column, [50]).first().p50
 
 
 def approx_quantiles(
     df: DataFrame, keys: Sequence[str], column: str, percents: Sequence[int]
 ) -> DataFrame:
     """Per group: `n_rows`, the exact minimum, a `pNN` for each percentage, the exact maximum."""
-    fractions = [percent / 100 for percent in percents]
-    sketched = (
-        for_sketching(df.where(F.isnotnull(column)))
-        .groupBy(*keys)
+    low, high = f"min_{column}", f"max_{column}"
+    shards = (
+        df.where(F.isnotnull(column))
+        .select(*keys, column, merge_shard())
+        .groupBy(*keys, "_shard")
         .agg(
             F.count("*").alias("n_rows"),
-            F.min(column).alias(f"min_{column}"),
-            F.max(column).alias(f"max_{column}"),
-            F.percentile_approx(column, fractions, QUANTILE_ACCURACY).alias("_estimates"),
+            F.min(column).alias(low),
+            F.max(column).alias(high),
+            F.kll_sketch_agg_double(F.col(column).cast("double"), _SKETCH_SIZE).alias("_sketch"),
         )
     )
-    estimates = [F.col("_estimates")[place].alias(f"p{p}") for place, p in enumerate(percents)]
-    return sketched.select(*keys, "n_rows", f"min_{column}", *estimates, f"max_{column}")
+    merged = shards.groupBy(*keys).agg(
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+        F.min(low).alias(low),
+        F.max(high).alias(high),
+        F.kll_merge_agg_double("_sketch", _SKETCH_SIZE).alias("_sketch"),
+    )
+
+    def estimate(percent: int) -> Column:
+        quantile = F.kll_sketch_get_quantile_double("_sketch", F.lit(percent / 100))
+        return F.when(F.col("n_rows") > 0, quantile).alias(f"p{percent}")
+
+    return merged.select(*keys, "n_rows", low, *map(estimate, percents), high)

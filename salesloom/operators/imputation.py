@@ -22,12 +22,9 @@ from salesloom.runtime.scratch import materialize
 
 @dataclass(frozen=True)
 class ColumnSummary:
-    """A column's extent and gaps. `fill` is its median if it is numeric, else its mode."""
+    """A column's gaps. `fill` is its median if it is numeric, else its mode."""
 
-    n_rows: int
     n_nulls: int
-    smallest: Any
-    largest: Any
     fill: Any
 
 
@@ -57,14 +54,14 @@ def summarize_columns(
             fill = found.mode
         elif found.histogram and (n_nulls or all_medians):
             buckets = [Bucket(*bucket) for bucket in found.histogram]
-            fill = _midpoint(*middle_values(df, name, buckets, weight))
+            fill = midpoint(*middle_values(df, name, buckets, weight))
         else:
             fill = None
-        summaries[name] = ColumnSummary(n_rows, n_nulls, found.smallest, found.largest, fill)
+        summaries[name] = ColumnSummary(n_nulls, fill)
     return summaries
 
 
-def _midpoint(lower: Number, upper: Number) -> Number:
+def midpoint(lower: Number, upper: Number) -> Number:
     if lower == upper:
         return lower
     # A float cannot hold every 64-bit integer.
@@ -76,14 +73,14 @@ def _is_numeric(df: DataFrame, name: str) -> bool:
 
 
 def _distributions(df: DataFrame, columns: Sequence[str], weight: str) -> Row:
-    """The row count, then one struct per column with its extent and its histogram or mode.
+    """The row count, then one struct per column with its count and its histogram or mode.
 
     Each column is one grouping set, counted by value or, if it is numeric, by bucket. Its key is
     null in the sets of all other columns.
     """
     keys, bounds, descriptions = {}, [], []
     for place, name in enumerate(columns):
-        key = low = high = f"_key_{place}"
+        key = f"_key_{place}"
         only_own = f"FILTER (WHERE {key} IS NOT NULL)"
         if _is_numeric(df, name):
             low, high = f"_low_{place}", f"_high_{place}"
@@ -93,8 +90,7 @@ def _distributions(df: DataFrame, columns: Sequence[str], weight: str) -> Row:
         else:
             keys[key] = F.col(quoted(name))
             shape = f"min_by({key}, struct(-n, {key})) {only_own} AS mode"
-        extent = f"min({low}) AS smallest, max({high}) AS largest"
-        descriptions.append(f"struct(sum(n) {only_own} AS n_known, {extent}, {shape})")
+        descriptions.append(f"struct(sum(n) {only_own} AS n_known, {shape})")
 
     counts = (
         df.withColumns(keys)

@@ -38,24 +38,9 @@ def common_keys(stacked: DataFrame, other: DataFrame) -> DataFrame:
     return merge_sets(paired.selectExpr(BLOCK, f"{BITS} & _other AS {BITS}").where(f"{BITS} != 0"))
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """A set that holds every key with several rows, and a few of their neighbours.
-
-    The further column `surplus` counts exactly how many more rows than keys each block has.
-    """
-    block, bit = _block_and_bit(key)
-    # If the keys seen an even number of times explain a block's surplus, all others are unique.
-    suspects = "if(surplus = bit_count(seen_evenly), seen_evenly, seen)"
-    return (
-        df.groupBy(F.expr(f"{block} AS {BLOCK}"))
-        .agg(
-            F.expr(f"bit_or({bit}) AS seen"),
-            F.expr(f"bit_or({bit}) ^ bit_xor({bit}) AS seen_evenly"),
-            F.expr(f"count(*) - bit_count(bit_or({bit})) AS surplus"),
-        )
-        .where("surplus > 0")
-        .selectExpr(BLOCK, f"{suspects} AS {BITS}", "surplus")
-    )
+def count_keys(df: DataFrame, key: str) -> int:
+    """The exact number of different keys. Only their set is shuffled."""
+    return key_set(df, key).agg(F.zeroifnull(F.sum(F.bit_count(BITS)))).first()[0]
 
 
 def is_member(key: str) -> Column:

@@ -37,21 +37,6 @@ def magnitude_bucket(column: str) -> Column:
     return F.expr(f"rint(signum({quoted(column)}) * log1p(abs(double({quoted(column)}))) * 128)")
 
 
-def histogram(df: DataFrame, column: str) -> list[Bucket]:
-    """The known values of a column, counted by `magnitude_bucket` and sorted."""
-    known = df.where(F.isnotnull(quoted(column)))
-    return _count_by(known, magnitude_bucket(column), column, weight="1")
-
-
-def middle_range(buckets: Sequence[Bucket], n_dropped: int) -> tuple[Number, Number]:
-    """Bounds that still hold the middle values after any `n_dropped` values are taken away."""
-    ends = list(accumulate(bucket.n_values for bucket in buckets))
-    n_values = ends[-1]
-    first = bisect_left(ends, (n_values - n_dropped) // 2)
-    last = bisect_left(ends, min((n_values + n_dropped) // 2 + 1, n_values))
-    return buckets[first].low, buckets[last].high
-
-
 def middle_values(
     df: DataFrame, column: str, buckets: Sequence[Bucket], weight: str = "1"
 ) -> tuple[Number, Number]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.names import as_text, quoted
 from salesloom.operators.column_types import parse_dates, type_names
 from salesloom.operators.duplicates import COPIES, count_copies
-from salesloom.operators.estimates import for_sketching
+from salesloom.operators.estimates import merge_shard
 from salesloom.operators.ranking import largest_first
 
 # 2^16 registers estimate a distinct count with a standard error of 0.4%.
@@ -74,15 +74,15 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_profile(df: DataFrame, key: str | None = None) -> DataFrame:
-    """One row: `n_rows, n_distinct, n_duplicates, duplicate_pct`. `key` is as in `count_copies`."""
-    counts = count_copies(df, key).selectExpr(_N_ROWS, "count(*) AS n_distinct", _N_DUPLICATES)
+def duplicate_profile(df: DataFrame) -> DataFrame:
+    """One row: `n_rows, n_distinct, n_duplicates, duplicate_pct`."""
+    counts = count_copies(df).selectExpr(_N_ROWS, "count(*) AS n_distinct", _N_DUPLICATES)
     return counts.selectExpr("*", _DUPLICATE_PCT)
 
 
-def quality_profile(df: DataFrame, key: str | None = None) -> DataFrame:
+def quality_profile(df: DataFrame) -> DataFrame:
     """One row per column with its type and nulls, and the table's shape and repeats."""
-    return _per_column(count_copies(df, key), lambda _: _N_DUPLICATES).selectExpr(
+    return _per_column(count_copies(df), lambda _: _N_DUPLICATES).selectExpr(
         "column_name",
         "data_type",
         "n_rows",
@@ -94,7 +94,7 @@ def quality_profile(df: DataFrame, key: str | None = None) -> DataFrame:
     )
 
 
-def validate(df: DataFrame, key: str | None = None, date: str = "date") -> DataFrame:
+def validate(df: DataFrame, date: str = "date") -> DataFrame:
     """A table's shape, types, nulls, repeats and date range in one row.
 
     The range is null unless the table has a `date` column of type date.
@@ -102,7 +102,7 @@ def validate(df: DataFrame, key: str | None = None, date: str = "date") -> DataF
     nulls = f"array({', '.join(map(_nulls, df.columns))}) AS nulls"
     types = ",".join(f"{name}:{type_name}" for name, type_name in type_names(df).items())
     return (
-        count_copies(df, key)
+        count_copies(df)
         .agg(*map(F.expr, [_N_ROWS, _N_DUPLICATES, nulls]), *_date_range(df, date))
         .selectExpr(
             "n_rows",
@@ -134,12 +134,27 @@ def date_profile(df: DataFrame, date: str = "date") -> DataFrame:
 def approx_profile(df: DataFrame) -> DataFrame:
     """`column_name, n_rows, n_nulls, approx_distinct`; only fixed-size sketches are shuffled."""
 
-    def estimate(name: str) -> str:
+    def sketch(name: str) -> str:
         # Sketching a hash covers every type, and empty text, which a sketch would skip.
         hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS})) AS approx_distinct"
-
-    return _per_column(for_sketching(df), estimate).drop("data_type")
+        return f"""struct(
+            {as_text(name)} AS column_name, count(*) AS n_rows,
+            count_if({quoted(name)} IS NULL) AS n_nulls,
+            hll_sketch_agg({hashed}, {_SKETCH_BITS}) AS sketch)"""
+
+    columns = F.expr(f"array({', '.join(map(sketch, df.columns))}) AS columns")
+    shards = df.select("*", merge_shard()).groupBy("_shard").agg(columns).drop("_shard")
+    # An empty shard gives an empty table its rows too.
+    return (
+        shards.union(df.limit(0).agg(columns))
+        .select(F.inline("columns"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_nulls").alias("n_nulls"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
 
 
 def content_profile(df: DataFrame) -> DataFrame:

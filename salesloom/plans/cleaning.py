@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.amounts import amount_times
+from salesloom.functions.amounts import amount_plus, amount_sum
 from salesloom.operators.column_types import mark_categorical, parse_dates
-from salesloom.operators.duplicates import drop_repeats, keep_first_copy, screen
-from salesloom.operators.imputation import ColumnSummary, fill_gaps, summarize_columns
-from salesloom.operators.medians import histogram, middle_range
+from salesloom.operators.duplicates import drop_repeats
+from salesloom.operators.imputation import fill_gaps, impute, midpoint, summarize_columns
+from salesloom.operators.medians import Bucket, magnitude_bucket, middle_values
 from salesloom.operators.series import interpolate_daily
-from salesloom.plans.cells import roll_up
 from salesloom.runtime.concurrency import for_each, together
-from salesloom.runtime.scratch import materialize
+from salesloom.runtime.scratch import materialize_measured
 from salesloom.sources.schemas import FACTS, FILE_ORDER, HOLIDAYS, OIL, SALES, STORES
 
 # The columns that are marked as categorical.
@@ -30,18 +28,6 @@ LABELS = {
 IDENTIFIERS = ("id", "store_nbr", FILE_ORDER)
 
 
-class Cleaned(NamedTuple):
-    """A cleaned table, and what its columns held before they were filled."""
-
-    rows: DataFrame
-    before_filling: dict[str, ColumnSummary]
-
-
-def row_key(table: DataFrame) -> str | None:
-    """The column that nearly identifies a table's rows, if it has one."""
-    return "id" if "id" in table.columns else None
-
-
 def fillable_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in IDENTIFIERS]
 
@@ -53,10 +39,7 @@ def standardize_dates(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def distinct_rows(raw: DataFrame, *, reused: bool = False) -> DataFrame:
     """Parse dates, then drop repeated rows, so that two spellings of a date are one."""
-    table = parse_dates(raw)
-    if FILE_ORDER in table.columns:
-        return keep_first_copy(table, FILE_ORDER)
-    return drop_repeats(table, row_key(table), reused=reused)
+    return drop_repeats(parse_dates(raw), FILE_ORDER, reused=reused)
 
 
 def daily_prices(oil: DataFrame) -> DataFrame:
@@ -64,18 +47,17 @@ def daily_prices(oil: DataFrame) -> DataFrame:
     return interpolate_daily(parse_dates(oil), "dcoilwtico").drop("was_filled")
 
 
-def fill_extract(name: str, distinct: DataFrame) -> Cleaned:
+def fill_extract(name: str, distinct: DataFrame) -> DataFrame:
     """Fill an extract's distinct rows with each column's median or mode, and mark its labels."""
-    summaries = summarize_columns(distinct, fillable_columns(distinct))
-    filled = fill_gaps(distinct, summaries, keep_integers=True)
-    return Cleaned(mark_categorical(filled, LABELS.get(name, ())), summaries)
+    filled = impute(distinct, fillable_columns(distinct), keep_integers=True)
+    return mark_categorical(filled, LABELS.get(name, ()))
 
 
 def clean_extract(name: str, raw: DataFrame) -> DataFrame:
     """Clean one extract. The oil price is a series, so it is interpolated instead of imputed."""
     if name == OIL:
         return daily_prices(raw)
-    return fill_extract(name, distinct_rows(raw, reused=name in FACTS)).rows
+    return fill_extract(name, distinct_rows(raw, reused=name in FACTS))
 
 
 def clean_extracts(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -84,21 +66,41 @@ def clean_extracts(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def clean_cells(raw_sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cells of the cleaned sales, several for each combination of `keys`.
+    """Cells of the cleaned sales, one for each combination of `keys` before they were filled.
 
     They add up to what cleaning the rows would give, but the rows are aggregated in the pass that
-    drops their repeats and the gaps are filled afterwards. The exact median survives this because
-    a count of the raw amounts shows a narrow range that it must lie in, and amounts in that range
-    get cells of their own. Rows with the same id must be copies.
+    drops their repeats and the gaps are filled afterwards. The same pass counts the amounts by
+    bucket, so the exact median takes only a look at the rows of the middle one. Rows with the same
+    id must be copies.
     """
-    rows = raw_sales.select("id", *keys, "sales")
-    screened, buckets = together(lambda: screen(rows, "id"), lambda: histogram(rows, "sales"))
-    low, high = middle_range(buckets, screened.n_surplus_rows) if buckets else (0.0, 0.0)
-    sales = F.col("sales")
-    amount = F.when(sales < low, low).when(sales > high, high).otherwise(sales).alias("amount")
-    cells = materialize(parse_dates(roll_up(screened.with_copies(), *keys, amount)))
-
-    fillable = fillable_columns(cells.select(*keys, "amount"))
-    summaries = summarize_columns(cells, fillable, weight="n_rows")
-    total = F.coalesce(sales, amount_times("amount", "n_rows")).alias("sales")
-    return fill_gaps(cells, summaries, keep_integers=True).select(*keys, "n_rows", total)
+    rows = drop_repeats(raw_sales.select("id", *keys, "sales"))
+    grouped = (
+        rows.withColumn("bucket", magnitude_bucket("sales"))
+        .groupingSets([list(keys), ["bucket"]], *keys, "bucket")
+        .agg(
+            F.expr("grouping(bucket) = 1 AS is_cell"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(sales IS NULL) AS n_gaps"),
+            F.expr("struct(min(sales), max(sales), count(*)) AS extent"),
+            amount_sum("sales").alias("known"),
+        )
+    )
+    stored, (buckets, n_gaps) = materialize_measured(
+        parse_dates(grouped),
+        "collect_list(if(bucket IS NULL, NULL, extent))",
+        "sum(n_gaps)",
+        without=["bucket", "extent"],
+    )
+    cells = stored.where("is_cell")
+
+    def median() -> float | None:
+        if not buckets or not n_gaps:
+            return None
+        amounts = raw_sales.select("id", "sales").distinct()
+        return midpoint(*middle_values(amounts, "sales", sorted(map(Bucket._make, buckets))))
+
+    fillable = fillable_columns(cells.select(*keys))
+    fill, summaries = together(median, lambda: summarize_columns(cells, fillable, weight="n_rows"))
+    total = F.col("known") if fill is None else amount_plus("known", F.lit(fill), times="n_gaps")
+    filled = fill_gaps(cells, summaries, keep_integers=True)
+    return filled.select(*keys, "n_rows", total.alias("sales"))

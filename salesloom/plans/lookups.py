@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 
 from salesloom.operators.duplicates import first_per_key
 from salesloom.operators.joins import flag_dates, lookup, lookup_by_date
-from salesloom.sources.schemas import FILE_ORDER
+from salesloom.sources.schemas import FILE_ORDER, HOLIDAYS, OIL, STORES, TRANSACTIONS
 
 STORE_DAY = ("store_nbr", "date")
+JOIN_KEYS = {STORES: ("store_nbr",), TRANSACTIONS: STORE_DAY, OIL: ("date",), HOLIDAYS: ("date",)}
+
+
+def listed_stores(stores: DataFrame) -> DataFrame:
+    """One row per store."""
+    listed = first_per_key(stores, ["store_nbr"], order=stores.columns)
+    return listed.withColumnRenamed("type", "store_type")
 
 
 def with_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add `city, state, store_type, cluster`, which are null for an unlisted store."""
-    listed = first_per_key(stores, ["store_nbr"], order=stores.columns)
-    return lookup(rows, listed.withColumnRenamed("type", "store_type"), ["store_nbr"])
+    return lookup(rows, listed_stores(stores), ["store_nbr"])
 
 
 def store_day_counts(transactions: DataFrame) -> DataFrame:
@@ -64,10 +70,18 @@ def with_oil_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     return hold_edge_prices(lookup_by_date(rows, prices), prices)
 
 
-def with_first_holiday(rows: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add the date's first holiday row in file order, whichever place it is for."""
+def first_holidays(holidays: DataFrame) -> DataFrame:
+    """Each date's first holiday row in file order, whichever place it is for."""
     first = first_per_key(holidays, ["date"], order=[FILE_ORDER]).drop(FILE_ORDER)
-    return lookup(rows, first.withColumnRenamed("type", "holiday_type"), ["date"])
+    return first.withColumnRenamed("type", "holiday_type")
+
+
+ONE_ROW_PER_KEY = {
+    STORES: listed_stores,
+    TRANSACTIONS: store_day_counts,
+    OIL: daily_quotes,
+    HOLIDAYS: first_holidays,
+}
 
 
 def national_holidays(holidays: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from salesloom.jobs import cleaning
 from salesloom.operators.column_types import category_counts, with_inferred_dates
 from salesloom.operators.duplicates import drop_repeats
 from salesloom.operators.imputation import fill_value_report, impute, impute_approx_median
 from salesloom.operators.joins import stack_named
+from salesloom.operators.labels import with_usual_spelling
 from salesloom.operators.profiling import TableState
 from salesloom.plans import sales_table, store_series
 from salesloom.plans.cleaning import (
@@ -22,6 +24,7 @@ from salesloom.plans.cleaning import (
 )
 from salesloom.queries.inputs import Inputs
 from salesloom.runtime.concurrency import for_each
+from salesloom.runtime.scratch import materialize, temporary_tables
 from salesloom.sources.catalog import load_catalog, read_table
 from salesloom.sources.schemas import HOLIDAYS, OIL, SALES, SALES_COLUMNS, STORES, TRANSACTIONS
 
@@ -30,7 +33,7 @@ log = logging.getLogger(__name__)
 
 def parse_date_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales row's date as written, and the day it names in any of the usual layouts."""
-    rows = drop_repeats(read_table(spark, folder, SALES).select("id", "date"), "id")
+    rows = drop_repeats(read_table(spark, folder, SALES).select("id", "date"))
     return with_inferred_dates(rows.select("id", rows["date"].alias("date_text"), "date"))
 
 
@@ -91,6 +94,13 @@ def normalize_types(spark: SparkSession, folder: str) -> DataFrame:
     return stack_named(counts, "table_name")
 
 
+def standardize_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales row's family as written, and in the spelling that most rows give that family."""
+    rows = Inputs(spark, folder).known_sales(optional=["family"], reused=True)
+    named = with_usual_spelling(rows.toDF("id", "family_text"), "family_text", "family")
+    return named.withColumn("was_changed", ~F.col("family").eqNullSafe(F.col("family_text")))
+
+
 def unify_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned sales with store, till count, oil price and holiday, before the final fills."""
     return sales_table.unify(clean_extracts(load_catalog(spark, folder)))
@@ -98,10 +108,13 @@ def unify_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def final_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table that results if nothing is imputed before the join and the final fills."""
-    tables = standardize_dates(load_catalog(spark, folder))
-    joined = sales_table.unify({**tables, SALES: distinct_rows(tables[SALES], reused=True)})
-    final = sales_table.complete_unimputed(joined)
-    state = TableState.of(final)
+    written = Observation()
+    with temporary_tables() as keep:
+        tables = standardize_dates(load_catalog(spark, folder))
+        tables[SALES] = distinct_rows(tables[SALES], reused=True)
+        joined = sales_table.unimputed_sales_table(tables)
+        final = keep(materialize(joined.observe(written, *TableState.measures(joined))))
+    state = TableState.from_measures(joined, written.get)
     log.info("%d rows, %d columns; nulls left: %s", state.n_rows, state.n_columns, state.nulls)
     return final
 

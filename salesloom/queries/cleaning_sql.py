@@ -106,3 +106,13 @@ FINAL_CLEAN = f"""{PREPARED},
 PREVIEW_SALES = f"""{PREPARED}
     SELECT id, date, store_nbr, family, sales, onpromotion, city, state, store_type, cluster
     FROM unified ORDER BY id LIMIT 5"""
+
+STANDARDIZE_LABELS = """WITH
+    named AS (SELECT DISTINCT id, family AS family_text FROM daily_sales),
+    usual AS (
+        SELECT family_text, first_value(family_text) OVER (
+            PARTITION BY nfc_normalize(lower(trim(family_text, ' ')))
+            ORDER BY count(*) DESC, family_text) AS family
+        FROM named GROUP BY family_text)
+    SELECT id, family_text, family, family IS DISTINCT FROM family_text AS was_changed
+    FROM named LEFT JOIN usual USING (family_text)"""

@@ -4,23 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from salesloom.jobs.analyses import EXPLORATION, PUBLISHED
+from salesloom.jobs.analyses import EXPLORATION, PUBLISHED, RESULT_KEYS
 from salesloom.queries import holidays_sql, oil_sql, promotions_sql, sales_sql, traffic_sql
 from salesloom.queries.inputs_sql import LATEST_VERSIONS, PREPARED, day, total
 
+_ANALYSES = {
+    name.lower(): statement
+    for topic in (sales_sql, holidays_sql, promotions_sql, oil_sql, traffic_sql)
+    for name, statement in vars(topic).items()
+}
+
 
 def _row_counts(names: Iterable[str], label: str) -> str:
-    statements = {
-        name.lower(): statement
-        for topic in (sales_sql, holidays_sql, promotions_sql, oil_sql, traffic_sql)
-        for name, statement in vars(topic).items()
-    }
     return " UNION ALL ".join(
-        f"SELECT '{name}' AS {label}, count(*) AS n_rows FROM ({statements[name]})"
-        for name in names
+        f"SELECT '{name}' AS {label}, count(*) AS n_rows FROM ({_ANALYSES[name]})" for name in names
     )
 
 
+def _figures(name: str) -> str:
+    first, second, *_ = *RESULT_KEYS[name], "NULL", "NULL"
+    return f"""
+    SELECT '{name}' AS result_name, *
+    FROM (SELECT CAST({first} AS VARCHAR) AS key_1, CAST({second} AS VARCHAR) AS key_2,
+                 CAST(COLUMNS(lambda c: c NOT IN ('{first}', '{second}')) AS DOUBLE)
+          FROM ({_ANALYSES[name]}))
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (key_1, key_2))))"""
+
+
 SALES_ETL = f"{PREPARED} SELECT * FROM sales_clean"
 
 SCHEDULED_DATABASE_LOAD = f"""{PREPARED}
@@ -31,6 +41,8 @@ SCHEDULED_DATABASE_LOAD = f"""{PREPARED}
 
 RUN_ANALYSES = _row_counts(EXPLORATION, "result_name")
 
+PUBLISH_ANALYSES = " UNION ALL ".join(map(_figures, EXPLORATION))
+
 EXPORT_RESULTS = _row_counts(PUBLISHED, "table_name")
 
 SALES_UPSERT = f"""{PREPARED}

@@ -8,7 +8,7 @@ from salesloom.jobs.forecast import backtest, publish_forecast
 from salesloom.plans import forecast, models
 from salesloom.plans.cleaning import distinct_rows
 from salesloom.queries.inputs import Inputs
-from salesloom.runtime.scratch import output_folder
+from salesloom.runtime.scratch import output_folder, temporary_tables
 from salesloom.sources.schemas import FORECAST_REQUESTS, HOLIDAYS, SALES
 
 
@@ -45,15 +45,18 @@ def baseline_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The sales model's predictions for the last sixteen days, learned from the days before."""
     inputs = Inputs(spark, folder)
-    return backtest(_history(inputs, "onpromotion"), inputs.circumstances()).predictions
+    with temporary_tables() as keep:
+        return keep(backtest(_history(inputs, "onpromotion"), inputs.circumstances()).predictions)
 
 
 def sales_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predict every request with a model learned from the whole history, and save it as CSV."""
     inputs = Inputs(spark, folder)
-    return publish_forecast(
-        _history(inputs, "onpromotion"),
-        inputs.circumstances(),
-        distinct_rows(inputs.raw(FORECAST_REQUESTS)),
-        output_folder(spark, output, "forecast"),
-    )
+    with temporary_tables() as keep:
+        predictions = publish_forecast(
+            _history(inputs, "onpromotion"),
+            inputs.circumstances(),
+            distinct_rows(inputs.raw(FORECAST_REQUESTS)),
+            output_folder(spark, output, "forecast"),
+        )
+        return keep(predictions)

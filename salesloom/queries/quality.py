@@ -13,7 +13,7 @@ from salesloom.operators.column_types import parse_dates
 from salesloom.operators.estimates import approx_quantiles
 from salesloom.operators.joins import stack_named
 from salesloom.plans import audit
-from salesloom.plans.cleaning import clean_extracts, row_key
+from salesloom.plans.cleaning import clean_extracts
 from salesloom.plans.sales_table import sales_table, unify
 from salesloom.queries.inputs import Inputs
 from salesloom.runtime import files
@@ -56,7 +56,7 @@ def standardize_dates(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many repeated rows cleaning removes from each extract."""
     return _profile_extracts(
-        spark, folder, lambda raw: profiling.duplicate_profile(parse_dates(raw), row_key(raw))
+        spark, folder, lambda raw: profiling.duplicate_profile(parse_dates(raw))
     )
 
 
@@ -73,12 +73,12 @@ def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_table(spark: SparkSession, folder: str) -> DataFrame:
     """The shape, types, nulls, repeats and date range of the raw sales, in one row."""
-    return profiling.validate(parse_dates(read_table(spark, folder, SALES)), key="id")
+    return profiling.validate(parse_dates(read_table(spark, folder, SALES)))
 
 
 def validate_sales_table(spark: SparkSession, folder: str) -> DataFrame:
     """The same one-row summary for the finished 17-column sales table, without storing it."""
-    return profiling.validate(sales_table(clean_extracts(load_catalog(spark, folder))), key="id")
+    return profiling.validate(sales_table(clean_extracts(load_catalog(spark, folder))))
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from salesloom.plans import sales
 from salesloom.plans.cells import roll_up
 from salesloom.plans.lookups import with_store
 from salesloom.queries.inputs import Inputs
-from salesloom.runtime.scratch import output_folder
+from salesloom.runtime.scratch import output_folder, temporary_tables
 from salesloom.sinks.folder import Folder
 from salesloom.sources.schemas import STORES
 
@@ -54,6 +54,7 @@ def family_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     return sales.family_seasonality(Inputs(spark, folder).known_sales("date", "family", "sales"))
 
 
+@temporary_tables()
 def dashboard_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the dashboard's table of sales by store, family and month with all subtotals."""
     rows = Inputs(spark, folder).clean_sales("date", "store_nbr", "family", "sales")

@@ -1,7 +1,8 @@
 """Find and read the input tables of a folder.
 
 Table `name` is `name.parquet` or `name.csv`, either a file or a folder of files. Files that are
-delivered under other names can be listed in `file_names.json`, as `{"table": "file"}`.
+delivered under other names can be named in a `Delivery`, or listed in the folder's own
+`file_names.json` as `{"table": "file"}`. Nothing is ever written to an input folder.
 """
 
 from __future__ import annotations
@@ -15,19 +16,29 @@ from salesloom.runtime import files
 from salesloom.runtime.concurrency import for_each
 from salesloom.runtime.scratch import materialize
 from salesloom.sources.csv_files import read_csv
-from salesloom.sources.schemas import EXTRACTS, FILE_ORDER, HOLIDAYS, OIL, SCHEMAS
+from salesloom.sources.schemas import EXTRACTS, FILE_ORDER, HOLIDAYS, OIL, SCHEMAS, STORES
 
 FILE_NAMES = "file_names.json"
 
-# The two calendar tables do not grow with sales. While one is this small, a single task reads it
-# anyway, and telling Spark so spares a shuffle for each grouping and window on it.
-_SMALL_CALENDAR_BYTES = 256 * 1024
+_SMALL_TABLE_BYTES = 256 * 1024
+
+
+class Delivery(str):
+    """An input folder together with the files of its tables. It goes wherever a folder does."""
+
+    file_names: Mapping[str, str]
+
+    def __new__(cls, folder: str, file_names: Mapping[str, str] | None = None) -> Delivery:
+        delivery = super().__new__(cls, folder)
+        delivery.file_names = {**getattr(folder, "file_names", {}), **(file_names or {})}
+        return delivery
 
 
 def locate_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, str]:
     """The path of each table. Raises `FileNotFoundError` naming every table that is missing."""
     listing = files.join(folder, FILE_NAMES)
     listed = files.read_json(spark, listing) if files.exists(spark, listing) else {}
+    listed |= Delivery(folder).file_names
     paths, missing = {}, []
     for name in names:
         candidates = [listed[name]] if name in listed else [f"{name}.parquet", f"{name}.csv"]
@@ -61,6 +72,16 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         table.createOrReplaceTempView(name)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a single task would read the table anyway."""
+    return files.scanned_bytes(table) <= _SMALL_TABLE_BYTES
+
+
+def in_one_task_if_small(table: DataFrame) -> DataFrame:
+    """Telling Spark that a table is in one task spares a shuffle for each grouping and window."""
+    return table.coalesce(1) if is_small(table) else table
+
+
 def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
     schema = SCHEMAS[name]
     if path.endswith(".parquet"):
@@ -70,6 +91,4 @@ def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
         in_file = StructType([field for field in schema if field.name != order])
         # Jobs pass over their input several times, so CSV text is parsed only once.
         table = materialize(read_csv(spark, path, in_file, order))
-    if name in (OIL, HOLIDAYS) and files.size(spark, path) <= _SMALL_CALENDAR_BYTES:
-        return table.coalesce(1)
-    return table
+    return in_one_task_if_small(table) if name in (STORES, OIL, HOLIDAYS) else table

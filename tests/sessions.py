@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 
@@ -27,3 +28,21 @@ def executed_plan(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain()
     return printed.getvalue()
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[set[str]]]:
+    """After the block, the list has the columns of each different scan of each action in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [found.apply(place) for place in range(found.size())]
+
+    scans, last = [], max((run.executionId() for run in executions()), default=-1)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield scans
+    for run in executions():
+        if run.executionId() > last:
+            schemas = set(re.findall(r"ReadSchema: (\S+)", run.physicalPlanDescription()))
+            scans += [set(re.findall(r"(\w+):", schema)) for schema in schemas]

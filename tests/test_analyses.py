@@ -4,7 +4,7 @@ import pytest
 
 from salesloom.plans import audit, holidays, oil, promotions, sales, traffic
 from salesloom.plans.cells import roll_up
-from salesloom.plans.lookups import with_first_holiday, with_holiday_flag, with_transactions
+from salesloom.plans.lookups import first_holidays, with_holiday_flag, with_transactions
 from tests.comparison import assert_rows
 from tests.made_up import day
 
@@ -27,7 +27,7 @@ def national(number):
 
 def test_a_local_row_labels_the_date_but_does_not_hide_a_national_holiday(table, events):
     listed = events((1, "Holiday", "Local", "Alba", False), national(1))
-    rows = with_holiday_flag(with_first_holiday(table("date date", [(day(1),)]), listed), listed)
+    rows = with_holiday_flag(first_holidays(listed), listed)
     assert_rows(rows.select("locale", "is_holiday"), [("Local", True)])
 
 

@@ -3,16 +3,11 @@ from collections import Counter
 
 import pytest
 
-from salesloom.operators import duplicates
-from salesloom.operators.duplicates import (
-    count_copies,
-    drop_repeats,
-    first_per_key,
-    keep_first_copy,
-    last_per_key,
-    store_distinct,
-)
+from salesloom.jobs.cleaning import clean_input
+from salesloom.operators.duplicates import count_copies, drop_repeats, first_per_key, last_per_key
+from salesloom.runtime.scratch import materialize
 from tests.comparison import assert_rows
+from tests.sessions import executed_plan, recorded_scans
 
 
 def _mixed_rows():
@@ -25,7 +20,7 @@ CASES = {
     "empty": [],
     "all unique": [(key, "a") for key in range(200)],
     "pairs": [(key, "a") for key in [*range(200), 0, 63, 64]],
-    "three copies look unique to parity": [(key, "a") for key in [1, 2, 2, 2, 3]],
+    "three copies": [(key, "a") for key in [1, 2, 2, 2, 3]],
     "a pair beside three copies": [(key, "a") for key in [1, 1, 2, 2, 2, 3]],
     "same key with different content": [(1, "a"), (1, "b"), (None, "a"), (0, "a")],
     "mixed": _mixed_rows(),
@@ -33,34 +28,31 @@ CASES = {
 
 
 @pytest.mark.parametrize("rows", CASES.values(), ids=CASES)
-def test_a_key_never_changes_the_counts(table, rows):
+def test_copies_are_counted(table, rows):
     expected = [(*row, copies) for row, copies in Counter(rows).items()]
-    assert_rows(count_copies(table("id long, label string", rows), "id"), expected)
+    assert_rows(count_copies(table("id long, label string", rows)), expected)
 
 
 @pytest.mark.parametrize("reused", [False, True])
-def test_too_many_repeats_to_broadcast_are_shuffled_instead(table, monkeypatch, capsys, reused):
-    monkeypatch.setattr(duplicates, "MAX_BROADCAST_BLOCKS", 1)
-    distinct = drop_repeats(table("id long, label string", CASES["mixed"]), "id", reused=reused)
-    distinct.explain()
-    assert "Broadcast" not in capsys.readouterr().out
+def test_repeats_are_dropped_in_one_pass_without_a_broadcast(spark, table, reused):
+    rows = materialize(table("id long, label string", CASES["mixed"]))
+    with recorded_scans(spark) as scans:
+        distinct = drop_repeats(rows, reused=reused)
+        assert "Broadcast" not in executed_plan(distinct)
+    assert scans == [{"id", "label"}] * (1 + reused)
     assert_rows(distinct, set(CASES["mixed"]))
 
 
-@pytest.mark.parametrize("max_blocks", [0, 100])
-def test_repeats_and_conflicts_are_counted_with_or_without_a_broadcast(
-    table, monkeypatch, max_blocks
-):
-    monkeypatch.setattr(duplicates, "MAX_BROADCAST_BLOCKS", max_blocks)
-    rows = [(1, "a")] * 3 + [(2, "a"), (2, None), (2, None), (3, "a"), (900, "a")]
-    distinct = store_distinct(table("id long, label string", rows), "id")
-    assert (distinct.n_repeats, distinct.n_conflicts) == (3, 1)
-    assert_rows(distinct.rows, set(rows))
+def test_repeats_and_conflicts_are_counted(table):
+    rows = [(1, "a")] * 3 + [(2, "a"), (2, "b"), (2, "b"), (-3, "a"), (2**63 - 1, "a")]
+    distinct, summary = clean_input("labels", table("id long, label string", rows))
+    assert (summary.n_repeats, summary.n_conflicts) == (3, 1)
+    assert_rows(distinct, set(rows))
 
 
 def test_the_first_copy_in_file_order_stays(table):
     rows = table("line long, label string", [(3, "a"), (1, "a"), (4, None), (2, None), (5, "b")])
-    assert_rows(keep_first_copy(rows, "line"), [(1, "a"), (2, None), (5, "b")])
+    assert_rows(drop_repeats(rows, "line"), [(1, "a"), (2, None), (5, "b")])
 
 
 def test_first_and_last_rows_are_taken_whole(table):
@@ -74,7 +66,7 @@ def test_first_and_last_rows_are_taken_whole(table):
 
 def test_column_names_may_hold_any_characters(table):
     rows = table("`line no.` long, `unit.price` double", [(2, 1.5), (1, 1.5)])
-    assert_rows(keep_first_copy(rows, "line no."), [(1, 1.5)])
+    assert_rows(drop_repeats(rows, "line no."), [(1, 1.5)])
     last = last_per_key(rows, ["unit.price"], ["line no."])
     assert last.columns == rows.columns
     assert_rows(last, [(2, 1.5)])

@@ -1,22 +1,19 @@
 import datetime
 import random
 import statistics
-from collections import Counter
 from decimal import Decimal
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from salesloom.operators import duplicates, medians
+from salesloom.operators import medians
 from salesloom.operators.imputation import (
     impute,
     impute_approx_median,
     impute_by_group,
     summarize_columns,
 )
-from salesloom.operators.medians import Bucket, grouped_median, middle_range
+from salesloom.operators.medians import grouped_median
 from salesloom.plans.cells import roll_up
 from salesloom.plans.cleaning import clean_cells
 from salesloom.queries.cleaning import approx_median_impute
@@ -72,26 +69,15 @@ def test_a_weighted_row_counts_as_that_many_rows(table, coarse_passes):
     assert summaries["label"].fill == "b"
 
 
-@settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.integers(0, 30), min_size=1), st.lists(st.integers(0, 30)))
-def test_the_middle_range_holds_the_middle_whatever_is_dropped(kept, dropped):
-    buckets = [Bucket(value, value, n) for value, n in sorted(Counter(kept + dropped).items())]
-    low, high = middle_range(buckets, len(dropped))
-    assert low <= statistics.median_low(kept) <= statistics.median_high(kept) <= high
-
-
-@pytest.mark.parametrize(("n_copies", "max_blocks"), [(0, 9), (4, 9), (4, 0), (900, 9)])
-def test_cells_are_filled_with_the_median_of_the_distinct_rows(
-    table, monkeypatch, n_copies, max_blocks
-):
-    monkeypatch.setattr(duplicates, "MAX_BROADCAST_BLOCKS", max_blocks)
+@pytest.mark.parametrize("n_copies", [0, 4, 200, 900])
+def test_one_cell_per_key_is_filled_with_the_median_of_the_distinct_rows(table, n_copies):
     amounts = DISTRIBUTIONS["spread, even"]
     rows = [(number, "a", amount) for number, amount in enumerate(sorted(amounts))]
     rows += [rows[-1]] * n_copies + [(-1, "b", None), (-2, "b", None), (-3, None, None)]
     cells = clean_cells(table("id long, family string, sales double", rows), ["family"])
     median = statistics.median(amounts)
     assert_rows(roll_up(cells, "family"), [("a", 401, sum(amounts) + median), ("b", 2, 2 * median)])
-    assert cells.count() < 15 + n_copies
+    assert cells.count() == 3
 
 
 def test_any_schema_is_filled_by_median_or_mode(table):

@@ -3,8 +3,9 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from salesloom.jobs import manifest
+from salesloom.jobs import etl, manifest
 from salesloom.operators.column_types import type_names
 from salesloom.queries.loads_sql import SALES_ETL
 from salesloom.sources.schemas import OIL, STORES
@@ -65,3 +66,13 @@ def test_a_stopped_version_is_made_up_for_by_the_next(spark, home, monkeypatch):
 def test_a_faulty_manifest_is_refused(spark, tmp_path, content):
     with pytest.raises(ValueError, match="no version|unknown inputs"):
         refresh(spark, tmp_path, **content)
+
+
+def test_a_completed_version_still_has_its_table_after_the_next_one_failed(spark, home, monkeypatch):
+    def fail_while_writing(joined, prices):
+        return joined.withColumn("sales", F.when(F.col("id") == 4, F.raise_error("stop")).cast("double"))
+
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="stop"):
+        broken.setattr(etl, "complete", fail_while_writing)
+        refresh(spark, home, version=2, changed=[STORES])
+    assert_rows(refresh(spark, home, version=1, changed=[]), TINY_SALES_CLEAN)

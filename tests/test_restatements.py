@@ -5,10 +5,11 @@ import pytest
 
 from salesloom.jobs.restatements import MonthlySummary, SalesStore
 from salesloom.plans import restatements
+from salesloom.queries.loads import monthly_summary_refresh
 from salesloom.sinks.partitioned import PartitionedTable
-from salesloom.sources.schemas import SCHEMAS, UPDATES
+from salesloom.sources.schemas import SALES, SCHEMAS, UPDATES
 from tests.comparison import assert_rows
-from tests.made_up import day
+from tests.made_up import day, write_tables
 
 ORIGINAL = [
     (1, day(1), 1, "TEA", 1.0, 0),
@@ -102,3 +103,17 @@ def test_a_merge_that_stops_while_overwriting_is_finished_by_the_next(store, mer
 def test_a_loaded_table_is_not_loaded_over(store):
     with pytest.raises(FileExistsError):
         store.load(store.read())
+
+
+def test_a_second_refresh_of_the_summary_keeps_the_files_of_untouched_months(spark, tmp_path):
+    sales = [(row[0], row[1].isoformat(), *row[2:]) for row in ORIGINAL]
+
+    def refresh(updates):
+        folder = write_tables(tmp_path / "in", {SALES: sales, UPDATES: updates})
+        summary = monthly_summary_refresh(spark, folder, str(tmp_path / "out"))
+        return summary, set(tmp_path.glob("out/monthly_summary/*/*.parquet"))
+
+    _, before = refresh([])
+    summary, after = refresh([message(1, 1, 4, "2015-03-02", 5.0)])
+    assert {path.parent.name for path in before & after} == {"part=201501", "part=201502"}
+    assert_rows(summary, [(2015, 1, 1, 2, 3.0), (2015, 2, 1, 1, 4.0), (2015, 3, 2, 1, 5.0)])

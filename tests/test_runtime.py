@@ -1,15 +1,18 @@
 import json
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from salesloom import cli
+from salesloom.jobs.analyses import EXPLORATION
 from salesloom.runtime import files
 from salesloom.runtime.concurrency import for_each, together
 from salesloom.runtime.scratch import materialize, shared_folder, temporary_tables
 from salesloom.sinks.database import Database
-from tests.made_up import write_tables
+from tests.made_up import TINY, write_file, write_tables
 
 
 def _cluster_session(checkpoint_dir: str | None):
@@ -54,7 +57,8 @@ def test_the_command_line_takes_a_database_from_a_file(spark, tmp_path):
     database, address = Database.embedded(spark), tmp_path / "database.json"
     address.write_text(json.dumps({"url": database.url, "batchsize": 50}))
     folder = write_tables(tmp_path / "in", {"daily_sales": [(1, "2015-1-1", 1, "TEA", 2.0, 0)]})
-    cli.main(["scheduled_database_load", folder, "--database", str(address)])
+    options = ["--database", str(address), "--output", str(tmp_path / "out")]
+    cli.main(["scheduled_database_load", folder, *options])
     assert database.read(spark, "sales_clean").count() == 1
 
 
@@ -69,4 +73,34 @@ def test_the_command_line_analyses_a_stored_table_with_the_given_settings(spark,
 
 def test_the_command_line_fails_visibly(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        cli.main(["sales_etl", str(tmp_path)])
+        cli.main(["sales_etl", str(tmp_path), "--output", str(tmp_path)])
+
+
+def test_a_command_that_stores_tables_needs_a_place_for_them(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["stream_latest_sales", str(tmp_path)])
+    assert "--output" in capsys.readouterr().err
+
+
+def test_the_analyses_are_stored_from_files_under_the_callers_names(spark, tmp_path):
+    folder = Path(write_tables(tmp_path / "in", {**TINY, "daily_sales": []}))
+    write_file(folder / "bookings.parquet", "daily_sales", TINY["daily_sales"])
+    delivered = set(folder.iterdir())
+    options = ["--file", "daily_sales=bookings.parquet", "--output", str(tmp_path / "out")]
+    cli.main(["run_analyses", str(folder), *options])
+    assert {path.name for path in (tmp_path / "out").iterdir()} == set(EXPLORATION)
+    assert spark.read.parquet(str(tmp_path / "out" / "yearly_sales")).collect() == [(2015, 18.0)]
+    assert set(folder.iterdir()) == delivered
+
+
+@pytest.mark.parametrize(
+    "job", ["sales_etl", "export_results", "sales_forecast", "sales_upsert", "dashboard_rollup"]
+)
+def test_a_finished_job_leaves_no_scratch_table_that_its_result_does_not_read(
+    spark, awkward_folder, tmp_path, job
+):
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.glob("salesloom/*"))
+    result = cli.commands()[job](spark, awkward_folder, str(tmp_path))
+    read = {Path(urlparse(file).path).parent for file in result.inputFiles()}
+    assert set(scratch.glob("salesloom/*")) - before <= read and result.count()

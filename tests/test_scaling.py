@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesloom.plans import oil
+from salesloom.plans.cleaning import clean_extracts, standardize_dates
 from salesloom.plans.lookups import STORE_DAY, with_store, with_transactions
+from salesloom.plans.sales_table import sales_table, unify, unimputed_sales_table
 from salesloom.queries import cleaning, sales
 from salesloom.runtime.scratch import materialize
+from salesloom.sources.catalog import load_catalog
+from salesloom.sources.schemas import SALES
 from tests.made_up import day
-from tests.sessions import executed_plan, settings
+from tests.sessions import executed_plan, recorded_scans, settings
 
 NOTHING_FITS_A_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,11 +38,35 @@ def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, looku
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def test_a_hot_store_day_is_split_in_every_join_of_the_sales_table(spark, awkward_folder):
+    def mostly(hot, spread):
+        return f"if(id % 3 = 0, {hot}, {spread})"
+
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS id",
+        f"date_add(DATE '2015-01-01', int({mostly(0, 'id % 997')})) AS date",
+        f"{mostly(1, 'id % 1000')} AS store_nbr",
+        *("'TEA' AS family", "1D AS sales", "0L AS onpromotion"),
+    )
+    tables = standardize_dates(load_catalog(spark, awkward_folder)) | {SALES: materialize(rows)}
+    with settings(spark, NOTHING_FITS_A_BROADCAST):
+        plan = executed_plan(unify(tables)).split("Initial Plan")[0]
+    assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") == 3
+
+
 def test_an_analysis_reads_only_the_columns_it_needs(spark, awkward_folder):
-    plan = executed_plan(sales.family_sales_share(spark, awkward_folder))
-    columns_read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (\S+)", plan))))
-    assert {"family", "sales"} <= columns_read
-    assert not {"date", "store_nbr", "onpromotion"} & columns_read
+    with recorded_scans(spark) as scans:
+        sales.family_sales_share(spark, awkward_folder).collect()
+    raw = [columns for columns in scans if "id" in columns]
+    assert set().union(*raw) == {"id", "family", "sales"}
+    assert not {"date", "store_nbr", "onpromotion"} & set().union(*scans)
+
+
+def test_the_final_fills_join_the_lookups_once(spark, awkward_folder, caplog):
+    with recorded_scans(spark) as scans, caplog.at_level("INFO", "salesloom"):
+        n_rows = len(cleaning.final_clean(spark, awkward_folder).collect())
+    assert sum("transactions" in columns and "id" not in columns for columns in scans) == 1
+    assert f"{n_rows} rows, 17 columns; nulls left: {{'" in caplog.text
 
 
 def test_a_range_of_years_reaches_the_scan(table):
@@ -46,7 +74,7 @@ def test_a_range_of_years_reaches_the_scan(table):
     assert "GreaterThanOrEqual(date,2015-01-01)" in executed_plan(oil.monthly_changes(stored))
 
 
-@pytest.mark.parametrize("query", [cleaning.unify_tables, cleaning.final_clean])
-def test_the_sales_table_is_built_by_equi_joins_inside_the_jvm(spark, awkward_folder, query):
-    plan = executed_plan(query(spark, awkward_folder))
-    assert not re.search("NestedLoop|Cartesian|Python|Pandas", plan)
+@pytest.mark.parametrize("build", [sales_table, unimputed_sales_table])
+def test_the_sales_table_is_built_by_equi_joins_inside_the_jvm(spark, awkward_folder, build):
+    plan = executed_plan(build(clean_extracts(load_catalog(spark, awkward_folder))))
+    assert "Join" in plan and not re.search("NestedLoop|Cartesian|Python|Pandas", plan)
