@@ -84,7 +84,8 @@ def survivors(
         distances += np.einsum("ij,ij->i", differences, differences)
         n_read += query_block.shape[1]
         near = np.flatnonzero(distances <= radii * _largest_share(n_read, n_dimensions, z_score))
-        asking, offered, radii, distances = asking[near], offered[near], radii[near], distances[near]
+        asking, offered = asking[near], offered[near]
+        radii, distances = radii[near], distances[near]
     return asking, offered
 
 

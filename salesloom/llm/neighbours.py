@@ -39,10 +39,11 @@ _WAVE_GROWTH = 8
 
 @dataclass(frozen=True)
 class Search:
-    """`k` neighbours, from enough lists to hold `coverage` of the true ones of `sample_size` queries.
+    """How to search for the `k` nearest.
 
-    More lists are probed while the measured recall is under `least_recall`. `z_score` is the
-    strictness of the scan's tests, and `tile_size` the usual size of a shard and of a block.
+    Enough lists are probed to hold `coverage` of the true neighbours of `sample_size` queries, and
+    more while their recall is under `least_recall`. `z_score` is the caution of the scan's tests,
+    and `tile_size` the usual size of a shard and of a block.
     """
 
     k: int = 20
@@ -80,7 +81,8 @@ def nearest_neighbours(
             while n_probed < n_wanted:
                 wave = slice(n_probed, min(max(_WAVE_GROWTH * n_probed, 2), n_wanted))
                 matches = _probe(index, list_sizes, asked, found, wave, search)
-                found, n_probed = store(_top(found.drop("rank").union(matches), search.k)), wave.stop
+                found = store(_top(found.drop("rank").union(matches), search.k))
+                n_probed = wave.stop
                 if n_probed == n_wanted and (recall := _recall(found, truth)) < search.least_recall:
                     n_wanted = min(2 * n_wanted, len(list_sizes))
             log.info("Probed %d of %d lists; recall %.3f", n_probed, len(list_sizes), recall)
@@ -135,7 +137,11 @@ def _brute_force(index: VectorIndex, sample: pa.Table, k: int) -> pa.Table:
 
 
 def _lists_needed(
-    index: VectorIndex, list_sizes: dict[int, int], sample: pa.Table, truth: pa.Table, search: Search
+    index: VectorIndex,
+    list_sizes: dict[int, int],
+    sample: pa.Table,
+    truth: pa.Table,
+    search: Search,
 ) -> int:
     """Enough for the coverage, and for `k` candidates even if a query meets the shortest lists."""
     held_by_shortest = np.cumsum(sorted(list_sizes.values()))

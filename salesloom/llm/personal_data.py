@@ -146,7 +146,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """`docs` with labels such as `[EMAIL]` for entities, and telling words made broader or removed."""
+    """`docs` with labels such as `[EMAIL]` for entities, and telling words hidden."""
     found = find_personal_data(docs, policy)
     return replace_spans(docs, found.select("row_key", F.inline("spans")).distinct())
 

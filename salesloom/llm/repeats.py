@@ -168,7 +168,8 @@ def _cut_segments(batch: pa.RecordBatch, window: int, anchor_length: int) -> Col
             else:
                 previous, first, total = segment, start, 0
             total += weight
-            rows.append((key, first, start - first, anchor, anchor in crowded, lead, total, segment))
+            stretch = start - first
+            rows.append((key, first, stretch, anchor, anchor in crowded, lead, total, segment))
     return as_columns(_SEGMENT_COLUMNS, rows)
 
 

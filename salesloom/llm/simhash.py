@@ -54,7 +54,7 @@ def drop_near_duplicates(
     radius: int = RADIUS,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Exactly one row of each group, unchanged: the smallest id, and among equals always the same."""
+    """One row of each group, unchanged: the smallest id, and among equals always the same."""
     with temporary_tables() as keep:
         members = _members(docs, shingle_words, radius, tile_size)
         precedence = F.struct(F.isnull("doc_id"), "doc_id", "row_key")

@@ -94,7 +94,8 @@ class PrefixCounter:
     def __init__(self, merges: Merges):
         self._split = merges.splitter.split
         self._space_runs = re.compile(f"[{merges.splitter.spaces}][{merges.splitter.spaces}]+")
-        self._specials = re.compile("(" + ("|".join(map(re.escape, merges.specials)) or "(?!)") + ")")
+        any_special = "|".join(map(re.escape, merges.specials)) or "(?!)"
+        self._specials = re.compile(f"({any_special})")
         endings = ahocorasick.Automaton()
         for token, spelling in enumerate(merges.spellings):
             if token < _N_BYTES or merges.stay_apart(*merges.parts[token - _N_BYTES], token):
@@ -126,7 +127,9 @@ class PrefixCounter:
         return steps.tobytes()
 
 
-def _word_steps(endings: ahocorasick.Automaton, may_follow: Memo, n_tokens: int, word: str) -> bytes:
+def _word_steps(
+    endings: ahocorasick.Automaton, may_follow: Memo, n_tokens: int, word: str
+) -> bytes:
     data = word.encode().decode("latin-1")
     counts, last_tokens = [0] * (len(data) + 1), [0] * (len(data) + 1)
     for last_byte, (token, length) in endings.iter(data):

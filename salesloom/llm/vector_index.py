@@ -41,7 +41,7 @@ class Quantizer:
         originals = as_matrix(vectors, len(self.rotation))
         norms = np.hypot.reduce(np.abs(originals), axis=1)
         rotated = ((originals / norms[:, None]) @ self.rotation).astype(np.float32)
-        blocks = np.split(rotated, range(_BLOCK_COLUMNS, len(self.rotation), _BLOCK_COLUMNS), axis=1)
+        blocks = np.hsplit(rotated, range(_BLOCK_COLUMNS, len(self.rotation), _BLOCK_COLUMNS))
         return Vectors(ids.to_numpy(), originals, norms, list(map(np.ascontiguousarray, blocks)))
 
     def affinities(self, vectors: Vectors) -> np.ndarray:

@@ -56,4 +56,5 @@ def documents(spark: SparkSession, rows: Iterable[Document], n_partitions: int =
     extras = [F.create_map(F.lit(name), F.lit(1)).alias(name) for name in CLASHING_NAMES]
     source = F.lit(None).cast("string").alias("source")
     n_chars = F.length("text").cast("long").alias("n_chars")
-    return spark.createDataFrame(table).repartition(n_partitions).select("*", source, n_chars, *extras)
+    docs = spark.createDataFrame(table).repartition(n_partitions)
+    return docs.select("*", source, n_chars, *extras)

@@ -78,7 +78,8 @@ def test_sequences_are_padded_except_at_a_power_of_two(table):
         return np.array(ids, "<u4").tobytes()
 
     rows = [(1, 2, packed(7)), (1, 0, packed(5, 6)), (2, 0, packed(1, 2, 3, 4))]
-    found = packing.assemble(table("sequence_id long, offset long, ids binary", rows), 9, capacity=8)
+    placed = table("sequence_id long, offset long, ids binary", rows)
+    found = packing.assemble(placed, pad_id=9, capacity=8)
     assert sorted(found.collect()) == [(1, 3, [5, 6, 7, 9, 9, 9, 9, 9]), (2, 4, [1, 2, 3, 4])]
 
 

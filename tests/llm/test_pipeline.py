@@ -40,8 +40,8 @@ def test_every_stages_decision_reaches_the_packed_ids(spark, documents, folder_w
         6: f"{prose(6, 200)}[]",
         None: f"{prose(7, 50)} [SECRET] end",
     }
-    found = {}
-    for piece in corpus_pipeline.run(spark, folder_with(documents(rows))).orderBy("start").collect():
+    pieces, found = corpus_pipeline.run(spark, folder_with(documents(rows))), {}
+    for piece in pieces.orderBy("start").collect():
         found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4"))
     tokenizer = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
     assert found == {number: [*tokenizer.encode(text).ids, 2] for number, text in expected.items()}

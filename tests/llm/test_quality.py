@@ -75,6 +75,6 @@ def test_the_order_counts_only_what_earlier_rules_let_through():
 
 def test_a_rejected_document_reaches_no_later_rule(documents):
     docs = documents([(number, prose(number, 5 if number else 3)) for number in range(200)])
-    trap = Rule("trap", ("n_words",), lambda n: F.when(n == 3, F.raise_error("reached")).isNotNull())
+    trap = Rule("trap", ("n_words",), lambda n: F.when(n == 3, F.raise_error("reached")) > 0)
     judged = quality.judge(docs, [trap, quality.BASE_RULES[0]], sample_size=5)
     assert_same_rows(judged.select("rejected_by").distinct(), [("too_short",)])

@@ -30,7 +30,8 @@ def test_bit_sliced_counters_find_exactly_the_close_pairs(radius):
     ends = np.where(np.arange(len(values)) < 70, 70, len(values))
     found = [pair for a, b in close_pairs(values, ends, radius) for pair in zip(a, b)]
     pairs = [(i, j) for i in range(len(values)) for j in range(i + 1, ends[i])]
-    assert sorted(found) == [(i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius]
+    close = [(i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius]
+    assert sorted(found) == close
 
 
 def test_groups_match_a_comparison_of_all_pairs(spark, documents, folder_with, sample_documents):
@@ -56,7 +57,8 @@ def test_no_link_is_lost_when_crowded_buckets_are_tiled(table):
 def test_long_chains_and_hubs_become_stars(table):
     chain = random.Random(3).sample(range(300), 300)
     hub = [(2000, spoke) for spoke in range(1000, 1200)]
-    found = connected_components(table("a long, b long", [*zip(chain, chain[1:]), *hub, (7000, 7000)]))
+    links = [*zip(chain, chain[1:]), *hub, (7000, 7000)]
+    found = connected_components(table("a long, b long", links))
     spokes = [(node, 1000) for node in [*range(1001, 1200), 2000]]
     assert_same_rows(found, [*((node, 0) for node in range(1, 300)), *spokes])
 
@@ -67,4 +69,5 @@ def test_exactly_one_row_of_each_group_stays(documents):
     docs = documents([*rows, *near_copies()[:1], (2100, near_copies()[0][1] + " more")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), [(5, text), (5, other), (3, None), near_copies()[0]])
+    expected = [(5, text), (5, other), (3, None), near_copies()[0]]
+    assert_same_rows(kept.select("doc_id", "text"), expected)

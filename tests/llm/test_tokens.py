@@ -18,8 +18,9 @@ from tests.llm.brute_force import assert_same_rows, sha256
 from tests.llm.made_up import ODD_TEXTS, odd_documents, prose
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = ["'", "re", "ll", "s", " ", " ", "\n", "\xa0", "a", "the", "é", "0", "-", "<|endoftext|>"]
-tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
+FRAGMENTS = [*"'s  \n\xa0aé0-", "re", "ll", "the", "<|endoftext|>"]
+fragments = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+tricky_texts = st.lists(fragments, max_size=25).map("".join)
 
 
 def library_encoding(name):
@@ -39,7 +40,8 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def counter():
-    return token_counts.PrefixCounter(token_counts.load_merges(vocabulary_path("byte_bpe_50k.json")))
+    merges = token_counts.load_merges(vocabulary_path("byte_bpe_50k.json"))
+    return token_counts.PrefixCounter(merges)
 
 
 def test_ids_and_decoded_bytes_match_the_library(spark, documents, folder_with, sample_documents):

@@ -22,7 +22,8 @@ RECORDS = [record_bytes(FIELDS, block) for block in BLOCKS]
 
 
 def outcome(data, **limits):
-    return [item.reason if isinstance(item, Gap) else item.block for item in salvage(data, **limits)]
+    items = salvage(data, **limits)
+    return [item.reason if isinstance(item, Gap) else item.block for item in items]
 
 
 @given(st.booleans(), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=40))
@@ -64,7 +65,8 @@ def test_archives_of_other_writers_are_understood():
     digest = base64.b32encode(hashlib.sha1(b"hello").digest())
     record = (
         b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2020\r\n"
-        b"Note: one\r\n\ttwo\r\nWARC-Block-Digest: sha1:%b\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+        b"Note: one\r\n\ttwo\r\nWARC-Block-Digest: sha1:%b\r\n"
+        b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
     ) % digest
     assert next(salvage(record)).fields["note"] == "one two"
     assert outcome(gzip.compress(record * 2)) == [b"hello", b"hello"]
@@ -74,9 +76,10 @@ def test_archives_of_other_writers_are_understood():
 def test_pages_come_back_with_their_copies_as_revisits(spark, table, folder_with, sample_folder):
     sample = pq.read_table(f"{sample_folder}/pages.parquet").to_pylist()
     bodies = [*ODD_TEXTS, "é" * 50, "x" * 99, RECORDS[0].decode(), "\r\n\r\n" * 40] * 3
+    urls = [None, "http://é.example/\r\nA: b"]
     rows = [
         *(tuple(page.values()) for page in sample),
-        *((9000 - at, [None, "http://é.example/\r\nA: b"][at % 2], body) for at, body in enumerate(bodies)),
+        *((9000 - at, urls[at % 2], body) for at, body in enumerate(bodies)),
         *[(None, "", "é" * 50), (None, "", "y" * 200), (-1, "", "z" * 200), (-1, "", "z" * 200)],
         (-2, "", "long " * 3_500_000),
     ]
