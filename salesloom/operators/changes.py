@@ -32,10 +32,10 @@ def change_set(old: DataFrame, new: DataFrame, key: str, show_old: Sequence[str]
         return ~F.coalesce(is_noise, a.eqNullSafe(b))
 
     row = F.struct(*map(quoted, values))
-    paired = old.select(key, row.alias("_old")).join(new.select(key, row.alias("_new")), key, "full")
+    old_rows, new_rows = old.select(key, row.alias("_old")), new.select(key, row.alias("_new"))
     kind = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)
     changed = F.concat_ws(",", *(F.when(differs(name), name) for name in values))
-    described = paired.select(
+    described = old_rows.join(new_rows, key, "full").select(
         key,
         kind.alias("change_type"),
         F.when(kind == UPDATE, changed).alias("changed_columns"),

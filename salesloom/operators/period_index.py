@@ -67,10 +67,11 @@ def _spanning_tree(
     series: DataFrame, period: str, total: str, first: int
 ) -> tuple[np.ndarray, list[_Branch]]:
     """The sorted periods that are linked to the first, and the strongest tree over their places."""
-    steps = series.selectExpr("inline(arrays_zip(cells, slice(cells, 2, size(cells))))").toDF("a", "b")
+    steps = series.selectExpr("inline(arrays_zip(cells, slice(cells, 2, size(cells))))")
     a, b = F.col("a"), F.col("b")
     links = (
-        steps.where(b.isNotNull())
+        steps.toDF("a", "b")
+        .where(b.isNotNull())
         .groupBy(a[period].cast("long").alias("a"), b[period].cast("long").alias("b"))
         .agg(F.sum(1 / (1 / a[total] + 1 / b[total])).alias("strength"))
     )

@@ -27,7 +27,8 @@ def read_csv(
     Without a schema the types are inferred, which takes another pass. If `order` is given, a
     leading column of that name numbers the rows from 1 in file order.
     """
-    reader = partial(spark.read.options(**CSV_FORMAT).csv, path, mode="FAILFAST", enforceSchema=False)
+    strict = spark.read.options(**CSV_FORMAT, mode="FAILFAST", enforceSchema=False)
+    reader = partial(strict.csv, path)
     unsplittable = _files_with_line_breaks_in_quotes(spark, path)
     schema = schema or reader(inferSchema=True, multiLine=bool(unsplittable)).schema
 

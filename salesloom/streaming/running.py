@@ -79,9 +79,8 @@ class FirstArrivals(RunningTable):
     def among(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """As `of`, for a batch that is distinct and stored already."""
         keys, earlier = self.table.with_neighbours(key_set(rows, self._key))
-        seen_before = once_per_batch(
-            self.table.spark, f"{self.table.path}_again", batch_id, lambda: common_keys(earlier, keys)
-        )
+        spark, path = self.table.spark, f"{self.table.path}_again"
+        seen_before = once_per_batch(spark, path, batch_id, lambda: common_keys(earlier, keys))
         self._replace(batch_id, lambda: (keys, earlier))
         # A stored set has a known size, so Spark broadcasts it if it is small enough.
         return rows.join(seen_before, is_member(self._key), "left_anti")

@@ -99,7 +99,8 @@ class DailyTickets(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch.drop("family", "onpromotion").distinct())
-        sales = self.arrivals.among(rows.where("is_sale").select("id", *STORE_DAY, "sales"), batch_id)
+        delivered = rows.where("is_sale").select("id", *STORE_DAY, "sales")
+        sales = self.arrivals.among(delivered, batch_id)
         counts = rows.where(F.isnotnull("transactions")).select(*STORE_DAY, "transactions")
         both = sales.withColumn("n_rows", F.lit(1)).unionByName(counts, allowMissingColumns=True)
         self.table.replace_parts(

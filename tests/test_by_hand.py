@@ -95,7 +95,8 @@ def test_baseline_forecast(run):
         ("2015-01-29", 1, "TEA", 6.0),
         ("2015-01-29", 2, "TEA", 25.0),
     )
-    asked = [("2015-2-5", 1, "TEA"), ("junk", 1, "TEA"), ("2015-2-5", 3, "TEA"), ("2015-2-5", 1, None)]
+    thursday = "2015-2-5"
+    asked = [(thursday, 1, "TEA"), ("junk", 1, "TEA"), (thursday, 3, "TEA"), (thursday, 1, None)]
     assert_rows(
         run(models.baseline_forecast, {SALES: history, FORECAST_REQUESTS: booked(*asked)}),
         [(0, 3.0, "weekday"), (1, 5.0, "series"), (2, 10.0, "family"), (3, 0.0, "none")],
@@ -103,10 +104,13 @@ def test_baseline_forecast(run):
 
 
 def test_top_families(run):
-    amounts = [(1, "b", 2.0), (1, "B", 2.0), (1, "c", 2.0), (1, "d", 1.0), (1, "d", 2.0), (2, "b", 0.0)]
+    amounts = [(1, "b", 2), (1, "B", 2), (1, "c", 2), (1, "d", 1), (1, "d", 2), (2, "b", 0)]
     assert_rows(
         run(sales.store_top_families, {SALES: booked(*(("2015-1-1", *row) for row in amounts))}),
-        [(1, 1, "d", 3.0, 33.33), (1, 2, "B", 2.0, 22.22), (1, 3, "b", 2.0, 22.22), (2, 1, "b", 0.0, None)],
+        [
+            *[(1, 1, "d", 3.0, 33.33), (1, 2, "B", 2.0, 22.22), (1, 3, "b", 2.0, 22.22)],
+            (2, 1, "b", 0.0, None),
+        ],
     )
 
 
@@ -139,7 +143,8 @@ def test_dashboard_rollup(run):
 
 def test_city_averages_are_taken_over_rows(run):
     # Store 1 has 1, 9 and the filled-in median 4; store 9 is not listed.
-    assert_rows(run(sales.city_average_sales), [("North", "Alba", 4.67), (None, None, 4.0)], ordered=True)
+    expected = [("North", "Alba", 4.67), (None, None, 4.0)]
+    assert_rows(run(sales.city_average_sales), expected, ordered=True)
 
 
 def test_city_oil_sensitivity(run):

@@ -68,9 +68,10 @@ def test_a_faulty_manifest_is_refused(spark, tmp_path, content):
         refresh(spark, tmp_path, **content)
 
 
-def test_a_completed_version_still_has_its_table_after_the_next_one_failed(spark, home, monkeypatch):
+def test_a_completed_version_keeps_its_table_when_the_next_one_fails(spark, home, monkeypatch):
     def fail_while_writing(joined, prices):
-        return joined.withColumn("sales", F.when(F.col("id") == 4, F.raise_error("stop")).cast("double"))
+        failure = F.when(F.col("id") == 4, F.raise_error("stop"))
+        return joined.withColumn("sales", failure.cast("double"))
 
     with monkeypatch.context() as broken, pytest.raises(Exception, match="stop"):
         broken.setattr(etl, "complete", fail_while_writing)

@@ -129,8 +129,9 @@ def test_the_trend_follows_a_thin_chain_and_leaves_unlinked_months_null(table):
 @pytest.mark.parametrize("span", [2, 12, 1200], ids=["chain", "band", "all months"])
 def test_the_trend_over_a_century_collects_one_row_per_month(table, monkeypatch, span):
     index = np.exp(np.random.default_rng(span).normal(0, 0.4, 1200))
+    months = [datetime.date(1950 + month // 12, month % 12 + 1, 1) for month in range(1200)]
     rows = [
-        (store, "a", datetime.date(1950 + month // 12, month % 12 + 1, 1), (1 + store % 7) * index[month])
+        (store, "a", months[month], (1 + store % 7) * index[month])
         for store in range(1201 - span)
         for month in range(store, store + span)
     ]
