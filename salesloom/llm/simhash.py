@@ -2,8 +2,8 @@
 
 Fingerprints within the radius agree on at least two of `radius + 2` blocks of bits, so only those
 that share a pair of blocks are compared, by bit-sliced counters. Equal fingerprints take part once,
-crowded buckets are compared tile by tile, and a task returns a spanning forest instead of its
-pairs. No link is lost.
+a crowded bucket is split again by the bits in which its members differ, and a task returns a
+spanning forest instead of its pairs. No link is lost.
 
 A text without words has fingerprint zero and links like any other. A null `doc_id` joins its group
 but never names it; a group of only such rows has a null `component_id`.
@@ -24,12 +24,12 @@ from salesloom.llm.bit_slices import bits, close_pairs
 from salesloom.llm.components import connected_components, local_roots
 from salesloom.llm.corpus import doc_id, keyed, row_key, whole_text
 from salesloom.llm.tasks import Columns, map_batches, map_groups, store, store_measured
-from salesloom.operators.joins import lookup
+from salesloom.operators.joins import lookup, union_all
 from salesloom.runtime.scratch import temporary_tables
 
 SHINGLE_WORDS = 3
 RADIUS = 3
-TILE_SIZE = 4096
+BUCKET_SIZE = 4096
 
 _SEED = 42
 _HASHES_AT_ONCE = 1 << 15
@@ -39,11 +39,11 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     radius: int = RADIUS,
-    tile_size: int = TILE_SIZE,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Per row: `doc_id`, `fingerprint` and `component_id`, the smallest id that links lead to."""
     with temporary_tables() as keep:
-        members = _members(docs, shingle_words, radius, tile_size)
+        members = _members(docs, shingle_words, radius, bucket_size)
         names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
         return keep(lookup(members, names, ["root"]).drop("root", "row_key"))
 
@@ -52,11 +52,11 @@ def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     radius: int = RADIUS,
-    tile_size: int = TILE_SIZE,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """One row of each group, unchanged: the smallest id, and among equals always the same."""
     with temporary_tables() as keep:
-        members = _members(docs, shingle_words, radius, tile_size)
+        members = _members(docs, shingle_words, radius, bucket_size)
         precedence = F.struct(F.isnull("doc_id"), "doc_id", "row_key")
         firsts = members.groupBy("root").agg(F.min(precedence).row_key.alias("row_key"))
         chosen = keep(store(firsts.select("row_key")))
@@ -83,7 +83,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE
+    fingerprints: DataFrame, radius: int = RADIUS, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """Pairs `a`, `b` of the distinct values in `fingerprint` that connect all within the radius."""
     value = F.col("fingerprint")
@@ -91,14 +91,11 @@ def link_fingerprints(
         F.xxhash64(F.lit(mask), value.bitwiseAND(F.lit(mask))) for mask in _bucket_masks(radius)
     ]
     entries = fingerprints.select(value, F.explode(F.array(*buckets)).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    crowded, n_crowded = store_measured(sizes.where("n_tiles > 2"), "count(*)")
-    if n_crowded:
-        entries = _in_tile_pairs(lookup(entries, crowded, ["bucket"]))
-    return map_groups(entries, "bucket", partial(_spanning_forest, radius=radius), "a long, b long")
+    bounded = _split_crowded_buckets(entries, radius, max(bucket_size, 2**radius))
+    return map_groups(bounded, "bucket", partial(_spanning_forest, radius=radius), "a long, b long")
 
 
-def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
+def _members(docs: DataFrame, shingle_words: int, radius: int, bucket_size: int) -> DataFrame:
     """Each row's fingerprint, and the smallest fingerprint of its group as `root`."""
 
     def fingerprints(batch: pa.RecordBatch) -> Columns:
@@ -107,7 +104,7 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -
 
     texts = docs.select(row_key(), doc_id(), whole_text().cast("binary").alias("text"))
     rows = store(map_batches(texts, fingerprints, "row_key binary, doc_id long, fingerprint long"))
-    links = link_fingerprints(rows.select("fingerprint").distinct(), radius, tile_size)
+    links = link_fingerprints(rows.select("fingerprint").distinct(), radius, bucket_size)
     rooted = lookup(rows, connected_components(links).toDF("fingerprint", "root"), ["fingerprint"])
     return store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
@@ -117,16 +114,31 @@ def _bucket_masks(radius: int) -> list[int]:
     return [int((a.sum() | b.sum()).astype(np.int64)) for a, b in combinations(blocks, 2)]
 
 
-def _in_tile_pairs(entries: DataFrame) -> DataFrame:
-    """Deal a crowded bucket into tiles, and make a bucket of every two of them."""
-    n_tiles = F.col("n_tiles")
-    own = F.pmod(F.xxhash64("fingerprint"), n_tiles)
-    pairs = F.transform(
-        F.array_remove(F.sequence(F.lit(0), n_tiles - 1), own),
-        lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)),
+def _split_crowded_buckets(entries: DataFrame, radius: int, bucket_size: int) -> DataFrame:
+    """Buckets of at most `bucket_size`, such that close fingerprints still share one.
+
+    The bits that vary within a crowded bucket are dealt into `radius + 1` blocks. Close
+    fingerprints agree on one of them, so each block gives a new set of smaller buckets.
+    """
+    n_blocks = radius + 1
+    places = "filter(sequence(0, 63), place -> bit_get(varying, place) = 1)"
+    masks = f"""transform(sequence(0, {radius}), block -> aggregate(
+        filter({places}, (place, number) -> number % {n_blocks} = block),
+        0L, (mask, place) -> mask | shiftleft(1L, place)))"""
+    sizes = entries.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    )
+    crowded, n_crowded = store_measured(
+        sizes.where(F.col("n") > bucket_size).selectExpr("bucket", f"{masks} AS masks"), "count(*)"
+    )
+    if not n_crowded:
+        return entries
+    marked = store(lookup(entries, crowded, ["bucket"]))
+    finer = marked.withColumn("mask", F.explode("masks")).selectExpr(
+        "fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket"
     )
-    buckets = F.explode(F.coalesce(pairs, F.array("bucket")))
-    return entries.select("fingerprint", buckets.alias("bucket"))
+    small = marked.where("masks IS NULL").drop("masks")
+    return union_all([small, _split_crowded_buckets(finer, radius, bucket_size)])
 
 
 def _spanning_forest(batch: pa.RecordBatch, radius: int) -> Columns:
