@@ -6,14 +6,16 @@ task leaves no second copy.
 
 from __future__ import annotations
 
+import io
 import logging
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from salesloom.llm.tasks import (
     store,
     store_measured,
 )
-from salesloom.llm.warc_format import MAX_MEMBER_BYTES, Gap, gzip_member, record_bytes, salvage
+from salesloom.llm.warc_format import MAX_RECORD_BYTES, Gap, gzip_member, record_bytes, salvage
 from salesloom.operators.joins import lookup
 from salesloom.runtime import files
 from salesloom.runtime.scratch import temporary_tables
@@ -37,13 +39,15 @@ log = logging.getLogger(__name__)
 RESPONSE, REVISIT, GAP = "response", "revisit", "gap"
 LEAST_REVISIT_BYTES = 100
 RECORDS_PER_ARCHIVE = 10_000
+MAX_LOADED_BYTES = 128 << 20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
-_OUTPUT_BYTES = 4 << 20
+_BUFFER_BYTES = 4 << 20
+_ENTRIES_AT_ONCE = 5_000
 
 
 class _Entry(NamedTuple):
@@ -96,22 +100,31 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, max_member_bytes: int = MAX_MEMBER_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    max_loaded_bytes: int = MAX_LOADED_BYTES,
 ) -> DataFrame:
     """One row per record or quarantined gap of the `*.warc` and `*.warc.gz` files in a folder.
 
     Each has its `path`, its bytes from `start` to `end`, and a `record_type`. A record has header
-    `fields` under lower-case names and a `payload`. A gap has the type `gap` and a `reason`. A task
-    holds one archive in memory, and Spark reads none over 2 GB.
+    `fields` under lower-case names and a `payload`. A gap has the type `gap` and a `reason`.
+
+    Spark hands a task each archive of up to `max_loaded_bytes` whole. Larger ones are streamed
+    through PyArrow's file systems, which must then be able to reach them.
     """
 
     def entries(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                yield from _archive_entries(path, content.as_py(), max_member_bytes)
+                with _open(path, content.as_py()) as archive:
+                    yield from _archive_entries(path, archive, max_record_bytes)
 
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    return map_partitions(reader.load(folder).select("path", "content"), entries, _ENTRY_SCHEMA)
+    listed, is_small = reader.load(folder), F.col("length") <= max_loaded_bytes
+    loaded = listed.where(is_small).select("path", "content")
+    streamed = listed.where(~is_small).select("path", F.lit(None))
+    return map_partitions(loaded.union(streamed), entries, _ENTRY_SCHEMA)
 
 
 class ArchiveIndex(NamedTuple):
@@ -195,16 +208,23 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
             raise OSError(f"Could not name the archive {name} in {folder}")
 
 
-def _archive_entries(path: str, content: bytes, max_member_bytes: int) -> Iterator[Columns]:
+def _open(path: str, content: bytes | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    file_system, location = FileSystem.from_uri(quote(path, safe=":/@"))
+    return io.BufferedReader(file_system.open_input_file(location), _BUFFER_BYTES)
+
+
+def _archive_entries(path: str, archive: BinaryIO, max_record_bytes: int) -> Iterator[Columns]:
     entries, size = [], 0
-    for item in salvage(content, max_member_bytes):
+    for item in salvage(archive, max_record_bytes):
         if isinstance(item, Gap):
             entries.append(_Entry(path, item.start, item.end, GAP, item.reason))
         else:
             kind, fields = item.fields["warc-type"], list(item.fields.items())
             entries.append(_Entry(path, item.start, item.end, kind, None, fields, item.payload))
             size += len(item.block)
-        if size >= _OUTPUT_BYTES:
+        if size >= _BUFFER_BYTES or len(entries) >= _ENTRIES_AT_ONCE:
             yield as_columns(_Entry._fields, entries)
             entries, size = [], 0
     yield as_columns(_Entry._fields, entries)

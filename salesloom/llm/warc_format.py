@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
-MAX_MEMBER_BYTES = 512 << 20
+MAX_RECORD_BYTES = 512 << 20
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
 _COMPRESSION_LEVEL = 4
-_INFLATE_STEP = 1 << 14
+_READ_STEP = 1 << 13
+_LONGEST_PATTERN = 16
 _BLANK_LINE = b"\r\n\r\n"
-_VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]+\r\n")
+_VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
+_HEADER_END = re.compile(_BLANK_LINE)
 _ANY_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([!-9;-~]+):(.*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
@@ -70,25 +73,30 @@ def gzip_member(data: bytes) -> bytes:
     return compressor.compress(data) + compressor.flush()
 
 
-def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
+def salvage(archive: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
     """The records of an archive, gzipped or plain, and the gaps between them, in order.
 
     After a failed check, the scan tries every later gzip signature or version line until one
     passes all checks. Every byte belongs to a record or a gap. A complete record that is quoted
     verbatim inside a damaged one cannot be told from a real one, and is recovered too.
+
+    One record or member is in memory at a time; one over `max_record_bytes` is quarantined.
     """
-    position, open_gap = 0, None
-    while position < len(data):
+    return _scan(archive, max_record_bytes, in_member=False)
+
+
+def _scan(source: BinaryIO, max_bytes: int, in_member: bool) -> Iterator[Record | Gap]:
+    size, position, open_gap = source.seek(0, io.SEEK_END), 0, None
+    while position < size:
         try:
-            if data.startswith(_GZIP_MAGIC, position):
-                found, end = _read_member(data, position, max_member_bytes)
+            if not in_member and _read(source, position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+                found, end = _read_member(source, position, max_bytes)
             else:
-                record = _read_record(data, position)
+                record = _read_record(source, position, size, max_bytes)
                 found, end = [record], record.end
         except _FailedCheck as failure:
-            open_gap = open_gap or Gap(position, len(data), str(failure))
-            candidate = _ANY_START.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            open_gap = open_gap or Gap(position, size, str(failure))
+            position = _search(source, _ANY_START, position + 1, size)
             continue
         if open_gap:
             yield open_gap._replace(end=position)
@@ -98,41 +106,61 @@ def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[R
         yield open_gap
 
 
-def _read_member(data: bytes, start: int, max_bytes: int) -> tuple[Iterator[Record | Gap], int]:
-    inflater, content, position = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
+def _read(source: BinaryIO, start: int, n_bytes: int) -> bytes:
+    source.seek(start)
+    return source.read(n_bytes)
+
+
+def _search(source: BinaryIO, pattern: re.Pattern[bytes], start: int, end: int) -> int:
+    """Where a short pattern next begins, or else `end`."""
+    for offset in range(start, end, _READ_STEP):
+        if found := pattern.search(_read(source, offset, _READ_STEP + _LONGEST_PATTERN)):
+            return min(offset + found.start(), end)
+    return end
+
+
+def _read_member(
+    source: BinaryIO, start: int, max_bytes: int
+) -> tuple[Iterator[Record | Gap], int]:
+    inflater, content = zlib.decompressobj(_GZIP_WINDOW), io.BytesIO()
+    source.seek(start)
     while not inflater.eof:
-        step = data[position : position + _INFLATE_STEP]
+        step = source.read(_READ_STEP)
         if not step:
             raise _FailedCheck("truncated gzip member")
         try:
-            content += inflater.decompress(step)
+            content.write(inflater.decompress(step))
         except zlib.error as error:
             raise _FailedCheck("corrupt gzip member") from error
-        if len(content) > max_bytes:
+        if content.tell() > max_bytes:
             raise _FailedCheck("gzip member too large")
-        position += len(step)
-    end = position - len(inflater.unused_data)
-    # A member may hold several records, or a malformed one, but no further members.
-    inside = salvage(bytes(content), max_member_bytes=0)
+    end = source.tell() - len(inflater.unused_data)
+    # A member may hold several records, or a malformed one.
+    inside = _scan(content, max_bytes, in_member=True)
     return (item._replace(start=start, end=end) for item in inside), end
 
 
-def _read_record(data: bytes, start: int) -> Record:
-    version = _VERSION_LINE.match(data, start)
+def _read_record(source: BinaryIO, start: int, size: int, max_bytes: int) -> Record:
+    version = _VERSION_LINE.match(_read(source, start, _LONGEST_PATTERN))
     if not version:
         raise _FailedCheck("no version line")
-    header_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0:
+    limit = min(start + _MAX_HEADER_BYTES, size)
+    header_end = _search(source, _HEADER_END, start, limit)
+    if header_end == limit:
         raise _FailedCheck("unterminated header")
-    fields = _read_fields(data[version.end() : header_end].decode(errors="replace"))
-    block_start = header_end + len(_BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
+    header = _read(source, start, header_end - start)[version.end() :]
+    fields = _read_fields(header.decode(errors="replace"))
+
+    block_start, length = header_end + len(_BLANK_LINE), int(fields["content-length"])
+    end = block_start + length + len(_BLANK_LINE)
+    if end > size or _read(source, block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _FailedCheck("block does not end at its declared length")
-    block = data[block_start:block_end]
+    if length > max_bytes:
+        raise _FailedCheck("block too large")
+    block = _read(source, block_start, length)
     if not _digest_agrees(fields.get("warc-block-digest", ""), block):
         raise _FailedCheck("block digest differs")
-    return Record(start, block_end + len(_BLANK_LINE), fields, block)
+    return Record(start, end, fields, block)
 
 
 def _read_fields(header: str) -> dict[str, str]:

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+from io import BytesIO
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,7 +23,7 @@ RECORDS = [record_bytes(FIELDS, block) for block in BLOCKS]
 
 
 def outcome(data, **limits):
-    items = salvage(data, **limits)
+    items = salvage(BytesIO(data), **limits)
     return [item.reason if isinstance(item, Gap) else item.block for item in items]
 
 
@@ -33,7 +34,7 @@ def test_untouched_records_survive_and_every_byte_is_accounted_for(gzipped, wher
     whole = b"".join(parts)
     cut = int(where * len(whole))
     damaged = whole[:cut] + junk + whole[cut + n_lost :]
-    items = list(salvage(damaged))
+    items = list(salvage(BytesIO(damaged)))
     assert [0, *(item.end for item in items)] == [*(item.start for item in items), len(damaged)]
 
     recovered = [item.block for item in items if isinstance(item, Record)]
@@ -68,9 +69,9 @@ def test_archives_of_other_writers_are_understood():
         b"Note: one\r\n\ttwo\r\nWARC-Block-Digest: sha1:%b\r\n"
         b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
     ) % digest
-    assert next(salvage(record)).fields["note"] == "one two"
+    assert next(salvage(BytesIO(record))).fields["note"] == "one two"
     assert outcome(gzip.compress(record * 2)) == [b"hello", b"hello"]
-    assert outcome(gzip.compress(record * 2), max_member_bytes=50) == ["gzip member too large"]
+    assert outcome(gzip.compress(record * 2), max_record_bytes=50) == ["gzip member too large"]
 
 
 def test_pages_come_back_with_their_copies_as_revisits(spark, table, folder_with, sample_folder):
@@ -103,7 +104,7 @@ def test_a_damaged_file_loses_one_record_and_logs_its_bytes(spark, table, tmp_pa
     data = bytearray(written.read_bytes())
     assert gzip.decompress(data).count(b"WARC/1.1\r\n") == 6
 
-    (lost,) = (item for item in salvage(bytes(data)) if item.fields["page-id"] == "1")
+    (lost,) = (item for item in salvage(BytesIO(data)) if item.fields["page-id"] == "1")
     data[lost.start + 60] ^= 0xFF
     (tmp_path / "damaged").mkdir()
     (tmp_path / "damaged" / "a.warc.gz").write_bytes(data)
@@ -113,3 +114,12 @@ def test_a_damaged_file_loses_one_record_and_logs_its_bytes(spark, table, tmp_pa
         pages.select("page_id", "refers_to", F.isnull("payload_digest")),
         [(0, None, False), (2, None, False), (3, None, False), (4, 0, False), (5, None, True)],
     )
+
+
+def test_large_archives_are_streamed_with_the_same_result(spark, tmp_path):
+    # The noise ends at every distance from the edge of a read.
+    noisy = b"".join(b"x" * n + RECORDS[0] + gzip_member(RECORDS[1]) for n in range(8180, 8200))
+    (tmp_path / "a b%20#é.warc").write_bytes(noisy + RECORDS[2][:-30])
+    loaded = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [row.payload for row in loaded] == [None, *BLOCKS[:2]] * 20 + [None]
+    assert warc.read_archives(spark, str(tmp_path), max_loaded_bytes=0).collect() == loaded
