@@ -51,9 +51,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    with temporary_tables() as keep_result:
-        for _, stage in STAGES:
-            with temporary_tables() as keep:
-                docs = keep(store(stage(spark, docs, sf_dir)))
-        return keep_result(docs)
+    return _after(len(STAGES), spark, sf_dir)
+
+
+def _after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored result of the first stages. Each table goes as soon as the next one is written."""
+    if n_stages == 0:
+        return read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[n_stages - 1]
+    with temporary_tables() as keep:
+        return keep(store(stage(spark, _after(n_stages - 1, spark, sf_dir), sf_dir)))
