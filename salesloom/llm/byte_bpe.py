@@ -132,7 +132,7 @@ class Codec:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         split = [self._ranks.splitter.split(text) for text in texts]
-        packed = self._words.encode(split, self._encode_words)
+        packed = self._words.encode(pa.array(split, pa.list_(pa.string())), self._encode_words)
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 

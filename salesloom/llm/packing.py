@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -38,6 +39,7 @@ from salesloom.llm.tasks import (
 )
 
 _ID_TYPE = np.dtype("<u4")
+_BATCH_BYTES = 4 << 20
 _WORDS_AT_ONCE = 128
 _MARKER = " \x7f "
 # A task numbers its sequences from `task * _IDS_PER_TASK`; the upper half is left for merging.
@@ -136,7 +138,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, layout: Layout = Lay
         task = TaskContext.get().partitionId()
         numbers = count(task * _IDS_PER_TASK)
         for batch in batches:
-            texts = [text.replace("\n", " ").split(" ") for text in batch["text"].to_pylist()]
+            texts = pc.ascii_split_whitespace(batch["text"])
             encoded = (ids + end for ids in words.encode(texts, encode_words))
             documents = map(_whole_document, batch["doc_id"].to_pylist(), encoded)
             yield _rows(packer.place(documents), numbers)
@@ -145,7 +147,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, layout: Layout = Lay
 
     # Stored, so that a task that is run again cannot number or fill its sequences differently.
     texts = docs.select(doc_id(), whole_text().alias("text"))
-    packed = store(map_partitions(texts, pack_partition, _SCHEMA))
+    packed = store(map_partitions(texts, pack_partition, _SCHEMA, _BATCH_BYTES))
     leftovers = packed.where("sequence_id < 0").groupBy("sequence_id")
     merged = leftovers.applyInArrow(lambda group: _merge_leftovers(group, layout), _SCHEMA)
     return packed.where("sequence_id >= 0").unionByName(merged)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from itertools import chain
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,18 +19,22 @@ Columns = Mapping[str, Any]
 
 _BATCH_BYTES = 2 << 20
 _REMEMBERED = 500_000
+_CACHE_BYTES = 48 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def map_partitions(
-    df: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
+    df: DataFrame,
+    work: Callable[[Batches], Iterable[Columns]],
+    schema: str,
+    batch_bytes: int = _BATCH_BYTES,
 ) -> DataFrame:
-    """Feed `work` each partition in batches of about 2 MB; it yields columns by name."""
+    """Feed `work` each partition in batches of about `batch_bytes`; it yields columns by name."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Batches) -> Batches:
-        for columns in work(_small(batches)):
+        for columns in work(_cut_down(batches, batch_bytes)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return df.mapInArrow(run, spark_schema)
@@ -56,11 +60,11 @@ def as_columns(names: Sequence[str], rows: Sequence[Sequence[Any]]) -> Columns:
     return {name: [row[place] for row in rows] for place, name in enumerate(names)}
 
 
-def _small(batches: Batches) -> Batches:
+def _cut_down(batches: Batches, n_bytes: int) -> Batches:
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > 1.5 * _BATCH_BYTES:
+        if batch.num_rows > 1 and batch.nbytes > 1.5 * n_bytes:
             middle = batch.num_rows // 2
-            yield from _small(iter([batch[:middle], batch[middle:]]))
+            yield from _cut_down(iter([batch[:middle], batch[middle:]]), n_bytes)
         elif batch.num_rows:
             yield batch
 
@@ -93,26 +97,35 @@ class Memo(dict):
 
 
 class WordCache:
-    """Remembers the encodings of a bounded number of words.
+    """Remembers the encodings of words in a bounded number of bytes, without a Python object each.
 
     Frequent words tend to be met early, so a full cache forgets its latest quarter. Broadcast an
     empty one to give each Python worker its own for all the tasks of a job.
     """
 
     def __init__(self) -> None:
-        self._known: dict[str, bytes] = {}
+        self._words, self._encodings = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(
-        self, texts: Sequence[Sequence[str]], encode_words: Callable[[list[str]], Iterable[bytes]]
+        self, texts: pa.ListArray, encode_words: Callable[[list[str]], Iterable[bytes]]
     ) -> list[bytes]:
         """Each text's words, encoded and joined. All new words go to `encode_words` in one call."""
-        known = self._known
-        if len(known) >= _REMEMBERED:
-            for _ in range(len(known) - _REMEMBERED * 3 // 4):
-                known.popitem()
-        new = list(set(chain.from_iterable(texts)).difference(known))
-        known.update(zip(new, encode_words(new), strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in texts]
+        while self._words.nbytes + self._encodings.nbytes > _CACHE_BYTES:
+            n_kept = len(self._words) * 3 // 4
+            self._words, self._encodings = self._words[:n_kept], self._encodings[:n_kept]
+
+        coded = texts.flatten().dictionary_encode()
+        wanted = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        encoded = pa.array(encode_words(new.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        self._words = pa.concat_arrays([self._words, new])
+        self._encodings = pa.concat_arrays([self._encodings, encoded])
+
+        by_word = self._encodings.take(places).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, by_word), b"").to_pylist()
 
 
 def store(df: DataFrame) -> DataFrame:
