@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +47,13 @@ def daily_prices(oil: DataFrame) -> DataFrame:
     return interpolate_daily(parse_dates(oil), "dcoilwtico").drop("was_filled")
 
 
-def fill_extract(name: str, distinct: DataFrame) -> DataFrame:
-    """Fill an extract's distinct rows with each column's median or mode, and mark its labels."""
-    filled = impute(distinct, fillable_columns(distinct), keep_integers=True)
+def fill_extract(name: str, distinct: DataFrame, complete: Container[str] = ()) -> DataFrame:
+    """Fill an extract's distinct rows with each column's median or mode, and mark its labels.
+
+    The columns that are known to be `complete` are not read.
+    """
+    columns = [column for column in fillable_columns(distinct) if column not in complete]
+    filled = impute(distinct, columns, keep_integers=True)
     return mark_categorical(filled, LABELS.get(name, ()))
 
 
