@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 
 from salesloom.operators.joins import lookup
 from salesloom.runtime.scratch import materialize
+from salesloom.runtime.shipping import ship_library
 
 
 def with_usual_spelling(df: DataFrame, column: str, usual: str) -> DataFrame:
@@ -19,6 +20,7 @@ def with_usual_spelling(df: DataFrame, column: str, usual: str) -> DataFrame:
     Ties go to the smallest text, and null stays null. Only the distinct spellings pass through
     Python, which is needed because Spark has no Unicode normalisation.
     """
+    ship_library(df.sparkSession)
     label = F.arrow_udf(_canonical, StringType())(column)
     counted = df.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("_n_rows"))
     spellings = materialize(counted.withColumn("_label", label))

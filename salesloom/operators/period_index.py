@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.runtime.scratch import materialize
+from salesloom.runtime.shipping import ship_library
 
 _TOLERANCE = 2e-4
 _MAX_PASSES = 500
@@ -75,6 +76,7 @@ def _spanning_tree(
         .groupBy(a[period].cast("long").alias("a"), b[period].cast("long").alias("b"))
         .agg(F.sum(1 / (1 / a[total] + 1 / b[total])).alias("strength"))
     )
+    ship_library(series.sparkSession)
     forests = links.mapInArrow(_strongest_forest, _LINK_SCHEMA).repartition(1)
     neighbours = defaultdict(list)
     for one, other, strength in forests.mapInArrow(_strongest_forest, _LINK_SCHEMA).collect():

@@ -47,12 +47,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one UTF-8 document. It is renamed into place, so nobody reads half of it."""
+    text = json.dumps(document, indent=4, ensure_ascii=False, default=str)
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one file. It is renamed into place, so nobody reads half of it."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     file_system, location = locate(spark, draft)
     stream = file_system.create(location)
     try:
-        stream.write(json.dumps(document, indent=4, ensure_ascii=False, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     move_into_place(spark, draft, path)

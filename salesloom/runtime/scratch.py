@@ -51,10 +51,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts as long as a table of `materialize` would."""
+    return _create_folder(_current_block.get(), spark, label)
+
+
+def session_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts until the application ends."""
+    return _create_folder(None, spark, label)
+
+
+def _create_folder(block: _Block | None, spark: SparkSession, label: str) -> str:
     path = new_folder(spark, label)
     file_system, location = files.locate(spark, path)
     file_system.mkdirs(location)
-    _remove_after(_current_block.get(), spark, path)
+    _remove_after(block, spark, path)
     return path
 
 

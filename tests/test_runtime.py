@@ -3,6 +3,7 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
+from zipfile import ZipFile
 
 import pytest
 
@@ -11,6 +12,7 @@ from salesloom.jobs.analyses import EXPLORATION
 from salesloom.runtime import files
 from salesloom.runtime.concurrency import for_each, together
 from salesloom.runtime.scratch import materialize, shared_folder, temporary_tables
+from salesloom.runtime.shipping import ship_library
 from salesloom.sinks.database import Database
 from tests.made_up import TINY, write_file, write_tables
 
@@ -104,3 +106,11 @@ def test_a_finished_job_leaves_no_scratch_table_that_its_result_does_not_read(
     result = cli.commands()[job](spark, awkward_folder, str(tmp_path))
     read = {Path(urlparse(file).path).parent for file in result.inputFiles()}
     assert set(scratch.glob("salesloom/*")) - before <= read and result.count()
+
+
+def test_workers_get_the_library_once_and_beyond_the_current_block(spark):
+    for _ in range(2):
+        with temporary_tables():
+            ship_library(spark)
+    (shipped,) = spark.sparkContext.listFiles
+    assert "salesloom/runtime/shipping.py" in ZipFile(urlparse(shipped).path).namelist()
