@@ -70,7 +70,7 @@ WITH RECURSIVE tokens(word, place, token, next_token, settled) AS (
                 ), -1) AS n_lowest_just_before
             FROM ranked
         ), contracted AS (
-            SELECT word, place, lowest, CASE WHEN merged = lowest THEN merged ELSE token END AS token
+            SELECT word, place, lowest, if(merged = lowest, merged, token) AS token
             FROM counted
             WHERE n_lowest_just_before % 2 = 0
         )

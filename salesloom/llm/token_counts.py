@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -24,13 +24,14 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from salesloom.llm.corpus import doc_id, whole_text
 from salesloom.llm.pretokens import Splitter, splitter
 from salesloom.llm.tasks import Batches, Columns, Memo, map_partitions
+from salesloom.runtime.shipping import ship_library
 
 _N_BYTES = 256
 # Cut before their last letter, these words fall into an apostrophe and a letter.
@@ -172,15 +173,7 @@ def prefix_counts(steps: bytes) -> np.ndarray:
 
 def tokens_in_prefix(steps: Column, n_characters: Column) -> Column:
     """The number of tokens left if the text is cut after so many characters; null for a null."""
-
-    def answer(steps: pa.Array, limits: pa.Array) -> pa.Array:
-        found = [
-            None if counts is None else counts[np.clip(limit, 0, len(counts) - 1)]
-            for counts, limit in _questions(steps, limits)
-        ]
-        return pa.array(found, pa.int64())
-
-    return F.arrow_udf(answer, LongType())(steps, n_characters)
+    return _ask(steps, n_characters, lambda counts, limit: counts[min(limit, len(counts) - 1)])
 
 
 def longest_prefix(steps: Column, budget: Column) -> Column:
@@ -188,17 +181,16 @@ def longest_prefix(steps: Column, budget: Column) -> Column:
 
     A longer prefix can have fewer tokens than a shorter one, so this is not a binary search.
     """
+    return _ask(steps, budget, lambda counts, limit: np.flatnonzero(counts <= limit)[-1])
+
 
+def _ask(steps: Column, limits: Column, question: Callable[[np.ndarray, int], int]) -> Column:
     def answer(steps: pa.Array, limits: pa.Array) -> pa.Array:
         found = [
-            None if counts is None else np.flatnonzero(counts <= max(limit, 0))[-1]
-            for counts, limit in _questions(steps, limits)
+            None if row is None or limit is None else question(prefix_counts(row), max(limit, 0))
+            for row, limit in zip(steps.to_pylist(), limits.to_pylist())
         ]
         return pa.array(found, pa.int64())
 
-    return F.arrow_udf(answer, LongType())(steps, budget)
-
-
-def _questions(steps: pa.Array, limits: pa.Array) -> Iterator[Sequence]:
-    for row, limit in zip(steps.to_pylist(), limits.to_pylist()):
-        yield None if row is None or limit is None else prefix_counts(row), limit
+    ship_library(SparkSession.active())
+    return F.arrow_udf(answer, LongType())(steps, limits)
