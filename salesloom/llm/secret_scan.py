@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,14 +32,20 @@ class Detector:
     """A match of `pattern` is a candidate if its `value_group` has `least_length` characters.
 
     The span is the whole match. Unless `always` is set, examples and placeholders are left out.
+    If there are `clues`, every match holds one of them, so texts without any need no search.
     """
 
     kind: str
     pattern: str
+    clues: tuple[str, ...] = ()
     value_group: int = 0
     least_length: int = 1
     always: bool = False
 
+    def occurs_in(self, text: Column) -> Column:
+        has_clue = reduce(or_, map(text.contains, self.clues), F.lit(not self.clues))
+        return has_clue & text.rlike(self.pattern)
+
 
 _ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -47,17 +55,17 @@ _VENDOR_TOKEN = r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END [A-Z ]++-----"
 
 BASE_DETECTORS = (
-    Detector("assign", _ASSIGNMENT, value_group=2, least_length=6, always=True),
-    Detector("access", r"AKIA[A-Z0-9]{16,}", always=True),
+    Detector("assign", _ASSIGNMENT, (":", "="), value_group=2, least_length=6, always=True),
+    Detector("access", r"AKIA[A-Z0-9]{16,}", ("AKIA",), always=True),
     Detector("hex", r"[0-9a-f]{24,}", always=True),
 )
 DETECTORS = (
     *BASE_DETECTORS,
-    Detector("vendor", _VENDOR_TOKEN),
-    Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
-    Detector("bearer", r"Bearer\x20([A-Za-z0-9._~+/=-]{20,})", value_group=1),
-    Detector("url", r"://[^\s:/@]++:([^\s/@]++)@", value_group=1, least_length=6),
-    Detector("private_key", _PRIVATE_KEY, value_group=1, least_length=40),
+    Detector("vendor", _VENDOR_TOKEN, ("_", "-", "AIza")),
+    Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", ("eyJ",)),
+    Detector("bearer", r"Bearer\x20([A-Za-z0-9._~+/=-]{20,})", ("Bearer",), value_group=1),
+    Detector("url", r"://[^\s:/@]++:([^\s/@]++)@", ("://",), value_group=1, least_length=6),
+    Detector("private_key", _PRIVATE_KEY, ("PRIVATE KEY",), value_group=1, least_length=40),
 )
 
 _PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|change_?me|your[_-]|placeholder|passw|x{4}|123456"
@@ -82,7 +90,7 @@ def find_secrets(
     like a real key, `live` for any other of a single owner, and `shared` for the rest.
     """
     with temporary_tables() as keep:
-        candidates = store(_candidates(docs, ownership, detectors))
+        candidates = store(_candidates(docs.where(_any_match(detectors)), ownership, detectors))
         # Every level is aggregated before its shuffle, so a much copied value is no hot key.
         places = candidates.select("secret_hash", "owner", "repository").distinct()
         by_owner = places.groupBy("secret_hash", "owner").count()
@@ -117,10 +125,21 @@ def secrets_by_document(
 def redact_secrets(
     docs: DataFrame, ownership: Ownership = Ownership(), detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
-    """`docs` with each finding replaced: an example by `[EXAMPLE_KEY]`, others by `[SECRET]`."""
+    """`docs` with each finding replaced: an example by `[EXAMPLE_KEY]`, others by `[SECRET]`.
+
+    Only the documents in which a pattern matches are shuffled; the rest pass straight through.
+    """
     replacement = F.when(F.col("verdict") == EXAMPLE, "[EXAMPLE_KEY]").otherwise("[SECRET]")
-    findings = find_secrets(docs, ownership, detectors)
-    return replace_spans(docs, findings.withColumn("replacement", replacement))
+    suspects = store(docs.where(_any_match(detectors)))
+    findings = find_secrets(suspects, ownership, detectors).withColumn("replacement", replacement)
+    return docs.where(~_any_match(detectors)).union(replace_spans(suspects, findings))
+
+
+def _any_match(detectors: Sequence[Detector]) -> Column:
+    def search(text: Column) -> Column:
+        return reduce(or_, (detector.occurs_in(text) for detector in detectors))
+
+    return bind(whole_text(), search)
 
 
 def _candidates(docs: DataFrame, ownership: Ownership, detectors: Sequence[Detector]) -> DataFrame:
