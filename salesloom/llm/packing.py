@@ -3,7 +3,7 @@
 Each task keeps a fixed number of open windows. A document goes into the window that it fills best.
 When it fits none, the fullest window is emitted to make room; if that one would be left with more
 than a little padding, the head of the document fills it first. The windows still open at the end
-of many tasks are then merged.
+of several tasks are then merged.
 
 Every id lies in exactly one piece. A null or empty text is just the end token, and a repeated row
 is packed as often as it occurs. Which documents share a sequence depends on the input's layout.
@@ -44,7 +44,6 @@ _WORDS_AT_ONCE = 128
 _MARKER = " \x7f "
 # A task numbers its sequences from `task * _IDS_PER_TASK`; the upper half is left for merging.
 _IDS_PER_TASK = 1 << 32
-_TASKS_PER_MERGE = 64
 
 _COLUMNS = ("doc_id", "doc_tokens", "start", "length", "ids", "sequence_id", "offset")
 _SCHEMA = (
@@ -55,11 +54,15 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class Layout:
-    """`max_padding` is the free room above which a document is cut to fill an emitted window."""
+    """`max_padding` is the free room above which a document is cut to fill an emitted window.
+
+    The leftovers of `tasks_per_merge` tasks are merged together, which leaves one short sequence.
+    """
 
     capacity: int = 4096
     open_windows: int = 32
     max_padding: int = 16
+    tasks_per_merge: int = 8
 
 
 class Piece(NamedTuple):
@@ -143,7 +146,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, layout: Layout = Lay
             documents = map(_whole_document, batch["doc_id"].to_pylist(), encoded)
             yield _rows(packer.place(documents), numbers)
         # Until they are merged, leftovers have the negative number of their group of tasks.
-        yield _rows(packer.windows, count(-1 - task // _TASKS_PER_MERGE, step=0))
+        yield _rows(packer.windows, count(-1 - task // layout.tasks_per_merge, step=0))
 
     # Stored, so that a task that is run again cannot number or fill its sequences differently.
     texts = docs.select(doc_id(), whole_text().alias("text"))
@@ -223,6 +226,6 @@ def _merge_leftovers(group: pa.Table, layout: Layout) -> pa.Table:
     windows = list(packer.place(pieces))
     windows += last.place(chain.from_iterable(window.pieces for window in packer.windows))
 
-    first_task = (-1 - group["sequence_id"][0].as_py()) * _TASKS_PER_MERGE
+    first_task = (-1 - group["sequence_id"][0].as_py()) * layout.tasks_per_merge
     numbers = count(first_task * _IDS_PER_TASK + _IDS_PER_TASK // 2)
     return pa.table(_rows(windows + last.windows, numbers), group.schema)

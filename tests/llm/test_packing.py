@@ -69,7 +69,8 @@ def test_every_id_of_the_library_lies_in_one_piece(spark, documents, folder_with
 
 def test_the_leftovers_of_many_tasks_are_merged(documents):
     docs = documents([(number, prose(number, 20)) for number in range(200)], n_partitions=70)
-    packed = packing.pack(docs, vocabulary_path("word_bpe_49k.json"), 2, Layout(capacity=512))
+    layout = Layout(capacity=512, tasks_per_merge=64)
+    packed = packing.pack(docs, vocabulary_path("word_bpe_49k.json"), 2, layout)
     assert sum(length < 512 - 16 for length in sequence_lengths(packed.collect())) <= 2
 
 
