@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.corpus import bind, bounded_sample, doc_id, whole_text
+from salesloom.llm.corpus import bind, doc_id, whole_text
 from salesloom.llm.tasks import store
 from salesloom.runtime.scratch import temporary_tables
 
@@ -157,8 +157,8 @@ def plan_cascade(
     """
     texts = docs.select(doc_id(), whole_text().alias("text"))
     with temporary_tables():
-        drawn = bounded_sample(texts, docs.count(), sample_size, "doc_id")
-        sample = store(_measured(drawn, known))
+        share = sample_size / max(docs.count(), sample_size)
+        sample = store(_measured(texts.sample(share, seed=0).limit(sample_size), known))
 
         def rejects(*cascade: Rule) -> Column:
             return _first_rejection(cascade, F.col("text"), F.col("words"), known).isNotNull()
