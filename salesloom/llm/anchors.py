@@ -25,9 +25,8 @@ class Segments(NamedTuple):
     leads: np.ndarray
 
 
-def anchored_segments(data: bytes, window: int, anchor_length: int) -> Segments:
-    """The segments of `data`, which must hold a window. Every window lies in exactly one."""
-    parts = []
+def anchored_segments(data: bytes, window: int, anchor_length: int) -> Iterator[Segments]:
+    """The segments of `data`, in portions of bounded size. Every window lies in exactly one."""
     for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         hashes = _hashes(data[base : base + _WINDOWS_AT_ONCE + window - 1], anchor_length)
         # With the place in the low bits, the leftmost of equal hashes is the smallest.
@@ -37,8 +36,13 @@ def anchored_segments(data: bytes, window: int, anchor_length: int) -> Segments:
         cuts = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]))
         places = (least[cuts[:-1]] & _PLACE_BITS).view(np.int64)
         anchors = hashes[places].view(np.int64)
-        parts.append((anchors, base + cuts[:-1], base + cuts[1:] + window - 1, places - cuts[:-1]))
-    return Segments(*map(np.concatenate, zip(*parts)))
+        yield Segments(anchors, base + cuts[:-1], base + cuts[1:] + window - 1, places - cuts[:-1])
+
+
+def each_segment(data: bytes, window: int, anchor_length: int) -> Iterator[tuple[int, ...]]:
+    """As `anchored_segments`, one anchor, start, end and lead at a time."""
+    for portion in anchored_segments(data, window, anchor_length):
+        yield from zip(*(column.tolist() for column in portion))
 
 
 def _hashes(data: bytes, length: int) -> np.ndarray:

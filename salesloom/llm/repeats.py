@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.anchors import anchored_segments
+from salesloom.llm.anchors import anchored_segments, each_segment
 from salesloom.llm.corpus import bind, digest, doc_id, keyed, row_key, whole_text, with_new_text
 from salesloom.llm.spans import cut_bytes, merge_spans
 from salesloom.llm.suffix_buckets import Q, repeated_extents
@@ -136,11 +136,12 @@ def _shared_segments(
 
 def _count_anchors(batch: pa.RecordBatch, window: int, anchor_length: int) -> Columns:
     counted = [
-        np.unique(anchored_segments(data, window, anchor_length).anchors, return_counts=True)
-        for data in batch["data"].to_pylist()
+        (row, *np.unique(portion.anchors, return_counts=True))
+        for row, data in enumerate(batch["data"].to_pylist())
+        for portion in anchored_segments(data, window, anchor_length)
     ]
-    anchors, counts = zip(*counted)
-    owners = np.repeat(np.arange(len(anchors)), list(map(len, anchors)))
+    rows, anchors, counts = zip(*counted)
+    owners = np.repeat(rows, list(map(len, anchors)))
     return {
         "row_key": batch["row_key"].take(owners),
         "weight": batch["weight"].take(owners),
@@ -156,9 +157,8 @@ def _cut_segments(batch: pa.RecordBatch, window: int, anchor_length: int) -> Col
     for text in batch.to_pylist():
         key, data, weight = text["row_key"], text["data"], text["weight"]
         shared, crowded = set(text["shared"]), set(text["crowded"])
-        segments = anchored_segments(data, window, anchor_length)
         previous, first, total = None, 0, 0
-        for anchor, start, end, lead in zip(*(column.tolist() for column in segments)):
+        for anchor, start, end, lead in each_segment(data, window, anchor_length):
             if anchor not in shared:
                 previous = None
                 continue

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesloom.llm import queries, repeats
-from salesloom.llm.anchors import anchored_segments
+from salesloom.llm.anchors import each_segment
 from salesloom.llm.suffix_buckets import bucket_pointers
 from tests.llm.brute_force import assert_same_rows, repeated_bytes, sha256
 from tests.llm.made_up import odd_documents, prose
@@ -33,7 +33,7 @@ def test_a_pointer_counts_the_smaller_suffixes(grams, depth):
 @settings(deadline=None)
 def test_each_window_lies_in_one_segment_and_its_bytes_decide_the_anchor(text, anchor_length):
     data, seen, starts = text.encode() * 2, {}, []
-    for anchor, first, end, lead in zip(*anchored_segments(data, 24, anchor_length)):
+    for anchor, first, end, lead in each_segment(data, 24, anchor_length):
         for start in range(first, end - 23):
             starts.append(start)
             found = anchor, first + lead - start
