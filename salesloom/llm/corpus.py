@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
 from salesloom.functions.names import quoted
 
@@ -38,14 +39,15 @@ def with_new_text(keyed_docs: DataFrame, new_text: Column) -> DataFrame:
     """Undo `keyed`. Where `new_text` is not null, it replaces the text and sets `n_chars`."""
     document, edited = F.col("document"), F.col("edited")
     changes = {"text": edited, "n_chars": F.length(edited)}
-    return keyed_docs.select(document, new_text.alias("edited")).select(
-        *(
-            F.coalesce(changes[field.name], document[field.name]).alias(field.name)
-            if field.name in changes
-            else document[field.name].alias(field.name)
-            for field in keyed_docs.schema["document"].dataType
-        )
-    )
+
+    def restored(field: StructField) -> Column:
+        old = document[field.name]
+        if field.name not in changes or not isinstance(field.dataType, AtomicType):
+            return old.alias(field.name)
+        return F.coalesce(changes[field.name].cast(field.dataType), old).alias(field.name)
+
+    fields = keyed_docs.schema["document"].dataType
+    return keyed_docs.select(document, new_text.alias("edited")).select(*map(restored, fields))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

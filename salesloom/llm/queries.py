@@ -90,10 +90,16 @@ def encoding_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its size in bytes and tokens, and whether it exceeds the token limit."""
+    """Per document: its size in bytes and tokens, and how much of it fits the token limit."""
     docs = read_table(spark, folder, "documents")
     counted = token_counts.prefix_token_counts(docs, vocabulary_path("byte_bpe_50k.json"))
-    return counted.drop("steps").withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    return counted.select(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        token_counts.longest_prefix(F.col("steps"), F.lit(TOKEN_LIMIT)).alias("chars_within_limit"),
+    )
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:

@@ -85,9 +85,11 @@ def test_token_counts_match_the_library(spark, documents, folder_with, sample_do
         n_tokens = len(tokenizer.encode(text or "", add_special_tokens=False))
         return number, len((text or "").encode()), n_tokens, n_tokens > 1024
 
-    rows = [*sample_documents, *odd_documents(), (1, " the" * 1024), (2, " the" * 1025)]
+    rows = [*sample_documents, *odd_documents(), (-1, " the" * 1024), (-2, " the" * 1025)]
     report = queries.token_count_report(spark, folder_with(documents(rows)))
-    assert_same_rows(report, [expected(*row) for row in rows])
+    assert_same_rows(report.drop("chars_within_limit"), [expected(*row) for row in rows])
+    at_the_limit = report.where("doc_id IN (-1, -2)").select("chars_within_limit")
+    assert_same_rows(at_the_limit, [(4096,), (4096,)])
 
 
 @given(text=tricky_texts | st.sampled_from([*ODD_TEXTS[1:], prose(1, 40), "=" * 150]))
