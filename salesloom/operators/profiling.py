@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -192,10 +192,14 @@ class TableState:
 
     @classmethod
     def from_measures(cls, df: DataFrame, found: Mapping[str, Any]) -> TableState:
-        counts = sorted(zip(_nullable(df), found["nulls"]), key=lambda pair: -pair[1])
-        nulls = {name: count for name, count in counts if count}
         dates = found["first_date"], found["last_date"]
-        return cls(found["n_rows"], len(df.columns), type_names(df), nulls, *dates)
+        state = cls(found["n_rows"], len(df.columns), type_names(df), {}, *dates)
+        return state.with_nulls(dict(zip(_nullable(df), found["nulls"])))
+
+    def with_nulls(self, counts: Mapping[str, int]) -> TableState:
+        """The same state with new null counts for some columns; the largest comes first."""
+        ranked = sorted({**self.nulls, **counts}.items(), key=lambda pair: -pair[1])
+        return replace(self, nulls={name: count for name, count in ranked if count})
 
     @classmethod
     def of(cls, df: DataFrame) -> TableState:

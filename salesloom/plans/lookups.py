@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.operators.duplicates import first_per_key
@@ -45,29 +45,18 @@ def daily_quotes(oil: DataFrame) -> DataFrame:
     return oil.groupBy("date").agg(F.max("dcoilwtico").alias("dcoilwtico"))
 
 
-def hold_edge_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Give rows dated before or after the daily price series its first or last price."""
-    edges = prices.agg(
-        F.struct(
-            F.min("date").alias("first_date"),
-            F.min_by("dcoilwtico", "date").alias("first_price"),
-            F.max_by("dcoilwtico", "date").alias("last_price"),
-        )
-    )
-    is_early = F.col("date") < F.col("_edges.first_date")
-    nearest = F.when(is_early, F.col("_edges.first_price")).when(
-        ~is_early, F.col("_edges.last_price")
-    )
-    return (
-        rows.withColumn("_edges", edges.scalar())
-        .withColumn("dcoilwtico", F.coalesce("dcoilwtico", nearest))
-        .drop("_edges")
-    )
+def held_price(prices: DataFrame) -> Column:
+    """A row's `dcoilwtico`; for one before or after the daily series, its first or last price."""
+    first_day, first_price, last_price = prices.selectExpr(
+        "unix_date(min(date))", "min_by(dcoilwtico, date)", "max_by(dcoilwtico, date)"
+    ).first()
+    is_early = F.unix_date("date") < F.lit(first_day)
+    return F.coalesce("dcoilwtico", F.when(is_early, first_price).when(~is_early, last_price))
 
 
 def with_oil_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add `dcoilwtico` from the daily price series, or from its nearest end."""
-    return hold_edge_prices(lookup_by_date(rows, prices), prices)
+    return lookup_by_date(rows, prices).withColumn("dcoilwtico", held_price(prices))
 
 
 def first_holidays(holidays: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def test_a_faulty_manifest_is_refused(spark, tmp_path, content):
 
 
 def test_a_completed_version_keeps_its_table_when_the_next_one_fails(spark, home, monkeypatch):
-    def fail_while_writing(joined, prices):
+    def fail_while_writing(joined, fills):
         failure = F.when(F.col("id") == 4, F.raise_error("stop"))
         return joined.withColumn("sales", failure.cast("double"))
 
