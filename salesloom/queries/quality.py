@@ -18,7 +18,7 @@ from salesloom.plans.sales_table import sales_table, unify
 from salesloom.queries.inputs import Inputs
 from salesloom.runtime import files
 from salesloom.runtime.concurrency import for_each
-from salesloom.runtime.scratch import output_folder
+from salesloom.runtime.scratch import output_folder, temporary_tables
 from salesloom.sources.catalog import load_catalog, read_table
 from salesloom.sources.schemas import FILE_ORDER, HOLIDAYS, OIL, SALES, STORES, TRANSACTIONS
 
@@ -36,12 +36,14 @@ def _report(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) ->
     return read_report(spark, path)
 
 
+@temporary_tables()
 def raw_quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save the JSON quality report of the five extracts as delivered, and list its findings."""
     path = files.join(output_folder(spark, output, "quality"), RAW_REPORT)
     return _report(spark, load_catalog(spark, folder), path)
 
 
+@temporary_tables()
 def clean_quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save the JSON quality report of the five extracts after cleaning, and list its findings."""
     path = files.join(output_folder(spark, output, "quality"), CLEAN_REPORT)

@@ -15,7 +15,7 @@ from salesloom.runtime.scratch import materialize_measured
 
 PART = "part"
 
-IDS_PER_PART = 1 << 16
+IDS_PER_PART = 1 << 14
 # Ranges wrap around, so scattered ids cannot multiply partitions.
 _MAX_RANGE_PARTITIONS = 4096
 

@@ -16,7 +16,10 @@ from salesloom.operators.key_sets import (
 )
 from salesloom.runtime import files
 from salesloom.runtime.scratch import materialize
-from salesloom.sinks.partitioned import IDS_PER_PART, PartitionedTable
+from salesloom.sinks.partitioned import PartitionedTable
+
+# A partition of seen keys covers 67 million of them in 16 MB.
+_BLOCKS_PER_PART = 1 << 20
 
 
 def once_per_batch(
@@ -65,7 +68,7 @@ class FirstArrivals(RunningTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str) -> None:
-        seen = PartitionedTable.by_range(spark, path, KEY_SET_SCHEMA, BLOCK, IDS_PER_PART)
+        seen = PartitionedTable.by_range(spark, path, KEY_SET_SCHEMA, BLOCK, _BLOCKS_PER_PART)
         super().__init__(seen, merge_sets)
         self._key = key
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from salesloom.operators import medians
+from salesloom.operators import estimates, medians
 from salesloom.operators.imputation import (
     impute,
     impute_approx_median,
@@ -14,6 +14,7 @@ from salesloom.operators.imputation import (
     summarize_columns,
 )
 from salesloom.operators.medians import grouped_median
+from salesloom.operators.profiling import approx_profile
 from salesloom.plans.cells import roll_up
 from salesloom.plans.cleaning import clean_cells
 from salesloom.queries.cleaning import approx_median_impute
@@ -159,3 +160,13 @@ def test_store_quantiles_are_within_their_rank_error(spark, request, data):
         for percent in (50, 90, 99):
             _assert_near_quantile(row[f"p{percent}"], values, percent / 100, slack=0.005)
     assert not by_store
+
+
+def test_sketches_from_many_shards_merge_to_one_estimate(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "_TASKS_PER_SHARD", 2)
+    numbers = spark.range(100_000, numPartitions=9).selectExpr("double(id) AS x")
+    (found,) = estimates.approx_quantiles(numbers, [], "x", [50, 99]).collect()
+    assert (found.n_rows, found.min_x, found.max_x) == (100_000, 0, 99_999)
+    assert (found.p50, found.p99) == pytest.approx((50_000, 99_000), abs=500)
+    (profile,) = approx_profile(numbers.selectExpr("x % 5000 AS x")).collect()
+    assert tuple(profile) == ("x", 100_000, 0, pytest.approx(5_000, rel=0.02))

@@ -38,6 +38,15 @@ def test_only_the_tables_made_inside_a_block_are_removed(spark):
     assert kept.count() == 3
 
 
+def test_a_kept_table_lasts_until_the_outer_block_ends(spark):
+    with temporary_tables():
+        with temporary_tables() as keep:
+            step = materialize(spark.range(3))
+            result = keep(materialize(step).where("id > 0"))
+        assert result.count() == 2 and not files.exists(spark, step.inputFiles()[0])
+    assert not files.exists(spark, result.inputFiles()[0])
+
+
 def test_concurrent_actions_inherit_job_properties_and_raise_failures(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")
@@ -96,7 +105,11 @@ def test_the_analyses_are_stored_from_files_under_the_callers_names(spark, tmp_p
 
 
 @pytest.mark.parametrize(
-    "job", ["sales_etl", "export_results", "sales_forecast", "sales_upsert", "dashboard_rollup"]
+    "job",
+    [
+        *("sales_etl", "export_results", "sales_forecast"),
+        *("sales_upsert", "dashboard_rollup", "clean_quality_report"),
+    ],
 )
 def test_a_finished_job_leaves_no_scratch_table_that_its_result_does_not_read(
     spark, awkward_folder, tmp_path, job
