@@ -81,7 +81,13 @@ def _removed_spans(docs: DataFrame, window: int, group_size: int) -> DataFrame:
     anchor_lengths = (window // 3, window - 2 * Q, window, window)
     with temporary_tables() as keep:
         spans = _repeated_spans(weighted, window, anchor_lengths, group_size)
-        return keep(store(merge_spans(spans.distinct())))
+        return _for_text_join(keep(store(merge_spans(spans.distinct()))))
+
+
+def _for_text_join(findings: DataFrame) -> DataFrame:
+    """Findings grow with the corpus, so they are never broadcast. They are far smaller than their
+    texts, though, and hashing them spares the join a sort of the texts."""
+    return findings.hint("shuffle_hash")
 
 
 def _repeated_spans(
@@ -130,7 +136,7 @@ def _shared_segments(
             F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"),
         )
     )
-    affected = texts.join(store(wanted), "row_key")
+    affected = texts.join(_for_text_join(store(wanted)), "row_key")
     return map_batches(affected, partial(_cut_segments, **lengths), _SEGMENT_SCHEMA)
 
 
