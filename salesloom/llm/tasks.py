@@ -38,6 +38,9 @@ def map_partitions(
     def run(batches: Batches) -> Batches:
         for columns in work(_cut_down(batches, batch_bytes)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # Workers are kept for later stages, and would otherwise sit on their peak memory.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(run, spark_schema)
 
