@@ -34,9 +34,9 @@ def store_day_counts(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy(*STORE_DAY).agg(F.max("transactions").alias("transactions"))
 
 
-def with_transactions(rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add the store-day's `transactions`, or 0 if the store reported none."""
-    joined = lookup(rows, store_day_counts(transactions), STORE_DAY)
+def with_transactions(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `transactions` from the `store_day_counts`, or 0 if the store reported none."""
+    joined = lookup(rows, counts, STORE_DAY)
     return joined.withColumn("transactions", F.zeroifnull("transactions"))
 
 

@@ -4,7 +4,12 @@ import pytest
 
 from salesloom.plans import audit, holidays, oil, promotions, sales, traffic
 from salesloom.plans.cells import roll_up
-from salesloom.plans.lookups import first_holidays, with_holiday_flag, with_transactions
+from salesloom.plans.lookups import (
+    first_holidays,
+    store_day_counts,
+    with_holiday_flag,
+    with_transactions,
+)
 from tests.comparison import assert_rows
 from tests.made_up import day
 
@@ -108,7 +113,8 @@ def test_a_days_count_is_added_per_row_or_once(table):
         "store_nbr long, date date, transactions long", [(1, day(1), 10), (1, day(1), 4)]
     )
     per_row = [(1, 50.0, 20, 2.5)]
-    assert_rows(traffic.store_average_ticket(with_transactions(rows, counts)), per_row)
+    joined = with_transactions(rows, store_day_counts(counts))
+    assert_rows(traffic.store_average_ticket(joined), per_row)
     assert_rows(traffic.store_average_ticket(traffic.store_day_cells(rows, counts)), per_row)
     assert_rows(traffic.store_ticket_per_store_day(rows, counts), [(1, 1, 50.0, 10, 5.0)])
 
