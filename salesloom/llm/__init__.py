@@ -1,6 +1,7 @@
 """Operators that turn web pages, documents and embeddings into training data.
 
-A table of documents needs the columns `doc_id` and `text`. Unless an operator says otherwise:
+A table of documents needs the columns `doc_id` and `text`, and for the secret scan one that names
+the owner. Unless an operator says otherwise:
 
 - a null text counts as empty, and bytes that are not UTF-8 as U+FFFD;
 - texts are processed whole, however long they are;

@@ -4,6 +4,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import made_up
 
@@ -30,3 +31,20 @@ def folder_with(tmp_path_factory):
 def sample_documents(sample_folder) -> list[made_up.Document]:
     table = pq.read_table(f"{sample_folder}/documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+@pytest.fixture
+def group_sizes(monkeypatch):
+    """Record the largest group that each call of a module's `map_groups` hands to a task."""
+
+    def watch(module) -> list[int]:
+        sizes, map_groups = [], module.map_groups
+
+        def measuring(df, key, *rest):
+            sizes.append(df.groupBy(key).count().agg(F.zeroifnull(F.max("count"))).first()[0])
+            return map_groups(df, key, *rest)
+
+        monkeypatch.setattr(module, "map_groups", measuring)
+        return sizes
+
+    return watch

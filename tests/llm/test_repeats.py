@@ -71,6 +71,14 @@ def test_the_result_stays_exact_when_crowded_anchors_are_cut_again(documents, wi
     assert_same_rows(actual, [(row[0], *row[3:]) for row in expected_rows(rows, window)])
 
 
+def test_a_passage_in_every_document_makes_no_large_group(documents, group_sizes):
+    sizes, passage = group_sizes(repeats), prose(0, 90)
+    rows = [(number, prose(number, 30) + passage + prose(-number, 9)) for number in range(1, 400)]
+    found = repeats.find_repeats(documents(rows), group_size=20).select("doc_id", "kept")
+    assert_same_rows(found, [(row[0], row[4]) for row in expected_rows(rows, 400)])
+    assert len(sizes) > 1 and max(sizes) <= 20
+
+
 def test_removal_keeps_texts_valid_and_drops_emptied_rows(documents):
     shared = prose(1, 100)
     rows = [(1, f"one é{shared}é end"), (2, f"two ©{shared}è fin"), (3, shared), (4, ""), (5, None)]

@@ -46,12 +46,14 @@ def test_groups_match_a_comparison_of_all_pairs(spark, documents, folder_with, s
     assert_same_rows(report, expected)
 
 
-def test_no_link_is_lost_when_crowded_buckets_are_split(table):
+def test_no_link_is_lost_when_crowded_buckets_are_split(table, group_sizes):
+    sizes = group_sizes(simhash)
     values = cloud(1, 500, 26) + cloud(2, 100, 63)
     fingerprints = table("fingerprint long", [(value,) for value in values])
     found = connected_components(simhash.link_fingerprints(fingerprints, bucket_size=16))
     groups = groups_within(values, 3)
     assert_same_rows(found, [(node, min(g)) for g in groups for node in g if node != min(g)])
+    assert max(sizes) <= 16
 
 
 def test_long_chains_and_hubs_become_stars(table):
