@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.operators.joins import join_groups
 from salesloom.plans import oil
 from salesloom.plans.cleaning import clean_extracts, standardize_dates
 from salesloom.plans.lookups import STORE_DAY, with_store, with_transactions
@@ -54,6 +55,16 @@ def test_a_hot_store_day_is_split_in_every_join_of_the_sales_table(spark, awkwar
     assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") == 3
 
 
+def test_a_hot_group_is_split_when_values_meet_the_range_of_their_median(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, NULL, id % 1000) AS store_nbr", "double(xxhash64(id)) AS sales"
+    )
+    values = materialize(rows)
+    ranges = materialize(values.groupBy("store_nbr").agg(F.min("sales").alias("low")))
+    with settings(spark, NOTHING_FITS_A_BROADCAST):
+        assert "skew=true" in executed_plan(join_groups(values, ranges, ["store_nbr"], "inner"))
+
+
 def test_an_analysis_reads_only_the_columns_it_needs(spark, awkward_folder):
     with recorded_scans(spark) as scans:
         sales.family_sales_share(spark, awkward_folder).collect()
