@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.corpus import doc_id, whole_text
-from salesloom.llm.pretokens import Splitter, splitter
+from salesloom.llm.pretokens import Splitter
 from salesloom.llm.tasks import Batches, Columns, WordCache, map_partitions
 
 # Each row also carries the token after its own, so finding pairs takes no window or self-join.
@@ -117,7 +117,7 @@ def load_ranks(path: str) -> Ranks:
         np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
         pa.table(list(np.array(merges, np.int32).T), names=["token", "next_token", "merged"]),
         pa.table({"token": np.array(list(ranks.values()), np.int32), "spelling": spellings}),
-        splitter(),
+        Splitter(ranks),
     )
 
 
@@ -131,8 +131,7 @@ class Codec:
         database.from_arrow(ranks.vocabulary).create("vocabulary")
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        split = [self._ranks.splitter.split(text) for text in texts]
-        packed = self._words.encode(pa.array(split, pa.list_(pa.string())), self._encode_words)
+        packed = self._words.encode(self._ranks.splitter.split(texts), self._encode_words)
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 

@@ -1,59 +1,97 @@
-"""Split text into the words within which byte-level BPE merges."""
+r"""Split texts into the words within which byte-level BPE merges, a whole batch at a time.
+
+The words are the matches of the byte-level vocabularies' pattern,
+
+    's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+
+cut again between any two characters whose facing bytes stand together in no token. No merge can
+cross such a seam, so the ids stay the same, while rare and long words fall into common short ones.
+"""
 
 from __future__ import annotations
 
 import os
 import re
 import sys
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
-# The split pattern of the byte-level vocabularies, with its classes of characters left open.
-_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
-_BASIC_PLANE = 0x10000
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_CLASSES = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}
+_CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 
 
-@dataclass(frozen=True)
 class Splitter:
-    """`basic` is `full` cut down to the first Unicode plane, which matches twice as fast."""
+    """Finds the words of texts for the vocabulary of these `tokens`."""
+
+    def __init__(self, tokens: Iterable[bytes]):
+        self._classes = _character_classes()
+        pairs = set(chain.from_iterable(map(pairwise, tokens)))
+        self._is_seam = np.ones(1 << 16, bool)
+        self._is_seam[[left << 8 | right for left, right in pairs]] = False
+
+    @property
+    def spaces(self) -> str:
+        """All characters that count as white space."""
+        return "".join(map(chr, np.flatnonzero(self._classes == _SPACE)))
+
+    def split(self, texts: Sequence[str]) -> pa.ListArray:
+        """Each text's words. They share one buffer, so no word becomes a Python object."""
+        joined, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
+        # With one more character, the end of the last word is found like any other.
+        data = np.frombuffer(joined.encode() + b"\0", np.uint8)
+        first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
+        is_seam = self._is_seam.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
+        starts = np.flatnonzero(self._match_starts(joined, bounds) | is_seam.take(first_bytes))
+
+        offsets = first_bytes.take(starts).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (offsets, data)))
+        return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), words)
+
+    def _match_starts(self, joined: str, bounds: np.ndarray) -> np.ndarray:
+        """For each character, and for the end, whether a match of the pattern starts there."""
+        codes = _code_points(joined)
+        classes = self._classes.take(codes)
+        opens_text = np.zeros(len(codes) + 1, bool)
+        opens_text[bounds] = True
+        starts = opens_text.copy()
+        starts[1:-1] |= classes[1:] != classes[:-1]
+
+        # The last space before a word leaves its run, and joins the word if it is a plain one.
+        is_space = classes == _SPACE
+        before_word = is_space[:-1] & ~is_space[1:] & ~opens_text[1:-1]
+        starts[:-2] |= before_word
+        starts[1:-1] &= ~(before_word & (codes[:-1] == ord(" ")))
+
+        for start, end in map(re.Match.span, _CONTRACTION.finditer(joined)):
+            if starts[start] and not (opens_text[start + 1] or opens_text[end - 1]):
+                starts[start + 1], starts[end] = False, True
+        return starts
 
-    basic: re.Pattern[str]
-    full: re.Pattern[str]
-    spaces: str
 
-    def split(self, text: str) -> list[str]:
-        is_basic = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
-        return (self.basic if is_basic else self.full).findall(text)
+def vocabulary_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file, by default in the folder that the variable `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 @cache
-def splitter() -> Splitter:
+def _character_classes() -> np.ndarray:
     """Python and the tokenizer libraries know different versions of Unicode, so what counts as a
     letter, digit or space is asked of the library."""
     codes = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
     everything = codes.tobytes().decode("utf-32-le")
-    members = {}
-    for name, pattern in _CLASSES.items():
-        kept = Replace(Regex(f"[^{pattern}]+"), "").normalize_str(everything)
-        members[name] = np.frombuffer(kept.encode("utf-32-le"), "<u4")
-
-    def compiled(limit: int) -> re.Pattern[str]:
-        ranges = {name: _ranges(found[found < limit]) for name, found in members.items()}
-        return re.compile(_PATTERN.format(**ranges))
-
-    return Splitter(compiled(_BASIC_PLANE), compiled(sys.maxunicode + 1), _ranges(members["S"]))
-
-
-def vocabulary_path(name: str, folder: str | None = None) -> str:
-    """A tokenizer's file, by default in the folder that the variable `TOKENIZER_DIR` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, pattern in _CLASSES.items():
+        members = Replace(Regex(f"[^{pattern}]+"), "").normalize_str(everything)
+        classes[_code_points(members)] = kind
+    return classes
 
 
-def _ranges(codes: np.ndarray) -> str:
-    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
-    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")

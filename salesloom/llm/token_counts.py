@@ -14,10 +14,10 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, starmap, zip_longest
 from operator import sub
 from pathlib import Path
 
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from salesloom.llm.corpus import doc_id, whole_text
-from salesloom.llm.pretokens import Splitter, splitter
-from salesloom.llm.tasks import Batches, Columns, Memo, map_partitions
+from salesloom.llm.pretokens import Splitter
+from salesloom.llm.tasks import Batches, Columns, Memo, WordCache, map_partitions
 from salesloom.runtime.shipping import ship_library
 
 _N_BYTES = 256
@@ -79,14 +79,15 @@ def load_merges(path: str) -> Merges:
     numbers |= {chr(_N_BYTES + place): byte for place, byte in enumerate(others)}
 
     specials = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
-    merges = Merges([chr(byte) for byte in range(_N_BYTES)], [], {}, specials, splitter())
+    spellings, parts, merged = [chr(byte) for byte in range(_N_BYTES)], [], {}
     for merge in model["merges"]:
         left, right = merge.split(" ") if isinstance(merge, str) else merge
         pair = numbers[left], numbers[right]
-        merges.merged[pair] = numbers[left + right] = len(merges.spellings)
-        merges.parts.append(pair)
-        merges.spellings.append(merges.spellings[pair[0]] + merges.spellings[pair[1]])
-    return merges
+        merged[pair] = numbers[left + right] = len(spellings)
+        parts.append(pair)
+        spellings.append(spellings[pair[0]] + spellings[pair[1]])
+    splitter = Splitter(token.encode("latin-1") for token in [*spellings, *_LONG_CONTRACTIONS])
+    return Merges(spellings, parts, merged, specials, splitter)
 
 
 class PrefixCounter:
@@ -104,24 +105,33 @@ class PrefixCounter:
         endings.make_automaton()
         n_tokens = len(merges.spellings)
         may_follow = Memo(lambda pair: merges.stay_apart(*divmod(pair, n_tokens), n_tokens))
-        self._word_steps = Memo(partial(_word_steps, endings, may_follow, n_tokens))
-
-    def steps(self, text: str) -> bytes:
-        *parts, last = self._specials.split(text)
-        steps = []
-        for plain, special in zip(parts[::2], parts[1::2]):
-            # Until its last character, a special string is ordinary text.
-            before = self._plain_steps(plain + special[:-1])
+        self._word_steps = partial(_word_steps, endings, may_follow, n_tokens)
+        self._words, self._run_steps = WordCache(), Memo(self._word_steps)
+
+    def steps(self, texts: Sequence[str]) -> list[bytes]:
+        """One signed byte per character of each text."""
+        stretches = [
+            list(zip_longest(parts[::2], parts[1::2], fillvalue=""))
+            for parts in map(self._specials.split, texts)
+        ]
+        # Until its last character, a special string is ordinary text.
+        ordinary = [plain + special[:-1] for text in stretches for plain, special in text]
+        by_word = self._words.encode(self._split(ordinary), partial(map, self._word_steps))
+        counted = map(self._with_whole_runs, ordinary, by_word)
+
+        def finish(plain: str, special: str) -> bytes:
+            before = next(counted)
             excess = sum(array("b", before[len(plain) :]))
-            steps += [before, array("b", [1 - excess])]
-        return b"".join([*steps, self._plain_steps(last)])
+            return before + array("b", [1 - excess]).tobytes() if special else before
+
+        return [b"".join(starmap(finish, text)) for text in stretches]
 
-    def _plain_steps(self, text: str) -> bytes:
-        steps = array("b", b"".join(map(self._word_steps.__getitem__, self._split(text))))
-        # A run of spaces gives its last to the next word, but not in the prefix that ends with it.
+    def _with_whole_runs(self, text: str, by_word: bytes) -> bytes:
+        """A run of spaces gives its last to the next word, but not in the prefix that it ends."""
+        steps = array("b", by_word)
         for run in self._space_runs.finditer(text):
             if run.end() < len(text):
-                whole = sum(array("b", self._word_steps[run[0]]))
+                whole = sum(array("b", self._run_steps[run[0]]))
                 change = whole - sum(steps[run.start() : run.end()])
                 steps[run.end() - 1] += change
                 steps[run.end()] -= change
@@ -153,7 +163,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def count(batches: Batches) -> Iterator[Columns]:
         counter = PrefixCounter(merges.value)
         for batch in batches:
-            steps = [counter.steps(text) for text in batch["text"].to_pylist()]
+            steps = counter.steps(batch["text"].to_pylist())
             yield {
                 "doc_id": batch["doc_id"],
                 "n_bytes": batch["n_bytes"],

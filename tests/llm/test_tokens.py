@@ -1,11 +1,13 @@
 import base64
 import random
 import string
+from itertools import product
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesloom.llm import byte_bpe, queries, token_counts
-from salesloom.llm.pretokens import vocabulary_path
+from salesloom.llm.pretokens import Splitter, vocabulary_path
 from tests.llm.brute_force import assert_same_rows, sha256
 from tests.llm.made_up import ODD_TEXTS, odd_documents, prose
 
@@ -44,6 +46,30 @@ def counter():
     return token_counts.PrefixCounter(merges)
 
 
+def test_without_seams_a_batch_splits_as_each_text_does_by_the_pattern():
+    splitter = Splitter(map(bytes, product(range(256), repeat=2)))
+    short = ["".join(some) for n in range(6) for some in product("'sre \n1é", repeat=n)]
+    texts = [*short, *random.Random(0).sample(short, len(short)), ODD_TEXTS[6], ODD_TEXTS[8]]
+    assert splitter.split(texts).to_pylist() == list(map(regex.compile(PATTERN).findall, texts))
+    assert splitter.split([]).to_pylist() == []
+    assert splitter.split(["", ""]).to_pylist() == [[], []]
+
+
+def test_words_are_cut_only_between_characters_that_no_token_joins():
+    splitter = Splitter([b" ab", "cé".encode()[:2]])
+    assert splitter.split([" abcé日"]).to_pylist() == [[" ab", "cé", "日"]]
+
+
+def test_words_of_many_thousand_letters_encode_and_count_as_in_the_library(counter):
+    encoding, chance = library_encoding("byte_bpe_50k.tiktoken"), random.Random(0)
+    alphabets = [string.ascii_lowercase, "ACGT", list(map(chr, range(0x4E00, 0x9000)))]
+    texts = ["".join(chance.choices(some, k=30_000)) for some in alphabets]
+    expected = [encoding.encode_ordinary(text) for text in texts]
+    assert new_codec("byte_bpe_50k.tiktoken").encode(texts).to_pylist() == expected
+    totals = [token_counts.prefix_counts(steps)[-1] for steps in counter.steps(texts)]
+    assert totals == list(map(len, expected))
+
+
 def test_ids_and_decoded_bytes_match_the_library(spark, documents, folder_with, sample_documents):
     encoding = library_encoding("byte_bpe_50k.tiktoken")
 
@@ -96,7 +122,8 @@ def test_token_counts_match_the_library(spark, documents, folder_with, sample_do
 @settings(max_examples=400, deadline=None)
 def test_every_prefix_has_the_count_of_its_own_encoding(counter, tokenizer, text):
     expected = [len(tokenizer.encode(text[:end])) for end in range(len(text) + 1)]
-    assert token_counts.prefix_counts(counter.steps(text)).tolist() == expected
+    for steps in counter.steps([text, text]):
+        assert token_counts.prefix_counts(steps).tolist() == expected
 
 
 def test_truncation_and_budget_questions_are_answered_from_the_steps(documents, tokenizer):
