@@ -30,19 +30,38 @@ def executed_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def _executions(spark: SparkSession) -> list:
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    found = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return [found.apply(place) for place in range(found.size())]
+
+
+def last_plan(spark: SparkSession) -> str:
+    """The plan of the latest action, which may be a write."""
+    return _executions(spark)[-1].physicalPlanDescription()
+
+
 @contextmanager
 def recorded_scans(spark: SparkSession) -> Iterator[list[set[str]]]:
     """After the block, the list has the columns of each different scan of each action in it."""
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        found = spark._jsparkSession.sharedState().statusStore().executionsList()
-        return [found.apply(place) for place in range(found.size())]
-
-    scans, last = [], max((run.executionId() for run in executions()), default=-1)
+    scans, last = [], max((run.executionId() for run in _executions(spark)), default=-1)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield scans
-    for run in executions():
+    for run in _executions(spark):
         if run.executionId() > last:
             schemas = set(re.findall(r"ReadSchema: (\S+)", run.physicalPlanDescription()))
             scans += [set(re.findall(r"(\w+):", schema)) for schema in schemas]
+
+
+@contextmanager
+def recorded_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list has the number of rows in each shuffle of each action in it."""
+    sizes, last = [], max((run.executionId() for run in _executions(spark)), default=-1)
+    yield sizes
+    store = spark._jsparkSession.sharedState().statusStore()
+    for run in _executions(spark):
+        if run.executionId() > last:
+            wanted = re.findall(r"shuffle records written,(\d+)", run.metrics().mkString())
+            values = store.executionMetrics(run.executionId()).mkString("\n")
+            counts = re.findall(r"(\d+) -> ([\d,]+)", values)
+            sizes += [int(count.replace(",", "")) for metric, count in counts if metric in wanted]
