@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from salesloom.functions.names import quoted
+from salesloom.operators.key_sets import Screen, is_integer_key, key_set
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
@@ -20,7 +22,14 @@ def change_set(old: DataFrame, new: DataFrame, key: str, show_old: Sequence[str]
 
     `change_type` says which, and `changed_columns` lists what an update changed. The columns in
     `show_old` also appear with their former value, as `old_<name>`. Nulls equal each other.
+
+    Flat tables with an integer key are first compared by a 64-bit digest of each row, so that
+    unchanged rows are not shuffled. A change escapes it with a chance of one in 2^64.
     """
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in new.schema)
+    if is_flat and is_integer_key(new, key) and set(new.dtypes) <= set(old.dtypes):
+        screen = Screen.of(_unsettled_keys(old, new, key))
+        old, new = screen.caught(old, key), screen.caught(new, key)
     values = {name: data_type for name, data_type in new.dtypes if name != key}
     before, after = F.col("_old"), F.col("_new")
 
@@ -45,6 +54,26 @@ def change_set(old: DataFrame, new: DataFrame, key: str, show_old: Sequence[str]
     return described.where(~F.col("changed_columns").eqNullSafe(""))
 
 
+def _unsettled_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The set of all keys but those with one row in each table and the same digest in both."""
+    columns = [F.col(quoted(name)) for name in new.columns]
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).alias("digest")
+    before, after = (
+        table.select(digest, F.col(quoted(key)).alias("key"), F.lit(is_new).alias("is_new"))
+        for table, is_new in ((old, False), (new, True))
+    )
+    is_settled = "count(key) = 2 AND count_if(is_new) = 1 AND bit_xor(digest) = 0"
+    # Neighbouring keys travel together. Grouping before the shuffle would merge nothing.
+    keys = (
+        before.union(after)
+        .repartition(F.shiftright("key", 6))
+        .groupBy(F.shiftright("key", 6), "key")
+        .agg(F.expr(f"{is_settled} AS is_settled"))
+    )
+    return key_set(keys.where("NOT is_settled"), "key")
+
+
 def apply_changes(old: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The new version of a table. Applying the same changes again changes nothing more."""
     current = changes.where(F.col("change_type") != DELETE).select(*map(quoted, old.columns))

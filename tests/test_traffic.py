@@ -8,13 +8,15 @@ import pytest
 from salesloom.jobs.etl import run_etl
 from salesloom.jobs.quality_report import profile_tables
 from salesloom.operators import key_sets
+from salesloom.operators.changes import change_set
 from salesloom.operators.duplicates import count_copies
 from salesloom.queries import loads_sql
+from salesloom.runtime.scratch import materialize
 from salesloom.sources import catalog
 from salesloom.sources.schemas import SALES, TRANSACTIONS, UPDATES
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.made_up import TINY, day, write_tables
-from tests.sessions import recorded_shuffles
+from tests.sessions import recorded_shuffles, settings
 from tests.test_duplicates import CASES
 
 N_ROWS = 6_000
@@ -55,3 +57,21 @@ def test_the_main_job_shuffles_only_rows_that_may_be_repeats(spark, tmp_path, mo
     assert [result.input_summaries[name].n_repeats for name in (SALES, TRANSACTIONS)] == [30, 1]
     assert result.quality_report[TRANSACTIONS]["n_duplicates"] == 1
     assert result.quality_report == profile_tables(result.cleaned_inputs)
+
+
+def test_unchanged_rows_travel_only_as_digests(spark):
+    old = materialize(spark.range(N_ROWS).selectExpr("id", "'a' AS x", "string(NULL) AS y"))
+    new = materialize(old.selectExpr("id", "if(id = 5, y, x) AS x", "if(id = 5, x, y) AS y"))
+    with settings(spark, NO_BROADCASTS):
+        changes = change_set(old, new, "id")
+        with recorded_shuffles(spark) as shuffles:
+            assert_rows(changes, [(5, "update", "x,y", None, "a")])
+    assert shuffles == [1, 1]
+
+
+def test_repeated_and_null_keys_are_compared_in_full(table):
+    rows = table("id long, x string", [(1, "a"), (1, "b"), (None, "c"), (0, "d"), (2, "e")])
+    assert_rows(
+        change_set(rows, rows, "id").drop("changed_columns"),
+        [(1, "update", "a"), (1, "update", "b"), (None, "insert", "c"), (None, "delete", None)],
+    )
