@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.dates import month_number, year_and_month
 from salesloom.operators.column_types import parse_dates
 from salesloom.operators.duplicates import last_per_key
+from salesloom.operators.key_sets import Screen, is_integer_key, key_set
 from salesloom.plans.cells import roll_up, total_sales
 from salesloom.runtime.scratch import materialize_counted, materialize_measured
 
@@ -48,12 +49,21 @@ def replace_rows(sales: DataFrame, versions: DataFrame, *, broadcast: bool = Fal
 
     Pass `broadcast` only after checking that the versions are few.
     """
-    kept = sales.join(_ids(versions, broadcast), "id", "left_anti")
+    _, kept = _split_by_ids(sales, versions, broadcast)
     return kept.unionByName(versions.select(sales.columns))
 
 
-def _ids(versions: DataFrame, broadcast: bool) -> DataFrame:
-    return F.broadcast(versions.select("id")) if broadcast else versions.select("id")
+def _split_by_ids(
+    sales: DataFrame, versions: DataFrame, broadcast: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that have the id of a version, and the others. Most of those are never shuffled."""
+    ids = F.broadcast(versions.select("id")) if broadcast else versions.select("id")
+    if broadcast or not (is_integer_key(sales, "id") and is_integer_key(ids, "id")):
+        return sales.join(ids, "id", "left_semi"), sales.join(ids, "id", "left_anti")
+    screen = Screen.of(key_set(ids, "id"))
+    caught = screen.caught(sales, "id")
+    others = caught.join(ids, "id", "left_anti").unionByName(screen.passed(sales, "id"))
+    return caught.join(ids, "id", "left_semi"), others
 
 
 def restate(current: DataFrame, updates: DataFrame, month: str | None = None) -> Restatement:
@@ -69,7 +79,8 @@ def restate(current: DataFrame, updates: DataFrame, month: str | None = None) ->
         parse_dates(latest_versions(updates)).withColumn(month, month_number())
     )
     are_few = n_ids <= MAX_BROADCAST_IDS
-    previous = current.join(_ids(latest, are_few), "id", "left_semi").select(
+    restated, _ = _split_by_ids(current, latest, are_few)
+    previous = restated.select(
         "id", F.struct(*VERSION).alias("_version"), F.col(month).alias("_month_left")
     )
     is_newer = F.isnull("_version.update_id") | (F.struct(*VERSION) > F.col("_version"))

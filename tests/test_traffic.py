@@ -4,14 +4,17 @@ import datetime
 from collections import Counter
 
 import pytest
+from pyarrow import parquet
 
 from salesloom.jobs.etl import run_etl
 from salesloom.jobs.quality_report import profile_tables
 from salesloom.operators import key_sets
 from salesloom.operators.changes import change_set
 from salesloom.operators.duplicates import count_copies
+from salesloom.plans.restatements import replace_rows
 from salesloom.queries import loads_sql
 from salesloom.runtime.scratch import materialize
+from salesloom.sinks.folder import Folder
 from salesloom.sources import catalog
 from salesloom.sources.schemas import SALES, TRANSACTIONS, UPDATES
 from tests.comparison import assert_matches_sql, assert_rows
@@ -75,3 +78,17 @@ def test_repeated_and_null_keys_are_compared_in_full(table):
         change_set(rows, rows, "id").drop("changed_columns"),
         [(1, "update", "a"), (1, "update", "b"), (None, "insert", "c"), (None, "delete", None)],
     )
+
+
+def codecs(stored) -> set[str]:
+    files = [parquet.read_metadata(file) for file in stored.inputFiles()]
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_rows_without_a_new_version_are_stored_compactly_without_a_shuffle(spark, tmp_path):
+    sales = spark.range(N_ROWS).selectExpr("id", "'old' AS family")
+    versions = spark.range(0, N_ROWS + 1, 100).selectExpr("id", "'new' AS family")
+    with settings(spark, NO_BROADCASTS), recorded_shuffles(spark) as shuffles:
+        stored = Folder(str(tmp_path)).replace("sales", replace_rows(sales, versions))
+    assert n_whole(shuffles) == 0 and codecs(stored) == {"ZSTD"}
+    assert_rows(stored, [(n, "old" if n % 100 else "new") for n in range(N_ROWS + 1)])
