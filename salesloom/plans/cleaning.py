@@ -39,7 +39,7 @@ def standardize_dates(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def distinct_rows(raw: DataFrame, *, reused: bool = False) -> DataFrame:
     """Parse dates, then drop repeated rows, so that two spellings of a date are one."""
-    return drop_repeats(parse_dates(raw), FILE_ORDER, reused=reused)
+    return drop_repeats(parse_dates(raw), FILE_ORDER, key="id", reused=reused)
 
 
 def daily_prices(oil: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from salesloom.operators import key_sets
 from salesloom.operators.changes import change_set
 from salesloom.operators.duplicates import count_copies
 from salesloom.plans.restatements import replace_rows
-from salesloom.queries import loads_sql
+from salesloom.queries import cleaning, loads_sql
 from salesloom.runtime.scratch import materialize
 from salesloom.sinks.folder import Folder
 from salesloom.sources import catalog
@@ -92,3 +92,9 @@ def test_rows_without_a_new_version_are_stored_compactly_without_a_shuffle(spark
         stored = Folder(str(tmp_path)).replace("sales", replace_rows(sales, versions))
     assert n_whole(shuffles) == 0 and codecs(stored) == {"ZSTD"}
     assert_rows(stored, [(n, "old" if n % 100 else "new") for n in range(N_ROWS + 1)])
+
+
+def test_tables_are_unified_without_shuffling_the_sales_for_their_repeats(spark, folder):
+    with recorded_shuffles(spark) as shuffles:
+        assert len(cleaning.unify_tables(spark, folder).collect()) == N_ROWS
+    assert shuffles and n_whole(shuffles) == 0
