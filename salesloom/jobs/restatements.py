@@ -79,7 +79,8 @@ class SalesStore:
             months, rows, shuffled = restate(self.table.read_with_part(), updates, month=PART)
             if not months:
                 return months
-            (self.table.grouped(rows) if shuffled else rows).write.parquet(staged)
+            grouped = self.table.grouped(rows) if shuffled else rows
+            grouped.write.options(**files.COMPACT).parquet(staged)
         files.write_json(self.spark, self._pending_path, {"months": months, "staged": name})
         self._publish_pending()
         files.remove_own(self.spark, staged)

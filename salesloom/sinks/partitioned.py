@@ -103,4 +103,4 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(PART).parquet(self.path)
+        writer.partitionBy(PART).options(**files.COMPACT).parquet(self.path)

@@ -12,7 +12,7 @@ from salesloom.operators import key_sets
 from salesloom.operators.changes import change_set
 from salesloom.operators.duplicates import count_copies
 from salesloom.plans.restatements import replace_rows
-from salesloom.queries import cleaning, loads_sql
+from salesloom.queries import cleaning, loads, loads_sql
 from salesloom.runtime.scratch import materialize
 from salesloom.sinks.folder import Folder
 from salesloom.sources import catalog
@@ -98,3 +98,9 @@ def test_tables_are_unified_without_shuffling_the_sales_for_their_repeats(spark,
     with recorded_shuffles(spark) as shuffles:
         assert len(cleaning.unify_tables(spark, folder).collect()) == N_ROWS
     assert shuffles and n_whole(shuffles) == 0
+
+
+def test_stored_sales_are_shuffled_only_into_their_months(spark, folder):
+    with recorded_shuffles(spark) as shuffles:
+        stored = loads.sales_upsert(spark, folder)
+    assert n_whole(shuffles) == 1 and codecs(stored) == {"ZSTD"}
