@@ -62,6 +62,7 @@ class Inputs:
         self, *required: str, optional: Sequence[str] = (), reused: bool = False
     ) -> DataFrame:
         """The distinct sales rows that have all `required` values. Nothing is filled."""
-        rows = drop_repeats(self.raw(SALES).select("id", *required, *optional), reused=reused)
+        delivered = self.raw(SALES).select("id", *required, *optional)
+        rows = drop_repeats(delivered, key="id", reused=reused)
         rows = keep_dated(rows) if "date" in required else parse_dates(rows)
         return rows.dropna(subset=required) if required else rows

@@ -104,3 +104,9 @@ def test_stored_sales_are_shuffled_only_into_their_months(spark, folder):
     with recorded_shuffles(spark) as shuffles:
         stored = loads.sales_upsert(spark, folder)
     assert n_whole(shuffles) == 1 and codecs(stored) == {"ZSTD"}
+
+
+def test_carrying_values_shuffles_the_sales_only_into_their_series(spark, folder):
+    with recorded_shuffles(spark) as shuffles:
+        assert len(cleaning.sales_series_carry_fill(spark, folder).collect()) == N_ROWS
+    assert n_whole(shuffles) == 1
