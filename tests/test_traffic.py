@@ -110,3 +110,9 @@ def test_carrying_values_shuffles_the_sales_only_into_their_series(spark, folder
     with recorded_shuffles(spark) as shuffles:
         assert len(cleaning.sales_series_carry_fill(spark, folder).collect()) == N_ROWS
     assert n_whole(shuffles) == 1
+
+
+def test_results_are_exported_without_shuffling_the_sales_for_their_report(spark, folder):
+    with recorded_shuffles(spark) as shuffles:
+        loads.export_results(spark, folder)
+    assert shuffles and n_whole(shuffles) == 0
