@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.names import as_text, quoted
 from salesloom.operators.column_types import parse_dates, type_names
+from salesloom.operators.distinct_values import count_distinct_values
 from salesloom.operators.duplicates import COPIES, count_copies
 from salesloom.operators.estimates import merge_shard
 from salesloom.operators.ranking import largest_first
@@ -168,7 +169,8 @@ def content_profile(df: DataFrame) -> DataFrame:
         total = f"coalesce(sum(length({quoted(name)})), 0)" if name in texts else "0L"
         return f"{total} AS n_chars"
 
-    return _per_column(df, lambda name: f"count(DISTINCT {quoted(name)}) AS n_distinct", n_chars)
+    n_distinct = count_distinct_values(df)
+    return _per_column(df, lambda name: f"{n_distinct[name]}L AS n_distinct", n_chars)
 
 
 def _nullable(df: DataFrame) -> list[str]:

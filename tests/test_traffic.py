@@ -8,9 +8,10 @@ from pyarrow import parquet
 
 from salesloom.jobs.etl import run_etl
 from salesloom.jobs.quality_report import profile_tables
-from salesloom.operators import key_sets
+from salesloom.operators import distinct_values, key_sets
 from salesloom.operators.changes import change_set
 from salesloom.operators.duplicates import count_copies
+from salesloom.operators.profiling import content_profile
 from salesloom.plans.restatements import replace_rows
 from salesloom.queries import cleaning, loads, loads_sql
 from salesloom.runtime.scratch import materialize
@@ -19,7 +20,7 @@ from salesloom.sources import catalog
 from salesloom.sources.schemas import SALES, TRANSACTIONS, UPDATES
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.made_up import TINY, day, write_tables
-from tests.sessions import recorded_shuffles, settings
+from tests.sessions import last_plan, recorded_shuffles, settings
 from tests.test_duplicates import CASES
 
 N_ROWS = 6_000
@@ -116,3 +117,14 @@ def test_results_are_exported_without_shuffling_the_sales_for_their_report(spark
     with recorded_shuffles(spark) as shuffles:
         loads.export_results(spark, folder)
     assert shuffles and n_whole(shuffles) == 0
+
+
+def test_different_values_are_counted_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(distinct_values, "VALUES_PER_TASK", 1_000)
+    amount = "CASE id % 4 WHEN 0 THEN 0D WHEN 1 THEN -0D WHEN 2 THEN double(id) END AS amount"
+    rows = spark.range(N_ROWS, numPartitions=3).selectExpr("id", amount, "'TEA' AS `a.b`")
+    expected = {"id": N_ROWS, "amount": N_ROWS // 4 + 1, "a.b": 1}
+    profile = content_profile(rows)
+    assert ", 19), REPARTITION_BY_NUM" in last_plan(spark)
+    assert_rows(profile.select("column_name", "n_distinct"), expected.items())
+    assert "Expand" not in last_plan(spark)
