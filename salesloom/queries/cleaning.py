@@ -111,9 +111,10 @@ def final_clean(spark: SparkSession, folder: str) -> DataFrame:
     written = Observation()
     with temporary_tables() as keep:
         tables = standardize_dates(load_catalog(spark, folder))
-        tables[SALES] = distinct_rows(tables[SALES], reused=True)
+        tables[SALES] = distinct_rows(tables[SALES])
         joined = sales_table.unimputed_sales_table(tables)
-        final = keep(materialize(joined.observe(written, *TableState.measures(joined))))
+        observed = joined.observe(written, *TableState.measures(joined))
+        final = keep(materialize(observed, compact=True))
     state = TableState.from_measures(joined, written.get)
     log.info("%d rows, %d columns; nulls left: %s", state.n_rows, state.n_columns, state.nulls)
     return final

@@ -128,3 +128,9 @@ def test_different_values_are_counted_by_as_many_tasks_as_they_need(spark, monke
     assert ", 19), REPARTITION_BY_NUM" in last_plan(spark)
     assert_rows(profile.select("column_name", "n_distinct"), expected.items())
     assert "Expand" not in last_plan(spark)
+
+
+def test_the_final_fills_store_one_compact_table(spark, folder):
+    with recorded_shuffles(spark) as shuffles:
+        stored = cleaning.final_clean(spark, folder)
+    assert n_whole(shuffles) == 0 and codecs(stored) == {"ZSTD"}
