@@ -134,3 +134,9 @@ def test_the_final_fills_store_one_compact_table(spark, folder):
     with recorded_shuffles(spark) as shuffles:
         stored = cleaning.final_clean(spark, folder)
     assert n_whole(shuffles) == 0 and codecs(stored) == {"ZSTD"}
+
+
+def test_the_summary_shuffles_the_sales_only_into_their_months(spark, folder):
+    with recorded_shuffles(spark) as shuffles:
+        loads.monthly_summary_refresh(spark, folder)
+    assert n_whole(shuffles) == 1
