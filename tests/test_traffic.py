@@ -13,7 +13,7 @@ from salesloom.operators.changes import change_set
 from salesloom.operators.duplicates import count_copies
 from salesloom.operators.profiling import content_profile
 from salesloom.plans.restatements import replace_rows
-from salesloom.queries import cleaning, loads, loads_sql
+from salesloom.queries import cleaning, loads, loads_sql, quality
 from salesloom.runtime.scratch import materialize
 from salesloom.sinks.folder import Folder
 from salesloom.sources import catalog
@@ -140,3 +140,10 @@ def test_the_summary_shuffles_the_sales_only_into_their_months(spark, folder):
     with recorded_shuffles(spark) as shuffles:
         loads.monthly_summary_refresh(spark, folder)
     assert n_whole(shuffles) == 1
+
+
+def test_the_cleaned_sales_are_profiled_without_a_shuffle(spark, folder):
+    with recorded_shuffles(spark) as shuffles:
+        report = quality.clean_quality_report(spark, folder)
+    assert shuffles and n_whole(shuffles) == 0
+    assert_rows(report.where("column_name = 'id'").select("n_rows", "n_duplicates"), [(N_ROWS, 0)])
