@@ -26,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all 400-byte strings that still occur twice; a document with nothing left goes."""
-    return repeats.remove_repeats(docs, window=400)
+    """Cut out all runs of 400 bytes or 50 words that still occur twice; emptied documents go."""
+    return repeats.remove_repeats(docs, window=400, passage_words=repeats.PASSAGE_WORDS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,18 +2,21 @@
 
 A window's anchor is the smallest hash among its substrings of a fixed length (its minimizer). A
 segment is the bytes of consecutive windows that have the very same substring as their anchor.
+Windows and anchors are measured in bytes or in words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64(2**24 - 1)
 _WINDOWS_AT_ONCE = 1 << 16
+_IS_SPACE = bytes(bytes([code]).isspace() for code in range(256))
 
 
 class Segments(NamedTuple):
@@ -25,29 +28,56 @@ class Segments(NamedTuple):
     leads: np.ndarray
 
 
+Cut = Callable[[bytes, int, int], Iterator[Segments]]
+
+
 def anchored_segments(data: bytes, window: int, anchor_length: int) -> Iterator[Segments]:
     """The segments of `data`, in portions of bounded size. Every window lies in exactly one."""
     for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        hashes = _hashes(data[base : base + _WINDOWS_AT_ONCE + window - 1], anchor_length)
-        # With the place in the low bits, the leftmost of equal hashes is the smallest.
-        least = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
-        for step in _doubling_steps(1, window - anchor_length + 1):
-            least = np.minimum(least[:-step], least[step:])
-        cuts = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]))
-        places = (least[cuts[:-1]] & _PLACE_BITS).view(np.int64)
-        anchors = hashes[places].view(np.int64)
-        yield Segments(anchors, base + cuts[:-1], base + cuts[1:] + window - 1, places - cuts[:-1])
-
-
-def each_segment(data: bytes, window: int, anchor_length: int) -> Iterator[tuple[int, ...]]:
-    """As `anchored_segments`, one anchor, start, end and lead at a time."""
-    for portion in anchored_segments(data, window, anchor_length):
+        portion = data[base : base + _WINDOWS_AT_ONCE + window - 1]
+        grams = np.ndarray(len(portion) - 7, "<u8", portion, strides=(1,))
+        yield _segments(_lengthened(grams, 8, anchor_length), base, window, anchor_length)
+
+
+def anchored_word_segments(data: bytes, window: int, anchor_length: int) -> Iterator[Segments]:
+    """As `anchored_segments`, with lengths and leads in words. Starts and ends are in bytes."""
+    starts, ends = word_bounds(data)
+    for base in range(0, len(starts) - window + 1, _WINDOWS_AT_ONCE):
+        last = min(base + _WINDOWS_AT_ONCE + window - 1, len(ends)) - 1
+        words = data[starts[base] : ends[last]].split()
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        found = _segments(_lengthened(hashes, 1, anchor_length), base, window, anchor_length)
+        yield Segments(found.anchors, starts[found.starts], ends[found.ends - 1], found.leads)
+
+
+def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of `data.split()` start and end."""
+    edges = np.flatnonzero(np.diff(np.frombuffer((b" %b " % data).translate(_IS_SPACE), bool)))
+    return edges[::2], edges[1::2]
+
+
+def each_segment(
+    data: bytes, window: int, anchor_length: int, cut: Cut = anchored_segments
+) -> Iterator[tuple[int, ...]]:
+    """The segments that `cut` gives, one anchor, start, end and lead at a time."""
+    for portion in cut(data, window, anchor_length):
         yield from zip(*(column.tolist() for column in portion))
 
 
-def _hashes(data: bytes, length: int) -> np.ndarray:
-    hashes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    for step in _doubling_steps(8, length):
+def _segments(hashes: np.ndarray, base: int, window: int, anchor_length: int) -> Segments:
+    # With the place in the low bits, the leftmost of equal hashes is the smallest.
+    least = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    for step in _doubling_steps(1, window - anchor_length + 1):
+        least = np.minimum(least[:-step], least[step:])
+    cuts = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]))
+    places = (least[cuts[:-1]] & _PLACE_BITS).view(np.int64)
+    anchors = hashes[places].view(np.int64)
+    return Segments(anchors, base + cuts[:-1], base + cuts[1:] + window - 1, places - cuts[:-1])
+
+
+def _lengthened(hashes: np.ndarray, covered: int, length: int) -> np.ndarray:
+    """The hashes of all substrings of a `length`, from those of the length `covered`."""
+    for step in _doubling_steps(covered, length):
         mixed = hashes[:-step] * _ODD_MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
         mixed += hashes[step:]

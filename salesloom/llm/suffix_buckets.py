@@ -6,7 +6,8 @@ starts in the suffix array. A bucket is refined by sorting it on the pointers of
 way further on, and the updated pointers serve the next refinement, which so looks twice as far.
 
 Only every q-th suffix is sorted. That is enough because the caller aligns the strings: equal
-windows start at the same offset from a multiple of q.
+windows start at the same offset from a multiple of q. For windows of words, the suffixes start at
+the words, and a word takes the place of a q-gram.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+
+from salesloom.llm.anchors import word_bounds
 
 Q = 8
 
@@ -56,6 +60,26 @@ def repeated_extents(
     return starts, ends
 
 
+def repeated_word_extents(segments: Sequence[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """As `repeated_extents`, for windows of so many words, whatever spaces lie between them."""
+    lengths = np.array([len(segment) for segment in segments])
+    begins = np.cumsum(lengths + 1) - lengths - 1
+    text = b" ".join(segments)
+    word_starts, word_ends = word_bounds(text)
+    owners = np.searchsorted(begins, word_starts, side="right") - 1
+
+    words = pa.array(text.split(), pa.binary()).dictionary_encode().indices.to_numpy()
+    pointers, unsettled = bucket_pointers(words, window)
+    whole = unsettled[unsettled + window <= len(words)]
+    inside = whole[owners[whole] == owners[whole + window - 1]]
+    found = inside[_shared([pointers[inside]])]
+
+    starts, ends = lengths.copy(), np.zeros_like(lengths)
+    np.minimum.at(starts, owners[found], word_starts[found] - begins[owners[found]])
+    np.maximum.at(ends, owners[found], word_ends[found + window - 1] - begins[owners[found]])
+    return starts, ends
+
+
 def bucket_pointers(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of `grams` by their first `depth` entries.
 

@@ -42,6 +42,23 @@ def repeated_bytes(texts: Sequence[bytes], window: int) -> list[np.ndarray]:
     return masks
 
 
+def repeated_passages(texts: Sequence[bytes], n_words: int) -> list[np.ndarray]:
+    """For each byte, whether it lies in a run of words that occurs twice."""
+
+    def runs(text: bytes) -> list[tuple[bytes, int, int]]:
+        words = list(re.finditer(WORD.pattern.encode(), text))
+        found = (words[at : at + n_words] for at in range(len(words) - n_words + 1))
+        return [(b" ".join(w[0] for w in run), run[0].start(), run[-1].end()) for run in found]
+
+    counts = Counter(run for text in texts for run, _, _ in runs(text))
+    masks = [np.zeros(len(text), bool) for text in texts]
+    for text, mask in zip(texts, masks):
+        for run, start, end in runs(text):
+            if counts[run] > 1:
+                mask[start:end] = True
+    return masks
+
+
 def simhash(text: str | None) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, 1))] if words else []

@@ -39,6 +39,12 @@ def prose(seed: int, n_words: int) -> str:
     return "".join(word + ("\n" if chance.random() < 0.03 else " ") for word in words)
 
 
+def short_words(seed: int, n_words: int) -> str:
+    """Invented words of three letters, in one line."""
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices("aeioubdklmnrst", k=3)) for _ in range(n_words))
+
+
 def odd_documents() -> list[Document]:
     """Odd and very long texts, null ids, an id with two texts, and repeated rows."""
     repeated = (-7, prose(1, 120))

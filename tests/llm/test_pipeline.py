@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from salesloom.llm import queries
 from salesloom.llm.pretokens import vocabulary_path
-from tests.llm.made_up import odd_documents, prose
+from tests.llm.made_up import odd_documents, prose, short_words
 
 TABLES = {
     "documents": "doc_id long, text string, source string",
@@ -47,6 +47,15 @@ def test_every_stages_decision_reaches_the_packed_ids(spark, documents, folder_w
     assert found == {number: [*tokenizer.encode(text).ids, 2] for number, text in expected.items()}
 
 
+def test_a_repeated_passage_of_fifty_words_goes_however_few_bytes_it_has(spark, documents):
+    passage, phrase = short_words(1, 50), short_words(2, 49)
+    rows = [(1, f"one {passage} end"), (2, "two " + passage.replace(" ", "\r\n", 3) + " fin")]
+    untouched = [(3, f"three {phrase} stop"), (4, f"four {phrase} halt"), (5, short_words(3, 80))]
+    cleaned = corpus_pipeline.remove_repeated_passages(spark, documents(rows + untouched), "")
+    found = sorted(map(tuple, cleaned.select("doc_id", "text").collect()))
+    assert found == [(1, "one  end"), (2, "two  fin"), *untouched]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_returns_the_columns_it_was_given(spark, documents, stage):
     docs = documents(odd_documents())

@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from salesloom.llm import queries, repeats
 from salesloom.llm.anchors import each_segment
 from salesloom.llm.suffix_buckets import bucket_pointers
-from tests.llm.brute_force import assert_same_rows, repeated_bytes, sha256
-from tests.llm.made_up import odd_documents, prose
+from tests.llm.brute_force import assert_same_rows, repeated_bytes, repeated_passages, sha256
+from tests.llm.made_up import odd_documents, prose, short_words
 
 
 def expected_rows(rows, window):
@@ -79,6 +79,24 @@ def test_a_passage_in_every_document_makes_no_large_group(documents, group_sizes
     assert len(sizes) > 1 and max(sizes) <= 20
 
 
+def test_repeated_bytes_and_passages_go_together_and_exactly(documents, group_sizes):
+    sizes, chance = group_sizes(repeats), random.Random(0)
+    common = [short_words(1, 30), short_words(2, 13), "a " * 30, "a\tb c " * 9, "-" * 110]
+
+    def patchwork():
+        noise = ("".join(chance.choices("ab \n", k=chance.randint(1, 30))) for _ in range(3))
+        return "".join(part + chance.choice(common)[chance.randint(0, 9) :] for part in noise)
+
+    texts = [f"{patchwork()} {number}." for number in range(120)]
+    texts += [f"{short_words(3, 65_530)} {common[0]} end", "x" * 99]
+    data = [text.encode() for text in texts]
+    masks = map(np.logical_or, repeated_bytes(data, 100), repeated_passages(data, 12))
+    kept = [np.frombuffer(text, np.uint8)[~mask].tobytes() for text, mask in zip(data, masks)]
+    cleaned = repeats.remove_repeats(documents(enumerate(texts)), 100, 20, passage_words=12)
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(map(bytes.decode, kept)))
+    assert len(sizes) > 2 and max(sizes) <= 20
+
+
 def test_removal_keeps_texts_valid_and_drops_emptied_rows(documents):
     shared = prose(1, 100)
     rows = [(1, f"one é{shared}é end"), (2, f"two ©{shared}è fin"), (3, shared), (4, ""), (5, None)]
