@@ -8,12 +8,12 @@ from pyarrow import parquet
 
 from salesloom.jobs.etl import run_etl
 from salesloom.jobs.quality_report import profile_tables
-from salesloom.operators import distinct_values, key_sets
+from salesloom.operators import distinct_values, duplicates, key_sets
 from salesloom.operators.changes import change_set
 from salesloom.operators.duplicates import count_copies
 from salesloom.operators.profiling import content_profile
 from salesloom.plans.restatements import replace_rows
-from salesloom.queries import cleaning, loads, loads_sql, quality
+from salesloom.queries import cleaning, loads, loads_sql, quality, quality_sql
 from salesloom.runtime.scratch import materialize
 from salesloom.sinks.folder import Folder
 from salesloom.sources import catalog
@@ -147,3 +147,32 @@ def test_the_cleaned_sales_are_profiled_without_a_shuffle(spark, folder):
         report = quality.clean_quality_report(spark, folder)
     assert shuffles and n_whole(shuffles) == 0
     assert_rows(report.where("column_name = 'id'").select("n_rows", "n_duplicates"), [(N_ROWS, 0)])
+
+
+def test_the_report_neither_copies_nor_shuffles_a_whole_extract(spark, tmp_path, monkeypatch):
+    counts = [(day(1 + n % 5).isoformat(), n // 5, n % 7) for n in range(N_ROWS)]
+    sales = [(n, date, store, "TEA", 1.0, 0) for n, (date, store, _) in enumerate(counts)]
+    sales += sales[::64] * 2
+    counts += [("2015-1-1", 0, 0), ("2015-01-01", 1, 99), ("2015-01-04", 0, None), (None, 2, 50)]
+    folder = write_tables(tmp_path, {**TINY, SALES: sales, TRANSACTIONS: counts})
+    stored = []
+
+    def counting(df, **options):
+        table = materialize(df, **options)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(catalog, "_SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(duplicates, "materialize", counting)
+    with recorded_shuffles(spark) as shuffles:
+        report = quality.clean_quality_report(spark, folder)
+    assert stored and shuffles and n_whole(stored) == n_whole(shuffles) == 0
+    assert_matches_sql(report, folder, quality_sql.CLEAN_QUALITY_REPORT)
+
+
+def test_three_copies_of_a_key_cast_no_suspicion_on_its_neighbours(table):
+    triples = [64 * (place - 32) + place for place in range(64)]
+    pairs = [key ^ 5 for key in triples[::2]]
+    rows = table("id long", [(key,) for key in [*range(-2048, 2048), *triples * 2, *pairs]])
+    caught = key_sets.Screen.of(key_sets.repeated_keys(rows, "id")).caught(rows, "id")
+    assert_rows(caught, [(key,) for key in triples * 3 + pairs * 2])
