@@ -76,11 +76,10 @@ class SalesStore:
         name = f"sales_staged_{uuid.uuid4().hex}"
         staged = files.join(self.output, name)
         with temporary_tables():
-            months, rows, shuffled = restate(self.table.read_with_part(), updates, month=PART)
+            months, rows = restate(self.table.read_with_part(), updates, month=PART)
             if not months:
                 return months
-            grouped = self.table.grouped(rows) if shuffled else rows
-            grouped.write.options(**files.COMPACT).parquet(staged)
+            rows.write.options(**files.COMPACT).parquet(staged)
         files.write_json(self.spark, self._pending_path, {"months": months, "staged": name})
         self._publish_pending()
         files.remove_own(self.spark, staged)

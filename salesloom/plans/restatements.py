@@ -22,14 +22,10 @@ MAX_BROADCAST_IDS = 8_000_000
 
 
 class Restatement(NamedTuple):
-    """The months, such as 201503, that a batch of updates changes, and all their new rows.
-
-    Unless the batch is so large that `rows` are `shuffled`, they keep the layout they had.
-    """
+    """The months, such as 201503, that a batch of updates changes, and all their new rows."""
 
     months: list[int]
     rows: DataFrame
-    shuffled: bool = False
 
 
 def latest_versions(updates: DataFrame) -> DataFrame:
@@ -44,26 +40,34 @@ def as_original(sales: DataFrame) -> DataFrame:
     )
 
 
-def replace_rows(sales: DataFrame, versions: DataFrame, *, broadcast: bool = False) -> DataFrame:
+def replace_rows(
+    sales: DataFrame, versions: DataFrame, *, broadcast: bool = False, grouped_by: str | None = None
+) -> DataFrame:
     """`sales` with each of `versions` replacing all rows of its id, or added if the id is new.
 
-    Pass `broadcast` only after checking that the versions are few.
+    Pass `broadcast` only after checking that the versions are few. If the sales lie `grouped_by` a
+    column, the rows that have to move are grouped by it again; the others keep their order.
     """
-    _, kept = _split_by_ids(sales, versions, broadcast)
-    return kept.unionByName(versions.select(sales.columns))
+    _, kept = _split_by_ids(sales, versions, broadcast, grouped_by)
+    return kept.unionByName(_regrouped(versions.select(sales.columns), grouped_by))
+
+
+def _regrouped(rows: DataFrame, column: str | None) -> DataFrame:
+    return rows.hint("rebalance", column) if column else rows
 
 
 def _split_by_ids(
-    sales: DataFrame, versions: DataFrame, broadcast: bool
+    sales: DataFrame, versions: DataFrame, broadcast: bool, grouped_by: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that have the id of a version, and the others. Most of those are never shuffled."""
     ids = F.broadcast(versions.select("id")) if broadcast else versions.select("id")
     if broadcast or not (is_integer_key(sales, "id") and is_integer_key(ids, "id")):
-        return sales.join(ids, "id", "left_semi"), sales.join(ids, "id", "left_anti")
+        others = _regrouped(sales.join(ids, "id", "left_anti"), None if broadcast else grouped_by)
+        return sales.join(ids, "id", "left_semi"), others
     screen = Screen.of(key_set(ids, "id"))
     caught = screen.caught(sales, "id")
-    others = caught.join(ids, "id", "left_anti").unionByName(screen.passed(sales, "id"))
-    return caught.join(ids, "id", "left_semi"), others
+    cleared = _regrouped(caught.join(ids, "id", "left_anti"), grouped_by)
+    return caught.join(ids, "id", "left_semi"), cleared.unionByName(screen.passed(sales, "id"))
 
 
 def restate(current: DataFrame, updates: DataFrame, month: str | None = None) -> Restatement:
@@ -90,8 +94,9 @@ def restate(current: DataFrame, updates: DataFrame, month: str | None = None) ->
         "collect_set(_month_left)",
     )
     months = sorted({*entered, *left})
-    rows = replace_rows(current.where(F.col(month).isin(months)), newer, broadcast=are_few)
-    return Restatement(months, rows.drop(month), shuffled=not are_few)
+    touched = current.where(F.col(month).isin(months))
+    rows = replace_rows(touched, newer, broadcast=are_few, grouped_by=month)
+    return Restatement(months, rows.drop(month))
 
 
 def store_month_totals(sales: DataFrame) -> DataFrame:

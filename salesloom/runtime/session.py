@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These apply only if the session starts the JVM itself. They spare a short run the pauses and page
 # faults of a growing heap, which take a third of its time.
@@ -41,6 +42,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("salesloom").config(map=merged).getOrCreate()
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session, so that `settings` reach no other running job."""
+    spark, view = df.sparkSession, f"rows_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    # PySpark ties `RDD.toDF` to the session that it wrapped last, which must stay the caller's.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    initial = copy.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            copy.conf.set(name, value)
+    df.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -12,6 +12,7 @@ from salesloom.functions.dates import month_number
 from salesloom.functions.names import quoted
 from salesloom.runtime import files
 from salesloom.runtime.scratch import materialize_measured
+from salesloom.runtime.session import with_settings
 
 PART = "part"
 
@@ -19,6 +20,10 @@ IDS_PER_PART = 1 << 14
 # Ranges wrap around, so scattered ids cannot multiply partitions.
 _MAX_RANGE_PARTITIONS = 4096
 
+# With one open file, a task first sorts all its rows by partition, and a large split spills. With
+# several, it sorts only the rows that are left when it has met this many partitions.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
@@ -82,7 +87,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._overwrite(self._with_part(self.grouped(rows)), "static")
+        self._overwrite(self._for_writing(self.grouped(rows)), "static")
 
     def replace_parts(
         self, rows: DataFrame, parts: Sequence[int] = (), *, is_grouped: bool = False
@@ -92,7 +97,7 @@ class PartitionedTable:
         Pass `is_grouped` to save the shuffle if the rows of a partition lie together already.
         """
         written = Observation()
-        placed = self._with_part(rows if is_grouped else self.grouped(rows))
+        placed = self._for_writing(rows if is_grouped else self.grouped(rows))
         self._overwrite(placed.observe(written, F.collect_set(PART).alias("parts")), "dynamic")
         for part in set(parts) - set(written.get["parts"]):
             # A dynamic overwrite does not touch a partition that receives no rows.
@@ -101,6 +106,9 @@ class PartitionedTable:
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PART, self.part_of.cast("int"))
 
+    def _for_writing(self, rows: DataFrame) -> DataFrame:
+        return with_settings(self._with_part(rows), _OPEN_FILES)
+
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(PART).options(**files.COMPACT).parquet(self.path)

@@ -6,10 +6,12 @@ import pytest
 from salesloom.jobs.restatements import MonthlySummary, SalesStore
 from salesloom.plans import restatements
 from salesloom.queries.loads import monthly_summary_refresh
+from salesloom.runtime.session import with_settings
 from salesloom.sinks.partitioned import PartitionedTable
 from salesloom.sources.schemas import SALES, SCHEMAS, UPDATES
 from tests.comparison import assert_rows
 from tests.made_up import day, write_tables
+from tests.sessions import last_plan, recorded_shuffles, settings
 
 ORIGINAL = [
     (1, day(1), 1, "TEA", 1.0, 0),
@@ -117,3 +119,36 @@ def test_a_second_refresh_of_the_summary_keeps_the_files_of_untouched_months(spa
     summary, after = refresh([message(1, 1, 4, "2015-03-02", 5.0)])
     assert {path.parent.name for path in before & after} == {"part=201501", "part=201502"}
     assert_rows(summary, [(2015, 1, 1, 2, 3.0), (2015, 2, 1, 1, 4.0), (2015, 3, 2, 1, 5.0)])
+
+
+def test_a_batch_too_large_to_broadcast_leaves_other_rows_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(restatements, "MAX_BROADCAST_IDS", 1)
+    sales = [(n, "2015-01-01", 1, "TEA", 1.0, 0) for n in range(1_000)]
+    folder = write_tables(tmp_path, {SALES: sales, UPDATES: NEWER})
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), recorded_shuffles(spark) as shuffles:
+        summary = monthly_summary_refresh(spark, folder)
+    assert [n_rows for n_rows in shuffles if n_rows > 100] == [1_000]
+    assert_rows(summary, [(2015, 1, 1, 998, 998.0), (2015, 1, 2, 1, 0.0)])
+
+
+@pytest.mark.parametrize("n_months", [3, 40])
+def test_months_are_written_without_sorting_all_rows_first(spark, table, tmp_path, n_months):
+    schema, rows = "id long, date date", [(n, day(1 + 31 * (n % n_months))) for n in range(100)]
+    stored = PartitionedTable.by_date(spark, str(tmp_path / "rows"), schema)
+    stored.replace(table(schema, rows[:50]))
+    assert "Sort" not in last_plan(spark)
+    stored.replace_parts(table(schema, rows).coalesce(1), is_grouped=True)
+    assert "Sort" not in last_plan(spark)
+    assert_rows(stored.read(), rows)
+
+
+def test_the_settings_of_one_write_leave_the_session_as_it_was(spark):
+    writers, zone = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.session.timeZone"
+    with settings(spark, {zone: "Asia/Tokyo"}):
+        rows = with_settings(spark.range(2), {writers: "5"})
+    assert [rows.sparkSession.conf.get(name) for name in (writers, zone)] == ["5", "Asia/Tokyo"]
+    assert_rows(rows, [(0,), (1,)])
+    assert spark.conf.get(writers) == "0"
+    assert not spark.catalog.listTables("global_temp", "rows_*")
+    assert spark.sparkContext.emptyRDD().toDF("id long").sparkSession.conf.get(writers) == "0"
