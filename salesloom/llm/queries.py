@@ -52,15 +52,19 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how much of it lies in 400-byte strings that occur more than once."""
-    found = repeats.find_repeats(read_table(spark, folder, "documents"))
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    """Per document: how much of it lies in 400-byte strings that occur more than once.
+
+    Beside that, `n_passage_bytes` is how much of it lies in repeated passages of 50 words or more.
+    """
+    docs = read_table(spark, folder, "documents")
+    found = repeats.find_repeats(docs, passage_words=repeats.PASSAGE_WORDS)
     return found.select(
         "doc_id",
         "n_bytes",
-        removed.cast("long").alias("n_removed"),
+        _total_length("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _total_length("passages").alias("n_passage_bytes"),
     )
 
 
@@ -135,6 +139,11 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.rows.withColumn("sample_recall", F.lit(found.recall))
 
 
+def _total_length(spans: str) -> Column:
+    total = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
+    return total.cast("long")
+
+
 def _n_spans(attribute: str, value: str) -> Column:
     matching = F.filter("spans", lambda span: span[attribute] == value)
     return F.size(matching).cast("long").alias(f"n_{value}")

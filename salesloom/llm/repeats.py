@@ -57,19 +57,28 @@ class _Window(NamedTuple):
         return anchored_word_segments if self.in_words else anchored_segments
 
 
-def find_repeats(docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE, passage_words: int = 0
+) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, the maximal removed `spans` in UTF-8 bytes, and `kept` bytes.
 
-    `group_size` is the number of segments with one anchor that a task is given at most.
+    `group_size` is the number of segments with one anchor that a task is given at most. With
+    `passage_words`, a further column `passages` has the maximal spans of the repeated passages of
+    at least so many words. They do not change the other columns.
     """
-    removed = _merged_repeats(docs, _Window(window), group_size)
-    marked = lookup(_as_bytes(docs), _for_text_join(removed), ["row_key"])
+    found, further = _merged_repeats(docs, _Window(window), group_size), []
+    if passage_words:
+        passages = _merged_repeats(docs, _Window(passage_words, in_words=True), group_size)
+        found = found.join(passages.withColumnRenamed("spans", "passages"), "row_key", "full")
+        further = [F.coalesce("passages", F.array()).alias("passages")]
+    marked = lookup(_as_bytes(docs), _for_text_join(found), ["row_key"])
     spans = F.coalesce("spans", F.array())
     return marked.select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         spans.alias("spans"),
         cut_bytes(F.col("data"), spans).alias("kept"),
+        *further,
     )
 
 

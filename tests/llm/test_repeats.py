@@ -52,7 +52,17 @@ def test_the_report_matches_a_count_of_all_windows(spark, documents, folder_with
     ]
     rows = [*sample_documents[:300], *odd_documents(), *enumerate(planted, start=2000)]
     report = queries.repeated_bytes_report(spark, folder_with(documents(rows)))
-    assert_same_rows(report, [(*row[:4], sha256(row[4])) for row in expected_rows(rows, 400)])
+    passages = repeated_passages([(text or "").encode() for _, text in rows], 50)
+    expected = zip(expected_rows(rows, 400), passages)
+    assert_same_rows(report, [(*row[:4], sha256(row[4]), mask.sum()) for row, mask in expected])
+
+
+def test_the_report_shows_a_repeated_passage_of_under_400_bytes(spark, documents, folder_with):
+    passage = short_words(1, 51)
+    rows = [(1, f"one {passage} end"), (2, f"two {passage}"), (3, short_words(2, 51))]
+    report = queries.repeated_bytes_report(spark, folder_with(documents(rows)))
+    found = report.select("doc_id", "n_removed", "n_passage_bytes")
+    assert_same_rows(found, [(1, 0, 203), (2, 0, 203), (3, 0, 0)])
 
 
 @pytest.mark.parametrize("window", [30, 100])
